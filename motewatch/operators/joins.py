@@ -1,0 +1,39 @@
+"""Joins that stay balanced when a single key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from motewatch.folders import cut_lineage
+
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_BROADCAST_KEYS = 200_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored lookup for broadcasting if its files are small; otherwise it is shuffled."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if int(size) <= max_bytes else lookup
+
+
+def join_summaries(
+    rows: DataFrame,
+    summaries: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Inner-join each row to the one summary of its key; column ``size`` counts a key's rows.
+
+    Summaries that are few enough are broadcast. Of more, only those of the biggest keys are, and
+    the remaining rows are shuffled: none of their keys can hold more than one part in
+    ``max_broadcast_keys`` of the data.
+    """
+    keys = list(keys)
+    summaries = cut_lineage(summaries)
+    if summaries.count() <= max_broadcast_keys:
+        return rows.join(F.broadcast(summaries), keys)
+    biggest = F.broadcast(summaries.orderBy(F.desc(size), *keys).limit(max_broadcast_keys))
+    others = rows.join(biggest, keys, "left_anti").join(summaries, keys)
+    return rows.join(biggest, keys).unionByName(others)
