@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from motewatch.defaults import WINDOW
 from motewatch.folders import Folder
 from motewatch.functions.times import HOUR, slot_number, slot_time, utc_day
 from motewatch.maintenance.checks import require_equal
@@ -42,14 +43,19 @@ class MergedStatistics:
         self.table.merge(fresh.withColumn("action", F.lit("inserted")), load)
 
 
-def compacted(statistics: DataFrame, coarse_before: datetime, period: timedelta = HOUR) -> DataFrame:
-    """One row per window, country and metric, with older windows widened to ``period``."""
-    is_old = F.col("window_start") < coarse_before
-    slot = slot_number("window_start", period)
-    bounds = [
-        F.when(is_old, slot_time(slot + step, period)).otherwise(F.col(name)).alias(name)
-        for step, name in enumerate(("window_start", "window_end"))
-    ]
+def compacted(
+    statistics: DataFrame, coarse_before: datetime, coarse: timedelta = HOUR, fine: timedelta = WINDOW
+) -> DataFrame:
+    """One row per window, country and metric, with older windows widened to ``coarse``.
+
+    A row's period follows from its start alone, so a damaged end cannot split a key in two.
+    """
+
+    def bound(step: int) -> Column:
+        old, recent = (slot_time(slot_number("window_start", n) + step, n) for n in (coarse, fine))
+        return F.when(F.col("window_start") < coarse_before, old).otherwise(recent)
+
+    bounds = [bound(0).alias("window_start"), bound(1).alias("window_end")]
     return statistics.distinct().groupBy(*bounds, *SERIES).agg(*merged_figures())
 
 

@@ -11,11 +11,11 @@ from motewatch.functions.messages import header
 from motewatch.operators import devices, snapshots
 from motewatch.operators.records import message_log
 from motewatch.plans import timeline
-from motewatch.sinks.parquet import write_once
 from motewatch.sources.archive import read_table
 from motewatch.sources.replay import Replay
 from motewatch.sources.topics import FolderTopic, Start, archived_topic
-from motewatch.streaming.runner import cached, drain_to_files
+from motewatch.streaming.publishers import device_publisher, snapshot_publisher
+from motewatch.streaming.runner import drain_to_files
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,8 @@ def snapshot_publish(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish each polled record as a keyed message, and report failed polls under ``problems``."""
     output = output_folder(spark, output_dir)
     topic = FolderTopic(output / FEED_TOPIC)
-    with cached(snapshots.split_snapshots(read_table(spark, data_dir, "feed_snapshots"))) as split:
-        topic.publish(snapshots.snapshot_messages(split))
-        write_once(snapshots.snapshot_problems(split), output / "problems")
+    publish = snapshot_publisher(topic, output / "problems")
+    publish(read_table(spark, data_dir, "feed_snapshots"), "archive")
 
     payload = F.col("msg_value").cast("string")
     values = F.from_json(payload, "sensordatavalues array<string>")["sensordatavalues"]
@@ -46,7 +45,7 @@ def snapshot_publish(spark: SparkSession, data_dir: str, output_dir: str | None
 def keyed_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refill a topic from the archive of decoded records, keyed by id and timestamp."""
     topic = FolderTopic(output_folder(spark, output_dir) / FEED_TOPIC)
-    topic.publish(snapshots.record_messages(read_table(spark, data_dir, "sensor_records")))
+    topic.publish(snapshots.record_messages(read_table(spark, data_dir, "sensor_records")), "archive")
     return topic.read().select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string").alias("payload")
     )
@@ -56,9 +55,8 @@ def device_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish device posts with their time of receipt, and keep bad ones under ``refused``."""
     output = output_folder(spark, output_dir)
     topic = FolderTopic(output / DEVICE_TOPIC, DEVICE_TOPIC)
-    with cached(devices.with_post(read_table(spark, data_dir, "device_requests"))) as posts:
-        topic.publish(devices.payload_messages(posts))
-        write_once(devices.refused_requests(posts), output / "refused")
+    publish = device_publisher(topic, output / "refused")
+    publish(read_table(spark, data_dir, "device_requests"), "archive")
     return devices.decode_payloads(topic.read())
 
 

@@ -74,6 +74,7 @@ class JdbcMirror(Mirror):
             if database.has_table(table.name):
                 database.execute(f"DROP TABLE {table.name}")
             self._create_if_missing(database, table)
+            database.execute(f"DELETE FROM {_LEDGER} WHERE table_name = ?", table.name)
 
         self._insert(table, rows, recreate)
 

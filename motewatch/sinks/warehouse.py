@@ -14,16 +14,21 @@ from motewatch.sinks.parquet import AppendTable
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables and checkpoints share a generation folder, so they are always reset together."""
+    """Tables and checkpoints belong to one generation, so they are always reset together.
+
+    The checkpoints lie beside the tables unless ``checkpoints`` names another folder.
+    """
 
     root: Folder
     database: str = DATABASE
+    checkpoints: Folder | None = None
 
     def table(self, table: ResultTable) -> AppendTable:
         return _stored_in(Generations(self.root).current(), table)
 
     def checkpoint(self, stream: str) -> Folder:
-        return Generations(self.root).current() / "checkpoints" / stream
+        generation = Generations(self.root).current().make()
+        return (self.checkpoints or self.root / "checkpoints") / generation.name / stream
 
     def replace(self, contents: Mapping[ResultTable, DataFrame]) -> None:
         """Retire all tables and checkpoints in favour of ``contents``. Stop the streams first."""

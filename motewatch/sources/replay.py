@@ -39,7 +39,7 @@ class Replay:
         for number in range(1, len(self.cuts) + 2):
             delivery = waiting / f"delivery={number}"
             if delivery.exists():
-                delivery.move_to(segment(self.inbox, number))
+                delivery.move_to(segment(self.inbox, number, "replay"))
             yield number
 
     def _write_deliveries(self, target: Folder) -> None:

@@ -49,8 +49,8 @@ class Topic(Protocol):
     def subscribe(self, checkpoint: Folder, start: Start = Start.LATEST) -> DataFrame:
         """The messages as a stream, for the query that keeps its position in ``checkpoint``."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a table of messages."""
+    def publish(self, messages: DataFrame, batch: str) -> None:
+        """Append messages. A retry with the same ``batch`` label is ignored where possible."""
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return from_kafka_columns(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, batch: str) -> None:
+        """Send the messages at least once: a broker cannot tell a retry from a new batch."""
         to_kafka_columns(messages).write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self, start: Start) -> dict[str, str]:
@@ -120,7 +121,9 @@ class FolderTopic:
             messages = messages.where(_file_segment() > int(marker.name.removeprefix(_SKIPPED)))
         return messages
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, batch: str) -> None:
+        if any(entry.name.split("-", 2)[2] == batch for entry in self.folder.children(_SEGMENT)):
+            return
         number = self._last_segment() + 1
         place_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         rows = messages.select(
@@ -130,11 +133,12 @@ class FolderTopic:
             F.current_timestamp().alias("broker_time"),
             *[name for name in _PUBLISHED if name in messages.columns],
         )
-        segment(self.folder, number).create_once(lambda draft: rows.write.parquet(draft.path))
+        target = segment(self.folder, number, batch)
+        target.create_once(lambda draft: rows.write.parquet(draft.path))
 
     def _last_segment(self) -> int:
         segments = self.folder.children(_SEGMENT)
-        return int(segments[-1].name.removeprefix(_SEGMENT)) if segments else 0
+        return int(segments[-1].name.split("-")[1]) if segments else 0
 
 
 def archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -142,9 +146,9 @@ def archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(table_location(spark, data_dir, "topic_messages"))
 
 
-def segment(topic_folder: Folder, number: int) -> Folder:
+def segment(topic_folder: Folder, number: int, batch: str) -> Folder:
     """The folder of a topic's segment; the first is number 1."""
-    return topic_folder / f"{_SEGMENT}{number:09d}"
+    return topic_folder / f"{_SEGMENT}{number:09d}-{batch}"
 
 
 def from_kafka_columns(rows: DataFrame) -> DataFrame:
@@ -157,5 +161,5 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
 
 
 def _file_segment() -> Column:
-    number = F.regexp_extract("_metadata.file_path", rf"/{_SEGMENT}(\d+)/[^/]+$", 1)
+    number = F.regexp_extract("_metadata.file_path", rf"/{_SEGMENT}(\d+)-[^/]+/[^/]+$", 1)
     return F.coalesce(number.try_cast("int"), F.lit(0))

@@ -15,6 +15,7 @@ from motewatch.operators.records import sensor_sightings
 from motewatch.streaming.runner import start_files
 
 _NOTICE = "sensor_id bigint, last_heard timestamp, heard_again timestamp"
+_TIMES = ("last_heard", "heard_again")
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def _notices(sightings: DataFrame, limit: timedelta, grace: timedelta) -> DataFr
             deadline_ms = (last_heard + limit_us) // 1000
             state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs(), 1))
         if silences:
-            yield pd.DataFrame(silences, dtype="Int64")
+            yield pd.DataFrame(silences, columns=["sensor_id", *_TIMES], dtype="Int64")
 
     # Spark drops rows that are behind the watermark, yet a late sighting still counts. So each
     # span goes in twice: with a time, to move the clock, and without, which is never late.
@@ -78,7 +79,7 @@ def _notices(sightings: DataFrame, limit: timedelta, grace: timedelta) -> DataFr
             GroupStateTimeout.EventTimeTimeout,
         )
     )
-    times = {name: F.timestamp_micros(name) for name in ("last_heard", "heard_again")}
+    times = {name: F.timestamp_micros(name) for name in _TIMES}
     return notices.withColumns(times)
 
 
