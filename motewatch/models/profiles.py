@@ -37,7 +37,10 @@ def cluster_profiles(readings: DataFrame, clusters: int = 4, seed: int = 1) -> D
     if profiles.isEmpty():
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=100, tol=1e-5)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    kmeans = KMeans(
+        predictionCol="cluster", k=clusters, seed=seed, maxIter=100, tol=1e-5, solver="row"
+    )
     assigned = kmeans.fit(vectors).transform(vectors)
 
     coordinates = [F.col("profile")[slot] for slot in range(SLOTS)]
