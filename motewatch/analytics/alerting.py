@@ -27,7 +27,9 @@ def threshold_sweep(
             F.lit(limit).alias("threshold"),
             F.sum("readings").alias("readings"),
             F.sum(f"above_{limit}").alias("alerts"),
-            F.count(F.when(F.col(f"above_{limit}") > 0, F.col("sensor_id"))).alias("alerting_sensors"),
+            F.count(
+                F.when(F.col(f"above_{limit}") > 0, F.col("sensor_id"))
+            ).alias("alerting_sensors"),
         )
         for limit in thresholds
     ]
@@ -61,7 +63,7 @@ def episodes(
     An episode has ``recovered`` if a normal reading ended it, not the sensor falling silent.
     """
     points = peak_points(pm25(readings, "sensor_id"), ["sensor_id"])
-    high_runs = runs(points, ["sensor_id"], F.col("value") > threshold, max_gap).where("label")
+    high_runs = runs(points, ["sensor_id"], F.when(F.col("value") > threshold, True), max_gap)
     pause = F.unix_seconds("next_at") - F.unix_seconds("ended_at")
     recovered = F.coalesce(pause <= seconds(max_gap), F.lit(False)).alias("recovered")
     return high_runs.select("sensor_id", "started_at", "ended_at", "points", "peak", recovered)

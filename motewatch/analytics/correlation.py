@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motewatch.operators.readings import per_hour, pm25
+from motewatch.operators.sizing import spread
 
 # A series that varies by less than this is flat, and has no correlation with anything.
 _MIN_DEVIATION = 1e-9
@@ -29,7 +30,7 @@ def lagged_correlations(
         .withColumn("lag_hours", F.explode(F.lit(list(lags_hours))))
         .withColumn("hour", F.col("hour") + F.col("lag_hours"))
     )
-    paired = leaders.join(series.toDF("follower", "hour", "following"), "hour")
+    paired = spread(leaders, "hour").join(series.toDF("follower", "hour", "following"), "hour")
     deviations = [F.stddev_pop(side) for side in ("leading", "following")]
     coefficient = F.covar_pop("leading", "following") / (deviations[0] * deviations[1])
     return (

@@ -62,7 +62,9 @@ def anomaly_count(anomalies: DataFrame, period: Period) -> DataFrame:
     return counted.withColumn("severity", severity(F.col("anomalies")))
 
 
-def severity_history(anomalies: DataFrame, length: timedelta = defaults.DASHBOARD_RANGE) -> DataFrame:
+def severity_history(
+    anomalies: DataFrame, length: timedelta = defaults.DASHBOARD_RANGE
+) -> DataFrame:
     """The number of anomalies and its colour in each clock-aligned period that has any."""
     periods = anomalies.groupBy(slot_start("event_time", length).alias("period_start"))
     counted = periods.agg(F.count("*").alias("anomalies"))

@@ -7,7 +7,7 @@ from motewatch.defaults import DASHBOARD_METRICS
 from motewatch.functions.times import hour_of_day, utc_day
 from motewatch.functions.values import all_filled
 from motewatch.operators.enrich import with_country
-from motewatch.operators.percentiles import percentiles, tally
+from motewatch.operators.percentiles import percentiles
 from motewatch.operators.readings import finite
 
 # A sketch of 2^14 registers takes at most 16 kB and has a standard error of 0.8%.
@@ -18,8 +18,7 @@ def daily_percentiles(readings: DataFrame, percents: tuple[int, ...] = (50, 90,
     """Exact percentiles per day, country and metric."""
     keys = ["day", "country", "metric"]
     dated = finite(readings, "event_time").withColumn("day", utc_day("event_time"))
-    wanted = {f"p{percent}": percent for percent in percents}
-    return percentiles(tally(dated, keys, F.col("value")), keys, wanted)
+    return percentiles(dated, keys, {f"p{percent}": percent for percent in percents})
 
 
 def regional_quantiles(
@@ -28,7 +27,7 @@ def regional_quantiles(
     percents: tuple[int, ...] = (50, 95, 99),
     accuracy: int = 1000,
 ) -> DataFrame:
-    """Percentiles per region and metric in one pass, their ranks off by ``1 / accuracy`` at most."""
+    """Percentiles per region and metric in one pass, within ``1 / accuracy`` of their ranks."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     regional = with_country(finite(readings, "metric"), countries)
     return regional.groupBy("region", "metric").agg(

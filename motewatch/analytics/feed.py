@@ -55,7 +55,9 @@ def poll_overlap(snapshots: DataFrame) -> DataFrame:
         F.transform("elements.members", lambda record: F.array(record["id"], record["timestamp"])),
         lambda key: key[0].isNotNull() & key[1].isNotNull(),
     )
-    usable = split_snapshots(snapshots).where(F.col("elements").isNotNull()).withColumn("keys", keys)
+    usable = split_snapshots(snapshots).where(
+        F.col("elements").isNotNull()
+    ).withColumn("keys", keys)
     poll = F.struct(
         "fetched_at",
         "snapshot_id",
@@ -65,7 +67,9 @@ def poll_overlap(snapshots: DataFrame) -> DataFrame:
     # Each snapshot also holds one key that no other can have. It is sure to win that one, so it
     # stays in the result when it has nothing new, without the bodies being parsed a second time.
     own_key = F.array(F.col("snapshot_id").cast("string"))
-    held = usable.select(poll.alias("poll"), F.explode(F.array_append("keys", own_key)).alias("key"))
+    held = usable.select(
+        poll.alias("poll"), F.explode(F.array_append("keys", own_key)).alias("key")
+    )
     first_holders = held.groupBy("key").agg(F.min("poll").alias("poll"))
     counted = first_holders.groupBy("poll").agg((F.count("*") - 1).alias("new_records"))
     return counted.select(

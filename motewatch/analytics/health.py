@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from motewatch.functions.times import DAY, HOUR, Period, hours_mask, seconds, utc_day
 from motewatch.functions.values import all_filled, is_finite
-from motewatch.operators.joins import join_summaries
-from motewatch.operators.percentiles import percentiles, tally
+from motewatch.operators.percentiles import medians_and_spreads
 from motewatch.operators.readings import (
     by_sensor_hour,
     finite,
@@ -18,6 +17,7 @@ from motewatch.operators.readings import (
     peak_points,
 )
 from motewatch.operators.sequences import runs, with_next
+from motewatch.operators.sizing import join_summaries
 
 _SERIES = ("sensor_id", "metric")
 
@@ -85,8 +85,8 @@ def stuck_values(
     points = peak_points(finite(readings, *_SERIES, "event_time"), _SERIES)
     length = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
     return (
-        runs(points, _SERIES, F.col("value"))
-        .where((F.col("points") >= min_points) & (length >= seconds(min_length)))
+        runs(points, _SERIES, F.col("value"), min_points=min_points)
+        .where(length >= seconds(min_length))
         .select(*_SERIES, "started_at", "ended_at", "points", F.col("label").alias("value"))
     )
 
@@ -94,18 +94,10 @@ def stuck_values(
 def outliers(readings: DataFrame, spreads: float = 8.0, min_readings: int = 20) -> DataFrame:
     """Readings more than ``spreads`` median absolute deviations from their own series' median."""
     usable = finite(readings, *_SERIES)
-    deviation = F.abs(F.col("value") - F.col("median_val"))
-
-    values = tally(usable, _SERIES, F.col("value"))
-    medians = percentiles(values, _SERIES, {"median_val": 50})
-    centred = join_summaries(
-        values, medians.where(F.col("sample_count") >= min_readings), _SERIES, "sample_count"
-    )
-    keys = [*_SERIES, "median_val"]
-    norms = percentiles(tally(centred, keys, deviation, weight="copies"), keys, {"spread": 50})
-
-    judged = join_summaries(usable, norms.where(F.col("spread") > 0), _SERIES, "sample_count")
-    return judged.where(deviation > spreads * F.col("spread")).select(
+    judged = join_summaries(usable, medians_and_spreads(usable, _SERIES), _SERIES, "sample_count")
+    has_norm = (F.col("sample_count") >= min_readings) & (F.col("spread") > 0)
+    is_far = F.abs(F.col("value") - F.col("median_val")) > spreads * F.col("spread")
+    return judged.where(has_norm & is_far).select(
         "record_id", "sensor_id", "event_time", "metric", "value", "median_val", "spread"
     )
 
@@ -127,7 +119,9 @@ def level_shifts(readings: DataFrame, min_hours: int = 12, min_shift: float = 0.
     candidates = splits.where(F.least(before, after) >= min_hours).withColumn(
         "shift", F.col("sum_after") / after - F.col("sum_before") / before
     )
-    best_first = Window.partitionBy("sensor_id").orderBy(F.desc(before * after * shift * shift), "hour")
+    best_first = Window.partitionBy("sensor_id").orderBy(
+        F.desc(before * after * shift * shift), "hour"
+    )
     ranked = candidates.withColumn("place", F.row_number().over(best_first))
     best = ranked.where((F.col("place") == 1) & (F.abs(shift) >= min_shift))
     return best.select("sensor_id", hour_start("shift_hour"), before, after, shift)

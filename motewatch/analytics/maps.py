@@ -28,7 +28,9 @@ def hourly_grid(readings: DataFrame) -> DataFrame:
         peak=F.max("value"),
     )
     return sensors.groupBy(*CELL, hour_start()).agg(
-        F.count("*").alias("sensors"), F.avg("mean").alias("avg_val"), F.max("peak").alias("max_val")
+        F.count("*").alias("sensors"), F.avg("mean").alias("avg_val"), F.max("peak").alias(
+            "max_val"
+        )
     )
 
 
@@ -44,7 +46,9 @@ def interpolate(readings: DataFrame, radius_km: float = 10.0, nearest_km: float
     )
     weight = F.pow(F.greatest("distance_km", F.lit(nearest_km)), -2)
     return with_cells_around(site_days, radius_km).groupBy("day", *CELL).agg(
-        F.count("*").alias("sites"), (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("estimate")
+        F.count("*").alias("sites"), (
+            F.sum(weight * F.col("mean")) / F.sum(weight)
+        ).alias("estimate")
     )
 
 
@@ -64,7 +68,9 @@ def with_cells_around(sites: DataFrame, radius_km: float) -> DataFrame:
     sine = math.sin(math.radians(north)) / F.cos(F.radians(latitude))
     east = F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)
     west_end = index(longitude - east)
-    columns = F.sequence(west_end, F.least(index(longitude + east), west_end + geo.GRID_COLUMNS - 1))
+    columns = F.sequence(
+        west_end, F.least(index(longitude + east), west_end + geo.GRID_COLUMNS - 1)
+    )
 
     centre = [geo.cell_centre(F.col(name)) for name in CELL]
     return (

@@ -9,9 +9,9 @@ from motewatch.defaults import ALERT_THRESHOLD, PM25
 from motewatch.folders import cut_lineage
 from motewatch.functions.geo import SITE
 from motewatch.operators.graphs import connected_components, shortest_distances
-from motewatch.operators.joins import join_summaries
 from motewatch.operators.proximity import NEIGHBOUR, RadiusIndex, clique, nearest_neighbours
 from motewatch.operators.readings import distinct_sites, hour_start, located, per_hour, pm25
+from motewatch.operators.sizing import join_summaries
 
 # Graph nodes per site: the site itself, and one for each depth at which it may head a patch.
 _NODES_PER_SITE = 16
@@ -33,7 +33,9 @@ def corroborate(
     )
     # Every alert finds itself, which keeps it in the result but does not make it a neighbour.
     counted = index.search(peaks.where(is_high)).groupBy(*SITE, hour_start(), "peak").agg(
-        (F.sum("size") - 1).alias("neighbours"), (F.sum("alerting") - 1).alias("neighbours_alerting")
+        (F.sum("size") - 1).alias("neighbours"), (F.sum("alerting") - 1).alias(
+            "neighbours_alerting"
+        )
     )
     verdict = (
         F.when(F.col("neighbours") == 0, "unchecked")
@@ -64,22 +66,28 @@ def cluster_sites(readings: DataFrame, radius_km: float = 3.0, min_near: int = 3
     )
 
 
-def hops_from_verified(readings: DataFrame, verified: DataFrame, radius_km: float = 3.0) -> DataFrame:
+def hops_from_verified(
+    readings: DataFrame, verified: DataFrame, radius_km: float = 3.0
+) -> DataFrame:
     """The fewest links between dust sites within the radius that lead to a verified sensor.
 
     ``verified`` has the ``sensor_id`` of each sensor that is known to be sound.
     """
     dust = located(readings).where(F.col("metric") == PM25).select(*SITE, "sensor_id").distinct()
-    trusted = verified.select("sensor_id", F.lit(True).alias("is_anchor"))
+    trusted = verified.select("sensor_id", F.lit(True).alias("is_anchor")).distinct()
     marked = dust.join(trusted, "sensor_id", "left").groupBy(*SITE)
     # Numbering sites tile by tile keeps most links inside one block of the graph.
     sites = cut_lineage(
         marked.agg(F.bool_or(F.col("is_anchor").isNotNull()).alias("is_anchor"))
         .orderBy(*map(F.floor, SITE), *SITE)
         .withColumn("node", F.monotonically_increasing_id() * _NODES_PER_SITE)
+        .withColumn("clique", clique(radius_km))
     )
-    anchors = sites.where("is_anchor").select("node", F.lit(0).alias("distance"))
-    reached = shortest_distances(_links(sites, radius_km), anchors)
+    # A site that shares a clique with an anchor needs no search; in a dense town, most do.
+    anchored = sites.where("is_anchor").select("clique").distinct()
+    settled, unsettled = (sites.join(anchored, "clique", how) for how in ("left_semi", "left_anti"))
+    origins = settled.select("node", (~F.col("is_anchor")).cast("int").alias("distance"))
+    reached = shortest_distances(_links(sites, unsettled, radius_km), origins)
     hops = F.col("distance").cast("int").alias("hops")
     return sites.join(reached, "node", "left").select(*SITE, hops)
 
@@ -101,18 +109,20 @@ def _label_cores(cores: DataFrame, radius_km: float) -> DataFrame:
     return join_summaries(members, clusters, ["component"], "cores").select(*SITE, "label")
 
 
-def _links(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Edges that cost one hop into each site that is not an anchor, from all within its radius.
+def _links(sites: DataFrame, unsettled: DataFrame, radius_km: float) -> DataFrame:
+    """Edges that cost one hop into each unsettled site from all the sites within its radius.
 
     A patch of crowded sites is one node, which its members lead to at no cost. That takes one
     edge per member and one per site that sees the patch, not one for every pair of them.
     """
 
     def edges(rows: DataFrame, source: Column, target: Column, cost: int) -> DataFrame:
-        return rows.select(source.alias("source"), target.alias("target"), F.lit(cost).alias("cost"))
+        return rows.select(
+            source.alias("source"), target.alias("target"), F.lit(cost).alias("cost")
+        )
 
     index = RadiusIndex(sites.withColumnRenamed("node", "head"), radius_km, {"head": F.min})
     found = F.col("head") + F.col("depth")
-    inward = edges(index.search(sites.where(~F.col("is_anchor"))), found, F.col("node"), cost=1)
+    inward = edges(index.search(unsettled), found, F.col("node"), cost=1)
     upward = [edges(rows, F.col("member"), found, cost=0) for rows in index.memberships("head")]
     return reduce(DataFrame.unionByName, upward, inward)

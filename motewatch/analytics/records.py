@@ -17,7 +17,9 @@ _OUTCOMES = ("bad_time", "missing", "not_numeric", "not_finite", "usable")
 
 def measurement_outcomes(records: DataFrame) -> DataFrame:
     """Per sensor model and metric, how many measurements are usable and why the others are not."""
-    parsed = measurements(with_event_time(records)).withColumn("number", parse_number(F.col("value")))
+    parsed = measurements(with_event_time(records)).withColumn(
+        "number", parse_number(F.col("value"))
+    )
     outcome = (
         F.when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("value").isNull() | (F.trim("value") == ""), "missing")
@@ -85,7 +87,9 @@ def place_history(records: DataFrame) -> DataFrame:
     # Units that share an id change place with every record, so versions are numbered day by day.
     dated = stays.withColumn("day", utc_day("valid_from"))
     up_to_day = F.sum("count").over(Window.partitionBy("sensor_id").orderBy("day"))
-    days = dated.groupBy("sensor_id", "day").count().withColumn("before", up_to_day - F.col("count"))
+    days = dated.groupBy("sensor_id", "day").count().withColumn(
+        "before", up_to_day - F.col("count")
+    )
     in_day = F.row_number().over(Window.partitionBy("sensor_id", "day").orderBy("valid_from"))
     version = (F.col("before") + in_day).cast("int").alias("version")
     return dated.join(days, ["sensor_id", "day"]).select("sensor_id", version, *stays.columns[1:])

@@ -111,7 +111,9 @@ def _in_days_reached(points: DataFrame, reach: timedelta) -> DataFrame:
     """
     second = F.unix_seconds("event_time")
     first, last = (F.floor(time / _DAY_SECONDS) for time in (second, second + seconds(reach)))
-    return points.select("*", second.alias("second"), F.explode(F.sequence(first, last)).alias("day"))
+    return points.select(
+        "*", second.alias("second"), F.explode(F.sequence(first, last)).alias("day")
+    )
 
 
 def _in_day(keys: Sequence[str]) -> WindowSpec:

@@ -32,6 +32,12 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        if not self.exists():
+            return 0
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make(self) -> "Folder":
         """Create the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -63,6 +69,11 @@ class Folder:
             fill(draft)
             draft.move_to(self)
 
+    def remember(self, decide: Callable[[], object]) -> str:
+        """A short value that ``decide`` gives the first time and that this folder then keeps."""
+        self.create_once(lambda draft: (draft / str(decide())).make())
+        return self.children()[0].name
+
     def make_scratch(self, purpose: str) -> "Folder":
         """Create a new, uniquely named subfolder that is removed when the application exits."""
         scratch = (self / f"{purpose}-{uuid.uuid4().hex}").make()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motewatch.defaults import WINDOW
-from motewatch.folders import Folder
+from motewatch.folders import Folder, cut_lineage
 from motewatch.functions.times import HOUR, slot_number, slot_time, utc_day
 from motewatch.maintenance.checks import require_equal
 from motewatch.operators.statistics import FIGURES, SERIES, WINDOW_KEY, merged_figures, per_window
@@ -25,8 +25,8 @@ _MERGED = T.StructType(
 class MergedStatistics:
     """Statistics with one row per window, country and metric, which late readings can correct.
 
-    ``action`` says what last happened to a row: ``kept`` from the history, ``inserted`` by a load,
-    or ``updated`` by one.
+    ``action`` says what a row is made of: ``kept`` for the history alone, ``inserted`` for merged
+    readings alone, and ``updated`` for both.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -34,17 +34,20 @@ class MergedStatistics:
 
     def import_history(self, statistics: DataFrame) -> None:
         """Take over the append-only table, in which identical rows are retries and count once."""
-        merged = statistics.distinct().groupBy(*WINDOW_KEY).agg(*merged_figures())
-        self.table.merge(merged.withColumn("action", F.lit("kept")), "history")
+        history = statistics.distinct().select(*WINDOW_KEY, *FIGURES)
+        self.table.merge(history.withColumn("action", F.lit("kept")), "history")
 
     def merge(self, readings: DataFrame, load: str) -> None:
         """Add readings to their windows, unless a load with this name has been merged."""
-        fresh = per_window(readings).drop("window_end")
+        fresh = cut_lineage(per_window(readings).drop("window_end"))
         self.table.merge(fresh.withColumn("action", F.lit("inserted")), load)
 
 
 def compacted(
-    statistics: DataFrame, coarse_before: datetime, coarse: timedelta = HOUR, fine: timedelta = WINDOW
+    statistics: DataFrame,
+    coarse_before: datetime,
+    coarse: timedelta = HOUR,
+    fine: timedelta = WINDOW,
 ) -> DataFrame:
     """One row per window, country and metric, with older windows widened to ``coarse``.
 
@@ -78,7 +81,8 @@ def _samples(statistics: DataFrame) -> int | None:
 
 
 def _combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    action = F.when(F.count("*") > 1, "updated").when(F.bool_or(F.col("action") == "kept"), "kept")
-    action = action.when(F.bool_or(F.col("action") == "updated"), "updated").otherwise("inserted")
+    action = F.lit("updated")
+    for pure in ("kept", "inserted"):
+        action = F.when(F.bool_and(F.col("action") == pure), pure).otherwise(action)
     both = stored.unionByName(fresh)
     return both.groupBy(*WINDOW_KEY).agg(*merged_figures(), action.alias("action"))

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from motewatch.defaults import HUMIDITY, PM25, TEMPERATURE
 from motewatch.folders import cut_lineage
 from motewatch.functions.geo import CELL, SITE, grid_cell
+from motewatch.functions.times import hour_of_day, utc_day
 from motewatch.functions.values import all_filled
 from motewatch.models.linear import fit_planes
 from motewatch.operators.readings import finite, is_plausible, located, non_negative, per_hour, pm25
+from motewatch.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_few
 
-_SPOT = [*CELL, "hour"]
+_CELL_DAY = [*CELL, "day"]
+_HOURS = range(24)
+_ITERATIONS_PER_CHECKPOINT = 3
 
 
 def relative_gains(readings: DataFrame, iterations: int = 10) -> DataFrame:
@@ -18,29 +22,37 @@ def relative_gains(readings: DataFrame, iterations: int = 10) -> DataFrame:
 
     A sensor's log level in such a spot is taken as the spot's level plus the sensor's bias, and
     the two are estimated in turn. Sensors meet only through the spot's mean, never in pairs.
+    A row holds the 24 hours of a day side by side, so each iteration joins that many times fewer.
     """
-    observed = per_hour(
-        non_negative(located(pm25(readings, "sensor_id"))),
-        [*grid_cell(), "sensor_id"],
-        y=F.log1p(F.avg("value")),
-    )
-    observed = cut_lineage(observed)
-    spots = observed.groupBy(*_SPOT).agg(F.avg("y").alias("level"), F.count("*").alias("sensors"))
-    levels = cut_lineage(spots.where(F.col("sensors") > 1).drop("sensors"))
-    shared = cut_lineage(observed.join(levels, _SPOT, "left_semi"))
-
-    def biases_given(levels: DataFrame) -> DataFrame:
-        return shared.join(levels, _SPOT).groupBy("sensor_id").agg(
-            F.count("*").alias("observations"), F.avg(F.col("y") - F.col("level")).alias("bias")
-        )
+    days = cut_lineage(_hourly_levels_by_day(readings))
+    sensors, cell_days = days.agg(
+        F.count_distinct("sensor_id"), F.count_distinct(*_CELL_DAY)
+    ).first()
 
-    def levels_given(biases: DataFrame) -> DataFrame:
-        corrected = shared.join(biases, "sensor_id").groupBy(*_SPOT)
-        return corrected.agg(F.avg(F.col("y") - F.col("bias")).alias("level"))
+    # A spot with a single sensor gets no level, and then drops out of that sensor's residuals.
+    measured = [F.col("measured")[hour] for hour in _HOURS]
+    spot_levels = F.array(*[F.when(F.count(y) > 1, F.avg(y - F.col("bias"))) for y in measured])
+    residual = F.explode(F.array(*[y - F.col("levels")[hour] for hour, y in enumerate(measured)]))
 
-    biases = biases_given(levels)
-    for _ in range(iterations - 1):
-        biases = biases_given(cut_lineage(levels_given(biases)))
+    biases = None
+    for iteration in range(1, iterations + 1):
+        if biases is None:
+            corrected = days.withColumn("bias", F.lit(0.0))
+        else:
+            corrected = days.join(broadcast_if_few(biases, sensors), "sensor_id")
+        levels = corrected.groupBy(*_CELL_DAY).agg(spot_levels.alias("levels"))
+        if cell_days > MAX_BROADCAST_ROWS:
+            # Stored, both sides of the join are shuffled, which lets Spark split a crowded cell.
+            levels = cut_lineage(levels)
+        biases = (
+            days.join(broadcast_if_few(levels, cell_days), _CELL_DAY)
+            .select("sensor_id", residual.alias("residual"))
+            .where(all_filled("residual"))
+            .groupBy("sensor_id")
+            .agg(F.count("*").alias("observations"), F.avg("residual").alias("bias"))
+        )
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            biases = cut_lineage(biases)
     return biases.select("sensor_id", "observations", F.exp("bias").alias("gain"))
 
 
@@ -66,3 +78,12 @@ def weather_response(readings: DataFrame, min_observations: int = 100) -> DataFr
     fits = fit_planes(observed, ["sensor_type"], "y", "humidity", "temperature")
     supported = fits.where(F.col("observations") >= min_observations)
     return supported.select("sensor_type", "observations", "fit.*").drop("explained")
+
+
+def _hourly_levels_by_day(readings: DataFrame) -> DataFrame:
+    """Per sensor, cell and day, the ``measured`` log level of each hour, null where it has none."""
+    usable = non_negative(located(pm25(readings, "sensor_id")))
+    timed = usable.withColumn("hour", hour_of_day("event_time"))
+    means = [F.avg(F.when(F.col("hour") == hour, F.col("value"))) for hour in _HOURS]
+    days = timed.groupBy(*grid_cell(), utc_day("event_time").alias("day"), "sensor_id")
+    return days.agg(F.array(*map(F.log1p, means)).alias("measured"))

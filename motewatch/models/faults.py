@@ -66,7 +66,9 @@ def fault_scores(readings: DataFrame, inspections: DataFrame, test_from: datetim
         F.min_by("faulty", F.struct("inspected_at", "inspection_id")).alias("label"),
     )
     described = symptoms(readings)
-    fleet = cut_lineage(described.join(verdicts, "sensor_id", "left").fillna({"role": "unlabelled"}))
+    fleet = cut_lineage(
+        described.join(verdicts, "sensor_id", "left").fillna({"role": "unlabelled"})
+    )
     features = described.drop("sensor_id").columns
     model = fit_logistic(fleet.where(F.col("role") == "train"), features, "label", penalty=0.02)
     return fleet.select("sensor_id", "role", "label", model.probability().alias("score"))

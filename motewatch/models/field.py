@@ -19,13 +19,16 @@ from motewatch.functions import geo
 from motewatch.functions.geo import CELL
 from motewatch.functions.times import slot_number, slot_time
 from motewatch.operators.readings import located, non_negative, pm25
+from motewatch.operators.sizing import spread
 
 SLOT = timedelta(hours=6)
 
 # Along each axis: how many steps a tile spans, and how many beyond it an observation still counts.
 _TILING = {"cell_y": (16, 2), "cell_x": (16, 2), "slot": (4, 1)}
 _TILE = [f"tile_{axis}" for axis in _TILING]
-_POSTERIOR = "cell_y long, cell_x long, slot long, sensors long, mean double, sd double, gain double"
+_POSTERIOR = (
+    "cell_y long, cell_x long, slot long, sensors long, mean double, sd double, gain double"
+)
 
 _MIN_VARIANCE = 1e-4
 _CORRELATION_RANGE = (0.05, 0.98)
@@ -102,12 +105,13 @@ def predict(observations: DataFrame, prior: FieldPrior) -> DataFrame:
     span = _TILING["cell_x"][0]
     turn = geo.wrap_column(F.col("tile_cell_x") * span) - F.col("tile_cell_x") * span
     tiled = tiled.withColumns(
-        {"cell_x": F.col("cell_x") + turn, "tile_cell_x": F.col("tile_cell_x") + F.floor(turn / span)}
+        {
+            "cell_x": F.col("cell_x") + turn,
+            "tile_cell_x": F.col("tile_cell_x") + F.floor(turn / span),
+        }
     )
 
-    # The rows are few but costly, so their number of partitions must not follow from their bytes.
-    tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = tiled.repartition(tasks, *_TILE).groupBy(*_TILE)
+    tiles = spread(tiled, *_TILE).groupBy(*_TILE)
     solved = tiles.applyInArrow(lambda tile: _solve_tile(tile, prior), _POSTERIOR)
 
     def concentration(deviations: float) -> Column:
@@ -153,7 +157,9 @@ def _solve_tile(tile: pa.Table, prior: FieldPrior) -> pa.Table:
     cross = prior.variance * np.multiply(*_correlations(known, wanted, prior))
     weights = np.linalg.solve(covariance, cross)
 
-    remaining = prior.variance * np.multiply(*_correlations(wanted, wanted, prior)) - cross.T @ weights
+    remaining = prior.variance * np.multiply(
+        *_correlations(wanted, wanted, prior)
+    ) - cross.T @ weights
     variance = np.maximum(remaining.diagonal(), 0)
     same_slot = wanted[:, None, 2] == wanted[None, :, 2]
     return pa.table(
@@ -192,4 +198,6 @@ def _correlations(
 def _directions(points: np.ndarray) -> np.ndarray:
     """Unit vectors from the Earth's centre to the middles of the points' cells."""
     north, east = np.radians((points[:, :2] + 0.5) / geo.CELLS_PER_DEGREE).T
-    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    return np.column_stack(
+        [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+    )

@@ -37,7 +37,9 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: fl
     return _fit(LinearRegression(regParam=penalty, solver="normal"), rows, features, target)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: str, penalty: float
+) -> LinearModel:
     """Logistic regression. Without both outcomes to learn from, it gives a smoothed base rate."""
     total, positive = rows.agg(F.count("*"), F.count_if(F.col(label).cast("boolean"))).first()
     if positive in (0, total):
@@ -45,7 +47,9 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, penalty:
     return _fit(LogisticRegression(regParam=penalty, tol=1e-4), rows, features, label)
 
 
-def fit_planes(rows: DataFrame, keys: Sequence[str], y: str, a: str, b: str, *also: Column) -> DataFrame:
+def fit_planes(
+    rows: DataFrame, keys: Sequence[str], y: str, a: str, b: str, *also: Column
+) -> DataFrame:
     """Per group, the least-squares plane ``y = intercept + a_slope * a + b_slope * b``.
 
     It is solved from the group's covariances, which tasks aggregate in parts, so a group may be
@@ -78,10 +82,14 @@ def fit_planes(rows: DataFrame, keys: Sequence[str], y: str, a: str, b: str, *al
     return groups.withColumn("fit", F.when(is_unique, fit)).drop("m")
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+def _fit(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str], target: str
+) -> LinearModel:
     examples = rows.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col(target).cast("double").alias("label"),
     )
     fitted = estimator.fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return LinearModel(
+        fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
+    )

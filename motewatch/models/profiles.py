@@ -48,4 +48,6 @@ def cluster_profiles(readings: DataFrame, clusters: int = 4, seed: int = 1) -> D
     squares = [F.pow(value - F.col("mean")[slot], 2) for slot, value in enumerate(coordinates)]
     # There is one mean per cluster, so they are always few enough to broadcast.
     measured = assigned.join(F.broadcast(means), "cluster")
-    return measured.select("sensor_id", "profile", "cluster", F.sqrt(sum(squares)).alias("distance"))
+    return measured.select(
+        "sensor_id", "profile", "cluster", F.sqrt(sum(squares)).alias("distance")
+    )

@@ -41,7 +41,9 @@ def refused_requests(posts: DataFrame) -> DataFrame:
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """The payloads in the device topic, each with the request that it came from."""
-    decoded = messages.withColumn("payload", F.from_json(F.col("msg_value").cast("string"), _PAYLOAD))
+    decoded = messages.withColumn(
+        "payload", F.from_json(F.col("msg_value").cast("string"), _PAYLOAD)
+    )
     return decoded.select(header("request_id", "bigint"), "payload.*")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motewatch.operators.joins import broadcast_if_small
+from motewatch.operators.sizing import broadcast_if_small
 
 _LOOKED_UP = ("country_name", "region")
 

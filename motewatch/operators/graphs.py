@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motewatch.folders import cut_lineage
 
-EDGES_PER_BLOCK = 500_000
+EDGES_PER_BLOCK = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -96,7 +96,9 @@ def _local_components(blocks: DataFrame, seed: int) -> DataFrame:
         root = pd.Series(rank).groupby(_union(len(nodes), source, target)).transform("idxmax")
         return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": rank[root]})
 
-    return cut_lineage(blocks.groupBy("block").applyInPandas(solve, "node long, root long, rank long"))
+    return cut_lineage(
+        blocks.groupBy("block").applyInPandas(solve, "node long, root long, rank long")
+    )
 
 
 def _contract(stars: DataFrame, merged: DataFrame) -> DataFrame:

@@ -1,45 +1,120 @@
-"""Exact percentiles of groups of any size.
+"""Exact order statistics of ``value`` for groups of any size.
 
-Spark's own exact percentile gathers all of a group's distinct values in one task. Here the values
-are counted, sorted across the cluster and cut into even slices. The slices' totals show which
-slice holds each wanted rank, and only those slices are walked.
+Spark's own exact percentile gathers all of a group's distinct values in one task. Here the groups
+are counted first, and only the small ones are gathered. The values of big ones are tallied, sorted
+across the cluster and cut into even slices. The slices' totals then show which slice holds each
+wanted place, and only those slices are walked.
+
+Percentile p of n values is the one at place ``ceil(p * n / 100)``. Nothing is interpolated, so a
+median is the lower middle value. Null keys form groups like any other.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motewatch.folders import cut_lineage
+from motewatch.operators.sizing import broadcast_if_few
 
+MAX_GATHERED = 100_000
 
-def tally(rows: DataFrame, keys: Sequence[str], value: Column, weight: str | None = None) -> DataFrame:
-    """Each group's distinct ``value``s with their ``copies`` and the ``slice`` they fall in.
 
-    A row counts ``weight`` times if that column is named. The slices' borders come from a random
-    sample, so the result is stored: all of its readers must see the same ones.
-    """
-    copies = F.count("*") if weight is None else F.sum(weight)
-    counted = rows.groupBy(*keys, value.alias("value")).agg(copies.alias("copies"))
-    sliced = counted.repartitionByRange(*keys, "value").withColumn("slice", F.spark_partition_id())
-    return cut_lineage(sliced)
+def percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    percents: Mapping[str, int],
+    max_gathered: int = MAX_GATHERED,
+) -> DataFrame:
+    """Per group, its ``sample_count`` and one column for each entry of ``percents``."""
+    small, big = _split_by_size(rows, keys, max_gathered)
+    picks = [_pick(F.col("values"), percent).alias(name) for name, percent in percents.items()]
+    result = small.select(*keys, "sample_count", *picks)
+    if big is None:
+        return result
+    return result.unionByName(big.named(_walk(big.tally, percents)))
+
+
+def medians_and_spreads(
+    rows: DataFrame, keys: Sequence[str], max_gathered: int = MAX_GATHERED
+) -> DataFrame:
+    """Per group, its ``sample_count``, ``median_val`` and ``spread``, the median deviation."""
+
+    def deviation(value: Column) -> Column:
+        return F.abs(value - F.col("median_val"))
+
+    small, big = _split_by_size(rows, keys, max_gathered)
+    result = (
+        small.withColumn("median_val", _pick(F.col("values"), 50))
+        .withColumn("spread", _pick(F.sort_array(F.transform("values", deviation)), 50))
+        .drop("values")
+    )
+    if big is None:
+        return result
+    medians = broadcast_if_few(cut_lineage(_walk(big.tally, {"median_val": 50})), big.count)
+    deviations = big.tally.join(medians, "group").withColumn("value", deviation(F.col("value")))
+    spreads = _walk(_tally(deviations), {"spread": 50})
+    return result.unionByName(big.named(spreads.join(medians, "group")))
+
+
+@dataclass(frozen=True)
+class _BigGroups:
+    """``count`` groups, listed in ``directory`` under a number by which ``tally`` knows them."""
+
+    count: int
+    directory: DataFrame
+    tally: DataFrame
+
+    def named(self, results: DataFrame) -> DataFrame:
+        return results.join(self.directory, "group").select("key.*", "*").drop("key", "group")
 
 
-def percentiles(tallied: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """Per group of a ``tally``, its ``sample_count`` n and one column per entry of ``percents``.
+def _split_by_size(
+    rows: DataFrame, keys: Sequence[str], max_gathered: int
+) -> tuple[DataFrame, _BigGroups | None]:
+    """The small groups, each with its sorted ``values``, and the big ones if there are any."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("sample_count"))
+    directory = cut_lineage(
+        sizes.where(F.col("sample_count") > max_gathered).select(
+            F.monotonically_increasing_id().alias("group"),
+            F.struct(*keys).alias("key"),
+            "sample_count",
+        )
+    )
+    big = None
+    if count := directory.count():
+        directory = broadcast_if_few(directory, count)
+        listed = [F.col(key).eqNullSafe(F.col("key")[key]) for key in keys]
+        members = rows.join(directory, listed).withColumn("copies", F.lit(1))
+        big = _BigGroups(count, directory, _tally(members))
+        rows = rows.join(directory, listed, "left_anti")
+    gathered = F.sort_array(F.collect_list("value")).alias("values")
+    return rows.groupBy(*keys).agg(F.count("*").alias("sample_count"), gathered), big
+
+
+def _place(percent: int) -> Column:
+    return F.expr(f"({percent:d} * sample_count + 99) DIV 100")
+
+
+def _pick(sorted_values: Column, percent: int) -> Column:
+    return F.element_at(sorted_values, _place(percent).cast("int"))
 
-    Percentile p is the value at place ``ceil(p * n / 100)``. Nothing is interpolated, so a median
-    is the lower middle value. Null keys are groups like any other.
+
+def _tally(members: DataFrame) -> DataFrame:
+    """Each group's distinct values with their ``copies`` and the ``slice`` that they fall in.
+
+    The slices' borders come from a random sample, so they are stored for all readers to agree.
     """
-    values = tallied.select(F.struct(*keys).alias("group"), "slice", "value", "copies")
-    places = {
-        name: F.expr(f"({percent:d} * sample_count + 99) DIV 100")
-        for name, percent in percents.items()
-    }
+    counted = members.groupBy("group", "value").agg(F.sum("copies").alias("copies"))
+    ranges = counted.repartitionByRange("group", "value")
+    return cut_lineage(ranges.withColumn("slice", F.spark_partition_id()))
+
 
+def _walk(tally: DataFrame, percents: Mapping[str, int]) -> DataFrame:
     whole_group = Window.partitionBy("group")
     slices = (
-        values.groupBy("group", "slice")
+        tally.groupBy("group", "slice")
         .agg(F.sum("copies").alias("size"))
         .withColumns(
             {
@@ -49,16 +124,16 @@ def percentiles(tallied: DataFrame, keys: Sequence[str], percents: Mapping[str,
         )
     )
     holds_a_place = F.exists(
-        F.array(*places.values()), lambda place: (place - F.col("before")).between(1, F.col("size"))
+        F.array(*map(_place, percents.values())),
+        lambda place: (place - F.col("before")).between(1, F.col("size")),
     )
-
     in_slice = Window.partitionBy("group", "slice").orderBy("value")
-    walked = values.join(slices.where(holds_a_place), ["group", "slice"]).withColumn(
+    walked = tally.join(slices.where(holds_a_place), ["group", "slice"]).withColumn(
         "reached", F.col("before") + F.sum("copies").over(in_slice)
     )
-    picks = [
-        F.min(F.when(F.col("reached") >= place, F.col("value"))).alias(name)
-        for name, place in places.items()
-    ]
-    picked = walked.groupBy("group", "sample_count").agg(*picks)
-    return picked.select("group.*", "sample_count", *percents)
+    return walked.groupBy("group").agg(
+        *[
+            F.min(F.when(F.col("reached") >= _place(percent), F.col("value"))).alias(name)
+            for name, percent in percents.items()
+        ]
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from motewatch.folders import cut_lineage
 from motewatch.functions.geo import EARTH_RADIUS_KM, SITE, arc_km, cartesian, chord_km
+from motewatch.operators.sizing import broadcast_if_few, spread
 
 NEIGHBOUR = ("neighbour_latitude", "neighbour_longitude")
 CROWD = 24
@@ -113,16 +114,20 @@ class RadiusIndex:
         remaining = targets.select(*keys, *totals, *SITE).withColumns(cartesian())
         for depth in range(1, _MAX_DEPTH + 1):
             placed = remaining.withColumns(
-                {"parent": _cube(_side(radius_km, depth - 1)), "cube": _cube(_side(radius_km, depth))}
+                {
+                    "parent": _cube(_side(radius_km, depth - 1)),
+                    "cube": _cube(_side(radius_km, depth)),
+                }
             )
             patches = cut_lineage(self._summarise(placed, depth).where(F.col("size") > crowd))
             if depth == _MAX_DEPTH or patches.isEmpty():
-                self._layers.append(self._singly(placed))
+                singles = self._singly(placed)
+                self._layers.append(_for_crowds(singles) if self._layers else singles)
                 break
             same_cube = [*keys, "cube"]
             scattered = placed.join(patches, same_cube, "left_anti")
             remaining = cut_lineage(placed.join(patches, same_cube, "left_semi"))
-            self._layers.append(self._singly(scattered).unionByName(patches))
+            self._layers.append(_for_crowds(self._singly(scattered).unionByName(patches)))
             self._patches.append((patches, remaining))
 
     def search(self, sites: DataFrame, any_per: Sequence[str] = ()) -> DataFrame:
@@ -150,11 +155,12 @@ class RadiusIndex:
             cut = met.where((F.col("depth") > 0) & (nearest <= limit**2) & (farthest > limit**2))
             if any_per:
                 cut = cut.join(inside.select(*any_per).distinct(), list(any_per), "left_anti")
-            pending = cut_lineage(cut.select(*points.columns, F.col("cube").alias("parent")))
+            pending = cut.select(*points.columns, F.col("cube").alias("parent"))
+            pending = cut_lineage(spread(pending))
         return reduce(DataFrame.unionByName, found)
 
     def memberships(self, total: str) -> list[DataFrame]:
-        """Per depth, each patched target's ``total`` as ``member``, with its patch's and ``depth``."""
+        """Per depth, the ``total`` of every patch beside that of each ``member`` in it."""
         same_cube = [*self._keys, "cube"]
         return [
             members.select(*same_cube, F.col(total).alias("member"))
@@ -184,6 +190,12 @@ class RadiusIndex:
         )
 
 
+def _for_crowds(layer: DataFrame) -> DataFrame:
+    """Store a layer that many searches meet in the same cubes, and broadcast it if it is small."""
+    stored = cut_lineage(layer)
+    return broadcast_if_few(stored, stored.count())
+
+
 def _side(radius_km: float, depth: int) -> float:
     """A circle touches at most two cubes per axis at depth 0, and is wider than one at depth 1."""
     return 2 * chord_km(radius_km) / _SPLIT**depth

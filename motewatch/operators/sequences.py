@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motewatch.folders import cut_lineage
 from motewatch.functions.times import utc_day
 
 
@@ -37,13 +38,18 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column) -
 
 
 def runs(
-    points: DataFrame, keys: Sequence[str], label: Column, max_gap: timedelta | None = None
+    points: DataFrame,
+    keys: Sequence[str],
+    label: Column,
+    max_gap: timedelta | None = None,
+    min_points: int = 1,
 ) -> DataFrame:
     """Collapse consecutive points that share a ``label`` and lie at most ``max_gap`` apart.
 
-    ``points`` has a ``value`` and one row per key and ``event_time``. Each run gives the keys,
-    ``label``, ``started_at``, ``ended_at``, ``points``, ``peak`` (its greatest value) and
-    ``next_at``, the time of the series' next point if there is one.
+    ``points`` has a ``value`` and one row per key and ``event_time``. A point with a null label
+    ends a run but starts none. Each run of ``min_points`` or more gives the keys, ``label``,
+    ``started_at``, ``ended_at``, ``points``, ``peak`` (its greatest value) and ``next_at``, the
+    time of the series' next point if there is one.
     """
     singles = points.select(
         *keys,
@@ -55,13 +61,23 @@ def runs(
         F.col("value").alias("peak"),
         F.lit(None).cast("timestamp").alias("next_at"),
     )
-    daily = _merge_adjacent(singles, [*keys, "day"], max_gap).drop("day")
-    at_edge_of_day = F.col("is_first") | F.col("next_at").isNull()
-    stitched = _merge_adjacent(daily.where(at_edge_of_day), keys, max_gap)
-    return daily.where(~at_edge_of_day).unionByName(stitched).drop("is_first")
+    at_edge = F.col("is_first") | F.col("next_at").isNull()
+    has_label = F.col("label").isNotNull()
+    is_wanted = has_label & (F.col("points") >= min_points)
 
+    # Most points can be seen to belong to no wanted run by looking at their two neighbours.
+    marked = _mark_breaks(singles, [*keys, "day"], max_gap)
+    may_be_wanted = has_label & ~F.col("is_alone") if min_points > 1 else has_label
+    daily = _collapse(marked.where(at_edge | may_be_wanted), [*keys, "day"])
+    daily = cut_lineage(daily.where(at_edge | is_wanted).drop("day"))
 
-def with_earlier_max(rows: DataFrame, name: str, value: str, order: str, chunk: Column) -> DataFrame:
+    stitched = _collapse(_mark_breaks(daily.where(at_edge), keys, max_gap), keys)
+    return daily.where(~at_edge).unionByName(stitched).where(is_wanted).drop("is_first")
+
+
+def with_earlier_max(
+    rows: DataFrame, name: str, value: str, order: str, chunk: Column
+) -> DataFrame:
     """Add ``name``: the greatest ``value`` among all rows with a strictly lower ``order``.
 
     ``chunk`` must not decrease along ``order``. Only one row per chunk is ordered globally.
@@ -71,32 +87,43 @@ def with_earlier_max(rows: DataFrame, name: str, value: str, order: str, chunk:
     carried = (
         chunked.groupBy("chunk")
         .agg(F.max(value).alias("top"))
-        .select("chunk", F.max("top").over(Window.orderBy("chunk").rowsBetween(*before)).alias(name))
+        .select(
+            "chunk", F.max("top").over(Window.orderBy("chunk").rowsBetween(*before)).alias(name)
+        )
     )
     in_chunk = Window.partitionBy("chunk").orderBy(order).rangeBetween(*before)
     joined = chunked.join(carried, "chunk")
     return joined.select(*rows.columns, F.greatest(name, F.max(value).over(in_chunk)).alias(name))
 
 
-def _merge_adjacent(pieces: DataFrame, keys: Sequence[str], max_gap: timedelta | None) -> DataFrame:
-    """Merge each piece into the one before it, unless that one's end is already known."""
+def _mark_breaks(pieces: DataFrame, keys: Sequence[str], max_gap: timedelta | None) -> DataFrame:
+    """Mark each piece of a run that ``breaks`` with the one before it.
+
+    A piece whose next point is already known has been found to end there, and is not continued.
+    """
     in_order = Window.partitionBy(*keys).orderBy("started_at")
-    previous_end = F.lag("ended_at").over(in_order)
+    label, previous_end = F.col("label"), F.lag("ended_at").over(in_order)
     continues = (
         previous_end.isNotNull()
         & F.lag("next_at").over(in_order).isNull()
-        & F.lag("label").over(in_order).eqNullSafe(F.col("label"))
+        & F.lag(label).over(in_order).eqNullSafe(label)
     )
     if max_gap is not None:
         pause = F.unix_micros("started_at") - F.unix_micros(previous_end)
         continues &= pause <= max_gap // timedelta(microseconds=1)
-    marked = pieces.withColumns(
+    return pieces.withColumns(
         {
             "is_first": previous_end.isNull(),
             "breaks": ~continues,
+            "is_alone": ~continues & ~F.lead(label).over(in_order).eqNullSafe(label),
             "next_at": F.coalesce("next_at", F.lead("started_at").over(in_order)),
         }
     )
+
+
+def _collapse(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the pieces from each break up to the next."""
+    in_order = Window.partitionBy(*keys).orderBy("started_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         marked.withColumn("run", F.count_if("breaks").over(so_far))

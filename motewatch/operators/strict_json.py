@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from motewatch.operators.sizing import estimated_bytes, spread_if_small
 from motewatch.schemas import struct_of
 
 _STANDARD_JSON = {
@@ -24,11 +25,9 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructT
     A member of the wrong type is null and leaves the others intact. Clean documents are parsed
     once; only those with an error are looked at again, to tell bad syntax from a bad type.
     """
-    envelope = F.col("_envelope")
-    well_formed = _content(_parse_enveloped(text, T.StructType())).isNotNull()
-    decoded = F.coalesce(_content(envelope), F.when(well_formed, _parse_leniently(text, schema)))
-    parsed = rows.withColumn("_envelope", _parse_enveloped(text, schema))
-    return computed_once(parsed, name, decoded).drop("_envelope")
+    well_formed = _parse_strictly(text, T.StructType()).isNotNull()
+    salvaged = F.when(well_formed, _parse_leniently(text, schema))
+    return computed_once(_spread(rows), name, F.coalesce(_parse_strictly(text, schema), salvaged))
 
 
 def with_json_elements(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -36,7 +35,7 @@ def with_json_elements(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
     An element that is an object is given as JSON text, and any other element as null.
     """
-    elements = _content(F.col("_envelope"))
+    elements = _parse_strictly(text, T.ArrayType(T.StringType()))
     # Read as text, a string that contains JSON looks just like the object it spells out.
     without_strings = F.zip_with(
         elements,
@@ -47,8 +46,7 @@ def with_json_elements(rows: DataFrame, name: str, text: Column) -> DataFrame:
         F.when(text.contains('"{'), without_strings).otherwise(elements),
         lambda element: F.when(element.startswith("{"), element),
     )
-    parsed = rows.withColumn("_envelope", _parse_enveloped(text, T.ArrayType(T.StringType())))
-    return computed_once(parsed, name, objects).drop("_envelope")
+    return computed_once(_spread(rows), name, objects)
 
 
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -60,15 +58,22 @@ def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
-def _parse_enveloped(text: Column, kind: T.DataType) -> Column:
-    envelope = struct_of(body=T.ArrayType(kind), end=T.BooleanType(), _error=T.StringType())
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
-    return F.from_json(wrapped, envelope, _STANDARD_JSON)
+def _spread(rows: DataFrame) -> DataFrame:
+    """Only its source knows how big a stream is, so streams are spread there."""
+    return rows if rows.isStreaming else spread_if_small(rows, estimated_bytes(rows))
+
 
+def _parse_strictly(text: Column, kind: T.DataType) -> Column:
+    """The one value in ``text``, or null if its syntax or any type in it is wrong."""
 
-def _content(envelope: Column) -> Column:
-    intact = envelope["_error"].isNull() & envelope["end"] & (F.size(envelope["body"]) == 1)
-    return F.when(intact, envelope["body"][0])
+    def content(parsed: Column) -> Column:
+        intact = parsed["_error"].isNull() & parsed["end"] & (F.size(parsed["body"]) == 1)
+        return F.when(intact, parsed["body"][0])
+
+    envelope = struct_of(body=T.ArrayType(kind), end=T.BooleanType(), _error=T.StringType())
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
+    # Going through a one-element array names the parse, so that it runs once for all four uses.
+    return F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), content)[0]
 
 
 def _parse_leniently(text: Column, schema: T.StructType) -> Column:

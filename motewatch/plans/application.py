@@ -29,21 +29,27 @@ from motewatch.streaming.runner import await_all, drain_to_files, fan_out, start
 _REHEARSED_OUTAGE = "rehearsed outage between the stored table and the mirror"
 
 
-def stream_window_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_window_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the topic into five-minute statistics, stored and mirrored as each window closes."""
     application = _backfill(spark, data_dir, output_dir)
     await_all(application.start_statistics())
     return application.warehouse.table(WINDOW_STATS).read()
 
 
-def stream_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_anomalies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the topic into PM2.5 alerts, stored and mirrored as they arrive."""
     application = _backfill(spark, data_dir, output_dir)
     await_all(application.start_alerts())
     return application.warehouse.table(ANOMALIES).read()
 
 
-def stream_application(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_application(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run both streams, restart them, and count per country what the two sinks hold."""
     application = _backfill(spark, data_dir, output_dir)
     application.run()
@@ -54,7 +60,9 @@ def stream_application(spark: SparkSession, data_dir: str, output_dir: str | Non
     return statistics.unionByName(counts(ANOMALIES, readings=F.lit(1)))
 
 
-def warehouse_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_rebuild(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Reset the result tables and refill them from the whole topic; return the statistics."""
     application = _backfill(spark, data_dir, output_dir)
     warehouse = application.warehouse
@@ -72,9 +80,11 @@ def stream_checkpoint_resume(
     output = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "topic_messages")
     replay = Replay(messages, "broker_time", cuts, output / "replay")
-    windows = per_window(watermarked(message_readings(replay.stream())))
+    windows = per_window(watermarked(message_readings(replay.stream_for_parsing())))
     for run in replay.deliveries():
-        rows = windows.select(*WINDOW_KEY, "avg_val", "sample_count", F.lit(run).alias("stored_by_run"))
+        rows = windows.select(
+            *WINDOW_KEY, "avg_val", "sample_count", F.lit(run).alias("stored_by_run")
+        )
         stored = drain_to_files(rows, output / "windows", output / "checkpoint")
     return stored
 
@@ -89,7 +99,7 @@ def stream_late_data(
     output = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "topic_messages")
     replay = Replay(messages, "broker_time", cuts, output / "replay")
-    readings, splitter = message_readings(replay.stream()), LateDataSplitter(output)
+    readings, splitter = message_readings(replay.stream_for_parsing()), LateDataSplitter(output)
     for _ in replay.deliveries():
         await_all(splitter.start(readings))
     return splitter.report()

@@ -24,7 +24,9 @@ def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_records(split)
 
 
-def snapshot_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshot_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each polled record as a keyed message, and report failed polls under ``problems``."""
     output = output_folder(spark, output_dir)
     topic = FolderTopic(output / FEED_TOPIC)
@@ -45,7 +47,9 @@ def snapshot_publish(spark: SparkSession, data_dir: str, output_dir: str | None
 def keyed_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refill a topic from the archive of decoded records, keyed by id and timestamp."""
     topic = FolderTopic(output_folder(spark, output_dir) / FEED_TOPIC)
-    topic.publish(snapshots.record_messages(read_table(spark, data_dir, "sensor_records")), "archive")
+    topic.publish(
+        snapshots.record_messages(read_table(spark, data_dir, "sensor_records")), "archive"
+    )
     return topic.read().select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string").alias("payload")
     )
@@ -60,7 +64,9 @@ def device_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
     return devices.decode_payloads(topic.read())
 
 
-def topic_stream_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def topic_stream_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Capture the whole topic through a subscription, and sum up what came from each partition."""
     output = output_folder(spark, output_dir)
     checkpoint = output / "checkpoint"
@@ -86,13 +92,15 @@ def stream_latest_start(
     subscribed_at: datetime = timeline.SUBSCRIBED_AT,
     stopped_at: datetime = timeline.SUBSCRIBER_STOPPED_AT,
 ) -> DataFrame:
-    """Replay a subscriber's life: it skips the backlog it finds, but nothing while it is stopped."""
+    """Replay a subscriber's life: it skips the backlog it finds, and misses nothing after."""
     output = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "topic_messages")
     replay = Replay(messages, "broker_time", (subscribed_at, stopped_at), output / "replay")
     topic, checkpoint = FolderTopic(replay.inbox), output / "checkpoint"
     for _ in replay.deliveries():
-        received = drain_to_files(topic.subscribe(checkpoint, start), output / "messages", checkpoint)
+        received = drain_to_files(
+            topic.subscribe(checkpoint, start), output / "messages", checkpoint
+        )
     return _per_partition(received)
 
 

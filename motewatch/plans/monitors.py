@@ -21,7 +21,9 @@ from motewatch.streaming.runner import await_all, drain_to_files
 from motewatch.streaming.silence import SilenceWatch
 
 
-def message_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def message_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Divert the messages that give no reading into a quarantine, with the reason."""
     quarantine = Quarantine(output_folder(spark, output_dir))
     await_all(quarantine.start(stream_table(spark, data_dir, "topic_messages")))
@@ -52,18 +54,22 @@ def stream_silent_sensors(
     output = output_folder(spark, output_dir)
     replay, watch = _topic_replay(data_dir, cuts, output), SilenceWatch(output)
     for _ in replay.deliveries():
-        await_all(watch.start(replay.stream()))
+        await_all(watch.start(replay.stream_for_parsing()))
     return watch.silences()
 
 
-def approx_chatty_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_chatty_sensors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Spot the sensors that send 1% of all messages or more, in a fixed amount of state."""
     watch = FloodWatch(output_folder(spark, output_dir))
     await_all(watch.start(stream_table(spark, data_dir, "topic_messages")))
     return watch.report()
 
 
-def stream_sensor_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sensor_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of each sensor's latest place and model."""
     output = output_folder(spark, output_dir)
     records = stream_table(spark, data_dir, "sensor_records")
@@ -87,41 +93,53 @@ def stream_live_stats(
     return statistics.table.read()
 
 
-def stream_sliding_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sliding_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream a one-hour PM2.5 average per region that moves forward every five minutes."""
     readings = stream_table(spark, data_dir, "sensor_readings")
     means = windows.sliding_region_means(readings, read_table(spark, data_dir, "countries"))
     return _closed(means, output_folder(spark, output_dir))
 
 
-def stream_alert_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_alert_incidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group each country's alerts into incidents that end after a quiet quarter of an hour."""
     incidents = windows.incidents(stream_table(spark, data_dir, "stored_anomalies"))
     with overridden(spark, windows.MERGE_SESSIONS_EARLY):
         return _closed(incidents, output_folder(spark, output_dir))
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_alert_cooldown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Notify about high PM2.5 at most once an hour per sensor."""
     notifier = Notifier(output_folder(spark, output_dir))
     await_all(notifier.start(stream_table(spark, data_dir, "sensor_readings")))
     return notifier.notifications.read()
 
 
-def stream_fog_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fog_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mark the alerts that fog at the same site may explain."""
     output = output_folder(spark, output_dir)
     alerts = windows.fog_alerts(stream_table(spark, data_dir, "sensor_readings"))
     return _maintained(upserts.revised_windows(alerts, SITE, output / "table"), output)
 
 
-def stream_device_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_device_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream device posts into five-minute temperature and humidity statistics per device."""
     statistics = windows.device_statistics(stream_table(spark, data_dir, "device_requests"))
     return _closed(statistics, output_folder(spark, output_dir))
 
 
-def stream_combined_climate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_combined_climate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the feed and the device posts into one table of climate statistics."""
     output = output_folder(spark, output_dir)
     climate = windows.combined_climate(

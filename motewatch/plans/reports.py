@@ -14,7 +14,9 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD, metric: str = PM25
 ) -> DataFrame:
     """Produce all five dashboard panels in one query."""
-    return dashboard.panels(_statistics(spark, data_dir), _anomalies(spark, data_dir), period, metric)
+    return dashboard.panels(
+        _statistics(spark, data_dir), _anomalies(spark, data_dir), period, metric
+    )
 
 
 def time_range_filter(
@@ -50,7 +52,9 @@ def series_summary(
     return dashboard.series_legends(_statistics(spark, data_dir), period, metric)
 
 
-def anomaly_count(spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD) -> DataFrame:
+def anomaly_count(
+    spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD
+) -> DataFrame:
     """Count the anomalies of a period and give the count's colour."""
     return dashboard.anomaly_count(_anomalies(spark, data_dir), period)
 
@@ -67,7 +71,9 @@ def recent_anomalies(
     return dashboard.recent_anomalies(_anomalies(spark, data_dir), period)
 
 
-def top_countries(spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD) -> DataFrame:
+def top_countries(
+    spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD
+) -> DataFrame:
     """Rank the 15 countries with the most samples in a period."""
     return dashboard.top_countries(_statistics(spark, data_dir), period)
 

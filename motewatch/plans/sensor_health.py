@@ -37,7 +37,9 @@ def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.level_shifts(read_readings(spark, data_dir))
 
 
-def approx_active_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_sensors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of the sensors per country and day, and estimate all totals from those."""
     sketches = distributions.sensor_sketches(read_readings(spark, data_dir))
     stored = write_once(sketches, output_folder(spark, output_dir) / "sketches")

@@ -27,14 +27,18 @@ from motewatch.streaming.application import store_then_mirror
 from motewatch.streaming.runner import await_all, start_batches
 
 
-def country_lookup_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def country_lookup_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Install the country lookup as CSV, and show what it knows about each code in use."""
     folder = output_folder(spark, output_dir) / "countries"
     lookup = read_lookup(spark, install_lookup(read_table(spark, data_dir, "countries"), folder))
     return lookup_coverage(read_table(spark, data_dir, "sensor_records"), lookup)
 
 
-def parquet_append_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parquet_append_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the archived statistics to the warehouse, which files them by day; read them back."""
     stored = Warehouse(output_folder(spark, output_dir) / "warehouse").table(WINDOW_STATS)
     stored.append(read_table(spark, data_dir, "stored_window_stats"), "archive")
@@ -42,7 +46,10 @@ def parquet_append_sink(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def jdbc_append_sink(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, serving_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    serving_url: str | None = None,
 ) -> DataFrame:
     """Append the archived anomalies to their serving table and read it back."""
     mirror = _mirror(output_folder(spark, output_dir), serving_url)
@@ -64,7 +71,10 @@ def serving_table_scan(
 
 
 def dual_sink_fanout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, serving_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    serving_url: str | None = None,
 ) -> DataFrame:
     """Stream the archived statistics into the warehouse and the mirror; give the rows of both."""
     output = output_folder(spark, output_dir)
@@ -84,7 +94,10 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_mirror_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, serving_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    serving_url: str | None = None,
 ) -> DataFrame:
     """Reload the serving statistics, diverting rows it refuses, and sum up both outputs."""
     output = output_folder(spark, output_dir)
@@ -133,7 +146,9 @@ def anomaly_total(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _mirror(output: Folder, serving_url: str | None) -> Mirror:
-    return JdbcMirror(output.spark, serving_url) if serving_url else FolderMirror(output / "serving")
+    return JdbcMirror(output.spark, serving_url) if serving_url else FolderMirror(
+        output / "serving"
+    )
 
 
 def _catalogued_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:

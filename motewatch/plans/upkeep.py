@@ -18,7 +18,9 @@ from motewatch.sinks.serving import FolderMirror
 from motewatch.sources.archive import read_table
 
 
-def stats_merge_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stats_merge_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the topic's readings into the stored statistics, correcting written windows."""
     statistics = MergedStatistics(output_folder(spark, output_dir) / "statistics")
     statistics.import_history(read_table(spark, data_dir, "stored_window_stats"))
@@ -38,7 +40,7 @@ def readings_upsert(
     reached = [F.lit(True), *[F.col("received_at") >= cut for cut in cuts], F.lit(False)]
     for number, (has_begun, is_over) in enumerate(pairwise(reached), start=1):
         latest.load(readings.where(has_begun & ~is_over), f"load-{number}")
-    return latest.table.read()
+    return latest.read()
 
 
 def stats_compaction(
@@ -49,10 +51,14 @@ def stats_compaction(
 ) -> DataFrame:
     """Remove replayed statistics, merge split windows, and keep older history by the hour."""
     statistics = read_table(spark, data_dir, "stored_window_stats")
-    return write_compacted(statistics, hourly_before, output_folder(spark, output_dir) / "compacted")
+    return write_compacted(
+        statistics, hourly_before, output_folder(spark, output_dir) / "compacted"
+    )
 
 
-def country_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def country_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the names and regions of stored anomalies up to date with the lookup."""
     return consistency.write_restated(
         read_table(spark, data_dir, "stored_anomalies"),
@@ -61,11 +67,15 @@ def country_restatement(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def mirror_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mirror_reconcile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Repair a copy of the mirrored anomalies from the stored ones, and list what differed."""
     copy = FolderMirror(output_folder(spark, output_dir) / "serving")
     copy.replace(ANOMALIES, read_table(spark, data_dir, "served_anomalies"))
-    return consistency.repair_mirror(copy, ANOMALIES, read_table(spark, data_dir, "stored_anomalies"))
+    return consistency.repair_mirror(
+        copy, ANOMALIES, read_table(spark, data_dir, "stored_anomalies")
+    )
 
 
 def stats_alert_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:

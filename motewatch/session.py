@@ -17,6 +17,8 @@ _SETTINGS = {
 
 _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    # A task costs little to start here, so even small shuffles are worth all the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # On a local disk the default checkpoint writer forks a shell for every file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."

@@ -125,13 +125,19 @@ class JdbcMirror(Mirror):
         reader = self.spark.read.format("jdbc").options(**self.properties, **options)
         return reader.load(url=self.url, dbtable=source)
 
-    @contextmanager
-    def _transaction(self) -> Iterator["_Transaction"]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+    def _connect(self):
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        # Java does not find a JDBC class from --jars by its URL; as for Spark, it must be named.
+        if class_name := self.properties.get("driver"):
+            return getattr(jvm, class_name)().connect(self.url, properties)
+        return jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+    @contextmanager
+    def _transaction(self) -> Iterator["_Transaction"]:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 yield _Transaction(connection)

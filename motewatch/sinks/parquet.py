@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motewatch.folders import Folder, cut_lineage
+from motewatch.folders import Folder
 from motewatch.functions.times import Period, utc_day
 
 _DAY = "day="
@@ -21,8 +21,10 @@ _PART = "part="
 _VERSION = "version-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_IDS_PER_BAND = 1 << 22
-_BANDS = 1024
+# Up to this many partitions, a file for each from every task costs less than one more shuffle.
+_FEW_PARTS = 4
+
+_BANDS = 4096
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class UpsertTable:
     """A table with one row per key, laid out as ``version-<n>-<label>/part=<part>/``.
 
     ``part`` computes a row's partition from its key and should take at most some thousand values.
-    ``combine(stored, changes)`` gives the rows that replace the stored ones. A merge reads and
+    ``combine(stored, changes)`` gives the one new row of each key in either. A merge reads and
     rewrites only the partitions that its changes fall in; readers take each partition from the
     newest version that has it.
     """
@@ -85,16 +87,18 @@ class UpsertTable:
     combine: Callable[[DataFrame, DataFrame], DataFrame]
 
     def merge(self, changes: DataFrame, load: str) -> None:
-        """Apply ``changes``, one row per key, unless a load with this label has been applied."""
+        """Apply ``changes``, which are read twice, unless a load with this label was applied."""
         versions = self.folder.children(_VERSION)
         if any(version.name.split("-", 2)[2] == load for version in versions):
             return
-        if versions:
-            changes = cut_lineage(changes)
-            changes = self.combine(self._read_parts_of(changes), changes)
-        rows = changes.select(*self.schema.names, self.part.alias("part"))
+        touched = self._parts_of(changes)
+        folders = [folder for name, folder in self._current().items() if name in touched]
+        merged = self.combine(read_folders(changes.sparkSession, folders, self.schema), changes)
+        rows = merged.select(*self.schema.names, self.part.alias("part"))
+        if len(touched) > _FEW_PARTS:
+            rows = rebalanced(rows, "part")
         version = self.folder / f"{_VERSION}{len(versions) + 1:09d}-{load}"
-        version.create_once(lambda draft: write_partitioned(rows, draft, "part"))
+        version.create_once(lambda draft: rows.write.partitionBy("part").parquet(draft.path))
 
     def read(self) -> DataFrame:
         return read_folders(self.folder.spark, list(self._current().values()), self.schema)
@@ -104,11 +108,10 @@ class UpsertTable:
         current = set(self._current().values())
         return [part for part in self._all_parts() if part not in current]
 
-    def _read_parts_of(self, changes: DataFrame) -> DataFrame:
-        name = F.concat(F.lit(_PART), F.coalesce(self.part.cast("string"), F.lit(_NULL_PARTITION)))
-        touched = set(changes.agg(F.collect_set(name)).first()[0])
-        folders = [folder for name, folder in self._current().items() if name in touched]
-        return read_folders(changes.sparkSession, folders, self.schema)
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        parts = rows.select(self.part.alias("part")).distinct()
+        names = parts.select(F.coalesce(F.col("part").cast("string"), F.lit(_NULL_PARTITION)))
+        return {f"{_PART}{name}" for (name,) in names.collect()}
 
     def _all_parts(self) -> list[Folder]:
         versions = self.folder.children(_VERSION)
@@ -128,9 +131,9 @@ def replace_by(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return combine
 
 
-def id_band(identifier: str) -> Column:
+def id_band(identifier: str, width: int = 1 << 22) -> Column:
     """A partition for ids. Ids that were issued together stay together, so a load touches few."""
-    return F.pmod(F.floor(F.col(identifier) / _IDS_PER_BAND), F.lit(_BANDS))
+    return F.pmod(F.floor(F.col(identifier) / width), F.lit(_BANDS))
 
 
 def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -140,14 +143,18 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def write_partitioned(rows: DataFrame, folder: Folder, partition: str, *order: str) -> None:
-    """Write a folder per value of ``partition``, with each file sorted by ``order``.
+    """Write a folder per value of ``partition``, with each file sorted by ``order``."""
+    ordered = rebalanced(rows, partition).sortWithinPartitions(partition, *order)
+    ordered.write.partitionBy(partition).parquet(folder.path)
+
+
+def rebalanced(rows: DataFrame, partition: str) -> DataFrame:
+    """Gather small partitions into few files, and split big ones over many tasks.
 
-    Rebalancing joins small partitions into few files and splits big ones over many tasks. It needs
-    adaptive execution, which stateful streams lack; without it each task writes its own rows.
+    That takes adaptive execution, which stateful streams lack; there each task keeps its rows.
     """
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        rows = rows.hint("rebalance", partition)
-    rows.sortWithinPartitions(partition, *order).write.partitionBy(partition).parquet(folder.path)
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", partition) if is_adaptive else rows
 
 
 def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: T.StructType) -> DataFrame:

@@ -59,7 +59,9 @@ class FolderMirror(Mirror):
         return Generations(self.root / table.name)
 
 
-def reload_mirror(mirror: Mirror, table: ResultTable, rows: DataFrame, rejects: Folder) -> DataFrame:
+def reload_mirror(
+    mirror: Mirror, table: ResultTable, rows: DataFrame, rejects: Folder
+) -> DataFrame:
     """Replace a serving table, keep the rows that it refuses in ``rejects``, and return those."""
     refused = rows.where(~all_filled(*table.required))
     kept = Generations(rejects)

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from motewatch import schemas
 from motewatch.folders import Folder
+from motewatch.operators.sizing import spread_if_small
 
 TABLES = {
     "countries": schemas.COUNTRY,
@@ -20,6 +21,7 @@ TABLES = {
     "stored_window_stats": schemas.WINDOW_STATS.schema,
     "topic_messages": schemas.MESSAGE,
 }
+_HOLDING_JSON = {"device_requests", "feed_snapshots", "topic_messages"}
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -36,7 +38,9 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table where it lies. All that it holds at the start arrives as one backlog."""
-    return stream_parquet(table_location(spark, data_dir, name), TABLES[name])
+    location = table_location(spark, data_dir, name)
+    stream = stream_parquet(location, TABLES[name])
+    return spread_if_small(stream, location.size()) if name in _HOLDING_JSON else stream
 
 
 def stream_parquet(

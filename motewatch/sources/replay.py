@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motewatch.folders import Folder
+from motewatch.operators.sizing import estimated_bytes, spread_if_small
 from motewatch.sources.archive import stream_parquet
 from motewatch.sources.topics import segment
 
@@ -32,6 +33,9 @@ class Replay:
     def stream(self) -> DataFrame:
         return stream_parquet(self.inbox, self.rows.schema)
 
+    def stream_for_parsing(self) -> DataFrame:
+        return spread_if_small(self.stream(), estimated_bytes(self.rows))
+
     def deliveries(self) -> Iterator[int]:
         """Hand over one delivery per step and yield its number, from 1."""
         waiting = self.folder / "waiting"

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from motewatch import schemas
 from motewatch.defaults import FEED_TOPIC, MAX_MESSAGE_BYTES
 from motewatch.folders import Folder
+from motewatch.operators.sizing import spread_if_small
 from motewatch.sources.archive import stream_parquet, table_location
 
 _SEGMENT = "segment-"
-_SKIPPED = "skipped-"
 
 # A row's ``monotonically_increasing_id`` has its place within its task in this many low bits.
 _ROW_BITS = 33
@@ -112,14 +112,14 @@ class FolderTopic:
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def subscribe(self, checkpoint: Folder, start: Start = Start.LATEST) -> DataFrame:
-        if not checkpoint.exists() and Start(start) is Start.LATEST:
-            marker = f"{_SKIPPED}{self._last_segment()}"
-            checkpoint.create_once(lambda draft: (draft / marker).make())
+        def first_segment() -> int:
+            return self._last_segment() + 1 if Start(start) is Start.LATEST else 0
+
         messages = stream_parquet(self.folder, schemas.MESSAGE, self.options)
-        for marker in checkpoint.children(_SKIPPED):
+        if first := int((checkpoint / "first-segment").remember(first_segment)):
             # A filter on the path is applied to the file listing: skipped files are never opened.
-            messages = messages.where(_file_segment() > int(marker.name.removeprefix(_SKIPPED)))
-        return messages
+            messages = messages.where(_file_segment() >= first)
+        return spread_if_small(messages, self.folder.size())
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         if any(entry.name.split("-", 2)[2] == batch for entry in self.folder.children(_SEGMENT)):

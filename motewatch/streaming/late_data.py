@@ -51,7 +51,9 @@ class LateDataSplitter:
         """The numbers of counted and dropped readings per window and country."""
         key = ["window_start", "country"]
         in_time = self.counted.read().select(*key, "counted", F.lit(0).alias("dropped"))
-        late = self.dropped.read().select(*key, F.lit(0).alias("counted"), F.lit(1).alias("dropped"))
+        late = self.dropped.read().select(
+            *key, F.lit(0).alias("counted"), F.lit(1).alias("dropped")
+        )
         totals = [F.sum(name).alias(name) for name in ("counted", "dropped")]
         return in_time.unionByName(late).groupBy(*key).agg(*totals)
 

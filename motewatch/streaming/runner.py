@@ -109,6 +109,4 @@ def _identity(checkpoint: Folder) -> str:
     Batch numbers start at zero again under a new checkpoint. Without this name in their labels,
     a sink would take its batches for retries of old ones.
     """
-    names = checkpoint / "identity"
-    names.create_once(lambda draft: (draft / uuid.uuid4().hex[:12]).make())
-    return names.children()[0].name
+    return (checkpoint / "identity").remember(lambda: uuid.uuid4().hex[:12])

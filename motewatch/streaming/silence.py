@@ -1,110 +1,79 @@
 """Noticing that a sensor has stopped sending, without waiting for it to come back."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from motewatch.folders import Folder
+from motewatch.folders import Folder, cut_lineage
+from motewatch.functions.times import slot_number
 from motewatch.operators.records import sensor_sightings
-from motewatch.streaming.runner import start_files
+from motewatch.sinks.parquet import AppendTable, UpsertTable, id_band
+from motewatch.streaming.runner import start_batches
 
 _NOTICE = "sensor_id bigint, last_heard timestamp, heard_again timestamp"
-_TIMES = ("last_heard", "heard_again")
+_LAST_HEARD = "sensor_id bigint, last_heard timestamp"
 
 
 @dataclass(frozen=True)
 class SilenceWatch:
     """Logs a notice when a sensor has been quiet for longer than ``limit``, and when it returns.
 
-    The clock is the newest broker time in the stream, held back by ``grace`` for partitions that
-    lag. The state is a single time per sensor.
+    The clock is the latest broker time at which any sensor was heard. The memory between batches
+    is a table with one time per sensor, which can also be queried while the stream runs.
     """
 
     folder: Folder
     limit: timedelta = timedelta(minutes=30)
-    grace: timedelta = timedelta(0)
 
-    def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        notices = _notices(sensor_sightings(messages), self.limit, self.grace)
-        return start_files(notices, self.folder / "notices", self.folder / "checkpoint", every)
+    @property
+    def notices(self) -> AppendTable:
+        """The log. A silence that was noticed and then ended is in it twice: open, then closed."""
+        return AppendTable(self.folder / "notices", T.StructType.fromDDL(_NOTICE), "last_heard")
+
+    @property
+    def last_heard(self) -> UpsertTable:
+        schema = T.StructType.fromDDL(_LAST_HEARD)
+        return UpsertTable(self.folder / "last_heard", schema, id_band("sensor_id"), _latest_times)
 
-    def notices(self) -> DataFrame:
-        """The log. A silence that timed out and then ended is in it twice: open, then closed."""
-        return self.folder.spark.read.schema(_NOTICE).parquet((self.folder / "notices").path)
+    def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        sightings = sensor_sightings(messages)
+        return start_batches(sightings, self._watch, self.folder / "checkpoint", every)
 
     def silences(self) -> DataFrame:
         """One row per silence; ``heard_again`` is null while it lasts."""
         ended = F.max("heard_again").alias("heard_again")
-        return self.notices().groupBy("sensor_id", "last_heard").agg(ended)
-
-
-def _notices(sightings: DataFrame, limit: timedelta, grace: timedelta) -> DataFrame:
-    limit_us = limit // timedelta(microseconds=1)
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        (sensor,) = key
-        last_heard = state.get[0] if state.exists else None
-        silences = []
-        if state.hasTimedOut:
-            silences.append((sensor, last_heard, None))
-        else:
-            for first, last in _merge_spans(batches)[["first", "last"]].to_numpy().tolist():
-                if last_heard is not None and first - last_heard > limit_us:
-                    silences.append((sensor, last_heard, first))
-                last_heard = last if last_heard is None else max(last_heard, last)
-            state.update((last_heard,))
-            deadline_ms = (last_heard + limit_us) // 1000
-            state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs(), 1))
-        if silences:
-            yield pd.DataFrame(silences, columns=["sensor_id", *_TIMES], dtype="Int64")
-
-    # Spark drops rows that are behind the watermark, yet a late sighting still counts. So each
-    # span goes in twice: with a time, to move the clock, and without, which is never late.
-    clock = F.explode(F.array(F.timestamp_micros("last"), F.lit(None)))
-    spans = _condense(sightings, limit_us).withColumn("clock", clock)
-    notices = (
-        spans.withWatermark("clock", f"{grace.total_seconds()} seconds")
-        .groupBy("sensor_id")
-        .applyInPandasWithState(
-            watch,
-            "sensor_id long, last_heard long, heard_again long",
-            "last_heard long",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    times = {name: F.timestamp_micros(name) for name in _TIMES}
-    return notices.withColumns(times)
-
-
-def _condense(sightings: DataFrame, slot_us: int) -> DataFrame:
-    """Before the shuffle, keep only a sensor's first and last sighting in each slot.
-
-    No silence fits inside a slot, so nothing is lost, and a sensor that floods the topic sends no
-    more rows to its state than any other.
-    """
-
-    def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if (spans := _merge_spans(batches)) is not None:
-            yield spans
-
-    heard = F.unix_micros("broker_time")
-    instants = sightings.select(
-        "sensor_id", F.floor(heard / slot_us).alias("slot"), heard.alias("first"), heard.alias("last")
-    )
-    return instants.mapInPandas(condense, instants.schema)
-
-
-def _merge_spans(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    """Fold batches of spans into one row per sensor and slot, in order."""
-    merged = None
-    for batch in batches:
-        grouped = pd.concat([merged, batch]).groupby(["sensor_id", "slot"], as_index=False)
-        merged = grouped.agg({"first": "min", "last": "max"})
-    return merged
+        return self.notices.read().groupBy("sensor_id", "last_heard").agg(ended)
+
+    def _watch(self, sightings: DataFrame, label: str) -> None:
+        # No silence fits inside a slot as long as the limit, so only a slot's ends matter, and a
+        # sensor that floods the topic comes down to as few rows as any other.
+        slots = sightings.groupBy("sensor_id", slot_number("broker_time", self.limit).alias("slot"))
+        ends = [F.min("broker_time").alias("first_heard"), F.max("broker_time").alias("last_heard")]
+        spans = cut_lineage(slots.agg(*ends).drop("slot"))
+        # The memory goes last, so that a retry draws its notices from the same one.
+        self.notices.append(self._due(spans, self.last_heard.read()), label)
+        self.last_heard.merge(spans.drop("first_heard"), label)
+
+    def _due(self, spans: DataFrame, remembered: DataFrame) -> DataFrame:
+        """The silences that end in this batch, or that have outlasted the limit since the last."""
+        timeline = spans.unionByName(remembered, allowMissingColumns=True)
+        heard, is_old = F.unix_micros("last_heard"), F.col("first_heard").isNull()
+        clock, old_clock = timeline.agg(F.max(heard), F.max(F.when(is_old, heard))).first()
+
+        in_order = Window.partitionBy("sensor_id").orderBy("last_heard", "first_heard")
+        heard_again = F.lead(F.coalesce("first_heard", "last_heard")).over(in_order)
+        deadline = heard + self.limit // timedelta(microseconds=1)
+        has_ended = F.unix_micros("heard_again") > deadline
+        is_open = F.col("heard_again").isNull() & (deadline < clock)
+        was_noticed = is_old & (deadline < old_clock)
+        linked = timeline.withColumn("heard_again", heard_again)
+        return linked.where(has_ended | (is_open & ~was_noticed))
+
+
+def _latest_times(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    both = stored.unionByName(changes)
+    return both.groupBy("sensor_id").agg(F.max("last_heard").alias("last_heard"))

@@ -1,6 +1,6 @@
 """Streams that keep a keyed table up to date."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -50,7 +50,8 @@ def live_statistics(readings: DataFrame, folder: Folder) -> UpsertStream:
         return per_window(finite(batch, "event_time")).drop("window_end")
 
     table = UpsertTable(folder, summarise(readings).schema, utc_day("window_start"), merge_windows)
-    return UpsertStream(readings, table, _merging(table, summarise))
+    merge = fan_out(table.merge)
+    return UpsertStream(readings, table, lambda batch, label: merge(summarise(batch), label))
 
 
 def sensor_registry(records: DataFrame, folder: Folder) -> UpsertStream:
@@ -75,11 +76,7 @@ def sensor_registry(records: DataFrame, folder: Folder) -> UpsertStream:
         lambda stored, changes: _registry_entries(stored.unionByName(changes)),
     )
     identified = sightings.where(all_filled("sensor_id", "last_seen"))
-    return UpsertStream(identified, table, _merging(table, _registry_entries))
-
-
-def _merging(table: UpsertTable, summarise: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    return lambda batch, label: table.merge(summarise(batch), label)
+    return UpsertStream(identified, table, table.merge)
 
 
 def _registry_entries(sightings: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def assert_same_rows(found, expected) -> None:
     found, expected = (sorted(rows_of(side), key=_order) for side in (found, expected))
     for found_row, expected_row in zip(found, expected):
         assert _alike(found_row, expected_row), f"found {found_row}, expected {expected_row}"
-    assert len(found) == len(expected), f"unmatched: {(found[len(expected):] or expected[len(found):])[:5]}"
+    assert len(found) == len(
+        expected
+    ), f"unmatched: {(found[len(expected):] or expected[len(found):])[:5]}"
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

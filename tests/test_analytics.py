@@ -63,7 +63,9 @@ def test_only_gaps_of_up_to_six_hours_are_bridged(spark):
 
 
 def test_a_lead_in_includes_its_start_and_excludes_the_alert(spark):
-    rows = points(spark, (29.98, 99.0), (30, 10.0), (30, 10.0), (120, 160.0), (150, 200.0), (150, 1.0))
+    rows = points(
+        spark, (29.98, 99.0), (30, 10.0), (30, 10.0), (120, 160.0), (150, 200.0), (150, 1.0)
+    )
     assert_same_rows(
         alerting.lead_ins(rows.union(points(spark, (900, 300.0)))),
         [
@@ -92,28 +94,53 @@ def test_the_usual_pause_is_the_lower_median(spark):
 
 
 def test_a_sensor_without_usable_readings_is_silent_all_day(spark):
-    rows = [reading(0, 1.0), reading(5 * 60, 1.0), reading(9 * 60, math.inf), reading(None, 1.0, sensor_id=2)]
+    rows = [
+        reading(0, 1.0),
+        reading(5 * 60, 1.0),
+        reading(9 * 60, math.inf),
+        reading(None, 1.0, sensor_id=2),
+    ]
     found = health.completeness(samples.readings(spark, rows), Period(at(0), at(1)))
     assert_same_rows(found, [(1, date(2024, 1, 1), 2, 18), (2, date(2024, 1, 1), 0, 24)])
 
 
 def test_a_flat_series_has_no_correlation(spark):
-    shapes = {"A": lambda hour: hour % 5, "B": lambda hour: -((hour - 3) % 5), "C": lambda hour: 0.1}
-    rows = [reading(60 * h, float(shape(h)), country=c) for c, shape in shapes.items() for h in range(27)]
+    shapes = {
+        "A": lambda hour: hour % 5,
+        "B": lambda hour: -((hour - 3) % 5),
+        "C": lambda hour: 0.1,
+    }
+    rows = [
+        reading(60 * h, float(shape(h)), country=c)
+        for c, shape in shapes.items()
+        for h in range(27)
+    ]
     found = correlation.lagged_correlations(samples.readings(spark, rows), lags_hours=(3, 6))
-    assert_same_rows(found.where("leader = 'A'"), [("A", "B", 3, 24, -1.0), ("A", "C", 3, 24, None)])
+    assert_same_rows(
+        found.where("leader = 'A'"), [("A", "B", 3, 24, -1.0), ("A", "C", 3, 24, None)]
+    )
 
 
 def test_returning_to_an_old_place_starts_a_new_version(spark):
     visits = [(0, "A"), (1, "A"), (1, "B"), (MIDNIGHT, "B"), (2 * MIDNIGHT, "A")]
     rows = [
-        (1, f"{at(m):%Y-%m-%d %H:%M:%S}", {"country": c, "latitude": "1", "longitude": "2"}, {"id": 7}, [])
+        (
+            1,
+            f"{at(m):%Y-%m-%d %H:%M:%S}",
+            {"country": c, "latitude": "1", "longitude": "2"},
+            {"id": 7},
+            [],
+        )
         for m, c in visits
     ]
     found = records.place_history(samples.table(spark, rows, schemas.RECORD))
     assert_same_rows(
         found.select("version", "country", "valid_from", "valid_to"),
-        [(1, "A", at(0), at(1)), (2, "B", at(1), at(2 * MIDNIGHT)), (3, "A", at(2 * MIDNIGHT), None)],
+        [
+            (1, "A", at(0), at(1)),
+            (2, "B", at(1), at(2 * MIDNIGHT)),
+            (3, "A", at(2 * MIDNIGHT), None),
+        ],
     )
 
 
@@ -131,5 +158,7 @@ def test_only_members_of_real_objects_count_as_drift(spark):
 def test_a_window_that_ends_on_the_watermark_is_lost(spark):
     arrivals = [(MIDNIGHT - 1, 15), (MIDNIGHT - 0.9, 0), (MIDNIGHT + 1, 0)]
     rows = [message(record(1, timed, 1), minutes=arrived) for arrived, timed in arrivals]
-    found = feed.losses_by_delay(samples.table(spark, rows, schemas.MESSAGE), delays_minutes=(10, 11))
+    found = feed.losses_by_delay(
+        samples.table(spark, rows, schemas.MESSAGE), delays_minutes=(10, 11)
+    )
     assert_same_rows(found, [(10, 3, 1, 1), (11, 3, 0, 0)])

@@ -103,10 +103,14 @@ def test_a_failure_between_the_sinks_is_made_up_for_without_doubles(application,
     for start in (broken.start_statistics, broken.start_alerts):
         with pytest.raises(StreamingQueryException, match="the mirror is down"):
             await_all(start())
-    assert [row_counts(application, table) for table in (WINDOW_STATS, ANOMALIES)] == [(1, 0), (2, 0)]
+    assert [
+        row_counts(application, table) for table in (WINDOW_STATS, ANOMALIES)
+    ] == [(1, 0), (2, 0)]
 
     application.run()
-    assert [row_counts(application, table) for table in (WINDOW_STATS, ANOMALIES)] == [(1, 1), (2, 2)]
+    assert [
+        row_counts(application, table) for table in (WINDOW_STATS, ANOMALIES)
+    ] == [(1, 1), (2, 2)]
 
 
 def test_batches_of_a_new_checkpoint_are_not_taken_for_retries(application, inbox, folder):
@@ -152,8 +156,7 @@ def test_a_rebuild_leaves_nothing_of_the_old_contents(application, inbox):
     send(inbox, [(0, 1)], metric=None)
     application.run()
     for _ in range(2):
-        rebuild(
-            application.topic.read(), application.lookup_path, application.warehouse, application.mirror
-        )
+        messages = application.topic.read()
+        rebuild(messages, application.lookup_path, application.warehouse, application.mirror)
         assert row_counts(application, WINDOW_STATS) == (3, 2)
         assert row_counts(application, ANOMALIES) == (1, 1)

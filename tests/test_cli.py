@@ -21,7 +21,9 @@ def test_from_landed_files_to_the_dashboard(spark, tmp_path, capsys):
     assert '{"id":2,' in capsys.readouterr().out
 
     main(["stream", *settings, "--start=earliest", "--once"])
-    main(["dashboard", serving, "--period", "2024-01-01", "2024-01-02", f"--save={tmp_path}/panels"])
+    main(
+        ["dashboard", serving, "--period", "2024-01-01", "2024-01-02", f"--save={tmp_path}/panels"]
+    )
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/panels"),
         [

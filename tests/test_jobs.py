@@ -42,7 +42,9 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     """Jobs this small mostly wait, so the selected ones are checked several at a time."""
     folders = {
         "archive": data_root / "sf0.01",
-        "roughened": archives.write_roughened(data_root / "sf0.001", tmp_path_factory.mktemp("rough")),
+        "roughened": archives.write_roughened(
+            data_root / "sf0.001", tmp_path_factory.mktemp("rough")
+        ),
         "empty": archives.write_empty(data_root / "sf0.001", tmp_path_factory.mktemp("empty")),
     }
     selected = [

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from motewatch import schemas
 from motewatch.maintenance.checks import IntegrityError
@@ -31,7 +30,9 @@ def anomalies(spark, *rows):
 
 def test_late_readings_correct_written_windows_once(spark, folder):
     merged = MergedStatistics(folder)
-    history = statistics(spark, *[(0, None, 10.0, 3)] * 2, (0, None, 20.0, 1), (5, "DE", math.nan, 1))
+    history = statistics(
+        spark, *[(0, None, 10.0, 3)] * 2, (0, None, 20.0, 1), (5, "DE", math.nan, 1)
+    )
     late = samples.readings(spark, [reading(1, 50.0, country=None), reading(10, 7.0)])
     for _ in range(2):
         merged.import_history(history)
@@ -59,7 +60,7 @@ def test_the_latest_delivery_wins_even_when_it_is_loaded_first(spark, folder):
     for name in ("newer", "older", "newer"):
         latest.load(samples.readings(spark, loads[name]), name)
     assert_same_rows(
-        latest.table.read(),
+        latest.read(),
         [(-5, "P2", -3, at(0), at(9), 1.0, 3), (2**62, "P2", 1, at(0), at(0), 2.0, 1)],
     )
     assert latest.unusable.read().count() == 2
@@ -83,7 +84,9 @@ def test_restating_again_changes_no_row(spark, folder):
     once = write_restated(rows, countries, folder / "once")
     expected = [(1.0, "Europe", True), (2.0, None, True), (3.0, None, False)]
     assert_same_rows(once.select("value", "region", "changed"), expected)
-    assert write_restated(once.drop("changed"), countries, folder / "twice").where("changed").isEmpty()
+    assert write_restated(
+        once.drop("changed"), countries, folder / "twice"
+    ).where("changed").isEmpty()
 
 
 def test_a_lookup_with_a_repeated_code_publishes_nothing(spark, folder):

@@ -106,12 +106,14 @@ class TestForecasts:
 class TestFaults:
     def test_held_out_sensors_are_told_apart(self, spark, large):
         inspections = read_table(spark, large, "sensor_inspections")
-        found = faults.fault_scores(read_readings(spark, large), inspections, INSPECTIONS_HELD_OUT_FROM)
+        found = faults.fault_scores(
+            read_readings(spark, large), inspections, INSPECTIONS_HELD_OUT_FROM
+        )
         roles = """
             SELECT sensor_id, CASE WHEN min(inspected_at) < '2025-02-18' THEN 'train'
                 WHEN count(faulty) > 0 THEN 'test' ELSE 'unlabelled' END,
                 first(faulty ORDER BY inspected_at, inspection_id)
-            FROM (SELECT DISTINCT sensor_id FROM sensor_readings WHERE metric = 'P2' AND isfinite(value))
+            FROM (FROM sensor_readings WHERE metric = 'P2' AND isfinite(value))
             LEFT JOIN (FROM sensor_inspections WHERE faulty IS NOT NULL) USING (sensor_id)
             WHERE sensor_id IS NOT NULL GROUP BY sensor_id
         """
@@ -120,9 +122,13 @@ class TestFaults:
         assert area_under_curve(held_out.label, held_out.score) > 0.85
 
     def test_held_out_verdicts_change_no_score(self, spark, small):
-        readings, inspections = read_readings(spark, small), read_table(spark, small, "sensor_inspections")
+        readings, inspections = read_readings(spark, small), read_table(
+            spark, small, "sensor_inspections"
+        )
         is_held_out, faulty = F.col("inspected_at") >= INSPECTIONS_HELD_OUT_FROM, F.col("faulty")
-        flipped = inspections.withColumn("faulty", F.when(is_held_out, 1 - faulty).otherwise(faulty))
+        flipped = inspections.withColumn(
+            "faulty", F.when(is_held_out, 1 - faulty).otherwise(faulty)
+        )
         before, after = (
             faults.fault_scores(readings, verdicts, INSPECTIONS_HELD_OUT_FROM).drop("label")
             for verdicts in (inspections, flipped)
@@ -166,14 +172,26 @@ class TestCalibration:
 
     def test_a_planted_response_is_recovered_unless_the_fit_is_not_unique(self, spark):
         chance, rows = random.Random(2), []
-        temperatures = {"free": lambda h: chance.uniform(0, 30), "tied": lambda h: h / 3, "flat": lambda h: 0.1}
+        temperatures = {
+            "free": lambda h: chance.uniform(0, 30),
+            "tied": lambda h: h / 3,
+            "flat": lambda h: 0.1,
+        }
         for latitude, (model, temperature_at) in enumerate(temperatures.items(), start=1):
             for hour in range(20):
                 humidity = chance.uniform(20, 90)
                 temperature = temperature_at(humidity)
                 dust = math.expm1(2 + 0.02 * humidity - 0.03 * temperature)
-                for metric, value in {"humidity": humidity, "temperature": temperature, "P2": dust}.items():
-                    rows.append(reading(60 * hour, value, metric=metric, sensor_type=model, latitude=latitude))
+                for metric, value in {
+                    "humidity": humidity,
+                    "temperature": temperature,
+                    "P2": dust,
+                }.items():
+                    rows.append(
+                        reading(
+                            60 * hour, value, metric=metric, sensor_type=model, latitude=latitude
+                        )
+                    )
         found = calibration.weather_response(samples.readings(spark, rows), min_observations=20)
         fits = {row[0]: row[2:] for row in rows_of(found)}
         assert fits["free"] == pytest.approx((2, 0.02, -0.03, 0), abs=1e-6)
@@ -190,7 +208,9 @@ class TestField:
             "cell_y", "cell_x", F.timestamp_seconds(F.col("slot") * 6 * 3600).alias("slot_start"),
             "level", (prior.noise / F.col("sensors")).alias("noise"),
         )
-        rows = field.predict(known, prior).join(truth, ["cell_y", "cell_x", "slot_start"]).toPandas()
+        rows = field.predict(known, prior).join(
+            truth, ["cell_y", "cell_x", "slot_start"]
+        ).toPandas()
         observations.unpersist()
 
         errors = rows.level - np.log1p(rows.estimate)
@@ -202,7 +222,9 @@ class TestField:
         rows = [reading(0, 30.0, sensor_id=n, latitude=0.53, longitude=179.99) for n in range(9)]
         prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=15.0, range_slots=2.0)
         found = field.predict(field.observe(samples.readings(spark, rows)), prior)
-        assert found.count() == found.select("slot_start", "cell_y", "cell_x").distinct().count() == 100
+        assert found.count() == found.select(
+            "slot_start", "cell_y", "cell_x"
+        ).distinct().count() == 100
 
         cells = found.where((F.col("slot_start") == at(0)) & (F.col("cell_y") == 8)).collect()
         by_column = {cell.cell_x: cell for cell in cells}
@@ -258,18 +280,22 @@ class TestPlumes:
 class TestSketches:
     def test_active_sensors_are_close_at_every_level(self, spark, large):
         exact = """
-            SELECT ['country_day', 'country', 'day', 'all'][grouping(country, day) + 1], country, day,
-                count(DISTINCT sensor_id)
+            SELECT ['country_day', 'country', 'day', 'all'][grouping(country, day) + 1],
+                country, day, count(DISTINCT sensor_id)
             FROM (SELECT *, event_time::DATE AS day FROM sensor_readings)
             WHERE sensor_id IS NOT NULL AND day IS NOT NULL GROUP BY CUBE (country, day)
         """
         truth = {row[:3]: row[3] for row in rows_of(query(large, exact))}
-        estimates = {row[:3]: row[3] for row in rows_of(sensor_health.approx_active_sensors(spark, large))}
+        estimates = {
+            row[:3]: row[3] for row in rows_of(sensor_health.approx_active_sensors(spark, large))
+        }
         assert estimates == pytest.approx(truth, rel=0.05, abs=2)
 
     def test_a_sketch_stays_small_for_a_huge_fleet(self, spark):
         fleet = spark.range(500_000).select(
-            F.col("id").alias("sensor_id"), F.lit("DE").alias("country"), F.lit(at(0)).alias("event_time")
+            F.col("id").alias("sensor_id"), F.lit("DE").alias("country"), F.lit(at(0)).alias(
+                "event_time"
+            )
         )
         sketches = sensor_sketches(fleet)
         assert len(sketches.first().sketch) < 17_000
@@ -283,7 +309,9 @@ class TestSketches:
         """
         groups = {row[:2]: np.array(row[2]) for row in rows_of(query(large, exact))}
         estimates = air_quality.approx_value_quantiles(spark, large).collect()
-        assert {row[:2]: row.sample_count for row in estimates} == {k: len(v) for k, v in groups.items()}
+        assert {row[:2]: row.sample_count for row in estimates} == {
+            k: len(v) for k, v in groups.items()
+        }
         for row in estimates:
             values = groups[row[:2]]
             for share, estimate in zip((0.5, 0.95, 0.99), row[3:]):

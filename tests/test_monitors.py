@@ -22,7 +22,9 @@ from tests.samples import Inbox, at, message, reading, record
 def run_with_retry(start, checkpoint):
     """Run a stream, then run its batch again as if it had died just before committing."""
     await_all(start())
-    max(Path(checkpoint.path, "commits").glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()
+    max(
+        Path(checkpoint.path, "commits").glob("[0-9]*"), key=lambda commit: int(commit.name)
+    ).unlink()
     await_all(start())
 
 
@@ -150,8 +152,12 @@ def test_an_incident_spans_a_pause_of_exactly_the_limit_and_a_restart(spark, fol
     for minutes in ([0, 15], [30, 45.5, 70.5]):
         inbox.add({"event_time": at(minute), "value": 200.0 + minute} for minute in minutes)
         with overridden(spark, windows.MERGE_SESSIONS_EARLY):
-            closed = drain_to_files(windows.incidents(inbox.stream), folder / "out", folder / "state")
-    assert_same_rows(closed, [(None, at(0), at(30), 3, 230.0), (None, at(45.5), at(45.5), 1, 245.5)])
+            closed = drain_to_files(
+                windows.incidents(inbox.stream), folder / "out", folder / "state"
+            )
+    assert_same_rows(
+        closed, [(None, at(0), at(30), 3, 230.0), (None, at(45.5), at(45.5), 1, 245.5)]
+    )
 
 
 def test_a_source_that_lags_is_not_made_late_by_the_other(folder):

@@ -4,14 +4,15 @@ import itertools
 import math
 import random
 from datetime import timedelta
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
 
 from motewatch.operators.graphs import connected_components, shortest_distances
-from motewatch.operators.joins import join_summaries
-from motewatch.operators.percentiles import percentiles, tally
+from motewatch.operators.percentiles import medians_and_spreads, percentiles
 from motewatch.operators.sequences import runs, with_earlier_max, with_next
+from motewatch.operators.sizing import join_summaries
 from motewatch.session import overridden
 from tests.comparing import assert_same_rows
 from tests.samples import at, table
@@ -38,27 +39,29 @@ def test_the_next_row_is_found_across_full_single_and_empty_chunks(spark, chance
     assert_same_rows(with_next(rows, ["key"], "n", F.floor(F.col("n") / 10)), expected)
 
 
-@pytest.mark.parametrize("max_gap", [None, 600])
-def test_runs_are_stitched_across_days(spark, chance, max_gap):
+@pytest.mark.parametrize(("max_gap", "min_points"), [(None, 1), (600, 1), (None, 3), (600, 2)])
+def test_runs_are_stitched_across_days(spark, chance, max_gap, min_points):
     points, expected = [], []
     for key, stickiness in enumerate((0.3, 0.8, 0.97, 1.0)):
-        minute, value, found = 0, 0.0, []
+        minute, value, found = 0, 2.0, []
         for _ in range(150):
             gap = chance.choice([1, 120, 600, 601, 3000])
             minute += gap
-            value = value if chance.random() < stickiness else float(chance.randrange(4))
+            value = value if chance.random() < stickiness else float(chance.randrange(6))
             points.append((key, at(minute), value))
-            if not found or (found[-1][0][1] >= 2) != (value >= 2) or gap > (max_gap or math.inf):
+            if not found or found[-1][0][1] // 2 != value // 2 or gap > (max_gap or math.inf):
                 found.append([])
             found[-1].append((at(minute), value))
         for run, following in itertools.zip_longest(found, found[1:]):
             times, values = zip(*run)
             next_at = following and following[0][0]
-            expected.append((key, values[0] >= 2, times[0], times[-1], len(run), max(values), next_at))
+            if (label := int(values[0] // 2)) and len(run) >= min_points:
+                expected.append((key, label, times[0], times[-1], len(run), max(values), next_at))
 
     rows = table(spark, points, "key int, event_time timestamp, value double")
     gap_limit = max_gap and timedelta(minutes=max_gap)
-    assert_same_rows(runs(rows, ["key"], F.col("value") >= 2, gap_limit), expected)
+    band = F.nullifzero(F.floor(F.col("value") / 2))
+    assert_same_rows(runs(rows, ["key"], band, gap_limit, min_points), expected)
 
 
 def test_the_earlier_maximum_excludes_ties_and_crosses_chunks(spark, chance):
@@ -68,7 +71,8 @@ def test_the_earlier_maximum_excludes_ties_and_crosses_chunks(spark, chance):
     assert_same_rows(with_earlier_max(rows, "top", "v", "n", F.floor(F.col("n") / 7)), expected)
 
 
-def test_percentiles_are_exact_when_a_group_spans_many_slices(spark, chance):
+@pytest.mark.parametrize("max_gathered", [1, 600, 10_000])
+def test_order_statistics_are_exact_whether_gathered_or_sliced(spark, chance, max_gathered):
     groups = {
         "hot": [chance.gauss(0, 1) for _ in range(3000)],
         "tied": [chance.choice([-1.0, 0.0, 0.0, 0.0, 7.5]) for _ in range(500)],
@@ -76,15 +80,19 @@ def test_percentiles_are_exact_when_a_group_spans_many_slices(spark, chance):
         "one": [4.0],
     }
     wanted = {f"p{percent}": percent for percent in (1, 50, 98, 100)}
-    expected = [
-        (key, len(values), *[sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in wanted.values()])
-        for key, values in groups.items()
-    ]
-    rows = table(spark, [(key, v) for key in groups for v in groups[key]], "key string, v double")
+    expected_percentiles, expected_spreads = [], []
+    for key, values in groups.items():
+        places = [math.ceil(percent * len(values) / 100) for percent in wanted.values()]
+        expected_percentiles.append((key, len(values), *[sorted(values)[n - 1] for n in places]))
+        median = median_low(values)
+        spread = median_low(abs(value - median) for value in values)
+        expected_spreads.append((key, len(values), median, spread))
+
+    pairs = [(key, value) for key in groups for value in groups[key]]
+    rows = table(spark, pairs, "name string, value double")
     with overridden(spark, MANY_SLICES):
-        tallied = tally(rows, ["key"], F.col("v"))
-    assert tallied.where(F.col("key") == "hot").select("slice").distinct().count() > 10
-    assert_same_rows(percentiles(tallied, ["key"], wanted), expected)
+        assert_same_rows(percentiles(rows, ["name"], wanted, max_gathered), expected_percentiles)
+        assert_same_rows(medians_and_spreads(rows, ["name"], max_gathered), expected_spreads)
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [2, 100])
@@ -114,7 +122,9 @@ def test_connected_components(spark, chance, edges_per_block):
 
     found = connected_components(table(spark, edges, "source long, target long"), edges_per_block)
     components = found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
-    assert sorted(sorted(row.nodes) for row in components) == sorted(map(sorted, set(groups.values())))
+    assert sorted(sorted(row.nodes) for row in components) == sorted(
+        map(sorted, set(groups.values()))
+    )
     assert all(row.component in row.nodes for row in components)
 
 

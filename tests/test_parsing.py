@@ -95,7 +95,10 @@ def test_enrichment_keeps_every_row(readings, countries):
 
 def test_numbers(spark):
     cases = [
-        *[(text, None) for text in (None, "", "abc", "1,5", "1_000", "12f", "0x1p3", "3.1 µg", ".")],
+        *[
+            (text, None)
+            for text in (None, "", "abc", "1,5", "1_000", "12f", "0x1p3", "3.1 µg", ".")
+        ],
         *[(" 1.5 ", 1.5), ("1e3", 1000.0), ("-.5E-1", -0.05), ("+2.", 2.0)],
         *[("NaN", math.nan), (" nan", math.nan), ("inf", math.inf), ("-Infinity", -math.inf)],
     ]
@@ -136,7 +139,8 @@ def test_broken_documents_decode_to_nothing(spark):
 
 def test_a_member_of_the_wrong_type_leaves_the_others(spark):
     documents = [
-        '{"id": "1", "timestamp": 5, "location": 3, "sensor": {"id": 1.5, "sensor_type": {"name": true}}}',
+        '{"id": "1", "timestamp": 5, "location": 3,'
+        ' "sensor": {"id": 1.5, "sensor_type": {"name": true}}}',
         '{"sensordatavalues": [7, {"value": 2.5, "value_type": "P2"}, null, "{}"], "id": 2}',
         '{"sensordatavalues": {"value": 1}, "ID": 9, "location": {"country": "\\u00e4"}}',
         ' {"sensordatavalues": []}\n',

@@ -32,7 +32,9 @@ KEYED = {"id": 1, "timestamp": "t"}
 def publish_snapshots(spark, folder, polls):
     topic = FolderTopic(folder / "topic")
     rows = [(number, at(number), *poll) for number, poll in enumerate(polls)]
-    snapshot_publisher(topic, folder / "problems")(samples.table(spark, rows, schemas.SNAPSHOT), "b")
+    snapshot_publisher(topic, folder / "problems")(
+        samples.table(spark, rows, schemas.SNAPSHOT), "b"
+    )
     return topic.read()
 
 
@@ -80,7 +82,9 @@ def test_landed_files_are_published_once_each(spark, folder):
     landed, topic = (folder / "landed").make(), FolderTopic(folder / "topic")
     polls = read_landed_snapshots(spark, landed.path, streaming=True)
     for number in (1, 2):
-        Path(landed.path, f"{number}.json").write_text(json.dumps([KEYED | {"id": number}], indent=1))
+        Path(landed.path, f"{number}.json").write_text(
+            json.dumps([KEYED | {"id": number}], indent=1)
+        )
         await_all(start_batches(polls, snapshot_publisher(topic, folder / "bad"), folder / "state"))
     assert_same_rows(topic.read().select("msg_key"), [(b"1|t",), (b"2|t",)])
 
@@ -93,7 +97,12 @@ def test_records_survive_a_trip_through_a_topic(spark, folder, data_root):
 
 
 def test_device_posts_keep_null_members_and_lose_their_own_clock(spark, folder):
-    bodies = ['{"device_id": 7, "temperature": "21.5", "Humidity": 1, "timestamp": 3}', "{}", "[{}]", None]
+    bodies = [
+        '{"device_id": 7, "temperature": "21.5", "Humidity": 1, "timestamp": 3}',
+        "{}",
+        "[{}]",
+        None,
+    ]
     requests = [(number, at(0.5), body) for number, body in enumerate(bodies)]
     topic = FolderTopic(folder / "topic")
     publish = device_publisher(topic, folder / "refused")
@@ -101,7 +110,10 @@ def test_device_posts_keep_null_members_and_lose_their_own_clock(spark, folder):
 
     received = at(0.5).timestamp()
     assert_same_rows(
-        decode_payloads(topic.read()), [(0, "7", 21.5, None, received), (1, None, None, None, received)]
+        decode_payloads(topic.read()), [
+            (0, "7", 21.5, None, received),
+            (1, None, None, None, received),
+        ]
     )
     for message in topic.read().collect():
         assert list(json.loads(message.msg_value)) == [*schemas.DEVICE_POST.names, "timestamp"]
@@ -149,11 +161,17 @@ def test_kafka_options_and_columns(spark):
     )
     messages = from_kafka_columns(from_connector)
     assert messages.schema == schemas.MESSAGE
-    assert to_kafka_columns(messages).collect() == from_connector["key", "value", "headers"].collect()
+    assert to_kafka_columns(messages).collect() == from_connector[
+        "key", "value", "headers"
+    ].collect()
 
 
 def test_the_lookup_survives_awkward_names(spark, folder):
-    rows = [("NA", 'Île "Nord", Süd', "Africa"), ("XB", "Back\\slash\\", "Asia"), ("XC", "#1", "null")]
+    rows = [
+        ("NA", 'Île "Nord", Süd', "Africa"),
+        ("XB", "Back\\slash\\", "Asia"),
+        ("XC", "#1", "null"),
+    ]
     path = install_lookup(samples.table(spark, rows, schemas.COUNTRY), folder / "lookup")
     assert_same_rows(read_lookup(spark, path), rows)
 

@@ -105,7 +105,9 @@ def embedded_database(spark):
 class TestMirrors:
     @pytest.fixture(params=["folder", "database"])
     def mirror(self, request, spark, folder):
-        return FolderMirror(folder / "mirror") if request.param == "folder" else embedded_database(spark)
+        return FolderMirror(folder / "mirror") if request.param == "folder" else embedded_database(
+            spark
+        )
 
     def test_it_is_empty_at_first(self, mirror):
         assert mirror.read(WINDOW_STATS).schema.simpleString() == WINDOW_STATS.schema.simpleString()
@@ -118,7 +120,9 @@ class TestMirrors:
 
     def test_a_period_includes_both_ends(self, spark, mirror):
         mirror.append(ANOMALIES, anomalies(spark, 0, 10, 15, 20, 30), "a")
-        assert_same_rows(mirror.read(ANOMALIES, Period(at(10), at(20))), anomalies(spark, 10, 15, 20))
+        assert_same_rows(
+            mirror.read(ANOMALIES, Period(at(10), at(20))), anomalies(spark, 10, 15, 20)
+        )
 
     def test_a_reload_replaces_both_outputs(self, spark, mirror, folder):
         reload_mirror(mirror, ANOMALIES, anomalies(spark, 0, None, None), folder / "rejects")
