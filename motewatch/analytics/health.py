@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motewatch.folders import cut_lineage
 from motewatch.functions.times import DAY, HOUR, Period, hours_mask, seconds, utc_day
 from motewatch.functions.values import all_filled, is_finite
 from motewatch.operators.percentiles import medians_and_spreads
@@ -94,7 +95,8 @@ def stuck_values(
 def outliers(readings: DataFrame, spreads: float = 8.0, min_readings: int = 20) -> DataFrame:
     """Readings more than ``spreads`` median absolute deviations from their own series' median."""
     usable = finite(readings, *_SERIES)
-    judged = join_summaries(usable, medians_and_spreads(usable, _SERIES), _SERIES, "sample_count")
+    norms = cut_lineage(medians_and_spreads(usable, _SERIES))
+    judged = join_summaries(usable, norms, _SERIES, "sample_count")
     has_norm = (F.col("sample_count") >= min_readings) & (F.col("spread") > 0)
     is_far = F.abs(F.col("value") - F.col("median_val")) > spreads * F.col("spread")
     return judged.where(has_norm & is_far).select(

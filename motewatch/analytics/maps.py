@@ -131,5 +131,5 @@ def event_position(event: Column) -> tuple[Column, Column]:
 
 
 def _spot_number(hour: Column, row: Column, column: Column) -> Column:
-    cell = row.cast("long") * geo.GRID_COLUMNS + F.pmod(column, F.lit(geo.GRID_COLUMNS))
+    cell = geo.cell_number(row, column)
     return F.shiftleft(cell, _HOUR_BITS) + F.pmod(hour, F.lit(1 << _HOUR_BITS))

@@ -106,7 +106,8 @@ def _label_cores(cores: DataFrame, radius_km: float) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min(F.struct(*SITE)).alias("label"), F.count("*").alias("cores")
     )
-    return join_summaries(members, clusters, ["component"], "cores").select(*SITE, "label")
+    labelled = join_summaries(members, cut_lineage(clusters), ["component"], "cores")
+    return labelled.select(*SITE, "label")
 
 
 def _links(sites: DataFrame, unsettled: DataFrame, radius_km: float) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's readers skip whatever starts with an underscore.
+_DRAFT = "_draft-"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -44,12 +47,13 @@ class Folder:
         return self
 
     def children(self, prefix: str = "") -> list["Folder"]:
-        """The entries whose names start with ``prefix``, in name order."""
+        """The entries whose names start with ``prefix``, in name order, leaving out drafts."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
         names = sorted(entry.getPath().getName() for entry in entries)
-        return [self / name for name in names if name.startswith(prefix)]
+        finished = [name for name in names if not name.startswith(_DRAFT)]
+        return [self / name for name in finished if name.startswith(prefix)]
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. An existing target is an error and is left alone."""
@@ -65,7 +69,7 @@ class Folder:
         The folder is therefore either complete or absent, and repeating the call is harmless.
         """
         if not self.exists():
-            draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+            draft = self.parent / f"{_DRAFT}{uuid.uuid4().hex}"
             fill(draft)
             draft.move_to(self)
 

@@ -33,6 +33,11 @@ def grid_cell() -> list[Column]:
     ]
 
 
+def cell_number(cell_y: Column, cell_x: Column) -> Column:
+    """One number per cell, row by row. A column beyond the date line wraps around."""
+    return cell_y.cast("long") * GRID_COLUMNS + F.pmod(cell_x, F.lit(GRID_COLUMNS))
+
+
 def cell_centre(index: Column) -> Column:
     """The latitude of a grid row's middle, or the longitude of a grid column's."""
     return (index + 0.5) / CELLS_PER_DEGREE

@@ -89,8 +89,10 @@ def _split_by_size(
         members = rows.join(directory, listed).withColumn("copies", F.lit(1))
         big = _BigGroups(count, directory, _tally(members))
         rows = rows.join(directory, listed, "left_anti")
+    # Partial lists would be no smaller than their rows, so the lists are built after the shuffle.
     gathered = F.sort_array(F.collect_list("value")).alias("values")
-    return rows.groupBy(*keys).agg(F.count("*").alias("sample_count"), gathered), big
+    small = rows.repartition(*keys).groupBy(*keys).agg(F.count("*").alias("sample_count"), gathered)
+    return small, big
 
 
 def _place(percent: int) -> Column:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motewatch.folders import cut_lineage
-
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
@@ -55,10 +53,9 @@ def join_summaries(
 
     Summaries that are few enough are broadcast. Of more, only those of the biggest keys are, and
     the remaining rows are shuffled: none of their keys can hold more than one part in
-    ``max_broadcast_keys`` of the data.
+    ``max_broadcast_keys`` of the data. The summaries are read repeatedly, so store them first.
     """
     keys = list(keys)
-    summaries = cut_lineage(summaries)
     if summaries.count() <= max_broadcast_keys:
         return rows.join(F.broadcast(summaries), keys)
     biggest = F.broadcast(summaries.orderBy(F.desc(size), *keys).limit(max_broadcast_keys))

@@ -77,19 +77,23 @@ def _parse_strictly(text: Column, kind: T.DataType) -> Column:
 
 
 def _parse_leniently(text: Column, schema: T.StructType) -> Column:
-    """Parse member by member, so that one stray array element does not void its whole array."""
-
-    def member(field: T.StructField) -> Column:
-        kind = field.dataType
-        if not (isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType)):
-            return F.from_json(text, T.StructType([field]), _STANDARD_JSON)[field.name]
-        untyped = struct_of(**{field.name: T.ArrayType(T.VariantType())})
-        return F.transform(
-            F.from_json(text, untyped, _STANDARD_JSON)[field.name],
-            lambda element: F.when(
-                F.to_json(element).startswith("{"),
-                F.from_json(F.to_json(element), kind.elementType, _STANDARD_JSON),
-            ),
-        )
-
-    return F.struct(*[member(field).alias(field.name) for field in schema])
+    """Parse arrays of objects element by element, so that a stray one does not void the rest."""
+    element_types = {
+        field.name: field.dataType.elementType
+        for field in schema
+        if isinstance(field.dataType, T.ArrayType)
+    }
+    untyped = dict.fromkeys(element_types, T.ArrayType(T.VariantType()))
+    members = {field.name: field.dataType for field in schema} | untyped
+    parsed = F.from_json(text, struct_of(**members), _STANDARD_JSON)
+    for name, kind in element_types.items():
+        parsed = parsed.withField(name, _parse_objects(parsed[name], kind))
+    return parsed
+
+
+def _parse_objects(elements: Column, kind: T.StructType) -> Column:
+    def parse(element: Column) -> Column:
+        text = F.to_json(element)
+        return F.when(text.startswith("{"), F.from_json(text, kind, _STANDARD_JSON))
+
+    return F.transform(elements, parse)

@@ -18,19 +18,27 @@ class Generations:
 
     root: Folder
 
+    def all(self) -> list[Folder]:
+        """The generations that exist, oldest first."""
+        return self.root.children(_GENERATION)
+
     def current(self) -> Folder:
         return self._numbered(max(self._last_number(), 1))
 
+    def upcoming(self) -> Folder:
+        """The folder whose appearance retires the current generation."""
+        return self._numbered(self._last_number() + 1)
+
     def replace(self, fill: Callable[[Folder], None]) -> None:
         """Have ``fill`` write the next generation, then put it in use."""
-        self._numbered(self._last_number() + 1).create_once(lambda draft: fill(draft.make()))
+        self.upcoming().create_once(lambda draft: fill(draft.make()))
 
     def retired(self) -> list[Folder]:
         """The earlier generations, for a retention policy to remove."""
-        return self.root.children(_GENERATION)[:-1]
+        return self.all()[:-1]
 
     def _last_number(self) -> int:
-        existing = self.root.children(_GENERATION)
+        existing = self.all()
         return int(existing[-1].name.removeprefix(_GENERATION)) if existing else 0
 
     def _numbered(self, number: int) -> Folder:

@@ -8,6 +8,7 @@ writer, and a file system that renames folders atomically, as streaming checkpoi
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from pyspark.sql import types as T
 
 from motewatch.folders import Folder
 from motewatch.functions.times import Period, utc_day
+from motewatch.sinks.generations import Generations
 
 _DAY = "day="
 _PART = "part="
-_VERSION = "version-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this many partitions, a file for each from every task costs less than one more shuffle.
@@ -73,12 +74,11 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, laid out as ``version-<n>-<label>/part=<part>/``.
+    """A table with one row per key, laid out as ``part=<part>/generation-<n>/``.
 
     ``part`` computes a row's partition from its key and should take at most some thousand values.
-    ``combine(stored, changes)`` gives the one new row of each key in either. A merge reads and
-    rewrites only the partitions that its changes fall in; readers take each partition from the
-    newest version that has it.
+    ``combine(stored, changes)`` gives the one new row of each key in either. A merge reads only
+    the partitions that its changes fall in, and gives each of them a new generation.
     """
 
     folder: Folder
@@ -88,37 +88,40 @@ class UpsertTable:
 
     def merge(self, changes: DataFrame, load: str) -> None:
         """Apply ``changes``, which are read twice, unless a load with this label was applied."""
-        versions = self.folder.children(_VERSION)
-        if any(version.name.split("-", 2)[2] == load for version in versions):
-            return
-        touched = self._parts_of(changes)
-        folders = [folder for name, folder in self._current().items() if name in touched]
-        merged = self.combine(read_folders(changes.sparkSession, folders, self.schema), changes)
-        rows = merged.select(*self.schema.names, self.part.alias("part"))
-        if len(touched) > _FEW_PARTS:
-            rows = rebalanced(rows, "part")
-        version = self.folder / f"{_VERSION}{len(versions) + 1:09d}-{load}"
-        version.create_once(lambda draft: rows.write.partitionBy("part").parquet(draft.path))
+        self._finish_pending()
+        if not (self.folder / "_applied" / load).exists():
+            (self.folder / "_pending" / load).create_once(partial(self._write_merged, changes))
+            self._finish_pending()
 
     def read(self) -> DataFrame:
-        return read_folders(self.folder.spark, list(self._current().values()), self.schema)
+        return self._read(self.folder.spark, self.folder.children(_PART))
 
     def superseded(self) -> list[Folder]:
-        """The partition folders that no new reader needs, for a retention policy to remove."""
-        current = set(self._current().values())
-        return [part for part in self._all_parts() if part not in current]
-
-    def _parts_of(self, rows: DataFrame) -> set[str]:
-        parts = rows.select(self.part.alias("part")).distinct()
-        names = parts.select(F.coalesce(F.col("part").cast("string"), F.lit(_NULL_PARTITION)))
-        return {f"{_PART}{name}" for (name,) in names.collect()}
+        """The folders that no new reader needs, for a retention policy to remove."""
+        return [old for part in self.folder.children(_PART) for old in Generations(part).retired()]
 
-    def _all_parts(self) -> list[Folder]:
-        versions = self.folder.children(_VERSION)
-        return [part for version in versions for part in version.children(_PART)]
+    def _write_merged(self, changes: DataFrame, target: Folder) -> None:
+        parts = changes.select(self.part.alias("part")).distinct()
+        values = parts.select(F.coalesce(F.col("part").cast("string"), F.lit(_NULL_PARTITION)))
+        touched = {f"{_PART}{value}" for (value,) in values.collect()}
+        existing = [part for part in self.folder.children(_PART) if part.name in touched]
 
-    def _current(self) -> dict[str, Folder]:
-        return {part.name: part for part in self._all_parts()}
+        merged = self.combine(self._read(changes.sparkSession, existing), changes)
+        rows = merged.select(*self.schema.names, self.part.alias("part"))
+        if len(touched) > _FEW_PARTS:
+            rows = rebalanced(rows, "part")
+        rows.write.partitionBy("part").parquet(target.path)
+
+    def _finish_pending(self) -> None:
+        """Put a written load in use, also one that was interrupted halfway through this."""
+        for load in (self.folder / "_pending").children():
+            for part in load.children(_PART):
+                part.move_to(Generations(self.folder / part.name).upcoming())
+            load.move_to(self.folder / "_applied" / load.name)
+
+    def _read(self, spark: SparkSession, parts: Sequence[Folder]) -> DataFrame:
+        in_use = [folder for part in parts for folder in Generations(part).all()[-1:]]
+        return read_folders(spark, in_use, self.schema)
 
 
 def replace_by(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -39,9 +39,8 @@ class FloodWatch:
 
     def report(self) -> DataFrame:
         """The report as of the latest batch."""
-        latest = self._reports.current()
-        folders = [latest] if latest.exists() else []
-        return read_folders(self.folder.spark, folders, T.StructType.fromDDL(_REPORT))
+        latest = self._reports.all()[-1:]
+        return read_folders(self.folder.spark, latest, T.StructType.fromDDL(_REPORT))
 
     @property
     def _reports(self) -> Generations:

@@ -15,7 +15,7 @@ from motewatch.plans import air_quality, sensor_health
 from motewatch.plans.timeline import INSPECTIONS_HELD_OUT_FROM, READINGS_HELD_OUT_FROM
 from motewatch.sources.archive import read_readings, read_table
 from tests import samples
-from tests.comparing import assert_same_rows, query, rows_of
+from tests.comparing import assert_matches_statement, assert_same_rows, query, rows_of
 from tests.samples import at, reading
 
 HOURLY = """
@@ -170,6 +170,10 @@ class TestCalibration:
         found = calibration.relative_gains(samples.readings(spark, [*rows, alone]), iterations=2)
         assert_same_rows(found, [(sensor, 5, gain) for sensor, gain in gains.items()])
 
+    def test_networks_too_big_for_a_task_get_the_same_gains(self, spark, small):
+        found = calibration.relative_gains(read_readings(spark, small), per_task=500)
+        assert_matches_statement(found, "sensor_gain", small)
+
     def test_a_planted_response_is_recovered_unless_the_fit_is_not_unique(self, spark):
         chance, rows = random.Random(2), []
         temperatures = {

@@ -1,6 +1,7 @@
 """Tables, mirrors and the warehouse under retries, failures and replacement."""
 
 import uuid
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -35,6 +36,20 @@ def files_in(folder):
     return {path for path in Path(folder.path).rglob("*.parquet") if "_batches" not in path.parts}
 
 
+@contextmanager
+def failing_to_move(name, monkeypatch):
+    move = Folder.move_to
+
+    def move_unless_named(source, target):
+        if source.name == name:
+            raise OSError("disk gone")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk gone"):
+        patch.setattr(Folder, "move_to", move_unless_named)
+        yield
+
+
 class TestAppendTable:
     @pytest.fixture
     def table(self, folder):
@@ -49,15 +64,8 @@ class TestAppendTable:
         assert_same_rows(table.read(), anomalies(spark, *[0, 0, None] * 2))
 
     def test_a_retry_finishes_an_interrupted_append(self, spark, table, monkeypatch):
-        rows, move = anomalies(spark, 0, DAY_MINUTES), Folder.move_to
-
-        def fail_on_second_day(source, target):
-            if source.name == "day=2024-01-02":
-                raise OSError("disk gone")
-            move(source, target)
-
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="disk gone"):
-            patch.setattr(Folder, "move_to", fail_on_second_day)
+        rows = anomalies(spark, 0, DAY_MINUTES)
+        with failing_to_move("day=2024-01-02", monkeypatch):
             table.append(rows, "a")
         table.append(rows, "a")
         assert_same_rows(table.read(), rows)
@@ -79,11 +87,15 @@ class TestAppendTable:
 
 
 class TestUpsertTable:
-    def test_a_merge_rewrites_only_what_it_touches_and_only_once(self, spark, folder):
-        def rows(*pairs):
-            return samples.table(spark, pairs, "key int, text string")
+    @pytest.fixture
+    def rows(self, spark):
+        return lambda *pairs: samples.table(spark, pairs, "key int, text string")
+
+    @pytest.fixture
+    def table(self, folder, rows):
+        return UpsertTable(folder, rows().schema, F.floor(F.col("key") / 10), replace_by("key"))
 
-        table = UpsertTable(folder, rows().schema, F.floor(F.col("key") / 10), replace_by("key"))
+    def test_a_merge_rewrites_only_what_it_touches_and_only_once(self, table, rows, folder):
         table.merge(rows((1, "a"), (2, "b"), (11, "c"), (None, "d")), "load-1")
         before = files_in(folder)
         table.merge(rows((2, "B"), (None, "D"), (21, "e")), "load-2")
@@ -92,9 +104,23 @@ class TestUpsertTable:
 
         assert_same_rows(table.read(), [(1, "a"), (2, "B"), (11, "c"), (None, "D"), (21, "e")])
         assert before < files_in(folder)
-        assert "part=1" not in {path.parent.name for path in files_in(folder) - before}
+        assert not any("part=1" in path.parts for path in files_in(folder) - before)
         assert len(table.superseded()) == 2
 
+    def test_the_next_merge_finishes_an_interrupted_one_first(self, table, rows, monkeypatch):
+        with failing_to_move("part=1", monkeypatch):
+            table.merge(rows((1, "a"), (11, "b"), (12, "c")), "load-1")
+        table.merge(rows((11, "B")), "load-2")
+        table.merge(rows((1, "a"), (11, "b"), (12, "c")), "load-1")
+        assert_same_rows(table.read(), [(1, "a"), (11, "B"), (12, "c")])
+
+    def test_a_failed_write_can_be_tried_again(self, table, rows):
+        failing = rows((1, "a")).withColumn("text", F.raise_error("task failed").cast("string"))
+        with pytest.raises(Exception, match="task failed"):
+            table.merge(failing, "load-1")
+        table.merge(rows((1, "a")), "load-1")
+        assert_same_rows(table.read(), [(1, "a")])
+
 
 def embedded_database(spark):
     """Derby runs inside the test's own JVM, in memory, and opens no port."""
