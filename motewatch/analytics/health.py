@@ -1,10 +1,11 @@
-"""Signs that a sensor is unwell: pauses, missing hours, frozen values, spikes and jumps."""
+"""Signs that a sensor is unwell: pauses, a wrong clock, frozen values, spikes and jumps."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motewatch.defaults import WATERMARK_DELAY
 from motewatch.folders import cut_lineage
 from motewatch.functions.times import DAY, HOUR, Period, hours_mask, seconds, utc_day
 from motewatch.functions.values import all_filled, is_finite
@@ -53,6 +54,27 @@ def outages(
     return candidates.where(gap > times_usual * F.col("usual_seconds"))
 
 
+def clock_errors(
+    readings: DataFrame, max_lead: timedelta = timedelta(minutes=1), max_lag: timedelta = DAY
+) -> DataFrame:
+    """The sensors that timed readings after their receipt, or implausibly long before it.
+
+    One that is further ahead than the watermark delay ``closes_windows_early`` for everybody.
+    """
+    lead = F.unix_seconds("event_time") - F.unix_seconds("received_at")
+    is_ahead, is_behind = lead > seconds(max_lead), lead < -seconds(max_lag)
+    timed = readings.where(all_filled("sensor_id", "event_time"))
+    sensors = timed.groupBy("sensor_id").agg(
+        F.count("*").alias("readings"),
+        F.count_if(is_ahead).alias("ahead"),
+        F.count_if(is_behind).alias("behind"),
+        F.max(lead).alias("greatest_lead_seconds"),
+        F.max(F.when(is_ahead | is_behind, F.col("received_at"))).alias("last_wrong_at"),
+        (F.max(lead) > seconds(WATERMARK_DELAY)).alias("closes_windows_early"),
+    )
+    return sensors.where(all_filled("last_wrong_at"))
+
+
 def completeness(readings: DataFrame, period: Period) -> DataFrame:
     """For every sensor ever seen and every day of the period, its hours with data and without."""
     first, *_, last = period.days() * 2

@@ -53,6 +53,11 @@ _ARGUMENTS = {
     "--state": {"required": True, "help": "folder for this command's position and reports"},
     "--start": {"type": Start, "choices": list(Start), "default": Start.LATEST},
     "--threshold": {"type": float, "default": defaults.ALERT_THRESHOLD, "help": "PM2.5 limit"},
+    "--max-clock-lead": {
+        "type": lambda minutes: timedelta(minutes=float(minutes)),
+        "metavar": "MINUTES",
+        "help": "keep readings timed this long after their arrival out of the statistics",
+    },
     "--once": {"action": "store_true", "help": "work off what is there and end"},
     "--metric": {"choices": defaults.DASHBOARD_METRICS},
     "--period": {"type": utc, "nargs": 2, "metavar": ("FROM", "TO"), "help": "ISO times in UTC"},
@@ -76,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         ("setup", _set_up, _WAREHOUSE),
         ("publish", _publish, ("--landed", *_TOPIC, "--state", "--once")),
         ("replay", _replay, (*_TOPIC, "--state", *_DISPLAY)),
-        ("stream", _stream, (*_RESULTS, "--start", "--once")),
+        ("stream", _stream, (*_RESULTS, "--start", "--max-clock-lead", "--once")),
         ("rebuild", _rebuild, _RESULTS),
         ("dashboard", _show_dashboard, (*_SERVING, "--metric", "--period", *_DISPLAY)),
     ):
@@ -141,6 +146,7 @@ def _stream(args: argparse.Namespace) -> None:
         start=args.start,
         live=not args.once,
         rule=AlertRule(threshold=args.threshold),
+        max_clock_lead=args.max_clock_lead,
     ).run()
 
 

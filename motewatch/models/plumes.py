@@ -16,7 +16,7 @@ def track_plumes(
     readings: DataFrame,
     smoke_level: float = 100.0,
     min_sites: int = 4,
-    significance: float = 0.05,
+    significance: float = 0.01,
 ) -> DataFrame:
     """One row per plume that reached at least ``min_sites`` sites.
 

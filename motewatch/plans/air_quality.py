@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motewatch.analytics import alerting, correlation, distributions, series
+from motewatch.analytics import alerting, correlation, distributions, quality_index, series
 from motewatch.sources.archive import read_readings, read_table
 
 
+def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each site's days on the air quality index, by the worse of PM2.5 and PM10."""
+    return quality_index.daily_index(read_readings(spark, data_dir))
+
+
 def daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact daily medians and upper percentiles per country and metric."""
     return distributions.daily_percentiles(read_readings(spark, data_dir))

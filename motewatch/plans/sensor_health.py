@@ -15,6 +15,11 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.outages(read_readings(spark, data_dir))
 
 
+def clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sensors with wrong clocks, and those that would close windows too early."""
+    return health.clock_errors(read_readings(spark, data_dir))
+
+
 def sensor_completeness(
     spark: SparkSession, data_dir: str, period: Period = timeline.REPORTING_PERIOD
 ) -> DataFrame:

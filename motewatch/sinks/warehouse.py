@@ -48,7 +48,7 @@ class Warehouse:
         home = (self.root / "catalog").path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{home}'")
         for table in RESULT_TABLES:
-            spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(table)}")
+            self._forget(table)
             spark.catalog.createTable(
                 self._catalog_name(table),
                 path=self.table(table).folder.make().path,
@@ -62,6 +62,13 @@ class Warehouse:
         self.root.spark.catalog.refreshTable(self._catalog_name(table))
         return self.root.spark.table(self._catalog_name(table))
 
+    def _forget(self, table: ResultTable) -> None:
+        spark, name = self.root.spark, self._catalog_name(table)
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not external, so dropping it could remove its files")
+            spark.sql(f"DROP TABLE {name}")
+
     def _catalog_name(self, table: ResultTable) -> str:
         return f"`{self.database}`.`{table.name}`"
 

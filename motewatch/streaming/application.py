@@ -5,9 +5,11 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motewatch import defaults
+from motewatch.functions.times import seconds
 from motewatch.operators.alerts import HIGH_PM25, AlertRule, anomalies
 from motewatch.operators.records import message_readings
 from motewatch.operators.statistics import country_statistics, watermarked
@@ -37,6 +39,9 @@ class Application:
 
     A ``live`` application triggers on a timer and runs until a stream ends. Otherwise it works
     off what the topic holds and returns.
+
+    One sensor whose clock runs ahead moves the watermark for all. With ``max_clock_lead`` set,
+    readings timed further than that after their arrival are left out of the statistics.
     """
 
     topic: Topic
@@ -48,6 +53,7 @@ class Application:
     rule: AlertRule = HIGH_PM25
     window: timedelta = defaults.WINDOW
     watermark_delay: timedelta = defaults.WATERMARK_DELAY
+    max_clock_lead: timedelta | None = None
     statistics_every: timedelta = defaults.STATISTICS_TRIGGER
     alerts_every: timedelta = defaults.ALERTS_TRIGGER
 
@@ -62,7 +68,11 @@ class Application:
 
     def start_statistics(self) -> StreamingQuery:
         """Emit each window once, when the watermark reaches its end."""
-        readings = watermarked(self._readings(STATISTICS_STREAM), self.watermark_delay)
+        readings = self._readings(STATISTICS_STREAM)
+        if self.max_clock_lead is not None:
+            lead = F.unix_seconds("event_time") - F.unix_seconds("broker_time")
+            readings = readings.where(lead <= seconds(self.max_clock_lead))
+        readings = watermarked(readings, self.watermark_delay)
         closed = country_statistics(readings, self._countries(), self.window)
         return self._start(STATISTICS_STREAM, closed, WINDOW_STATS, self.statistics_every)
 
@@ -71,7 +81,8 @@ class Application:
         return self._start(ALERTS_STREAM, alerts, ANOMALIES, self.alerts_every)
 
     def _readings(self, stream: str) -> DataFrame:
-        return message_readings(self.topic.subscribe(self.warehouse.checkpoint(stream), self.start))
+        messages = self.topic.subscribe(self.warehouse.checkpoint(stream), self.start)
+        return message_readings(messages, keep=["broker_time"])
 
     def _countries(self) -> DataFrame:
         return read_lookup(self.warehouse.root.spark, self.lookup_path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from motewatch import schemas
 from motewatch.analytics import alerting, correlation, dashboard, feed, health, records, series
+from motewatch.analytics.quality_index import daily_index
 from motewatch.functions.times import Period
 from tests import samples
 from tests.comparing import assert_same_rows
@@ -34,6 +35,25 @@ def test_the_dashboard_refuses_an_unknown_metric_or_a_reversed_period():
         Period(at(1), at(0))
 
 
+def test_the_index_follows_its_bands_and_the_worse_pollutant(spark):
+    cases = [
+        (9.09, 0.0, 50, "P2", "good"),
+        (9.1, 0.0, 51, "P2", "moderate"),
+        (35.9, 0.0, 102, "P2", "unhealthy for sensitive groups"),
+        (1.0, 354.9, 200, "P1", "unhealthy"),
+        (325.4, 0.0, 500, "P2", "hazardous"),
+    ]
+    rows = [
+        reading(MIDNIGHT * day + 60 * hour, value, metric=metric)
+        for day, case in enumerate(cases)
+        for metric, value in zip(("P2", "P1"), case)
+        for hour in range(18)
+    ]
+    too_few_hours = [reading(-60 * hour, 5.0) for hour in range(1, 18)]
+    found = daily_index(samples.readings(spark, rows + too_few_hours))
+    assert_same_rows(found.select("aqi", "pollutant", "category"), [case[2:] for case in cases])
+
+
 def test_exposure_is_split_at_midnight_and_held_for_an_hour_at_most(spark):
     rows = points(spark, (MIDNIGHT - 20, 1.0), (MIDNIGHT - 20, 200.0), (MIDNIGHT + 20, 150.0))
     assert_same_rows(

@@ -90,6 +90,15 @@ def test_the_splitter_sets_aside_exactly_what_the_watermark_drops(folder, inbox)
     assert_same_rows(splitter.report(), [(at(0), "DE", 3, 1), *in_time])
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_windows(application, inbox):
+    guarded = replace(application, max_clock_lead=timedelta(minutes=20))
+    for readings in ([(0, 1), (100_000, 1)], [(1, 1), (20, 1)]):
+        send(inbox, readings)
+        await_all(guarded.start_statistics())
+    stored = guarded.warehouse.table(WINDOW_STATS).read()
+    assert_same_rows(stored.select("window_start", "sample_count"), [(at(0), 2)])
+
+
 def test_a_null_metric_is_stored_but_not_mirrored(application, inbox):
     send(inbox, [(0, 1)], metric=None)
     send(inbox, [(0, 1), (60, 1)])
