@@ -1,6 +1,6 @@
 """Studies of high PM2.5 readings: how many, whose, how long, and what led up to them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,14 +22,13 @@ def threshold_sweep(
         F.count("*").alias("readings"),
         *[F.count_if(F.col("value") > limit).alias(f"above_{limit}") for limit in thresholds],
     )
+    is_known = all_filled("sensor_id")
     outcomes = [
         F.struct(
             F.lit(limit).alias("threshold"),
             F.sum("readings").alias("readings"),
             F.sum(f"above_{limit}").alias("alerts"),
-            F.count(
-                F.when(F.col(f"above_{limit}") > 0, F.col("sensor_id"))
-            ).alias("alerting_sensors"),
+            F.count_if(is_known & (F.col(f"above_{limit}") > 0)).alias("alerting_sensors"),
         )
         for limit in thresholds
     ]
@@ -79,29 +78,34 @@ def lead_ins(
     the tail of the block before, and both are running totals. The tail is read off at a probe, an
     empty row placed where the lead-in begins.
     """
-    length = seconds(span)
-    moments = pm25(readings, "sensor_id").groupBy("sensor_id", "event_time").agg(
-        F.count("*").alias("count"), F.sum("value").alias("total"), F.max("value").alias("value")
+    moments = (
+        pm25(readings, "sensor_id")
+        .groupBy("sensor_id", "event_time")
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("value"))
     )
     is_alert, is_probe = F.col("value") > threshold, F.col("is_probe")
     roles = F.when(is_alert, F.lit([False, True])).otherwise(F.lit([False]))
-    timeline = moments.withColumn("is_probe", F.explode(roles)).withColumn(
-        "second", F.unix_seconds("event_time") - F.when(is_probe, length).otherwise(0)
+    set_back = F.when(is_probe, seconds(span)).otherwise(0)
+    timeline = (
+        moments.withColumn("is_probe", F.explode(roles))
+        .withColumn("second", F.unix_seconds("event_time") - set_back)
+        .withColumn("block", F.floor(F.col("second") / seconds(span)))
     )
 
     block = Window.partitionBy("sensor_id", "block")
     head = block.orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, 0)
 
-    def half(aggregate, name: str) -> Column:
+    def half(aggregate: Callable[[Column], Column], name: str) -> Column:
         measured = aggregate(F.when(~is_probe, F.col(name)))
         return F.when(is_probe, measured.over(tail)).otherwise(measured.over(head))
 
-    halves = timeline.withColumn("block", F.floor(F.col("second") / length)).withColumns(
-        {"count": half(F.sum, "count"), "total": half(F.sum, "total"), "top": half(F.max, "value")}
+    halves = timeline.withColumns(
+        {"n": half(F.sum, "n"), "total": half(F.sum, "total"), "top": half(F.max, "value")}
     )
-    return halves.where(is_alert).groupBy("sensor_id", "event_time", "value").agg(
-        F.zeroifnull(F.sum("count")).alias("prior_count"),
-        (F.sum("total") / F.sum("count")).alias("prior_mean"),
+    alerts = halves.where(is_alert).groupBy("sensor_id", "event_time", "value")
+    return alerts.agg(
+        F.zeroifnull(F.sum("n")).alias("prior_count"),
+        (F.sum("total") / F.sum("n")).alias("prior_mean"),
         F.max("top").alias("prior_max"),
     )

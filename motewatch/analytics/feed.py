@@ -11,7 +11,7 @@ from motewatch import schemas
 from motewatch.defaults import STATISTICS_TRIGGER, WINDOW
 from motewatch.folders import cut_lineage
 from motewatch.functions.times import DAY, seconds, slot_number
-from motewatch.functions.values import utf8_text
+from motewatch.functions.values import all_filled, utf8_text
 from motewatch.operators.records import POSITION, message_readings
 from motewatch.operators.sequences import with_earlier_max, with_next
 from motewatch.operators.snapshots import split_snapshots
@@ -55,9 +55,7 @@ def poll_overlap(snapshots: DataFrame) -> DataFrame:
         F.transform("elements.members", lambda record: F.array(record["id"], record["timestamp"])),
         lambda key: key[0].isNotNull() & key[1].isNotNull(),
     )
-    usable = split_snapshots(snapshots).where(
-        F.col("elements").isNotNull()
-    ).withColumn("keys", keys)
+    usable = split_snapshots(snapshots).where(all_filled("elements")).withColumn("keys", keys)
     poll = F.struct(
         "fetched_at",
         "snapshot_id",

@@ -47,6 +47,5 @@ def downsample(statistics: DataFrame, stretch: timedelta = timedelta(hours=6)) -
         F.min_by(point, F.struct(-F.col("value"), "time")),
     )
     stretches = points.groupBy(*SERIES, slot_number("time", stretch))
-    return stretches.agg(
-        F.array_distinct(landmarks).alias("kept")
-    ).select(*SERIES, F.inline("kept"))
+    thinned = stretches.agg(F.array_distinct(landmarks).alias("kept"))
+    return thinned.select(*SERIES, F.inline("kept"))

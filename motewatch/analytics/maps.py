@@ -28,9 +28,9 @@ def hourly_grid(readings: DataFrame) -> DataFrame:
         peak=F.max("value"),
     )
     return sensors.groupBy(*CELL, hour_start()).agg(
-        F.count("*").alias("sensors"), F.avg("mean").alias("avg_val"), F.max("peak").alias(
-            "max_val"
-        )
+        F.count("*").alias("sensors"),
+        F.avg("mean").alias("avg_val"),
+        F.max("peak").alias("max_val"),
     )
 
 
@@ -45,10 +45,10 @@ def interpolate(readings: DataFrame, radius_km: float = 10.0, nearest_km: float
         .agg(F.avg("value").alias("mean"))
     )
     weight = F.pow(F.greatest("distance_km", F.lit(nearest_km)), -2)
-    return with_cells_around(site_days, radius_km).groupBy("day", *CELL).agg(
-        F.count("*").alias("sites"), (
-            F.sum(weight * F.col("mean")) / F.sum(weight)
-        ).alias("estimate")
+    contributions = with_cells_around(site_days, radius_km)
+    return contributions.groupBy("day", *CELL).agg(
+        F.count("*").alias("sites"),
+        (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("estimate"),
     )
 
 
@@ -116,9 +116,8 @@ def with_events(spots: DataFrame) -> DataFrame:
     spots = cut_lineage(spots.withColumn("node", _spot_number(*place)))
     stepping = spots.withColumn("step", F.explode(F.lit([list(step) for step in _FORWARD_STEPS])))
     neighbour = _spot_number(*[start + F.col("step")[axis] for axis, start in enumerate(place)])
-    edges = stepping.select(F.col("node").alias("source"), neighbour.alias("target")).join(
-        spots.select(F.col("node").alias("target")), "target", "left_semi"
-    )
+    steps = stepping.select(F.col("node").alias("source"), neighbour.alias("target"))
+    edges = steps.join(spots.select(F.col("node").alias("target")), "target", "left_semi")
     linked = spots.join(connected_components(edges), "node", "left")
     return linked.withColumn("event", F.coalesce("component", "node")).drop("node", "component")
 

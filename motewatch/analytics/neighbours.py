@@ -32,10 +32,10 @@ def corroborate(
         peaks.withColumn("alerting", is_high.cast("long")), radius_km, {"alerting": F.sum}, ["hour"]
     )
     # Every alert finds itself, which keeps it in the result but does not make it a neighbour.
-    counted = index.search(peaks.where(is_high)).groupBy(*SITE, hour_start(), "peak").agg(
-        (F.sum("size") - 1).alias("neighbours"), (F.sum("alerting") - 1).alias(
-            "neighbours_alerting"
-        )
+    found = index.search(peaks.where(is_high))
+    counted = found.groupBy(*SITE, hour_start(), "peak").agg(
+        (F.sum("size") - 1).alias("neighbours"),
+        (F.sum("alerting") - 1).alias("neighbours_alerting"),
     )
     verdict = (
         F.when(F.col("neighbours") == 0, "unchecked")
@@ -55,9 +55,10 @@ def cluster_sites(readings: DataFrame, radius_km: float = 3.0, min_near: int = 3
     near = cut_lineage(nearest_neighbours(sites, min_near, radius_km * 1000))
     cores = _label_cores(near.where(F.col("place") == min_near).select(*SITE), radius_km)
     offers = near.join(cores.toDF(*NEIGHBOUR, "label"), list(NEIGHBOUR)).select(*SITE, "label")
-    claims = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [cores.withColumn("is_core", F.lit(True)), offers, sites],
+    claims = (
+        cores.withColumn("is_core", F.lit(True))
+        .unionByName(offers, allowMissingColumns=True)
+        .unionByName(sites, allowMissingColumns=True)
     )
     label = F.min("label")
     role = F.when(F.bool_or("is_core"), "core").when(label.isNotNull(), "border").otherwise("alone")

@@ -1,25 +1,24 @@
 """Views of decoded sensor records: their quality, a wide form, and where sensors have been."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motewatch.defaults import DASHBOARD_METRICS
-from motewatch.folders import cut_lineage
 from motewatch.functions.times import utc_day
 from motewatch.functions.values import all_filled, is_finite, parse_number
 from motewatch.operators.enrich import with_country
 from motewatch.operators.readings import peak_points
 from motewatch.operators.records import measurements, with_event_time
-from motewatch.operators.sequences import runs
+from motewatch.operators.sequences import runs, with_number
 
+_PLACE = ("country", "latitude", "longitude")
 _OUTCOMES = ("bad_time", "missing", "not_numeric", "not_finite", "usable")
 
 
 def measurement_outcomes(records: DataFrame) -> DataFrame:
     """Per sensor model and metric, how many measurements are usable and why the others are not."""
-    parsed = measurements(with_event_time(records)).withColumn(
-        "number", parse_number(F.col("value"))
-    )
+    exploded = measurements(with_event_time(records))
+    parsed = exploded.withColumn("number", parse_number(F.col("value")))
     outcome = (
         F.when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("value").isNull() | (F.trim("value") == ""), "missing")
@@ -69,27 +68,17 @@ def widen(records: DataFrame) -> DataFrame:
 
 def place_history(records: DataFrame) -> DataFrame:
     """The numbered versions of where each sensor said it was, with their validity periods."""
-    placed = records.where(
-        all_filled("sensor.id", "location.country", "location.latitude", "location.longitude")
-    )
-    claims = with_event_time(placed).where(all_filled("event_time")).select(
-        F.col("sensor.id").alias("sensor_id"), "event_time", F.col("location").alias("value")
-    )
-    stays = cut_lineage(
-        runs(peak_points(claims, ["sensor_id"]), ["sensor_id"], F.col("value")).select(
-            "sensor_id",
-            "label.*",
-            F.col("started_at").alias("valid_from"),
-            F.col("next_at").alias("valid_to"),
-        )
-    )
+    required = ("event_time", "sensor.id", *[f"location.{name}" for name in _PLACE])
+    placed = with_event_time(records).where(all_filled(*required))
+    claims = placed.withColumns({"sensor_id": F.col("sensor.id"), "value": F.col("location")})
+    stays = runs(peak_points(claims, ["sensor_id"]), ["sensor_id"], F.col("value"))
 
-    # Units that share an id change place with every record, so versions are numbered day by day.
-    dated = stays.withColumn("day", utc_day("valid_from"))
-    up_to_day = F.sum("count").over(Window.partitionBy("sensor_id").orderBy("day"))
-    days = dated.groupBy("sensor_id", "day").count().withColumn(
-        "before", up_to_day - F.col("count")
+    # Units that share an id change place with every record, so a sensor may have very many stays.
+    versions = with_number(stays, ["sensor_id"], "started_at", utc_day("started_at"))
+    return versions.select(
+        "sensor_id",
+        F.col("number").cast("int").alias("version"),
+        "label.*",
+        F.col("started_at").alias("valid_from"),
+        F.col("next_at").alias("valid_to"),
     )
-    in_day = F.row_number().over(Window.partitionBy("sensor_id", "day").orderBy("valid_from"))
-    version = (F.col("before") + in_day).cast("int").alias("version")
-    return dated.join(days, ["sensor_id", "day"]).select("sensor_id", version, *stays.columns[1:])

@@ -66,7 +66,8 @@ def daily_exposure(
     spans = _in_days_reached(points, hold).withColumn("held", until - F.greatest(second, midnight))
 
     held, value = F.col("held"), F.col("value")
-    days = spans.where(held > 0).groupBy("sensor_id", "day").agg(
+    per_day = spans.where(held > 0).groupBy("sensor_id", "day")
+    days = per_day.agg(
         F.sum(held).alias("covered_seconds"),
         (F.sum(held * value) / F.sum(held)).alias("weighted_mean"),
         F.sum(F.when(value > threshold, held).otherwise(0)).alias("seconds_above"),
@@ -78,11 +79,13 @@ def with_latest_humidity(readings: DataFrame, max_age: timedelta = HOUR) -> Data
     """Each PM2.5 reading with the latest humidity of its site, if that is at most ``max_age`` old.
 
     The match is made once per site and second, on a timeline without repeats, and then joined to
-    the readings. No reading is ever paired with more than one humidity.
+    the readings by both, which spreads a busy site over all tasks. No reading is ever paired with
+    more than one humidity.
     """
     usable = located(finite(readings, "event_time"))
     is_dust, is_humidity = F.col("metric") == PM25, is_plausible(HUMIDITY)
-    timeline = usable.where(is_dust | is_humidity).groupBy(*SITE, "event_time").agg(
+    moments = usable.where(is_dust | is_humidity).groupBy(*SITE, "event_time")
+    timeline = moments.agg(
         F.max(F.when(is_humidity, F.col("value"))).alias("humidity"),
         F.bool_or(is_dust).alias("has_dust"),
     )

@@ -13,6 +13,7 @@ from motewatch.functions.values import exceeds
 from motewatch.maintenance.checks import require_equal
 from motewatch.operators.alerts import HIGH_PM25, AlertRule
 from motewatch.operators.enrich import restate_countries
+from motewatch.operators.sizing import broadcast_if_few
 from motewatch.schemas import ResultTable
 from motewatch.sinks.parquet import read_folders
 from motewatch.sinks.serving import Mirror, servable
@@ -38,7 +39,8 @@ def sink_counts(
 
 def differences(stored: DataFrame, served: DataFrame) -> DataFrame:
     """The distinct rows that two tables hold a different number of times, and what to do."""
-    copies = _side_by_side(stored, served).groupBy(*stored.columns).agg(
+    both = _side_by_side(stored, served)
+    copies = both.groupBy(*stored.columns).agg(
         F.count_if("is_stored").alias("stored_copies"),
         F.count_if(~F.col("is_stored")).alias("served_copies"),
     )
@@ -51,8 +53,8 @@ def repair_mirror(mirror: Mirror, table: ResultTable, stored: DataFrame) -> Data
     """Make the mirror equal to the stored table, check that it is, and return what differed."""
     stored, served = servable(stored, table), mirror.read(table)
     found = cut_lineage(differences(stored, served))
-    if not found.isEmpty():
-        disputed = found.select(F.struct(*table.columns).alias("disputed"))
+    if count := found.count():
+        disputed = broadcast_if_few(found.select(F.struct(*table.columns).alias("disputed")), count)
         is_disputed = F.struct(*table.columns) == F.col("disputed")
         agreed = served.join(disputed, is_disputed, "left_anti")
         mirror.replace(table, agreed.unionByName(stored.join(disputed, is_disputed, "left_semi")))

@@ -61,7 +61,8 @@ def fault_scores(readings: DataFrame, inspections: DataFrame, test_from: datetim
 
     Sensors first inspected from ``test_from`` on are held out: their verdicts affect no score.
     """
-    verdicts = inspections.where(all_filled("faulty")).groupBy("sensor_id").agg(
+    decided = inspections.where(all_filled("faulty"))
+    verdicts = decided.groupBy("sensor_id").agg(
         F.when(F.min("inspected_at") < test_from, "train").otherwise("test").alias("role"),
         F.min_by("faulty", F.struct("inspected_at", "inspection_id")).alias("label"),
     )

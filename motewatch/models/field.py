@@ -72,12 +72,10 @@ def observe(readings: DataFrame) -> DataFrame:
 
 def learn_prior(observations: DataFrame) -> FieldPrior:
     """Estimate the prior by moments: from the spread of all levels and of adjacent ones."""
-    mean, total, noise, noise_share = (
-        value or 0.0
-        for value in observations.agg(
-            F.avg("level"), F.var_pop("level"), F.avg("disagreement"), F.avg(1 / F.col("sensors"))
-        ).first()
+    moments = observations.agg(
+        F.avg("level"), F.var_pop("level"), F.avg("disagreement"), F.avg(1 / F.col("sensors"))
     )
+    mean, total, noise, noise_share = (value or 0.0 for value in moments.first())
     noise = max(noise, _MIN_VARIANCE)
     variance = max(total - noise * noise_share, _MIN_VARIANCE)
 
@@ -157,9 +155,8 @@ def _solve_tile(tile: pa.Table, prior: FieldPrior) -> pa.Table:
     cross = prior.variance * np.multiply(*_correlations(known, wanted, prior))
     weights = np.linalg.solve(covariance, cross)
 
-    remaining = prior.variance * np.multiply(
-        *_correlations(wanted, wanted, prior)
-    ) - cross.T @ weights
+    among_wanted = prior.variance * np.multiply(*_correlations(wanted, wanted, prior))
+    remaining = among_wanted - cross.T @ weights
     variance = np.maximum(remaining.diagonal(), 0)
     same_slot = wanted[:, None, 2] == wanted[None, :, 2]
     return pa.table(

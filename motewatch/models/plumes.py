@@ -84,7 +84,8 @@ def _passages(readings: DataFrame, smoke_level: float) -> DataFrame:
     spots = with_events(votes.where(F.col("share") >= 0.5).drop("share"))
 
     weighted_time = F.col("smoke") * (F.col("hour") + F.col("into_hour"))
-    return site_hours.where("is_smoky").join(spots, spot).groupBy("event", *SITE).agg(
+    in_plumes = site_hours.where("is_smoky").join(spots, spot)
+    return in_plumes.groupBy("event", *SITE).agg(
         F.try_divide(F.sum(weighted_time), F.sum("smoke")).alias("passed"),
         F.min("hour").alias("first"),
         F.max("hour").alias("last"),

@@ -40,9 +40,8 @@ def nearest_neighbours(
     finest = math.ceil(math.log2(widest / _METRE_KM))
     side = widest / F.pow(2, "level")
     points = cut_lineage(sites.select(*SITE).withColumns(cartesian()))
-    placed = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest)))).withColumn(
-        "cube", _cube(side)
-    )
+    levels = F.explode(F.sequence(F.lit(0), F.lit(finest)))
+    placed = points.withColumn("level", levels).withColumn("cube", _cube(side))
 
     # Ranking with a limit trims each cube before the shuffle, so no task gets a crowded one whole.
     in_cube = Window.partitionBy("level", "cube")
@@ -209,11 +208,12 @@ def _with_cubes_in_reach(
     points: DataFrame, name: str, reach: Column | float, side: Column | float
 ) -> DataFrame:
     """One row per point and cube that comes within ``reach`` of it along every axis."""
-    spread = points
+    reached = points
     for axis in _AXES:
         first, last = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
-        spread = spread.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
-    return spread.select(*points.columns, F.struct(*[f"cube_{axis}" for axis in _AXES]).alias(name))
+        reached = reached.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
+    cube = F.struct(*[f"cube_{axis}" for axis in _AXES])
+    return reached.select(*points.columns, cube.alias(name))
 
 
 def _sum_of_squares(terms: Sequence[Column]) -> Column:

@@ -37,6 +37,20 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column) -
     return linked.where(~closes_chunk).drop("opens_chunk").unionByName(stitched)
 
 
+def with_number(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column) -> DataFrame:
+    """Add ``number``, a row's place in its series from 1, on the terms of ``with_next``.
+
+    The keys must not be null.
+    """
+    chunked = rows.withColumn("chunk", chunk)
+    sizes = chunked.groupBy(*keys, "chunk").agg(F.count("*").alias("size"))
+    up_to_chunk = F.sum("size").over(Window.partitionBy(*keys).orderBy("chunk"))
+    offsets = sizes.withColumn("before", up_to_chunk - F.col("size"))
+    in_chunk = F.row_number().over(Window.partitionBy(*keys, "chunk").orderBy(order))
+    joined = chunked.join(offsets, [*keys, "chunk"])
+    return joined.select(*rows.columns, (F.col("before") + in_chunk).alias("number"))
+
+
 def runs(
     points: DataFrame,
     keys: Sequence[str],

@@ -12,6 +12,7 @@ from motewatch import schemas
 from motewatch.folders import Folder
 from motewatch.functions.messages import key_time
 from motewatch.functions.times import utc_day
+from motewatch.operators.records import POSITION
 from motewatch.sinks.parquet import AppendTable
 from motewatch.streaming.runner import start_batches
 
@@ -43,9 +44,7 @@ class Deduplicator:
 
         # Spark trims each key to its best row before the shuffle, so a flood of copies is cheap.
         has_key = F.col("msg_key").isNotNull()
-        arrival = Window.partitionBy("msg_key").orderBy(
-            "broker_time", "msg_partition", "msg_offset"
-        )
+        arrival = Window.partitionBy("msg_key").orderBy("broker_time", *POSITION)
         ranked = messages.where(has_key).withColumn("copy", F.row_number().over(arrival))
         new = ranked.where(F.col("copy") == 1).drop("copy").join(seen, "msg_key", "left_anti")
         self.passed.append(new.unionByName(messages.where(~has_key)), label)

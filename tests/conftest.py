@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
         cores=8,
         settings={
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # The queries are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -Dderby.system.home={home}",
+            "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -112,14 +112,12 @@ def test_a_failure_between_the_sinks_is_made_up_for_without_doubles(application,
     for start in (broken.start_statistics, broken.start_alerts):
         with pytest.raises(StreamingQueryException, match="the mirror is down"):
             await_all(start())
-    assert [
-        row_counts(application, table) for table in (WINDOW_STATS, ANOMALIES)
-    ] == [(1, 0), (2, 0)]
+    assert row_counts(application, WINDOW_STATS) == (1, 0)
+    assert row_counts(application, ANOMALIES) == (2, 0)
 
     application.run()
-    assert [
-        row_counts(application, table) for table in (WINDOW_STATS, ANOMALIES)
-    ] == [(1, 1), (2, 2)]
+    assert row_counts(application, WINDOW_STATS) == (1, 1)
+    assert row_counts(application, ANOMALIES) == (2, 2)
 
 
 def test_batches_of_a_new_checkpoint_are_not_taken_for_retries(application, inbox, folder):

@@ -84,9 +84,8 @@ def test_restating_again_changes_no_row(spark, folder):
     once = write_restated(rows, countries, folder / "once")
     expected = [(1.0, "Europe", True), (2.0, None, True), (3.0, None, False)]
     assert_same_rows(once.select("value", "region", "changed"), expected)
-    assert write_restated(
-        once.drop("changed"), countries, folder / "twice"
-    ).where("changed").isEmpty()
+    twice = write_restated(once.drop("changed"), countries, folder / "twice")
+    assert twice.where("changed").isEmpty()
 
 
 def test_a_lookup_with_a_repeated_code_publishes_nothing(spark, folder):

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from motewatch.analytics.distributions import active_sensors, sensor_sketches
-from motewatch.functions.geo import KM_PER_DEGREE
+from motewatch.functions.geo import CELL, KM_PER_DEGREE
+from motewatch.functions.times import slot_time
 from motewatch.models import calibration, faults, field, forecasts, plumes, profiles
 from motewatch.plans import air_quality, sensor_health
 from motewatch.plans.timeline import INSPECTIONS_HELD_OUT_FROM, READINGS_HELD_OUT_FROM
@@ -209,12 +210,12 @@ class TestField:
         known = observations.where(~is_held_out)
         prior = field.learn_prior(known)
         truth = observations.where(is_held_out).select(
-            "cell_y", "cell_x", F.timestamp_seconds(F.col("slot") * 6 * 3600).alias("slot_start"),
-            "level", (prior.noise / F.col("sensors")).alias("noise"),
+            *CELL,
+            slot_time(F.col("slot"), field.SLOT).alias("slot_start"),
+            "level",
+            (prior.noise / F.col("sensors")).alias("noise"),
         )
-        rows = field.predict(known, prior).join(
-            truth, ["cell_y", "cell_x", "slot_start"]
-        ).toPandas()
+        rows = field.predict(known, prior).join(truth, [*CELL, "slot_start"]).toPandas()
         observations.unpersist()
 
         errors = rows.level - np.log1p(rows.estimate)
@@ -226,9 +227,7 @@ class TestField:
         rows = [reading(0, 30.0, sensor_id=n, latitude=0.53, longitude=179.99) for n in range(9)]
         prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=15.0, range_slots=2.0)
         found = field.predict(field.observe(samples.readings(spark, rows)), prior)
-        assert found.count() == found.select(
-            "slot_start", "cell_y", "cell_x"
-        ).distinct().count() == 100
+        assert found.count() == found.select("slot_start", *CELL).distinct().count() == 100
 
         cells = found.where((F.col("slot_start") == at(0)) & (F.col("cell_y") == 8)).collect()
         by_column = {cell.cell_x: cell for cell in cells}
@@ -297,9 +296,9 @@ class TestSketches:
 
     def test_a_sketch_stays_small_for_a_huge_fleet(self, spark):
         fleet = spark.range(500_000).select(
-            F.col("id").alias("sensor_id"), F.lit("DE").alias("country"), F.lit(at(0)).alias(
-                "event_time"
-            )
+            F.col("id").alias("sensor_id"),
+            F.lit("DE").alias("country"),
+            F.lit(at(0)).alias("event_time"),
         )
         sketches = sensor_sketches(fleet)
         assert len(sketches.first().sketch) < 17_000

@@ -22,9 +22,8 @@ from tests.samples import Inbox, at, message, reading, record
 def run_with_retry(start, checkpoint):
     """Run a stream, then run its batch again as if it had died just before committing."""
     await_all(start())
-    max(
-        Path(checkpoint.path, "commits").glob("[0-9]*"), key=lambda commit: int(commit.name)
-    ).unlink()
+    commits = Path(checkpoint.path, "commits").glob("[0-9]*")
+    max(commits, key=lambda commit: int(commit.name)).unlink()
     await_all(start())
 
 

@@ -161,9 +161,8 @@ def test_kafka_options_and_columns(spark):
     )
     messages = from_kafka_columns(from_connector)
     assert messages.schema == schemas.MESSAGE
-    assert to_kafka_columns(messages).collect() == from_connector[
-        "key", "value", "headers"
-    ].collect()
+    assert to_kafka_columns(messages).columns == ["key", "value", "headers"]
+    assert_same_rows(to_kafka_columns(messages), [(b"k", b"v", [("h", b"1")])])
 
 
 def test_the_lookup_survives_awkward_names(spark, folder):
