@@ -41,6 +41,10 @@ class Folder:
             return 0
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_ms(self) -> int:
+        """When the folder last changed, in epoch milliseconds by the file system's own clock."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def make(self) -> "Folder":
         """Create the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)

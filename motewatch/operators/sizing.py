@@ -10,6 +10,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 # A scan of less than this much per core is too few splits to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 64 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,13 +24,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal a small input out to all cores before costly work on each row.
+    """Deal a small input out to the cores before costly work on each row.
 
     A few megabytes of compressed JSON are one split, but seconds of parsing. A big input has
     splits enough and is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    tasks = min(cores, stored_bytes // _BYTES_WORTH_A_TASK)
+    is_small = stored_bytes < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(tasks) if is_small and tasks > 1 else rows
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

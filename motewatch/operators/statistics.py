@@ -36,7 +36,10 @@ def merged_figures() -> list[Column]:
 
 
 def watermarked(readings: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """Let a stream close windows that end ``delay`` or more before its newest reading."""
+    """Let a stream close windows that end ``delay`` or more before its newest reading.
+
+    Spark's watermark starts at 1970, so a window that ends before then is late from the outset.
+    """
     return readings.withWatermark("event_time", interval(delay))
 
 

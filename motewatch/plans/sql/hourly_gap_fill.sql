@@ -7,5 +7,6 @@ pairs AS (
 )
 SELECT sensor_id, hour_start, mean AS value, false AS filled FROM hourly
 UNION ALL
-SELECT sensor_id, hour_start + to_hours(step), (mean * (apart - step) + next_mean * step) / apart, true
+SELECT sensor_id, hour_start + to_hours(step),
+    (mean * (apart - step) + next_mean * step) / apart, true
 FROM (SELECT *, unnest(range(1, apart)) AS step FROM pairs WHERE apart <= 6)

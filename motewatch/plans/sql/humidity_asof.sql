@@ -5,7 +5,8 @@ WITH humid AS (
     GROUP BY ALL
 )
 SELECT record_id, sensor_id, p.event_time, p.value,
-    CASE WHEN h.event_time >= p.event_time - INTERVAL 60 MINUTE THEN h.event_time END AS humidity_time,
+    CASE WHEN h.event_time >= p.event_time - INTERVAL 60 MINUTE THEN h.event_time END
+        AS humidity_time,
     CASE WHEN h.event_time >= p.event_time - INTERVAL 60 MINUTE THEN h.value END AS humidity
 FROM {{located_pm25}} p
 ASOF LEFT JOIN humid h

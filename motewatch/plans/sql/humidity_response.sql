@@ -12,7 +12,9 @@ WITH weather AS (
 ), humidity_fitted AS (
     -- Regressing on what temperature leaves unexplained of humidity gives humidity's own slope.
     SELECT *, nullif(regr_slope(y, h_alone) OVER (PARTITION BY sensor_type), 'NaN') AS b
-    FROM (SELECT *, h - t * regr_slope(h, t) OVER (PARTITION BY sensor_type) AS h_alone FROM observed)
+    FROM (
+        SELECT *, h - t * regr_slope(h, t) OVER (PARTITION BY sensor_type) AS h_alone FROM observed
+    )
 ), fitted AS (
     SELECT *, regr_slope(y - b * h, t) OVER model AS c, regr_intercept(y - b * h, t) OVER model AS a
     FROM humidity_fitted

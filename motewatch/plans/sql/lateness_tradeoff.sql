@@ -8,6 +8,7 @@ WITH clocked AS (
 )
 SELECT delay_minutes, count(window_end) AS readings,
     count(*) FILTER (window_end <= newest - to_minutes(delay_minutes)) AS lost,
-    count(DISTINCT window_end) FILTER (window_end <= newest - to_minutes(delay_minutes)) AS windows_hit
+    count(DISTINCT window_end) FILTER (window_end <= newest - to_minutes(delay_minutes))
+        AS windows_hit
 FROM (SELECT unnest([0, 5, 10, 30, 60]) AS delay_minutes) LEFT JOIN clocked ON true
 GROUP BY delay_minutes

@@ -1,5 +1,6 @@
 WITH levels AS (
-    SELECT sensor_id, hour_start, ln(1 + avg(value)) AS y FROM {{sensor_pm25}} WHERE value >= 0 GROUP BY ALL
+    SELECT sensor_id, hour_start, ln(1 + avg(value)) AS y
+    FROM {{sensor_pm25}} WHERE value >= 0 GROUP BY ALL
 ), splits AS (
     SELECT sensor_id, hour_start AS shift_hour, count(*) OVER earlier AS hours_before,
         count(*) OVER later AS hours_after, avg(y) OVER later - avg(y) OVER earlier AS shift

@@ -1,4 +1,6 @@
-WITH sites AS (SELECT DISTINCT latitude, longitude FROM sensor_readings WHERE {{position_is_valid}}),
+WITH sites AS (
+    SELECT DISTINCT latitude, longitude FROM sensor_readings WHERE {{position_is_valid}}
+),
 pairs AS (
     SELECT a.*, b.latitude AS neighbour_latitude, b.longitude AS neighbour_longitude,
         round(1000 * {{km_from_a_to_b}})::INTEGER AS distance_m

@@ -1,5 +1,6 @@
 -- Both climate members of every post that is a JSON object.
-SELECT request_id, received_at, doc->>'$.device_id' AS device_id, metric, {{number_of_text}} AS value
+SELECT request_id, received_at, doc->>'$.device_id' AS device_id, metric, {{number_of_text}}
+    AS value
 FROM (
     SELECT *, doc->>('$.' || metric) AS text
     FROM (

@@ -6,7 +6,8 @@ WITH places(parent, path, declared) AS (
 SELECT parent, member, count(*) AS messages, min(broker_time) AS first_seen,
     max(broker_time) AS last_seen
 FROM (
-    SELECT *, unnest(list_distinct(json_keys(doc, path))) AS member FROM {{message_documents}}, places
+    SELECT *, unnest(list_distinct(json_keys(doc, path))) AS member
+    FROM {{message_documents}}, places
 )
 WHERE NOT list_contains(declared, member)
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH covered AS (
     FROM (SELECT DISTINCT sensor_id FROM sensor_readings WHERE sensor_id IS NOT NULL)
 )
 SELECT sensor_id, day, (len(marks) - 2)::INTEGER AS hours_covered,
-    list_max([marks[i + 1] - marks[i] - 1 FOR i IN range(1, len(marks))])::INTEGER AS longest_silence
+    list_max([marks[i + 1] - marks[i] - 1 FOR i IN range(1, len(marks))])::INTEGER
+        AS longest_silence
 FROM (
     SELECT sensor_id, day, list_sort(coalesce(present, []) || [-1, 24]) AS marks
     FROM calendar LEFT JOIN covered USING (sensor_id, day)

@@ -8,6 +8,9 @@ WITH RECURSIVE observed AS (
     SELECT *, 0 AS step, 0::DOUBLE AS bias FROM observed
     UNION ALL
     SELECT sensor_id, spot, y, step + 1, avg(y - spot_level) OVER (PARTITION BY sensor_id)
-    FROM (SELECT *, avg(y - bias) OVER (PARTITION BY spot) AS spot_level FROM fitted WHERE step < 10)
+    FROM (
+        SELECT *, avg(y - bias) OVER (PARTITION BY spot) AS spot_level FROM fitted WHERE step < 10
+    )
 )
-SELECT sensor_id, count(*) AS observations, exp(min(bias)) AS gain FROM fitted WHERE step = 10 GROUP BY ALL
+SELECT sensor_id, count(*) AS observations, exp(min(bias)) AS gain
+FROM fitted WHERE step = 10 GROUP BY ALL

@@ -12,4 +12,5 @@ WITH times AS (
     FROM gaps
     GROUP BY sensor_id
 )
-SELECT * FROM gaps JOIN usual USING (sensor_id) WHERE gap_seconds > greatest(3600, 3 * usual_seconds)
+SELECT *
+FROM gaps JOIN usual USING (sensor_id) WHERE gap_seconds > greatest(3600, 3 * usual_seconds)

@@ -1,5 +1,6 @@
 SELECT snapshot_id, record_index,
-    coalesce(element->>'$.id', 'None') || '|' || coalesce(element->>'$.timestamp', 'None') AS msg_key,
+    coalesce(element->>'$.id', 'None') || '|' || coalesce(element->>'$.timestamp', 'None')
+        AS msg_key,
     element::VARCHAR AS payload,
     CASE WHEN json_type(element, '$.sensordatavalues') = 'ARRAY'
         THEN json_array_length(element, '$.sensordatavalues')::INTEGER

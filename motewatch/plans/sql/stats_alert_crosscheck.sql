@@ -2,7 +2,8 @@ WITH s AS (
     SELECT window_start, country, max(max_val) AS stats_peak
     FROM stored_window_stats WHERE metric = 'P2' GROUP BY ALL HAVING stats_peak > 150
 ), a AS (
-    SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, country, max(value) AS alert_peak
+    SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, country, max(value)
+        AS alert_peak
     FROM stored_anomalies GROUP BY ALL
 )
 SELECT coalesce(s.window_start, a.window_start) AS window_start,

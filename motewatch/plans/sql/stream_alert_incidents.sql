@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(event_time > lag(event_time) OVER in_order + INTERVAL 15 MINUTE, true) AS opens
+    SELECT *, coalesce(event_time > lag(event_time) OVER in_order + INTERVAL 15 MINUTE, true)
+        AS opens
     FROM stored_anomalies
     WINDOW in_order AS (PARTITION BY country ORDER BY event_time)
 ), numbered AS (

@@ -5,7 +5,8 @@ WITH readings AS (
 ), judged AS (
     SELECT *,
         coalesce(
-            window_start + INTERVAL 15 MINUTE <= max(event_time) FILTER (in_first_run) OVER (), false
+            window_start + INTERVAL 15 MINUTE <= max(event_time) FILTER (in_first_run) OVER (),
+            false
         ) AS closed_by_first_run,
         window_start + INTERVAL 15 MINUTE <= max(event_time) OVER () AS closed
     FROM readings

@@ -1,6 +1,7 @@
 WITH copies AS (
     SELECT region, value, max(event_time) OVER () AS newest,
-        time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(unnest(range(0, 60, 5))) AS window_start
+        time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(unnest(range(0, 60, 5)))
+            AS window_start
     FROM {{finite_readings}} LEFT JOIN countries ON country = country_code
     WHERE metric = 'P2'
 )

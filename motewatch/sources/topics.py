@@ -99,8 +99,8 @@ class KafkaTopic:
 class FolderTopic:
     """Messages kept as Parquet, for backfills and for sites without a broker.
 
-    Each publication appears at once as a numbered segment folder; files outside any segment count
-    as the oldest. ``options`` go to the file source, such as ``maxBytesPerTrigger``.
+    Each publication appears at once as a numbered segment folder. Files that other writers add are
+    as old as their modification time. ``options`` go to the file source: ``maxBytesPerTrigger``.
     """
 
     folder: Folder
@@ -116,9 +116,9 @@ class FolderTopic:
             return self._last_segment() + 1 if Start(start) is Start.LATEST else 0
 
         messages = stream_parquet(self.folder, schemas.MESSAGE, self.options)
-        if first := int((checkpoint / "first-segment").remember(first_segment)):
-            # A filter on the path is applied to the file listing: skipped files are never opened.
-            messages = messages.where(_file_segment() >= first)
+        position = checkpoint / "first-segment"
+        if first := int(position.remember(first_segment)):
+            messages = messages.where(_is_in_new_file(first, position.modified_ms()))
         return spread_if_small(messages, self.folder.size())
 
     def publish(self, messages: DataFrame, batch: str) -> None:
@@ -160,6 +160,8 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
     return messages.select(*[F.col(name).alias(_KAFKA_COLUMNS[name]) for name in present])
 
 
-def _file_segment() -> Column:
+def _is_in_new_file(first_segment: int, since_ms: int) -> Column:
+    """Spark applies this to the file listing, so the files that it skips are never opened."""
     number = F.regexp_extract("_metadata.file_path", rf"/{_SEGMENT}(\d+)-[^/]+/[^/]+$", 1)
-    return F.coalesce(number.try_cast("int"), F.lit(0))
+    is_recent = F.unix_millis("_metadata.file_modification_time") >= since_ms
+    return F.coalesce(number.try_cast("int") >= first_segment, is_recent)

@@ -146,6 +146,15 @@ def test_the_starting_position_counts_only_at_the_first_start(spark, folder):
     assert publish_and_receive("e", "late", Start.LATEST) == ["b", "c", "d", "e"]
 
 
+def test_files_from_other_writers_are_new_if_they_come_after_the_first_start(folder):
+    inbox, checkpoint = samples.Inbox(folder, schemas.MESSAGE), folder / "checkpoint"
+    for value in ("before", "after"):
+        inbox.add([samples.message(value)])
+        messages = FolderTopic(inbox.folder).subscribe(checkpoint, Start.LATEST)
+        log = drain_to_files(messages, folder / "log", checkpoint)
+    assert_same_rows(log.select("msg_value"), [(b"after",)])
+
+
 def test_kafka_options_and_columns(spark):
     topic = KafkaTopic(spark, "broker.example:9092", options={"minPartitions": "64"})
     reading = topic.read_options(Start.LATEST)
