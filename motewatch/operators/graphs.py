@@ -41,40 +41,44 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return components
 
 
-def shortest_distances(
-    edges: DataFrame, origins: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
-    """The least ``distance`` of every ``node`` that can be reached from ``origins``.
-
-    Edges are directed and have a non-negative integer ``cost``. ``origins`` has one row per
-    starting ``node``, with the ``distance`` at which it starts.
-    """
-    blocks, block_count = _cut_into_blocks(edges, edges_per_block)
-    entrances = blocks.select(F.col("source").alias("node"), "block").distinct()
-    if block_count > 1:
-        entrances = cut_lineage(entrances)
-
-    known = origins.select("node", F.col("distance").cast("long"), F.lit(True).alias("is_new"))
-    while True:
-        seeds = known.where("is_new").join(entrances, "node").select("block", "node", "distance")
-        awake = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
-        reached = (
+class HopGraph:
+    """Directed edges, cut into blocks once for any number of searches."""
+
+    def __init__(self, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> None:
+        self._blocks, block_count = _cut_into_blocks(edges, edges_per_block)
+        self._is_one_block = block_count == 1
+        entrances = self._blocks.select(F.col("source").alias("node"), "block").distinct()
+        self._entrances = entrances if self._is_one_block else cut_lineage(entrances)
+
+    def distances_from(self, origins: DataFrame) -> DataFrame:
+        """The least ``distance``, in edges, of every ``node`` that can be reached.
+
+        ``origins`` has one row per starting ``node``, with the ``distance`` at which it starts.
+        """
+        known = origins.select("node", F.col("distance").cast("long"), F.lit(True).alias("is_new"))
+        best, best_before = F.min("distance"), F.min(F.when(F.col("is_old"), F.col("distance")))
+        while True:
+            reached = self._spread_from(known.where("is_new")).withColumn("is_old", F.lit(False))
+            known = (
+                known.select("node", "distance", F.lit(True).alias("is_old"))
+                .unionByName(reached)
+                .groupBy("node")
+                .agg(best.alias("distance"), (~best.eqNullSafe(best_before)).alias("is_new"))
+            )
+            if self._is_one_block:
+                return known.drop("is_new")
+            known = cut_lineage(known)
+            if known.where("is_new").isEmpty():
+                return known.drop("is_new")
+
+    def _spread_from(self, nodes: DataFrame) -> DataFrame:
+        seeds = nodes.join(self._entrances, "node").select("block", "node", "distance")
+        awake = self._blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+        return (
             awake.groupBy("block")
             .cogroup(seeds.withColumnRenamed("block", "seeded").groupBy("seeded"))
             .applyInPandas(_spread, "node long, distance long")
         )
-        before = F.min(F.when(F.col("was_known"), F.col("distance")))
-        known = cut_lineage(
-            known.select("node", "distance", F.lit(True).alias("was_known"))
-            .unionByName(reached.withColumn("was_known", F.lit(False)))
-            .groupBy("node")
-            .agg(
-                F.min("distance").alias("distance"),
-                (~F.min("distance").eqNullSafe(before)).alias("is_new"),
-            )
-        )
-        if block_count == 1 or known.where("is_new").isEmpty():
-            return known.drop("is_new")
 
 
 def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, int]:
@@ -129,7 +133,6 @@ def _spread(block: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
     """Relax a block's edges outwards from its seeds until no distance improves."""
     block = block.sort_values("source")
     nodes, source, target = _renumber(block)
-    cost = block.cost.to_numpy()
     first_edge = np.searchsorted(source, np.arange(len(nodes) + 1))
 
     unreached = np.iinfo(np.int64).max
@@ -140,7 +143,7 @@ def _spread(block: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
         degree = first_edge[frontier + 1] - first_edge[frontier]
         leaving = np.repeat(first_edge[frontier + 1] - degree.cumsum(), degree)
         leaving += np.arange(len(leaving))
-        offered = distance[source[leaving]] + cost[leaving]
+        offered = distance[source[leaving]] + 1
         better = offered < distance[target[leaving]]
         np.minimum.at(distance, target[leaving[better]], offered[better])
         frontier = np.unique(target[leaving[better]])

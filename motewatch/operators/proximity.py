@@ -35,6 +35,7 @@ def nearest_neighbours(
 
     A site only searches as far as the diagonal of the smallest cube that it shares with ``count``
     others. Few sites can have the same such cube, so the candidates grow in step with the sites.
+    Cubes shrink down to a metre, the precision of a reported position.
     """
     widest = within_m * _METRE_KM + _METRE_KM
     finest = math.ceil(math.log2(widest / _METRE_KM))
@@ -63,9 +64,10 @@ def nearest_neighbours(
     others = placed.withColumnsRenamed({name: f"neighbour_{name}" for name in points.columns})
     chord = F.sqrt(_sum_of_squares([F.col(axis) - F.col(f"neighbour_{axis}") for axis in _AXES]))
     metres = arc_km(chord) / _METRE_KM
+    # Spark's size estimates overlook that rows were exploded, so it must not choose to broadcast.
     candidates = (
         _with_cubes_in_reach(searches, "cube", F.col("reach"), side)
-        .join(others, ["level", "cube"])
+        .join(others.hint("merge"), ["level", "cube"])
         .where((chord <= F.col("reach")) & (F.array(*SITE) != F.array(*NEIGHBOUR)))
         .withColumn("distance_m", F.floor(metres + 0.5).cast("int") if whole_metres else metres)
         .where(F.col("distance_m") <= within_m)
@@ -88,7 +90,7 @@ def clique(radius_km: float) -> Column:
 class RadiusIndex:
     """Finds everything within a fixed radius of a site, in aggregate where sites are crowded.
 
-    A cube with more than ``crowd`` targets is summarised as a *patch* and split into smaller
+    A cube with more than ``CROWD`` targets is summarised as a *patch* and split into smaller
     cubes. A search takes a patch whole if it lies inside the circle, skips it if it lies outside,
     and looks into it only if the circle's edge runs through it.
 
@@ -102,13 +104,11 @@ class RadiusIndex:
         radius_km: float,
         totals: Mapping[str, Callable[[str], Column]],
         keys: Sequence[str] = (),
-        crowd: int = CROWD,
     ) -> None:
         self._radius_km = radius_km
         self._totals = dict(totals)
         self._keys = list(keys)
         self._layers: list[DataFrame] = []
-        self._patches: list[tuple[DataFrame, DataFrame]] = []
 
         remaining = targets.select(*keys, *totals, *SITE).withColumns(cartesian())
         for depth in range(1, _MAX_DEPTH + 1):
@@ -118,23 +118,25 @@ class RadiusIndex:
                     "cube": _cube(_side(radius_km, depth)),
                 }
             )
-            patches = cut_lineage(self._summarise(placed, depth).where(F.col("size") > crowd))
+            patches = cut_lineage(self._summarise(placed).where(F.col("size") > CROWD))
             if depth == _MAX_DEPTH or patches.isEmpty():
                 singles = self._singly(placed)
-                self._layers.append(_for_crowds(singles) if self._layers else singles)
+                self._layers.append(_for_crowds(singles) if depth > 1 else singles.hint("merge"))
                 break
             same_cube = [*keys, "cube"]
             scattered = placed.join(patches, same_cube, "left_anti")
             remaining = cut_lineage(placed.join(patches, same_cube, "left_semi"))
             self._layers.append(_for_crowds(self._singly(scattered).unionByName(patches)))
-            self._patches.append((patches, remaining))
 
-    def search(self, sites: DataFrame, any_per: Sequence[str] = ()) -> DataFrame:
+    def search(
+        self, sites: DataFrame, where: Column | None = None, any_per: Sequence[str] = ()
+    ) -> DataFrame:
         """One row per site and target or patch in its radius; no target is counted twice.
 
-        Beside the site's columns and the totals come ``size``, the number of targets that the row
-        stands for, and ``depth``, 0 for a single target. If it is enough to find some match for
-        each value of the ``any_per`` columns, naming them ends the search there early.
+        Beside the site's columns and the totals comes ``size``, the number of targets that the
+        row stands for. A patch that fails ``where`` is skipped with all that it holds. If it is
+        enough to find some match for each value of the ``any_per`` columns, naming them ends the
+        search there early.
         """
         limit = chord_km(self._radius_km)
         below = [F.col(f"low_{axis}") - F.col(axis) for axis in _AXES]
@@ -147,32 +149,23 @@ class RadiusIndex:
         found = []
         for layer in self._layers:
             met = pending.join(layer, [*self._keys, "parent"])
+            if where is not None:
+                met = met.where(where)
             inside = met.where(farthest <= limit**2)
-            found.append(inside.select(*sites.columns, *self._totals, "size", "depth"))
+            found.append(inside.select(*sites.columns, *self._totals, "size"))
             if layer is self._layers[-1]:
                 break
-            cut = met.where((F.col("depth") > 0) & (nearest <= limit**2) & (farthest > limit**2))
+            cut = met.where((F.col("size") > 1) & (nearest <= limit**2) & (farthest > limit**2))
             if any_per:
                 cut = cut.join(inside.select(*any_per).distinct(), list(any_per), "left_anti")
             pending = cut.select(*points.columns, F.col("cube").alias("parent"))
             pending = cut_lineage(spread(pending))
         return reduce(DataFrame.unionByName, found)
 
-    def memberships(self, total: str) -> list[DataFrame]:
-        """Per depth, the ``total`` of every patch beside that of each ``member`` in it."""
-        same_cube = [*self._keys, "cube"]
-        return [
-            members.select(*same_cube, F.col(total).alias("member"))
-            .join(patches, same_cube)
-            .select("member", total, "depth")
-            for patches, members in self._patches
-        ]
-
-    def _summarise(self, placed: DataFrame, depth: int) -> DataFrame:
+    def _summarise(self, placed: DataFrame) -> DataFrame:
         return placed.groupBy(*self._keys, "parent", "cube").agg(
             *[aggregate(name).alias(name) for name, aggregate in self._totals.items()],
             F.count("*").alias("size"),
-            F.lit(depth).alias("depth"),
             *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
             *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
         )
@@ -184,7 +177,6 @@ class RadiusIndex:
             "cube",
             *self._totals,
             F.lit(1).cast("long").alias("size"),
-            F.lit(0).alias("depth"),
             *[F.col(axis).alias(f"{end}_{axis}") for end in ("low", "high") for axis in _AXES],
         )
 

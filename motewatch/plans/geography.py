@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motewatch.analytics import maps, neighbours
+from motewatch.analytics import maps, neighbours, traceability
 from motewatch.plans import timeline
 from motewatch.sources.archive import read_readings, read_table
 
@@ -46,4 +46,4 @@ def calibration_hops(
     """Count the neighbour-to-neighbour steps from each site to a recently verified sensor."""
     inspections = read_table(spark, data_dir, "sensor_inspections")
     verified = inspections.where((F.col("faulty") == 0) & (F.col("inspected_at") >= since))
-    return neighbours.hops_from_verified(read_readings(spark, data_dir), verified)
+    return traceability.hops_from_verified(read_readings(spark, data_dir), verified)

@@ -9,7 +9,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from motewatch.operators.graphs import connected_components, shortest_distances
+from motewatch.operators.graphs import HopGraph, connected_components
 from motewatch.operators.percentiles import medians_and_spreads, percentiles
 from motewatch.operators.sequences import runs, with_earlier_max, with_next
 from motewatch.operators.sizing import join_summaries
@@ -130,20 +130,17 @@ def test_connected_components(spark, chance, edges_per_block):
 
 @pytest.mark.parametrize("edges_per_block", [400, 10_000])
 def test_shortest_distances(spark, chance, edges_per_block):
-    steps = [(node, node + 1, chance.choice([0, 1, 1])) for node in range(1000) if node != 900]
-    shortcuts = [(node, node + chance.randint(-9, 9), 3) for node in chance.sample(range(800), 200)]
-    origins = {5: 0, 400: 30, 5000: 0}
+    steps = [(node, node + 1) for node in range(1000) if node != 900]
+    shortcuts = [(node, node + chance.randint(-9, 9)) for node in chance.sample(range(800), 200)]
+    origins = {5: 0, 400: 30, 420: 90, 5000: 0}
     expected = dict(origins)
     while improved := {
-        target: expected[source] + cost
-        for source, target, cost in steps + shortcuts
-        if expected.get(source, math.inf) + cost < expected.get(target, math.inf)
+        target: expected[source] + 1
+        for source, target in steps + shortcuts
+        if expected.get(source, math.inf) + 1 < expected.get(target, math.inf)
     }:
         expected.update(improved)
 
-    found = shortest_distances(
-        table(spark, steps + shortcuts, "source long, target long, cost int"),
-        table(spark, origins.items(), "node long, distance int"),
-        edges_per_block,
-    )
+    graph = HopGraph(table(spark, steps + shortcuts, "source long, target long"), edges_per_block)
+    found = graph.distances_from(table(spark, origins.items(), "node long, distance int"))
     assert_same_rows(found, expected.items())
