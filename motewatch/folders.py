@@ -32,6 +32,9 @@ class Folder:
     def parent(self) -> "Folder":
         return Folder(self.spark, self._hadoop_path.getParent().toString() or ".")
 
+    def absolute(self) -> "Folder":
+        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from motewatch.operators.alerts import HIGH_PM25, AlertRule, anomalies
+from motewatch.operators.offsets import end_offsets, split_at
 from motewatch.operators.records import message_readings
+from motewatch.operators.sizing import estimated_bytes, spread_if_small
 from motewatch.operators.statistics import country_statistics
 from motewatch.schemas import ANOMALIES, RESULT_TABLES, WINDOW_STATS
+from motewatch.sinks.parquet import write_once
 from motewatch.sinks.serving import Mirror
-from motewatch.sinks.warehouse import Warehouse
+from motewatch.sinks.warehouse import Contents, Warehouse
 from motewatch.sources.lookup import read_lookup
 from motewatch.streaming.runner import cached
 
@@ -22,16 +25,19 @@ def rebuild(
     """Replace both result tables, stored and mirrored, and retire the streams' checkpoints.
 
     All messages are read at once, so none is late and no window stays open. The old tables stay
-    in use until both new ones are complete.
+    in use until both new ones are complete. The streams then carry on with the first message that
+    the rebuild has not seen, so publishing need not pause.
     """
     countries = read_lookup(messages.sparkSession, lookup_path)
-    # Parsing is the costly step, and the readings are a fraction of the messages' size.
-    with cached(message_readings(messages)) as readings:
-        warehouse.replace(
-            {
-                WINDOW_STATS: country_statistics(readings, countries),
-                ANOMALIES: anomalies(readings, countries, rule),
-            }
-        )
+
+    def fill(new: Contents) -> None:
+        covered, _ = split_at(messages, write_once(end_offsets(messages), new.rebuilt_through))
+        covered = spread_if_small(covered, estimated_bytes(messages))
+        # Parsing is the costly step, and the readings are a fraction of the messages' size.
+        with cached(message_readings(covered)) as readings:
+            new.table(WINDOW_STATS).append(country_statistics(readings, countries), "rebuild")
+            new.table(ANOMALIES).append(anomalies(readings, countries, rule), "rebuild")
+
+    warehouse.replace(fill)
     for table in RESULT_TABLES:
         mirror.replace(table, warehouse.table(table).read())

@@ -1,0 +1,19 @@
+"""Cutting a topic in two at a position, so that a batch job and a stream can share it exactly."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from motewatch.operators.sizing import broadcast_if_small
+
+
+def end_offsets(messages: DataFrame) -> DataFrame:
+    """The ``last_offset`` of each partition."""
+    return messages.groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"))
+
+
+def split_at(messages: DataFrame, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages up to the stored ``ends``, and those beyond them or in other partitions."""
+    placed = messages.join(broadcast_if_small(ends), "msg_partition", "left")
+    is_covered = F.coalesce(F.col("msg_offset") <= F.col("last_offset"), F.lit(False))
+    covered, beyond = placed.where(is_covered), placed.where(~is_covered)
+    return covered.select(*messages.columns), beyond.select(*messages.columns)

@@ -1,6 +1,6 @@
 """The warehouse: the two stored result tables and the checkpoints of the streams that fill them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,21 @@ from motewatch.sinks.generations import Generations
 from motewatch.sinks.parquet import AppendTable
 
 
+@dataclass(frozen=True)
+class Contents:
+    """One generation of the warehouse."""
+
+    folder: Folder
+
+    def table(self, table: ResultTable) -> AppendTable:
+        return AppendTable(self.folder / table.name, table.schema, table.time_column)
+
+    @property
+    def rebuilt_through(self) -> Folder:
+        """The offsets up to which a rebuild has filled the tables, if one has."""
+        return self.folder / "rebuilt-through"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables and checkpoints belong to one generation, so they are always reset together.
@@ -23,21 +38,19 @@ class Warehouse:
     database: str = DATABASE
     checkpoints: Folder | None = None
 
+    def current(self) -> Contents:
+        return Contents(Generations(self.root).current())
+
     def table(self, table: ResultTable) -> AppendTable:
-        return _stored_in(Generations(self.root).current(), table)
+        return self.current().table(table)
 
     def checkpoint(self, stream: str) -> Folder:
-        generation = Generations(self.root).current().make()
+        generation = self.current().folder.make()
         return (self.checkpoints or self.root / "checkpoints") / generation.name / stream
 
-    def replace(self, contents: Mapping[ResultTable, DataFrame]) -> None:
-        """Retire all tables and checkpoints in favour of ``contents``. Stop the streams first."""
-
-        def fill(generation: Folder) -> None:
-            for table, rows in contents.items():
-                _stored_in(generation, table).append(rows, "rebuild")
-
-        Generations(self.root).replace(fill)
+    def replace(self, fill: Callable[[Contents], None]) -> None:
+        """Retire all tables and checkpoints for what ``fill`` writes. Stop the streams first."""
+        Generations(self.root).replace(lambda generation: fill(Contents(generation)))
 
     def declare(self) -> None:
         """Declare the tables in the catalog over their current folders, afresh each time.
@@ -45,13 +58,13 @@ class Warehouse:
         The tables are external, so dropping one forgets its definition and keeps its files.
         """
         spark = self.root.spark
-        home = (self.root / "catalog").path.replace("\\", "\\\\").replace("'", "\\'")
+        home = (self.root.absolute() / "catalog").path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{home}'")
         for table in RESULT_TABLES:
             self._forget(table)
             spark.catalog.createTable(
                 self._catalog_name(table),
-                path=self.table(table).folder.make().path,
+                path=self.table(table).folder.make().absolute().path,
                 source="parquet",
                 schema=table.schema,
                 recursiveFileLookup="true",
@@ -71,7 +84,3 @@ class Warehouse:
 
     def _catalog_name(self, table: ResultTable) -> str:
         return f"`{self.database}`.`{table.name}`"
-
-
-def _stored_in(generation: Folder, table: ResultTable) -> AppendTable:
-    return AppendTable(generation / table.name, table.schema, table.time_column)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motewatch import defaults
 from motewatch.functions.times import seconds
 from motewatch.operators.alerts import HIGH_PM25, AlertRule, anomalies
+from motewatch.operators.offsets import split_at
 from motewatch.operators.records import message_readings
 from motewatch.operators.statistics import country_statistics, watermarked
 from motewatch.schemas import ANOMALIES, WINDOW_STATS, ResultTable
@@ -81,8 +82,17 @@ class Application:
         return self._start(ALERTS_STREAM, alerts, ANOMALIES, self.alerts_every)
 
     def _readings(self, stream: str) -> DataFrame:
-        messages = self.topic.subscribe(self.warehouse.checkpoint(stream), self.start)
-        return message_readings(messages, keep=["broker_time"])
+        return message_readings(self._messages(stream), keep=["broker_time"])
+
+    def _messages(self, stream: str) -> DataFrame:
+        """The topic from ``start``, or after a rebuild from where that left off."""
+        checkpoint = self.warehouse.checkpoint(stream)
+        rebuilt = self.warehouse.current().rebuilt_through
+        if not rebuilt.exists():
+            return self.topic.subscribe(checkpoint, self.start)
+        ends = rebuilt.spark.read.parquet(rebuilt.path)
+        _, unseen = split_at(self.topic.subscribe(checkpoint, Start.EARLIEST), ends)
+        return unseen
 
     def _countries(self) -> DataFrame:
         return read_lookup(self.warehouse.root.spark, self.lookup_path)

@@ -167,3 +167,12 @@ def test_a_rebuild_leaves_nothing_of_the_old_contents(application, inbox):
         rebuild(messages, application.lookup_path, application.warehouse, application.mirror)
         assert row_counts(application, WINDOW_STATS) == (3, 2)
         assert row_counts(application, ANOMALIES) == (1, 1)
+
+
+def test_the_streams_carry_on_exactly_where_a_rebuild_left_off(application, inbox):
+    inbox.add([message(record(1, 0, 200), offset=7)])
+    messages = application.topic.read()
+    inbox.add([message(record(2, 0, 200), offset=8), message(record(3, 0, 200), msg_partition=1)])
+    rebuild(messages, application.lookup_path, application.warehouse, application.mirror)
+    await_all(replace(application, start=Start.LATEST).start_alerts())
+    assert_same_rows(application.mirror.read(ANOMALIES).select("sensor_id"), [(1,), (2,), (3,)])

@@ -63,5 +63,16 @@ def test_job(outcomes, job, variant):
     outcomes[job, variant].result()
 
 
+@pytest.mark.parametrize(
+    "job", ["snapshot_publish", "topic_replay", "dual_sink_recovery", "stream_live_stats"]
+)
+def test_a_second_run_into_the_same_folder_changes_nothing(spark, data_root, tmp_path, job):
+    data_dir = data_root / "sf0.001"
+    JOBS[job](spark, data_dir, str(tmp_path))
+    written = set(tmp_path.rglob("*.parquet"))
+    assert_matches_statement(JOBS[job](spark, data_dir, str(tmp_path)), job, data_dir)
+    assert set(tmp_path.rglob("*.parquet")) == written
+
+
 def test_every_statement_belongs_to_a_job():
     assert set(sql.stated_jobs()) <= set(JOBS)

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from motewatch import schemas
 from motewatch.folders import Folder, cut_lineage, output_folder, shared_folder
 from motewatch.functions.times import Period
 from motewatch.schemas import ANOMALIES, WINDOW_STATS
@@ -184,19 +183,30 @@ class TestWarehouse:
     def test_replacing_retires_checkpoints_and_removes_nothing(self, spark, warehouse):
         warehouse.table(ANOMALIES).append(anomalies(spark, 0), "a")
         old_files, old_checkpoint = files_in(warehouse.root), warehouse.checkpoint("s").make()
-        warehouse.replace({ANOMALIES: anomalies(spark, 1)})
+        warehouse.replace(lambda new: new.table(ANOMALIES).append(anomalies(spark, 1), "a"))
         assert_same_rows(warehouse.table(ANOMALIES).read(), anomalies(spark, 1))
         assert old_checkpoint.exists() and not warehouse.checkpoint("s").exists()
         assert old_files < files_in(warehouse.root)
         assert len(Generations(warehouse.root).retired()) == 1
 
     def test_a_failed_replacement_leaves_the_old_tables_in_use(self, spark, warehouse):
+        def fill_halfway(new):
+            new.table(ANOMALIES).append(anomalies(spark, 1), "a")
+            raise OSError("disk gone")
+
         warehouse.table(ANOMALIES).append(anomalies(spark, 0), "a")
-        not_statistics = samples.table(spark, [], schemas.COUNTRY)
-        with pytest.raises(Exception, match="window_start"):
-            warehouse.replace({ANOMALIES: anomalies(spark, 1), WINDOW_STATS: not_statistics})
+        with pytest.raises(OSError, match="disk gone"):
+            warehouse.replace(fill_halfway)
         assert_same_rows(warehouse.table(ANOMALIES).read(), anomalies(spark, 0))
 
+    def test_a_managed_table_of_the_same_name_is_not_dropped(self, spark, warehouse):
+        name = f"{warehouse.database}.{ANOMALIES.name}"
+        spark.sql(f"CREATE DATABASE {warehouse.database}")
+        anomalies(spark, 0).write.saveAsTable(name)
+        with pytest.raises(ValueError, match="not external"):
+            warehouse.declare()
+        assert spark.table(name).count() == 1
+
 
 class TestSharedFolder:
     def test_intermediate_data_goes_where_the_session_says(self, spark):
