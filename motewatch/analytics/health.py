@@ -77,19 +77,18 @@ def clock_errors(
 
 def completeness(readings: DataFrame, period: Period) -> DataFrame:
     """For every sensor ever seen and every day of the period, its hours with data and without."""
-    first, *_, last = period.days() * 2
-    day = utc_day("event_time")
-    covered_day = F.when(is_finite(F.col("value")) & day.between(first, last), day).alias("day")
+    dates, day = period.days(), utc_day("event_time")
+    counts = is_finite(F.col("value")) & day.between(dates[0], dates[-1])
     days = (
         readings.where(all_filled("sensor_id"))
-        .groupBy("sensor_id", covered_day)
+        .groupBy("sensor_id", F.when(counts, day).alias("day"))
         .agg(hours_mask("event_time").alias("hours"))
     )
     covered = F.collect_list(F.when(all_filled("day"), F.struct("day", "hours")))
     calendar = (
         days.groupBy("sensor_id")
         .agg(F.map_from_entries(covered).alias("hours_by_day"))
-        .withColumn("day", F.explode(F.lit(period.days())))
+        .withColumn("day", F.explode(F.lit(dates)))
     )
     hours = F.zeroifnull(F.try_element_at("hours_by_day", "day"))
     silences = F.split(F.lpad(F.bin(hours), 24, "0"), "1")

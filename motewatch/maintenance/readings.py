@@ -34,6 +34,7 @@ class LatestReadings:
         self._table(width).merge(deliveries, load)
 
     def read(self) -> DataFrame:
+        # The width only says where new rows go; it plays no part in reading.
         return self._table(_NARROWEST_BAND).read()
 
     def _table(self, band_width: int) -> UpsertTable:

@@ -81,8 +81,8 @@ def _samples(statistics: DataFrame) -> int | None:
 
 
 def _combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    action = F.lit("updated")
-    for pure in ("kept", "inserted"):
-        action = F.when(F.bool_and(F.col("action") == pure), pure).otherwise(action)
+    is_mixed = F.bool_or(F.col("action") != "kept") & F.bool_or(F.col("action") != "inserted")
+    is_kept = F.bool_and(F.col("action") == "kept")
+    action = F.when(is_mixed, "updated").when(is_kept, "kept").otherwise("inserted")
     both = stored.unionByName(fresh)
     return both.groupBy(*WINDOW_KEY).agg(*merged_figures(), action.alias("action"))

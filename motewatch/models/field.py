@@ -23,8 +23,10 @@ from motewatch.operators.sizing import spread
 
 SLOT = timedelta(hours=6)
 
-# Along each axis: how many steps a tile spans, and how many beyond it an observation still counts.
-_TILING = {"cell_y": (16, 2), "cell_x": (16, 2), "slot": (4, 1)}
+# How far a tile extends, and how far beyond it, in its halo, an observation still counts.
+_TILE_CELLS, _HALO_CELLS = 16, 2
+_TILE_SLOTS, _HALO_SLOTS = 4, 1
+_TILING = dict.fromkeys(CELL, (_TILE_CELLS, _HALO_CELLS)) | {"slot": (_TILE_SLOTS, _HALO_SLOTS)}
 _TILE = [f"tile_{axis}" for axis in _TILING]
 _POSTERIOR = (
     "cell_y long, cell_x long, slot long, sensors long, mean double, sd double, gain double"
@@ -100,12 +102,11 @@ def predict(observations: DataFrame, prior: FieldPrior) -> DataFrame:
         first, last = (F.floor((F.col(axis) + shift) / span) for shift in (-halo, halo))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
     # A copy for a tile across the date line moves a whole turn, to lie next to that tile.
-    span = _TILING["cell_x"][0]
-    turn = geo.wrap_column(F.col("tile_cell_x") * span) - F.col("tile_cell_x") * span
+    west_edge = F.col("tile_cell_x") * _TILE_CELLS
     tiled = tiled.withColumns(
         {
-            "cell_x": F.col("cell_x") + turn,
-            "tile_cell_x": F.col("tile_cell_x") + F.floor(turn / span),
+            "cell_x": F.col("cell_x") - west_edge + geo.wrap_column(west_edge),
+            "tile_cell_x": F.floor(geo.wrap_column(west_edge) / _TILE_CELLS),
         }
     )
 
@@ -143,58 +144,54 @@ def _range(semivariance: float | None, variance: float) -> float:
 
 
 def _solve_tile(tile: pa.Table, prior: FieldPrior) -> pa.Table:
-    """Condition the prior on one tile's observations. Points are rows of (cell_y, cell_x, slot)."""
-    known = np.column_stack([tile[axis] for axis in _TILING]).astype(np.int64)
-    sensors = tile["sensors"].to_numpy()
-    wanted = _wanted_points(known, np.array([tile[name][0].as_py() for name in _TILE]))
-
-    in_space, in_time = _correlations(known, known, prior)
-    same_cell = (known[:, None, :2] == known[None, :, :2]).all(axis=2)
-    errors = prior.noise * same_cell / np.sqrt(np.outer(sensors, sensors))
-    covariance = (prior.variance * in_space + errors) * in_time
-    cross = prior.variance * np.multiply(*_correlations(known, wanted, prior))
+    """Condition the prior on one tile's observations. Results are indexed by slot, then cell."""
+    seen_cells = np.column_stack([tile[axis] for axis in CELL]).astype(np.int64)
+    seen_slots, sensors = tile["slot"].to_numpy(), tile["sensors"].to_numpy()
+    corner = np.array([tile[f"tile_{axis}"][0].as_py() * _TILING[axis][0] for axis in _TILING])
+    slots = corner[2] + np.arange(_TILE_SLOTS)
+    cells = _cells_near(seen_cells[np.isin(seen_slots, slots)] - corner[:2]) + corner[:2]
+
+    def in_space(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        chord = np.sqrt(np.maximum(2 - 2 * _directions(these) @ _directions(those).T, 0))
+        return prior.variance * np.exp(-geo.EARTH_RADIUS_KM * chord / prior.range_km)
+
+    def in_time(these: np.ndarray) -> np.ndarray:
+        return np.exp(-np.abs(these[:, None] - seen_slots) / prior.range_slots)
+
+    def at_seen_cell(these: np.ndarray) -> np.ndarray:
+        return (seen_cells[:, None] == these).all(axis=2)
+
+    errors = prior.noise * at_seen_cell(seen_cells) / np.sqrt(np.outer(sensors, sensors))
+    covariance = (in_space(seen_cells, seen_cells) + errors) * in_time(seen_slots)
+    cross = in_time(slots)[:, :, None] * in_space(seen_cells, cells)
     weights = np.linalg.solve(covariance, cross)
-
-    among_wanted = prior.variance * np.multiply(*_correlations(wanted, wanted, prior))
-    remaining = among_wanted - cross.T @ weights
-    variance = np.maximum(remaining.diagonal(), 0)
-    same_slot = wanted[:, None, 2] == wanted[None, :, 2]
+    remaining = in_space(cells, cells) - cross.transpose(0, 2, 1) @ weights
+    variance = np.maximum(remaining.diagonal(axis1=1, axis2=2), 0)
+
+    columns = {
+        **dict(zip(CELL, cells.T)),
+        "slot": slots[:, None],
+        "sensors": ((slots[:, None] == seen_slots) * sensors) @ at_seen_cell(cells),
+        "mean": prior.mean + (tile["level"].to_numpy() - prior.mean) @ weights,
+        "sd": np.sqrt(variance),
+        "gain": (remaining**2).sum(axis=1) / (variance + prior.noise),
+    }
     return pa.table(
-        {
-            **dict(zip(_TILING, wanted.T)),
-            "sensors": sensors @ (known[:, None] == wanted[None]).all(axis=2),
-            "mean": prior.mean + (tile["level"].to_numpy() - prior.mean) @ weights,
-            "sd": np.sqrt(variance),
-            "gain": (remaining**2 * same_slot).sum(axis=0) / (variance + prior.noise),
-        }
+        {name: np.broadcast_to(values, variance.shape).ravel() for name, values in columns.items()}
     )
 
 
-def _wanted_points(known: np.ndarray, tile: np.ndarray) -> np.ndarray:
-    """All the tile's slots, at those of its cells that are near one observed in any of them."""
-    spans, halos = np.array(list(_TILING.values())).T
-    corner = tile * spans
-    wanted = np.zeros(spans, dtype=bool)
-    local = known - corner
-    for cell in np.unique(local[(local[:, 2] >= 0) & (local[:, 2] < spans[2]), :2], axis=0):
-        (south, west), (north, east) = np.maximum(cell - halos[:2], 0), cell + halos[:2] + 1
-        wanted[south:north, west:east] = True
-    return np.argwhere(wanted) + corner
-
-
-def _correlations(
-    points: np.ndarray, others: np.ndarray, prior: FieldPrior
-) -> tuple[np.ndarray, np.ndarray]:
-    """How alike the field is at each of ``points`` and each of ``others``, by space and by time."""
-    squared_chord = np.maximum(2 - 2 * _directions(points) @ _directions(others).T, 0)
-    km = geo.EARTH_RADIUS_KM * np.sqrt(squared_chord)
-    slots = np.abs(points[:, None, 2] - others[None, :, 2])
-    return np.exp(-km / prior.range_km), np.exp(-slots / prior.range_slots)
-
-
-def _directions(points: np.ndarray) -> np.ndarray:
-    """Unit vectors from the Earth's centre to the middles of the points' cells."""
-    north, east = np.radians((points[:, :2] + 0.5) / geo.CELLS_PER_DEGREE).T
-    return np.column_stack(
-        [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
-    )
+def _cells_near(observed: np.ndarray) -> np.ndarray:
+    """The tile's cells that are close to an observed one, both counted from its corner."""
+    near = np.zeros((_TILE_CELLS, _TILE_CELLS), dtype=bool)
+    for cell in observed:
+        (south, west), (north, east) = np.maximum(cell - _HALO_CELLS, 0), cell + _HALO_CELLS + 1
+        near[south:north, west:east] = True
+    return np.argwhere(near)
+
+
+def _directions(cells: np.ndarray) -> np.ndarray:
+    """Unit vectors from the Earth's centre to the middles of cells."""
+    north, east = np.radians((cells + 0.5) / geo.CELLS_PER_DEGREE).T
+    from_axis = np.cos(north)
+    return np.column_stack([from_axis * np.cos(east), from_axis * np.sin(east), np.sin(north)])

@@ -136,7 +136,6 @@ def _excess(value: Column, over: float) -> Column:
 
 
 def _log_rate_so_far(event: Column) -> Column:
-    events, readings = (
-        total.over(by_sensor_hour()) for total in (F.count_if(event), F.sum("reports"))
-    )
+    events = F.count_if(event).over(by_sensor_hour())
+    readings = F.sum("reports").over(by_sensor_hour())
     return F.log((events + 0.5) / (readings + 0.5 * _READINGS_PER_SPIKE))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motewatch.folders import output_folder
+from motewatch.folders import Folder, output_folder
 from motewatch.functions.times import utc_day
 from motewatch.maintenance.consistency import sink_counts
 from motewatch.maintenance.rebuild import rebuild
@@ -78,8 +78,7 @@ def stream_checkpoint_resume(
 ) -> DataFrame:
     """Stop the statistics stream at each cut and resume it; show which run stored each window."""
     output = output_folder(spark, output_dir)
-    messages = read_table(spark, data_dir, "topic_messages")
-    replay = Replay(messages, "broker_time", cuts, output / "replay")
+    replay = _replay_of_values(data_dir, cuts, output)
     windows = per_window(watermarked(message_readings(replay.stream_for_parsing())))
     for run in replay.deliveries():
         rows = windows.select(
@@ -97,8 +96,7 @@ def stream_late_data(
 ) -> DataFrame:
     """Replay the topic in deliveries, setting aside the readings that miss their window."""
     output = output_folder(spark, output_dir)
-    messages = read_table(spark, data_dir, "topic_messages")
-    replay = Replay(messages, "broker_time", cuts, output / "replay")
+    replay = _replay_of_values(data_dir, cuts, output)
     readings, splitter = message_readings(replay.stream_for_parsing()), LateDataSplitter(output)
     for _ in replay.deliveries():
         await_all(splitter.start(readings))
@@ -133,6 +131,12 @@ def dual_sink_recovery(
     return sink_counts(warehouse, mirror, ANOMALIES, keys).drop("table_name")
 
 
+def _replay_of_values(data_dir: str, cuts: Sequence[datetime], output: Folder) -> Replay:
+    messages = read_table(output.spark, data_dir, "topic_messages")
+    values = messages.select("broker_time", "msg_value")
+    return Replay(values, "broker_time", cuts, output / "replay")
+
+
 def _break_down(batch: DataFrame, label: str) -> None:
     raise ConnectionError(f"{_REHEARSED_OUTAGE}, in batch {label}")
 

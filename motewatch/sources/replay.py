@@ -34,7 +34,9 @@ class Replay:
         return stream_parquet(self.inbox, self.rows.schema)
 
     def stream_for_parsing(self) -> DataFrame:
-        return spread_if_small(self.stream(), estimated_bytes(self.rows))
+        """The stream, dealt out to the cores if a delivery is too small to occupy them."""
+        delivery_bytes = estimated_bytes(self.rows) // (len(self.cuts) + 1)
+        return spread_if_small(self.stream(), delivery_bytes)
 
     def deliveries(self) -> Iterator[int]:
         """Hand over one delivery per step and yield its number, from 1."""

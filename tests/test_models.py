@@ -123,9 +123,8 @@ class TestFaults:
         assert area_under_curve(held_out.label, held_out.score) > 0.85
 
     def test_held_out_verdicts_change_no_score(self, spark, small):
-        readings, inspections = read_readings(spark, small), read_table(
-            spark, small, "sensor_inspections"
-        )
+        readings = read_readings(spark, small)
+        inspections = read_table(spark, small, "sensor_inspections")
         is_held_out, faulty = F.col("inspected_at") >= INSPECTIONS_HELD_OUT_FROM, F.col("faulty")
         flipped = inspections.withColumn(
             "faulty", F.when(is_held_out, 1 - faulty).otherwise(faulty)
@@ -187,16 +186,11 @@ class TestCalibration:
                 humidity = chance.uniform(20, 90)
                 temperature = temperature_at(humidity)
                 dust = math.expm1(2 + 0.02 * humidity - 0.03 * temperature)
-                for metric, value in {
-                    "humidity": humidity,
-                    "temperature": temperature,
-                    "P2": dust,
-                }.items():
-                    rows.append(
-                        reading(
-                            60 * hour, value, metric=metric, sensor_type=model, latitude=latitude
-                        )
-                    )
+                values = {"humidity": humidity, "temperature": temperature, "P2": dust}
+                rows += [
+                    reading(60 * hour, value, metric=metric, sensor_type=model, latitude=latitude)
+                    for metric, value in values.items()
+                ]
         found = calibration.weather_response(samples.readings(spark, rows), min_observations=20)
         fits = {row[0]: row[2:] for row in rows_of(found)}
         assert fits["free"] == pytest.approx((2, 0.02, -0.03, 0), abs=1e-6)
