@@ -78,7 +78,7 @@ class Folder:
         if not self.exists():
             draft = self.parent / f"{_DRAFT}{uuid.uuid4().hex}"
             fill(draft)
-            draft.move_to(self)
+            draft.make().move_to(self)
 
     def remember(self, decide: Callable[[], object]) -> str:
         """A short value that ``decide`` gives the first time and that this folder then keeps."""

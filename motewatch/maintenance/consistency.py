@@ -15,7 +15,7 @@ from motewatch.operators.alerts import HIGH_PM25, AlertRule
 from motewatch.operators.enrich import restate_countries
 from motewatch.operators.sizing import broadcast_if_few
 from motewatch.schemas import ResultTable
-from motewatch.sinks.parquet import read_folders
+from motewatch.sinks.parquet import rewrite
 from motewatch.sinks.serving import Mirror, servable
 from motewatch.sinks.warehouse import Warehouse
 
@@ -67,15 +67,11 @@ def write_restated(rows: DataFrame, countries: DataFrame, folder: Folder) -> Dat
 
     It only appears if it has as many rows as before, which a repeated code in the lookup breaks.
     """
-    restated = restate_countries(rows, countries)
 
-    def write_and_check(draft: Folder) -> None:
-        restated.write.parquet(draft.path)
-        written = read_folders(draft.spark, [draft], restated.schema)
+    def check(written: DataFrame) -> None:
         require_equal("rows", rows.count(), written.count())
 
-    folder.create_once(write_and_check)
-    return read_folders(folder.spark, [folder], restated.schema)
+    return rewrite(restate_countries(rows, countries), folder, check=check)
 
 
 def peak_disagreements(

@@ -8,7 +8,6 @@ from motewatch.operators.records import message_readings
 from motewatch.operators.sizing import estimated_bytes, spread_if_small
 from motewatch.operators.statistics import country_statistics
 from motewatch.schemas import ANOMALIES, RESULT_TABLES, WINDOW_STATS
-from motewatch.sinks.parquet import write_once
 from motewatch.sinks.serving import Mirror
 from motewatch.sinks.warehouse import Contents, Warehouse
 from motewatch.sources.lookup import read_lookup
@@ -31,7 +30,8 @@ def rebuild(
     countries = read_lookup(messages.sparkSession, lookup_path)
 
     def fill(new: Contents) -> None:
-        covered, _ = split_at(messages, write_once(end_offsets(messages), new.rebuilt_through))
+        new.mark_rebuilt_through(end_offsets(messages))
+        covered, _ = split_at(messages, new.rebuilt_through())
         covered = spread_if_small(covered, estimated_bytes(messages))
         # Parsing is the costly step, and the readings are a fraction of the messages' size.
         with cached(message_readings(covered)) as readings:

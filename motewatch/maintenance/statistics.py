@@ -12,7 +12,7 @@ from motewatch.functions.times import HOUR, slot_number, slot_time, utc_day
 from motewatch.maintenance.checks import require_equal
 from motewatch.operators.statistics import FIGURES, SERIES, WINDOW_KEY, merged_figures, per_window
 from motewatch.schemas import WINDOW_STATS
-from motewatch.sinks.parquet import UpsertTable, read_folders, write_partitioned
+from motewatch.sinks.parquet import UpsertTable, rewrite
 
 _MERGED = T.StructType(
     [
@@ -64,16 +64,11 @@ def compacted(
 
 def write_compacted(statistics: DataFrame, coarse_before: datetime, folder: Folder) -> DataFrame:
     """Write the compacted table by day and read it back. It only appears if no sample is lost."""
-    rows = compacted(statistics, coarse_before)
 
-    def write_and_check(draft: Folder) -> None:
-        dated = rows.withColumn("day", utc_day("window_start"))
-        write_partitioned(dated, draft, "day", "metric", "window_start")
-        written = read_folders(draft.spark, [draft], rows.schema)
+    def check(written: DataFrame) -> None:
         require_equal("samples", _samples(statistics.distinct()), _samples(written))
 
-    folder.create_once(write_and_check)
-    return read_folders(folder.spark, [folder], rows.schema)
+    return rewrite(compacted(statistics, coarse_before), folder, "window_start", check)
 
 
 def _samples(statistics: DataFrame) -> int | None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from math import ceil, log
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # A predictor is taken for constant, and two for collinear, if only this share of them is not.
 _NEGLIGIBLE = 1e-12
 
+_EXAMPLES_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -44,7 +46,9 @@ def fit_logistic(
     total, positive = rows.agg(F.count("*"), F.count_if(F.col(label).cast("boolean"))).first()
     if positive in (0, total):
         return LinearModel(log((positive + 1) / (total - positive + 1)), {})
-    return _fit(LogisticRegression(regParam=penalty, tol=1e-4), rows, features, label)
+    # Every step of the optimiser is a job over all partitions, so each should be worth a task.
+    packed = rows.coalesce(ceil(total / _EXAMPLES_PER_TASK))
+    return _fit(LogisticRegression(regParam=penalty, tol=1e-4), packed, features, label)
 
 
 def fit_planes(

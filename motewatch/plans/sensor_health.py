@@ -6,7 +6,7 @@ from motewatch.analytics import distributions, health
 from motewatch.folders import output_folder
 from motewatch.functions.times import Period
 from motewatch.plans import timeline
-from motewatch.sinks.parquet import write_once
+from motewatch.sinks.parquet import rewrite
 from motewatch.sources.archive import read_readings
 
 
@@ -47,5 +47,5 @@ def approx_active_sensors(
 ) -> DataFrame:
     """Store a sketch of the sensors per country and day, and estimate all totals from those."""
     sketches = distributions.sensor_sketches(read_readings(spark, data_dir))
-    stored = write_once(sketches, output_folder(spark, output_dir) / "sketches")
+    stored = rewrite(sketches, output_folder(spark, output_dir) / "sketches")
     return distributions.active_sensors(stored)

@@ -31,7 +31,7 @@ class Generations:
 
     def replace(self, fill: Callable[[Folder], None]) -> None:
         """Have ``fill`` write the next generation, then put it in use."""
-        self.upcoming().create_once(lambda draft: fill(draft.make()))
+        self.upcoming().create_once(fill)
 
     def retired(self) -> list[Folder]:
         """The earlier generations, for a retention policy to remove."""

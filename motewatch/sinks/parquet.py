@@ -38,9 +38,9 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch. Repeating a label only finishes what an interrupted call left undone."""
-        dated = rows.select(*self.schema.names, utc_day(self.time_column).alias("day"))
+        stored = rows.select(*self.schema.names)
         written = self.folder / "_batches" / batch
-        written.create_once(lambda draft: write_partitioned(dated, draft, "day", self.time_column))
+        written.create_once(partial(_write_by_day, stored, self.time_column))
         for day in written.children(_DAY):
             day.move_to(self.folder / day.name / f"batch={batch}")
 
@@ -109,7 +109,7 @@ class UpsertTable:
         merged = self.combine(self._read(changes.sparkSession, existing), changes)
         rows = merged.select(*self.schema.names, self.part.alias("part"))
         if len(touched) > _FEW_PARTS:
-            rows = rebalanced(rows, "part")
+            rows = _rebalanced(rows, "part")
         rows.write.partitionBy("part").parquet(target.path)
 
     def _finish_pending(self) -> None:
@@ -139,25 +139,27 @@ def id_band(identifier: str, width: int = 1 << 22) -> Column:
     return F.pmod(F.floor(F.col(identifier) / width), F.lit(_BANDS))
 
 
-def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Write a whole result, unless an earlier attempt did, and read it back."""
-    folder.create_once(lambda draft: rows.write.parquet(draft.path))
-    return read_folders(rows.sparkSession, [folder], rows.schema)
+def rewrite(
+    rows: DataFrame,
+    folder: Folder,
+    by_day_of: str | None = None,
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Write a whole table as the next generation of ``folder``, and read it back.
 
+    ``check`` is shown what was written, and keeps it from coming into use by raising an error.
+    """
 
-def write_partitioned(rows: DataFrame, folder: Folder, partition: str, *order: str) -> None:
-    """Write a folder per value of ``partition``, with each file sorted by ``order``."""
-    ordered = rebalanced(rows, partition).sortWithinPartitions(partition, *order)
-    ordered.write.partitionBy(partition).parquet(folder.path)
+    def fill(generation: Folder) -> None:
+        if by_day_of is None:
+            rows.write.parquet(generation.path)
+        else:
+            _write_by_day(rows, by_day_of, generation)
+        if check is not None:
+            check(read_folders(folder.spark, [generation], rows.schema))
 
-
-def rebalanced(rows: DataFrame, partition: str) -> DataFrame:
-    """Gather small partitions into few files, and split big ones over many tasks.
-
-    That takes adaptive execution, which stateful streams lack; there each task keeps its rows.
-    """
-    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-    return rows.hint("rebalance", partition) if is_adaptive else rows
+    Generations(folder).replace(fill)
+    return read_folders(folder.spark, [Generations(folder).current()], rows.schema)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: T.StructType) -> DataFrame:
@@ -165,3 +167,18 @@ def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: T.Struc
         return spark.createDataFrame([], schema).limit(0)
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(*[folder.path for folder in folders])
+
+
+def _write_by_day(rows: DataFrame, time_column: str, folder: Folder) -> None:
+    """Write a folder per UTC day, with each file in time order so that readers can skip in it."""
+    dated = _rebalanced(rows.withColumn("day", utc_day(time_column)), "day")
+    dated.sortWithinPartitions("day", time_column).write.partitionBy("day").parquet(folder.path)
+
+
+def _rebalanced(rows: DataFrame, partition: str) -> DataFrame:
+    """Gather small partitions into few files, and split big ones over many tasks.
+
+    That takes adaptive execution, which stateful streams lack; there each task keeps its rows.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", partition) if is_adaptive else rows

@@ -10,7 +10,7 @@ from motewatch.functions.times import Period
 from motewatch.functions.values import all_filled
 from motewatch.schemas import ResultTable
 from motewatch.sinks.generations import Generations
-from motewatch.sinks.parquet import AppendTable, read_folders
+from motewatch.sinks.parquet import AppendTable, rewrite
 
 
 def servable(rows: DataFrame, table: ResultTable) -> DataFrame:
@@ -63,11 +63,9 @@ def reload_mirror(
     mirror: Mirror, table: ResultTable, rows: DataFrame, rejects: Folder
 ) -> DataFrame:
     """Replace a serving table, keep the rows that it refuses in ``rejects``, and return those."""
-    refused = rows.where(~all_filled(*table.required))
-    kept = Generations(rejects)
-    kept.replace(lambda new: refused.write.parquet((new / "rows").path))
+    refused = rewrite(rows.where(~all_filled(*table.required)), rejects)
     mirror.replace(table, rows)
-    return read_folders(rejects.spark, [kept.current()], rows.schema)
+    return refused
 
 
 def _stored_in(folder: Folder, table: ResultTable) -> AppendTable:

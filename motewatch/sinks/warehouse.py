@@ -11,6 +11,8 @@ from motewatch.schemas import RESULT_TABLES, ResultTable
 from motewatch.sinks.generations import Generations
 from motewatch.sinks.parquet import AppendTable
 
+_REBUILT_THROUGH = "rebuilt-through"
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -21,10 +23,13 @@ class Contents:
     def table(self, table: ResultTable) -> AppendTable:
         return AppendTable(self.folder / table.name, table.schema, table.time_column)
 
-    @property
-    def rebuilt_through(self) -> Folder:
+    def mark_rebuilt_through(self, end_offsets: DataFrame) -> None:
+        end_offsets.write.parquet((self.folder / _REBUILT_THROUGH).path)
+
+    def rebuilt_through(self) -> DataFrame | None:
         """The offsets up to which a rebuild has filled the tables, if one has."""
-        return self.folder / "rebuilt-through"
+        offsets = self.folder / _REBUILT_THROUGH
+        return offsets.spark.read.parquet(offsets.path) if offsets.exists() else None
 
 
 @dataclass(frozen=True)

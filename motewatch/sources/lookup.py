@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motewatch import schemas
 from motewatch.folders import Folder
+from motewatch.sinks.generations import Generations
 
 # Quotes inside a name are doubled, as spreadsheets write them.
 _CSV = {"header": True, "escape": '"'}
@@ -15,7 +16,7 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def install_lookup(countries: DataFrame, folder: Folder) -> str:
-    """Write a table of countries as the lookup, unless there is one already; return its path."""
-    rows = countries.select(*schemas.COUNTRY.names)
-    folder.create_once(lambda draft: rows.write.options(**_CSV).csv(draft.path))
-    return folder.path
+    """Write a table of countries as the newest lookup in ``folder``, and return its path."""
+    rows, lookups = countries.select(*schemas.COUNTRY.names), Generations(folder)
+    lookups.replace(lambda new: rows.write.options(**_CSV).csv(new.path))
+    return lookups.current().path

@@ -87,10 +87,9 @@ class Application:
     def _messages(self, stream: str) -> DataFrame:
         """The topic from ``start``, or after a rebuild from where that left off."""
         checkpoint = self.warehouse.checkpoint(stream)
-        rebuilt = self.warehouse.current().rebuilt_through
-        if not rebuilt.exists():
+        ends = self.warehouse.current().rebuilt_through()
+        if ends is None:
             return self.topic.subscribe(checkpoint, self.start)
-        ends = rebuilt.spark.read.parquet(rebuilt.path)
         _, unseen = split_at(self.topic.subscribe(checkpoint, Start.EARLIEST), ends)
         return unseen
 

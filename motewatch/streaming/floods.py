@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motewatch.folders import Folder
 from motewatch.operators.records import sensor_sightings
 from motewatch.sinks.generations import Generations
-from motewatch.sinks.parquet import read_folders
+from motewatch.sinks.parquet import read_folders, rewrite
 from motewatch.streaming.runner import start_batches
 
 _REPORT = "sensor_id bigint, messages bigint, total bigint"
@@ -39,12 +39,8 @@ class FloodWatch:
 
     def report(self) -> DataFrame:
         """The report as of the latest batch."""
-        latest = self._reports.all()[-1:]
+        latest = Generations(self.folder / "report").all()[-1:]
         return read_folders(self.folder.spark, latest, T.StructType.fromDDL(_REPORT))
 
-    @property
-    def _reports(self) -> Generations:
-        return Generations(self.folder / "reports")
-
     def _publish(self, floods: DataFrame, label: str) -> None:
-        self._reports.replace(lambda report: floods.write.parquet((report / label).path))
+        rewrite(floods, self.folder / "report")

@@ -24,9 +24,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.leafNodeDefaultParallelism": "2",
-            # All sessions and streams share their generated code instead of compiling it again.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
     )

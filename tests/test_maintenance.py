@@ -10,6 +10,7 @@ from motewatch.maintenance.consistency import repair_mirror, write_restated
 from motewatch.maintenance.readings import LatestReadings
 from motewatch.maintenance.statistics import MergedStatistics, write_compacted
 from motewatch.schemas import ANOMALIES, WINDOW_STATS
+from motewatch.sinks.generations import Generations
 from motewatch.sinks.serving import FolderMirror
 from tests import samples
 from tests.comparing import assert_same_rows
@@ -75,16 +76,17 @@ def test_compacting_again_changes_nothing_and_days_are_separate(spark, folder):
     ]
     assert_same_rows(once, expected)
     assert_same_rows(write_compacted(once, at(0), folder / "twice"), expected)
-    assert_same_rows(spark.read.parquet((folder / "once" / "day=2024-01-01").path), expected[1:])
+    one_day = Generations(folder / "once").current() / "day=2024-01-01"
+    assert_same_rows(spark.read.parquet(one_day.path), expected[1:])
 
 
 def test_restating_again_changes_no_row(spark, folder):
     countries = samples.table(spark, samples.COUNTRIES, schemas.COUNTRY)
     rows = anomalies(spark, ("DE", "Germany", 1.0), ("de", "Germany", 2.0), (None, None, 3.0))
-    once = write_restated(rows, countries, folder / "once")
+    once = write_restated(rows, countries, folder)
     expected = [(1.0, "Europe", True), (2.0, None, True), (3.0, None, False)]
     assert_same_rows(once.select("value", "region", "changed"), expected)
-    twice = write_restated(once.drop("changed"), countries, folder / "twice")
+    twice = write_restated(once.drop("changed"), countries, folder)
     assert twice.where("changed").isEmpty()
 
 
@@ -92,7 +94,7 @@ def test_a_lookup_with_a_repeated_code_publishes_nothing(spark, folder):
     doubled = samples.table(spark, samples.COUNTRIES * 2, schemas.COUNTRY)
     with pytest.raises(IntegrityError):
         write_restated(anomalies(spark, ("DE", None, 1.0)), doubled, folder / "restated")
-    assert not (folder / "restated").exists()
+    assert Generations(folder / "restated").all() == []
 
 
 def test_a_repaired_mirror_needs_no_second_repair(spark, folder):
