@@ -1,8 +1,10 @@
 """The health of the feed and its topic: what is lost, repeated, late or new."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,13 @@ from motewatch.operators.strict_json import with_json_object
 
 _INSPECTED_OBJECTS = ("location", "sensor")
 _OFFSETS_PER_CHUNK = 1_000_000
+_STRETCH = schemas.struct_of(
+    msg_partition=T.IntegerType(),
+    first=T.LongType(),
+    last=T.LongType(),
+    first_time=T.TimestampType(),
+    last_time=T.TimestampType(),
+)
 
 
 def undeclared_members(messages: DataFrame) -> DataFrame:
@@ -81,17 +90,18 @@ def poll_overlap(snapshots: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The stretches of offsets that are missing between two captured messages of a partition."""
-    offset, next_offset = F.col("msg_offset"), F.col("next.msg_offset")
     positions = messages.select(*POSITION, "broker_time")
-    chunk = F.floor(offset / _OFFSETS_PER_CHUNK)
-    linked = with_next(positions, ["msg_partition"], "msg_offset", chunk)
-    return linked.where(next_offset - offset > 1).select(
+    stretches = positions.mapInArrow(_unbroken_stretches, _STRETCH)
+    chunk = F.floor(F.col("first") / _OFFSETS_PER_CHUNK)
+    linked = with_next(stretches, ["msg_partition"], "first", chunk)
+    before, after = F.col("last"), F.col("next.first")
+    return linked.where(after - before > 1).select(
         "msg_partition",
-        (offset + 1).alias("first_missing"),
-        (next_offset - 1).alias("last_missing"),
-        (next_offset - offset - 1).alias("missing"),
-        F.col("broker_time").alias("time_before"),
-        F.col("next.broker_time").alias("time_after"),
+        (before + 1).alias("first_missing"),
+        (after - 1).alias("last_missing"),
+        (after - before - 1).alias("missing"),
+        F.col("last_time").alias("time_before"),
+        F.col("next.first_time").alias("time_after"),
     )
 
 
@@ -131,3 +141,13 @@ def losses_by_delay(
         for delay in delays_minutes
     ]
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _unbroken_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep only the ends of consecutive offsets. Files are mostly in order, so little is left."""
+    for batch in batches:
+        partitions, offsets, times = batch.sort_by([(key, "ascending") for key in POSITION]).columns
+        breaks = np.flatnonzero((np.diff(partitions) != 0) | (np.diff(offsets) != 1))
+        firsts, lasts = np.insert(breaks + 1, 0, 0), np.append(breaks, len(batch) - 1)
+        ends = [column.take(rows) for column in (offsets, times) for rows in (firsts, lasts)]
+        yield pa.record_batch([partitions.take(firsts), *ends], names=_STRETCH.names)

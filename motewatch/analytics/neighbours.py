@@ -7,14 +7,14 @@ from motewatch.defaults import ALERT_THRESHOLD
 from motewatch.folders import cut_lineage
 from motewatch.functions.geo import SITE
 from motewatch.operators.graphs import connected_components
-from motewatch.operators.proximity import NEIGHBOUR, RadiusIndex, clique, nearest_neighbours
+from motewatch.operators.proximity import RadiusIndex, clique, nearest_neighbours
 from motewatch.operators.readings import distinct_sites, hour_start, located, per_hour, pm25
 from motewatch.operators.sizing import join_summaries
 
 
 def nearest_sites(readings: DataFrame, count: int = 3, within_m: int = 10_000) -> DataFrame:
     """Each site's nearest other sites, by distance in whole metres."""
-    return nearest_neighbours(distinct_sites(readings), count, within_m, whole_metres=True)
+    return nearest_neighbours(distinct_sites(readings), count, within_m)
 
 
 def corroborate(
@@ -43,38 +43,47 @@ def corroborate(
 def cluster_sites(readings: DataFrame, radius_km: float = 3.0, min_near: int = 3) -> DataFrame:
     """Group sites by density (DBSCAN) and label each cluster with its least core site.
 
-    A site is a core if it has ``min_near`` others within the radius, so its nearest few settle its
-    role. For any other site, those few are all the neighbours that it has.
+    The cores of a clique are all near each other. So clusters are made of cliques, not of sites,
+    and one link between two cliques is enough.
     """
-    sites = cut_lineage(distinct_sites(readings))
-    near = cut_lineage(nearest_neighbours(sites, min_near, radius_km * 1000))
-    cores = _label_cores(near.where(F.col("place") == min_near).select(*SITE), radius_km)
-    offers = near.join(cores.toDF(*NEIGHBOUR, "label"), list(NEIGHBOUR)).select(*SITE, "label")
-    claims = (
-        cores.withColumn("is_core", F.lit(True))
-        .unionByName(offers, allowMissingColumns=True)
-        .unionByName(sites, allowMissingColumns=True)
-    )
+    sites = cut_lineage(_with_core_flag(distinct_sites(readings), radius_km, min_near))
+    cores, others = sites.where("is_core"), sites.where(~F.col("is_core"))
+    index = RadiusIndex(cores.withColumnRenamed("clique", "target"), radius_km, {"target": F.min})
+
+    pair = ["source", "target"]
+    links = index.search(cores.withColumnRenamed("clique", "source"), any_per=pair)
+    labels = cut_lineage(_clique_labels(cores, links.select(*pair).distinct()))
+
+    offers = index.search(others).withColumn("clique", F.col("target")).select(*sites.columns)
+    labelled = join_summaries(cores.unionByName(offers), labels, ["clique"], "cores")
     label = F.min("label")
-    role = F.when(F.bool_or("is_core"), "core").when(label.isNotNull(), "border").otherwise("alone")
-    return claims.groupBy(*SITE).agg(
+    role = F.when(F.col("is_core"), "core").when(label.isNotNull(), "border").otherwise("alone")
+    claims = labelled.unionByName(others, allowMissingColumns=True).groupBy(*SITE, "is_core")
+    settled = claims.agg(
         role.alias("role"), *[label[name].alias(f"cluster_{name}") for name in SITE]
     )
+    return settled.drop("is_core")
 
 
-def _label_cores(cores: DataFrame, radius_km: float) -> DataFrame:
-    """Each core site with its cluster's ``label``.
+def _with_core_flag(sites: DataFrame, radius_km: float, min_near: int) -> DataFrame:
+    """Add each site's ``clique`` and ``is_core``. Only those in small cliques need a search."""
+    sites = cut_lineage(sites.withColumn("clique", clique(radius_km)))
+    packed = cut_lineage(sites.groupBy("clique").count().where(F.col("count") > min_near))
+    certain, unsure = (sites.join(packed, "clique", how) for how in ("left_semi", "left_anti"))
+    found = RadiusIndex(sites, radius_km, {}).search(unsure)
+    counted = found.groupBy(*unsure.columns).agg((F.sum("size") > min_near).alias("is_core"))
+    return counted.unionByName(certain.withColumn("is_core", F.lit(True)))
 
-    The cores of a clique are all near each other, so only links between cliques are sought, and
-    one link per pair of them is enough.
-    """
-    cores = cores.withColumn("node", clique(radius_km))
-    index = RadiusIndex(cores.withColumnRenamed("node", "target"), radius_km, {"target": F.min})
-    pair = ["source", "target"]
-    links = index.search(cores.withColumnRenamed("node", "source"), any_per=pair)
-    members = cores.join(connected_components(links.select(*pair).distinct()), "node")
-    clusters = members.groupBy("component").agg(
-        F.min(F.struct(*SITE)).alias("label"), F.count("*").alias("cores")
+
+def _clique_labels(cores: DataFrame, links: DataFrame) -> DataFrame:
+    """Each clique's number of ``cores``, and as ``label`` the least core of its whole cluster."""
+    cliques = (
+        cores.groupBy("clique")
+        .agg(F.min(F.struct(*SITE)).alias("least"), F.count("*").alias("cores"))
+        .join(connected_components(links).toDF("clique", "cluster"), "clique")
+    )
+    clusters = cliques.groupBy("cluster").agg(
+        F.min("least").alias("label"), F.count("*").alias("cliques")
     )
-    labelled = join_summaries(members, cut_lineage(clusters), ["component"], "cores")
-    return labelled.select(*SITE, "label")
+    labelled = join_summaries(cliques, cut_lineage(clusters), ["cluster"], "cliques")
+    return labelled.select("clique", "cores", "label")

@@ -15,18 +15,29 @@ from motewatch.functions.times import Period, utc
 from motewatch.maintenance.rebuild import rebuild
 from motewatch.operators.alerts import AlertRule
 from motewatch.operators.records import message_log
-from motewatch.schemas import ANOMALIES, WINDOW_STATS
+from motewatch.schemas import ANOMALIES, DEVICE_REQUEST, WINDOW_STATS
 from motewatch.session import build_session, local_session
 from motewatch.sinks.jdbc import JdbcMirror
 from motewatch.sinks.serving import FolderMirror, Mirror
 from motewatch.sinks.warehouse import Warehouse
+from motewatch.sources.archive import stream_parquet
 from motewatch.sources.landed import read_landed_snapshots
 from motewatch.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from motewatch.streaming.application import Application
-from motewatch.streaming.publishers import snapshot_publisher
+from motewatch.streaming.deduplication import Deduplicator
+from motewatch.streaming.floods import FloodWatch
+from motewatch.streaming.publishers import device_publisher, snapshot_publisher
+from motewatch.streaming.quarantine import Quarantine
 from motewatch.streaming.runner import await_all, drain_to_files, start_batches
-
-_PUBLISH_TRIGGER = timedelta(seconds=10)
+from motewatch.streaming.silence import SilenceWatch
+
+_TRIGGER = timedelta(seconds=30)
+_MONITORS = {
+    "duplicates": Deduplicator,
+    "floods": FloodWatch,
+    "quarantine": Quarantine,
+    "silence": SilenceWatch,
+}
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -39,6 +50,7 @@ def _pair(text: str) -> tuple[str, str]:
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 _ARGUMENTS = {
     "job": {"help": "a name from `motewatch jobs`"},
+    "monitor": {"choices": _MONITORS},
     "--data": {"required": True, "help": "folder of the archived tables"},
     "--output": {"help": "folder for what the job writes (default: scratch space)"},
     "--topic": {"required": True, "help": "kafka://HOST:PORT/NAME, or a folder"},
@@ -50,6 +62,7 @@ _ARGUMENTS = {
     "--checkpoints": {"help": "folder for the streams' checkpoints (default: in the warehouse)"},
     "--lookup": {"required": True, "help": "CSV with country_code, country_name and region"},
     "--landed": {"required": True, "help": "folder of saved feed responses, one per file"},
+    "--requests": {"required": True, "help": "folder of logged device requests, as Parquet"},
     "--state": {"required": True, "help": "folder for this command's position and reports"},
     "--start": {"type": Start, "choices": list(Start), "default": Start.LATEST},
     "--threshold": {"type": float, "default": defaults.ALERT_THRESHOLD, "help": "PM2.5 limit"},
@@ -80,8 +93,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         ("run", _run_job, ("job", "--data", "--output", "--metric", "--period", *_DISPLAY)),
         ("setup", _set_up, _WAREHOUSE),
         ("publish", _publish, ("--landed", *_TOPIC, "--state", "--once")),
+        ("publish-devices", _publish_devices, ("--requests", *_TOPIC, "--state", "--once")),
         ("replay", _replay, (*_TOPIC, "--state", *_DISPLAY)),
         ("stream", _stream, (*_RESULTS, "--start", "--max-clock-lead", "--once")),
+        ("watch", _watch, ("monitor", *_TOPIC, "--state", "--start", "--once")),
         ("rebuild", _rebuild, _RESULTS),
         ("dashboard", _show_dashboard, (*_SERVING, "--metric", "--period", *_DISPLAY)),
     ):
@@ -123,8 +138,16 @@ def _publish(args: argparse.Namespace) -> None:
     state = Folder(spark, args.state)
     polls = read_landed_snapshots(spark, args.landed, streaming=True)
     publish = snapshot_publisher(_topic(spark, args), state / "problems")
-    every = None if args.once else _PUBLISH_TRIGGER
-    await_all(start_batches(polls, publish, state / "checkpoint", every))
+    await_all(start_batches(polls, publish, state / "checkpoint", _every(args)))
+
+
+def _publish_devices(args: argparse.Namespace) -> None:
+    """Publish the posts in logged device requests to the topic as the files appear."""
+    spark = _session(args)
+    state = Folder(spark, args.state)
+    requests = stream_parquet(Folder(spark, args.requests), DEVICE_REQUEST)
+    publish = device_publisher(_topic(spark, args, defaults.DEVICE_TOPIC), state / "refused")
+    await_all(start_batches(requests, publish, state / "checkpoint", _every(args)))
 
 
 def _replay(args: argparse.Namespace) -> None:
@@ -150,6 +173,14 @@ def _stream(args: argparse.Namespace) -> None:
     ).run()
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Run one of the streams that watch the topic. Its results go into the state folder."""
+    spark = _session(args)
+    state = Folder(spark, args.state)
+    messages = _topic(spark, args).subscribe(state / "checkpoint", args.start)
+    await_all(_MONITORS[args.monitor](state).start(messages, _every(args)))
+
+
 def _rebuild(args: argparse.Namespace) -> None:
     """Reset the result tables and refill them from the whole topic. Stop the streams first."""
     spark = _session(args)
@@ -171,12 +202,15 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return local_session(args.local) if args.local else build_session()
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+def _every(args: argparse.Namespace) -> timedelta | None:
+    return None if args.once else _TRIGGER
+
+
+def _topic(spark: SparkSession, args: argparse.Namespace, name: str = defaults.FEED_TOPIC) -> Topic:
     address, options = urlsplit(args.topic), dict(args.topic_option)
     if address.scheme == "kafka":
-        name = address.path.strip("/") or defaults.FEED_TOPIC
-        return KafkaTopic(spark, address.netloc, name, options)
-    return FolderTopic(Folder(spark, args.topic), options=options)
+        return KafkaTopic(spark, address.netloc, address.path.strip("/") or name, options)
+    return FolderTopic(Folder(spark, args.topic), name, options)
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> Mirror:

@@ -16,22 +16,19 @@ from motewatch.folders import cut_lineage
 from motewatch.functions.geo import EARTH_RADIUS_KM, SITE, arc_km, cartesian, chord_km
 from motewatch.operators.sizing import broadcast_if_few, spread
 
-NEIGHBOUR = ("neighbour_latitude", "neighbour_longitude")
 CROWD = 24
 
+_NEIGHBOUR = ("neighbour_latitude", "neighbour_longitude")
 _AXES = ("x", "y", "z")
 _METRE_KM = 0.001
 _SPLIT = 4
 _MAX_DEPTH = 12
 
 
-def nearest_neighbours(
-    sites: DataFrame, count: int, within_m: float, whole_metres: bool = False
-) -> DataFrame:
+def nearest_neighbours(sites: DataFrame, count: int, within_m: int) -> DataFrame:
     """Each distinct site's ``count`` nearest others within ``within_m``, ranked by ``place``.
 
-    Ties go to the lower latitude, then longitude. With ``whole_metres``, ``distance_m`` is
-    rounded before it is compared.
+    ``distance_m`` is in whole metres, and ties go to the lower latitude, then longitude.
 
     A site only searches as far as the diagonal of the smallest cube that it shares with ``count``
     others. Few sites can have the same such cube, so the candidates grow in step with the sites.
@@ -68,12 +65,12 @@ def nearest_neighbours(
     candidates = (
         _with_cubes_in_reach(searches, "cube", F.col("reach"), side)
         .join(others.hint("merge"), ["level", "cube"])
-        .where((chord <= F.col("reach")) & (F.array(*SITE) != F.array(*NEIGHBOUR)))
-        .withColumn("distance_m", F.floor(metres + 0.5).cast("int") if whole_metres else metres)
+        .where((chord <= F.col("reach")) & (F.array(*SITE) != F.array(*_NEIGHBOUR)))
+        .withColumn("distance_m", F.floor(metres + 0.5).cast("int"))
         .where(F.col("distance_m") <= within_m)
     )
-    place = F.row_number().over(Window.partitionBy(*SITE).orderBy("distance_m", *NEIGHBOUR))
-    ranked = candidates.select(*SITE, place.alias("place"), *NEIGHBOUR, "distance_m")
+    place = F.row_number().over(Window.partitionBy(*SITE).orderBy("distance_m", *_NEIGHBOUR))
+    ranked = candidates.select(*SITE, place.alias("place"), *_NEIGHBOUR, "distance_m")
     return ranked.where(F.col("place") <= count)
 
 

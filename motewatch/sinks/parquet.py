@@ -30,17 +30,22 @@ _BANDS = 4096
 
 @dataclass(frozen=True)
 class AppendTable:
-    """An append-only table laid out as ``day=<UTC day of time_column>/batch=<label>/``."""
+    """An append-only table laid out as ``day=<UTC day of time_column>/batch=<label>/``.
+
+    Turn ``rebalance`` off for batches that come evenly out of a shuffle and span few days.
+    """
 
     folder: Folder
     schema: T.StructType
     time_column: str
+    rebalance: bool = True
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch. Repeating a label only finishes what an interrupted call left undone."""
         stored = rows.select(*self.schema.names)
         written = self.folder / "_batches" / batch
-        written.create_once(partial(_write_by_day, stored, self.time_column))
+        write = partial(_write_by_day, stored, self.time_column, rebalance=self.rebalance)
+        written.create_once(write)
         for day in written.children(_DAY):
             day.move_to(self.folder / day.name / f"batch={batch}")
 
@@ -169,9 +174,13 @@ def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: T.Struc
     return reader.parquet(*[folder.path for folder in folders])
 
 
-def _write_by_day(rows: DataFrame, time_column: str, folder: Folder) -> None:
+def _write_by_day(
+    rows: DataFrame, time_column: str, folder: Folder, rebalance: bool = True
+) -> None:
     """Write a folder per UTC day, with each file in time order so that readers can skip in it."""
-    dated = _rebalanced(rows.withColumn("day", utc_day(time_column)), "day")
+    dated = rows.withColumn("day", utc_day(time_column))
+    if rebalance:
+        dated = _rebalanced(dated, "day")
     dated.sortWithinPartitions("day", time_column).write.partitionBy("day").parquet(folder.path)
 
 

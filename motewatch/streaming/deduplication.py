@@ -32,7 +32,7 @@ class Deduplicator:
 
     @property
     def passed(self) -> AppendTable:
-        return AppendTable(self.folder / "passed", _PASSED, "key_time")
+        return AppendTable(self.folder / "passed", _PASSED, "key_time", rebalance=False)
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         dated = messages.withColumn("key_time", key_time(F.col("msg_key")))

@@ -4,6 +4,7 @@ A stream started with ``every`` is live and triggers at that interval. Without i
 off what its source holds now and then ends, which is how backfills run.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.05
 
+# Keeps a small batch from being written as one tiny file per state partition.
+_ROWS_PER_FILE = 100_000
+
 
 def start_batches(
     stream: DataFrame,
@@ -61,9 +65,10 @@ def fan_out(*sinks: BatchHandler) -> BatchHandler:
     def handle(batch: DataFrame, label: str) -> None:
         with cached(batch):
             # Unlike a test for emptiness, counting runs every task, so each commits its state.
-            if batch.count():
+            if count := batch.count():
+                packed = batch.coalesce(math.ceil(count / _ROWS_PER_FILE))
                 for sink in sinks:
-                    sink(batch, label)
+                    sink(packed, label)
 
     return handle
 

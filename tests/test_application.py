@@ -128,6 +128,12 @@ def test_batches_of_a_new_checkpoint_are_not_taken_for_retries(application, inbo
     assert row_counts(application, ANOMALIES) == (2, 2)
 
 
+def test_a_small_batch_is_one_file(application, inbox):
+    send(inbox, [(minute, 1) for minute in range(0, 120, 5)])
+    await_all(application.start_statistics())
+    assert len(application.warehouse.table(WINDOW_STATS).read().inputFiles()) == 1
+
+
 def test_an_empty_batch_writes_nothing(application, inbox):
     send(inbox, [(0, 1)])
     application.run()

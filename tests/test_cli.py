@@ -3,7 +3,8 @@
 import pytest
 
 from motewatch.cli import main
-from tests.comparing import assert_same_rows
+from motewatch.streaming.silence import SilenceWatch
+from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.samples import at, record
 
 
@@ -39,6 +40,21 @@ def test_from_landed_files_to_the_dashboard(spark, tmp_path, capsys):
     assert spark.table("cli_test.iot_window_stats").count() == 2
 
 
+def test_device_requests_are_published_or_refused(spark, data_root, tmp_path):
+    requests = f"{data_root}/sf0.001/device_requests.parquet"
+    topic, state = f"{tmp_path}/topic", f"{tmp_path}/state"
+    main(["publish-devices", "--requests", requests, "--topic", topic, "--state", state, "--once"])
+    published, refused = (spark.read.parquet(path) for path in (f"{topic}/*", f"{state}/refused"))
+    assert published.count() + refused.count() == spark.read.parquet(requests).count()
+
+
+def test_a_monitor_watches_a_topic(data_root, folder):
+    topic = f"--topic={data_root}/sf0.001/topic_messages.parquet"
+    main(["watch", "silence", topic, f"--state={folder.path}", "--start=earliest", "--once"])
+    silences = SilenceWatch(folder).silences()
+    assert_matches_statement(silences, "stream_silent_sensors", data_root / "sf0.001")
+
+
 def test_a_job_runs_with_its_settings(spark, data_root, capsys):
     main(["run", "metric_filter", f"--data={data_root}/sf0.001", "--metric=humidity", "--show=1"])
     assert "humidity" in capsys.readouterr().out

@@ -148,6 +148,8 @@ def test_the_starting_position_counts_only_at_the_first_start(spark, folder):
 
 def test_files_from_other_writers_are_new_if_they_come_after_the_first_start(folder):
     inbox, checkpoint = samples.Inbox(folder, schemas.MESSAGE), folder / "checkpoint"
+    # Deliberately not Parquet: a skipped file must not even be opened.
+    Path(inbox.folder.path, "unreadable.parquet").write_text("not Parquet")
     for value in ("before", "after"):
         inbox.add([samples.message(value)])
         messages = FolderTopic(inbox.folder).subscribe(checkpoint, Start.LATEST)
