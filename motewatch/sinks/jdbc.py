@@ -1,7 +1,7 @@
 """The serving mirror in a relational database."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -12,15 +12,7 @@ from motewatch.functions.times import Period
 from motewatch.schemas import ResultTable
 from motewatch.sinks.serving import Mirror
 
-# Lists the batches that each table holds, and is changed in the same transaction as the table.
-_LEDGER = "mirrored_batches"
-_CREATE_LEDGER = f"""
-    CREATE TABLE {_LEDGER} (
-        table_name VARCHAR(128) NOT NULL,
-        batch_label VARCHAR(128) NOT NULL,
-        PRIMARY KEY (table_name, batch_label)
-    )
-"""
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -28,9 +20,11 @@ class JdbcMirror(Mirror):
     """A mirror in a database with transactional DDL, such as PostgreSQL.
 
     Spark's JDBC writer commits task by task, so on its own a retry leaves rows twice. Here the
-    executors fill a staging table of their own, its row count is verified, and one transaction
-    inside the database moves the rows and records the batch. No more than ``connections`` tasks
-    talk to the database at once. ``text_type`` is the database's type for text of any length.
+    executors fill a staging table, and once its row count is right, one transaction inside the
+    database moves the rows and enters the batch in the table's ledger, ``<table>_batches``.
+
+    No more than ``connections`` tasks talk to the database at once. ``text_type`` is its type for
+    text of any length. Times are stored as the JVM's local time, so run the JVMs in UTC.
     """
 
     spark: SparkSession
@@ -42,70 +36,76 @@ class JdbcMirror(Mirror):
     def read(self, table: ResultTable, period: Period | None = None) -> DataFrame:
         """Read in parallel, each connection taking one stretch of the time column."""
         with self._transaction() as database:
-            self._create_if_missing(database, table)
-        time = f'"{table.time_column}"'
-        span = f"(SELECT MIN({time}) AS low, MAX({time}) AS high FROM {table.name}) span"
-        low, high = F.col("low"), F.col("high")
-        if period is not None:
-            low, high = F.lit(period.start), F.lit(period.end)
-        low, high = self._load(span).select(low.cast("string"), high.cast("string")).first()
-        stretches = {
+            if not database.has_table(table.name):
+                return self.spark.createDataFrame([], table.schema)
+        rows = self._load(table.name, **self._stretches(table, period))
+        return rows if period is None else rows.where(period.covers(table.time_column))
+
+    def _stretches(self, table: ResultTable, period: Period | None) -> dict[str, object]:
+        if period is None:
+            ends = f'MIN("{table.time_column}") AS low, MAX("{table.time_column}") AS high'
+            span = self._load(f"(SELECT {ends} FROM {table.name}) span")
+        else:
+            span = self.spark.sql("SELECT ? AS low, ? AS high", [period.start, period.end])
+        # Spark reads the bounds in the session's time zone, so it is left to write them too.
+        low, high = span.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
+        if low is None:
+            return {}
+        return {
             "partitionColumn": table.time_column,
             "lowerBound": low,
             "upperBound": high,
             "numPartitions": self.connections,
         }
-        rows = self._load(table.name, **(stretches if low else {}))
-        return rows if period is None else rows.where(period.covers(table.time_column))
 
     def _append(self, table: ResultTable, rows: DataFrame, batch: str) -> None:
-        def record_batch(database: _Transaction) -> None:
-            database.execute(f"INSERT INTO {_LEDGER} VALUES (?, ?)", table.name, batch)
-
         with self._transaction() as database:
             self._create_if_missing(database, table)
-            entry = f"{_LEDGER} WHERE table_name = ? AND batch_label = ?"
-            if database.count(entry, table.name, batch):
+            if database.count(f"{_ledger(table)} WHERE batch_label = ?", batch):
                 return
-        self._insert(table, rows, record_batch)
+        with self._staged(table, rows) as staging, self._transaction() as database:
+            database.execute(f"INSERT INTO {_ledger(table)} VALUES (?)", batch)
+            database.execute(f"INSERT INTO {table.name} SELECT * FROM {staging}")
 
     def _replace(self, table: ResultTable, rows: DataFrame) -> None:
-        def recreate(database: _Transaction) -> None:
-            if database.has_table(table.name):
-                database.execute(f"DROP TABLE {table.name}")
+        with self._staged(table, rows) as staging, self._transaction() as database:
+            for name in filter(database.has_table, (table.name, _ledger(table))):
+                database.execute(f"DROP TABLE {name}")
             self._create_if_missing(database, table)
-            database.execute(f"DELETE FROM {_LEDGER} WHERE table_name = ?", table.name)
-
-        self._insert(table, rows, recreate)
+            database.execute(f"INSERT INTO {table.name} SELECT * FROM {staging}")
 
-    def _insert(
-        self, table: ResultTable, rows: DataFrame, prepare: Callable[["_Transaction"], None]
-    ) -> None:
-        """Stage the rows, then run ``prepare`` and move them in one transaction."""
+    @contextmanager
+    def _staged(self, table: ResultTable, rows: DataFrame) -> Iterator[str]:
+        """The name of a table that holds the rows for as long as the block runs."""
         staging = f"staging_{uuid.uuid4().hex}"
         with self._transaction() as database:
             database.execute(self._definition(staging, table))
         try:
-            expected = rows.count()
-            writer = rows.write.option("numPartitions", self.connections)
-            writer.jdbc(self.url, staging, "append", dict(self.properties))
-            with self._transaction() as database:
-                if database.count(staging) != expected:
-                    raise RuntimeError(f"a retried task staged rows twice for {table.name}")
-                prepare(database)
-                database.execute(f"INSERT INTO {table.name} SELECT * FROM {staging}")
+            self._fill(staging, rows)
+            yield staging
         finally:
             with self._transaction() as database:
                 database.execute(f"DROP TABLE {staging}")
 
+    def _fill(self, staging: str, rows: DataFrame) -> None:
+        """Start over if an executor was lost just after committing, so that its task ran twice."""
+        expected = rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            writer = rows.write.option("numPartitions", self.connections)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            with self._transaction() as database:
+                if database.count(staging) == expected:
+                    return
+                database.execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"rows were staged twice in each of {_STAGING_ATTEMPTS} attempts")
+
     def _create_if_missing(self, database: "_Transaction", table: ResultTable) -> None:
-        if not database.has_table(_LEDGER):
-            database.execute(_CREATE_LEDGER)
+        ledger, index = _ledger(table), f"{table.name}_by_time"
+        if not database.has_table(ledger):
+            database.execute(f"CREATE TABLE {ledger} (batch_label VARCHAR(128) PRIMARY KEY)")
         if not database.has_table(table.name):
             database.execute(self._definition(table.name, table))
-            database.execute(
-                f'CREATE INDEX {table.name}_by_time ON {table.name} ("{table.time_column}")'
-            )
+            database.execute(f'CREATE INDEX {index} ON {table.name} ("{table.time_column}")')
 
     def _definition(self, name: str, table: ResultTable) -> str:
         types = {
@@ -147,6 +147,10 @@ class JdbcMirror(Mirror):
                 raise
 
 
+def _ledger(table: ResultTable) -> str:
+    return f"{table.name}_batches"
+
+
 class _Transaction:
     """The few statements that run in the database itself; no row of data passes through here."""
 

@@ -18,6 +18,7 @@ from motewatch.folders import Folder
 from motewatch.functions.times import Period, utc_day
 from motewatch.sinks.generations import Generations
 
+_BATCHES = "_batches"
 _DAY = "day="
 _PART = "part="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,12 +44,16 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch. Repeating a label only finishes what an interrupted call left undone."""
         stored = rows.select(*self.schema.names)
-        written = self.folder / "_batches" / batch
+        written = self.folder / _BATCHES / batch
         write = partial(_write_by_day, stored, self.time_column, rebalance=self.rebalance)
         written.create_once(write)
         for day in written.children(_DAY):
             day.move_to(self.folder / day.name / f"batch={batch}")
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether the batch's rows are settled, so that appending it again cannot change them."""
+        return (self.folder / _BATCHES / batch).exists()
+
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those in ``period``, for which only the folders of its days are listed."""
         if period is None:

@@ -1,8 +1,8 @@
 """Notifying about a sensor's high readings at most once per cooling-off time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +32,7 @@ class Notifier:
     folder: Folder
     cooldown: timedelta = HOUR
     threshold: float = ALERT_THRESHOLD
+    days_per_pass: int = 14
 
     @property
     def notifications(self) -> AppendTable:
@@ -44,15 +45,20 @@ class Notifier:
         return start_batches(alerts, self._notify, self.folder / "checkpoint", every)
 
     def _notify(self, alerts: DataFrame, label: str) -> None:
+        """Work through a batch some days at a time, which bounds a sensor's points in each pass."""
+        day = utc_day("event_time")
         with cached(peak_points(alerts, ["sensor_id"])) as points:
-            due = spaced_out(self._not_suppressed(points), self.cooldown)
-            self.notifications.append(due.withColumnRenamed("event_time", "notified_at"), label)
-
-    def _not_suppressed(self, points: DataFrame) -> DataFrame:
+            all_days = sorted(points.agg(F.collect_set(day)).first()[0])
+            for start in range(0, len(all_days), self.days_per_pass):
+                days = all_days[start : start + self.days_per_pass]
+                candidates = self._not_suppressed(points.where(day.isin(days)), days)
+                due = spaced_out(candidates, self.cooldown)
+                sent = due.withColumnRenamed("event_time", "notified_at")
+                self.notifications.append(sent, f"{label}-{days[0]}")
+
+    def _not_suppressed(self, points: DataFrame, days: Sequence[date]) -> DataFrame:
         """The points that are a whole cooldown away from every notification sent so far."""
-        margin = self.cooldown // DAY + 1
-        days = points.agg(F.collect_set(utc_day("event_time"))).first()[0]
-        sent = self.notifications.read_days(days, margin)
+        sent = self.notifications.read_days(days, margin=self.cooldown // DAY + 1)
         slot = slot_number("notified_at", self.cooldown)
         nearby = sent.select(
             F.col("sensor_id").alias("notified_sensor"),

@@ -59,11 +59,11 @@ class LateDataSplitter:
 
     def _split(self, readings: DataFrame, label: str) -> None:
         newest = self.counted.read_last_day().agg(F.max(F.unix_seconds("newest"))).first()[0]
-        if newest is None:
+        # A batch that has been counted must not be judged again by the watermark that it moved.
+        if newest is None or self.counted.has_batch(label):
             self._count(readings, label)
             return
         is_late = F.unix_seconds("window_start") <= newest - seconds(self.delay + self.window)
-        # The counts move the watermark, so they go last: a retry then judges by the same one.
         with cached(readings):
             self.dropped.append(readings.where(is_late), label)
             self._count(readings.where(~is_late), label)

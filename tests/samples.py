@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from motewatch import schemas
 from motewatch.folders import Folder
 from motewatch.functions.times import utc
+from motewatch.sinks.jdbc import JdbcMirror
 from motewatch.sources.archive import stream_parquet
 
 START = utc("2024-01-01")
@@ -87,6 +88,12 @@ def messages(spark: SparkSession, values: Iterable[str | bytes | None]) -> DataF
     return table(spark, [message(value, n) for n, value in enumerate(values)], schemas.MESSAGE)
 
 
+def embedded_database(spark: SparkSession) -> JdbcMirror:
+    """Derby runs inside the test's own JVM, in memory, and opens no port."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return JdbcMirror(spark, url, connections=2, text_type="CLOB")
+
+
 class Inbox:
     """A folder that a test adds files to, and the stream of their rows."""
 

@@ -20,6 +20,7 @@ from motewatch.streaming.late_data import LateDataSplitter
 from motewatch.streaming.runner import await_all
 from tests import samples
 from tests.comparing import assert_same_rows
+from tests.restarts import run_with_retry
 from tests.samples import at, message, record
 
 # Per restart: the readings that arrive as (minute, value), and the windows that then close as
@@ -81,15 +82,22 @@ def test_windows_close_by_the_watermark_across_restarts(application, inbox):
 
 
 def test_the_splitter_sets_aside_exactly_what_the_watermark_drops(folder, inbox):
-    splitter = LateDataSplitter(folder / "split")
+    splitter, stream = LateDataSplitter(folder), message_readings(inbox.stream)
     for readings, _ in WATERMARK_STEPS:
         send(inbox, readings)
-        await_all(splitter.start(message_readings(inbox.stream)))
+        run_with_retry(lambda: splitter.start(stream), folder / "checkpoint")
     assert_same_rows(splitter.dropped.read().select("event_time", "value"), [(at(3), 999.0)])
     in_time = [(at(start), "DE", 1, 0) for start in (5, 10, 15, 60)]
     assert_same_rows(splitter.report(), [(at(0), "DE", 3, 1), *in_time])
 
 
+def test_a_repeated_first_batch_does_not_make_itself_late(folder, inbox):
+    splitter, stream = LateDataSplitter(folder), message_readings(inbox.stream)
+    send(inbox, [(0, 1), (60, 1)])
+    run_with_retry(lambda: splitter.start(stream), folder / "checkpoint")
+    assert_same_rows(splitter.report(), [(at(0), "DE", 1, 0), (at(60), "DE", 1, 0)])
+
+
 def test_a_clock_far_ahead_can_be_kept_from_closing_windows(application, inbox):
     guarded = replace(application, max_clock_lead=timedelta(minutes=20))
     for readings in ([(0, 1), (100_000, 1)], [(1, 1), (20, 1)]):
@@ -106,6 +114,14 @@ def test_a_null_metric_is_stored_but_not_mirrored(application, inbox):
     assert row_counts(application, WINDOW_STATS) == (2, 1)
 
 
+def test_both_streams_mirror_into_a_new_database(spark, application, inbox):
+    mirrored = replace(application, mirror=samples.embedded_database(spark))
+    send(inbox, [(0, 200), (60, 1)])
+    for _ in range(2):
+        mirrored.run()
+    assert row_counts(mirrored, WINDOW_STATS) == row_counts(mirrored, ANOMALIES) == (1, 1)
+
+
 def test_a_failure_between_the_sinks_is_made_up_for_without_doubles(application, inbox, folder):
     send(inbox, [(0, 200), (0, 200), (60, 1)])
     broken = replace(application, mirror=BrokenMirror(folder))

@@ -6,7 +6,7 @@ import pytest
 
 from motewatch.plans import all_jobs, sql
 from tests import archives
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, query, rows_of
 
 JOBS = all_jobs()
 
@@ -74,5 +74,14 @@ def test_a_second_run_into_the_same_folder_changes_nothing(spark, data_root, tmp
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+@pytest.mark.parametrize(
+    "job", ["country_series", "region_series", "recent_anomalies", "top_countries"]
+)
+def test_charts_and_rankings_come_in_order(spark, data_root, job):
+    data_dir = data_root / "sf0.01"
+    found, expected = JOBS[job](spark, data_dir), query(data_dir, sql.statement(job))
+    assert [row[0] for row in rows_of(found)] == [row[0] for row in rows_of(expected)]
+
+
 def test_every_statement_belongs_to_a_job():
     assert set(sql.stated_jobs()) <= set(JOBS)

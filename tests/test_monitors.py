@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter
-from pathlib import Path
 
 from motewatch import schemas
 from motewatch.functions.geo import SITE
@@ -16,17 +15,10 @@ from motewatch.streaming.quarantine import Quarantine
 from motewatch.streaming.runner import await_all, drain_to_files
 from motewatch.streaming.silence import SilenceWatch
 from tests.comparing import assert_same_rows
+from tests.restarts import run_with_retry
 from tests.samples import Inbox, at, message, reading, record
 
 
-def run_with_retry(start, checkpoint):
-    """Run a stream, then run its batch again as if it had died just before committing."""
-    await_all(start())
-    commits = Path(checkpoint.path, "commits").glob("[0-9]*")
-    max(commits, key=lambda commit: int(commit.name)).unlink()
-    await_all(start())
-
-
 def test_every_message_lands_in_exactly_one_output(folder):
     inbox, quarantine = Inbox(folder, schemas.MESSAGE), Quarantine(folder)
     for first in (0, 2):
@@ -74,12 +66,25 @@ def test_the_cooldown_outlasts_restarts_midnight_and_a_wild_clock(folder):
     assert_same_rows(notifier.notifications.read(), [(1, at(t), value) for t, value in expected])
 
 
+def test_the_cooldown_carries_over_from_pass_to_pass(folder):
+    inbox, notifier = Inbox(folder, schemas.ARCHIVED_READING), Notifier(folder, days_per_pass=1)
+    minutes = sorted(random.Random(4).sample(range(3 * 24 * 60), 500))
+    inbox.add(reading(minute, 200.0) for minute in reversed(minutes))
+    await_all(notifier.start(inbox.stream))
+
+    expected = minutes[:1]
+    for minute in minutes:
+        if minute >= expected[-1] + 60:
+            expected.append(minute)
+    assert_same_rows(notifier.notifications.read(), [(1, at(minute), 200.0) for minute in expected])
+
+
 def test_a_silence_is_noticed_before_the_sensor_returns(folder):
     inbox, watch = Inbox(folder, schemas.MESSAGE), SilenceWatch(folder)
 
     def hear(*sightings):
         inbox.add(message(record(1, 0, 1, sensor), minutes=minute) for sensor, minute in sightings)
-        await_all(watch.start(inbox.stream))
+        run_with_retry(lambda: watch.start(inbox.stream), folder / "checkpoint")
         return watch.silences()
 
     assert_same_rows(hear((1, 0), (2, 0), (2, 30)), [])

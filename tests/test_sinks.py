@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,13 +15,12 @@ from motewatch.folders import Folder, cut_lineage, output_folder, shared_folder
 from motewatch.functions.times import Period
 from motewatch.schemas import ANOMALIES, WINDOW_STATS
 from motewatch.sinks.generations import Generations
-from motewatch.sinks.jdbc import JdbcMirror
 from motewatch.sinks.parquet import AppendTable, UpsertTable, replace_by
 from motewatch.sinks.serving import FolderMirror, reload_mirror
 from motewatch.sinks.warehouse import Warehouse
 from tests import samples
 from tests.comparing import assert_same_rows
-from tests.samples import at
+from tests.samples import at, embedded_database
 
 DAY_MINUTES = 24 * 60
 
@@ -121,12 +121,6 @@ class TestUpsertTable:
         assert_same_rows(table.read(), [(1, "a")])
 
 
-def embedded_database(spark):
-    """Derby runs inside the test's own JVM, in memory, and opens no port."""
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return JdbcMirror(spark, url, connections=2, text_type="CLOB")
-
-
 class TestMirrors:
     @pytest.fixture(params=["folder", "database"])
     def mirror(self, request, spark, folder):
@@ -155,6 +149,24 @@ class TestMirrors:
         assert_same_rows(mirror.read(ANOMALIES), anomalies(spark, 5))
         assert_same_rows(rejected, anomalies(spark, None))
 
+    def test_the_connection_class_can_be_named(self, spark):
+        named = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+        mirror = replace(embedded_database(spark), properties=named)
+        mirror.append(ANOMALIES, anomalies(spark, 0), "a")
+        assert_same_rows(mirror.read(ANOMALIES), anomalies(spark, 0))
+
+    def test_staging_starts_over_after_a_task_ran_twice(self, spark, monkeypatch):
+        mirror, rows, write = embedded_database(spark), anomalies(spark, 0, 1), DataFrameWriter.jdbc
+
+        def write_twice_at_first(*arguments):
+            monkeypatch.undo()
+            write(*arguments)
+            write(*arguments)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+        mirror.append(ANOMALIES, rows, "a")
+        assert_same_rows(mirror.read(ANOMALIES), rows)
+
     def test_rows_that_a_retried_task_staged_twice_never_reach_the_table(self, spark, monkeypatch):
         mirror, rows, write = embedded_database(spark), anomalies(spark, 0, 1), DataFrameWriter.jdbc
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="twice"):
