@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ class JdbcMirror(Mirror):
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_type: str = "TEXT"
+    _turn: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def read(self, table: ResultTable, period: Period | None = None) -> DataFrame:
         """Read in parallel, each connection taking one stretch of the time column."""
@@ -137,7 +139,8 @@ class JdbcMirror(Mirror):
 
     @contextmanager
     def _transaction(self) -> Iterator["_Transaction"]:
-        with closing(self._connect()) as connection:
+        """Streams take turns here: two that create tables at once can deadlock the catalog."""
+        with self._turn, closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 yield _Transaction(connection)

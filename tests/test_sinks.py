@@ -1,6 +1,7 @@
 """Tables, mirrors and the warehouse under retries, failures and replacement."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
@@ -149,6 +150,12 @@ class TestMirrors:
         assert_same_rows(mirror.read(ANOMALIES), anomalies(spark, 5))
         assert_same_rows(rejected, anomalies(spark, None))
 
+    def test_two_tables_can_get_their_first_batch_at_once(self, spark, mirror):
+        tables, rows = [ANOMALIES, replace(ANOMALIES, name="other")], anomalies(spark, 0)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda table: mirror.append(table, rows, "a"), tables))
+        assert [mirror.read(table).count() for table in tables] == [1, 1]
+
     def test_the_connection_class_can_be_named(self, spark):
         named = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
         mirror = replace(embedded_database(spark), properties=named)
