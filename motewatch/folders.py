@@ -8,8 +8,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motewatch.session import overridden
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Spark's readers skip whatever starts with an underscore.
 _DRAFT = "_draft-"
 
@@ -125,3 +129,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table in the shared folder, and read it back.
+
+    Prefer this to ``cut_lineage`` for big rows and in loops. The table is compressed, the shuffle
+    files behind it are released, and the optimizer sees its true size, whereas a checkpoint keeps
+    an estimate that every further join multiplies.
+    """
+    spark = rows.sparkSession
+    table = shared_folder(spark).make_scratch("table")
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)

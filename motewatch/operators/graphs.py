@@ -97,7 +97,8 @@ def _local_components(blocks: DataFrame, seed: int) -> DataFrame:
     def solve(block: pd.DataFrame) -> pd.DataFrame:
         nodes, source, target = _renumber(block)
         rank = pd.util.hash_array(nodes + seed).astype(np.int64)
-        root = pd.Series(rank).groupby(_union(len(nodes), source, target)).transform("idxmax")
+        component = least_connected(len(nodes), source, target)
+        root = pd.Series(rank).groupby(component).transform("idxmax")
         return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": rank[root]})
 
     return cut_lineage(
@@ -118,8 +119,8 @@ def _renumber(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, places[: len(block)], places[len(block) :]
 
 
-def _union(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Label nodes by component: hook the greater of two joined roots under the lesser, flatten."""
+def least_connected(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the least node that the edges connect it to."""
     root = np.arange(size)
     while (apart := root[source] != root[target]).any():
         source, target = root[source[apart]], root[target[apart]]
