@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from motewatch.folders import store
 from motewatch.llm.blocks import mix
-from motewatch.operators.sizing import broadcast_if_small
 
 _DIGIT_BITS = 6
 
@@ -85,4 +84,4 @@ class Forest:
             chosen = F.when(size <= self.node_size, shorter).otherwise(chosen)
         nodes = members.groupBy("label").count().select("label", chosen.alias("chosen"))
         shared = store(nodes.select("label", "chosen.*").where("size > 1"))
-        return members.join(broadcast_if_small(shared), "label").drop("label")
+        return members.join(shared, "label").drop("label")
