@@ -116,8 +116,7 @@ def _stretches(
         text = F.col("bytes").substr(one["start"] - F.col("base") + 1, one["end"] - one["start"])
         return one.withField("bytes", text)
 
-    texts = excerpts.select("doc", "base", "bytes")
-    sources = texts.join(broadcast_if_small(wanted), ["doc", "base"])
+    sources = excerpts.select("doc", "base", "bytes").join(wanted, ["doc", "base"])
     return sources.select("doc", F.inline(F.transform("wanted", with_bytes))).distinct()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from motewatch.folders import store
 from motewatch.llm.blocks import TextBlock, covered, per_text
 from motewatch.llm.documents import whole_text, with_findings
-from motewatch.operators.sizing import broadcast_if_small
 
 _CUT_FIELDS = "n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -43,7 +42,5 @@ def cut_spans(docs: DataFrame, spans: DataFrame, min_bytes: int = 1) -> DataFram
 
     marks = store(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("marks")))
     return with_findings(
-        docs,
-        broadcast_if_small(marks),
-        lambda found: per_text(cut, _CUT_FIELDS, whole_text(), found["marks"]),
+        docs, marks, lambda found: per_text(cut, _CUT_FIELDS, whole_text(), found["marks"])
     )
