@@ -2,9 +2,14 @@
 
 ``from_json`` alone cannot: it ignores whatever follows the first value and salvages members of
 cut-off text. Here a document is parsed inside an envelope, ``{"body":[ ... ],"end":true}``, whose
-last member is only reached without error if the document is exactly one complete JSON value.
+last member is only reached without error if the document is exactly one complete JSON value. A
+document could close the array and open another member, so the array ends in a seal that it cannot
+guess, and must hold exactly the document and the seal.
 """
 
+import re
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +23,14 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "_error",
 }
 
+_SEAL = f"s{secrets.token_hex(8)}"
+
+# A JSON number that Spark would respell when it reads it as text, such as 48.10 or 1e999.
+_RESPELT_NUMBER = (
+    r"(?!-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9])(?![\deE]))"
+    r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}])"
+)
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add ``name``: ``text`` read by ``schema``, or null unless it is a well-formed JSON object.
@@ -25,6 +38,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructT
     A member of the wrong type is null and leaves the others intact. Clean documents are parsed
     once; only those with an error are looked at again, to tell bad syntax from a bad type.
     """
+    text = _with_numbers_quoted(text, schema)
     well_formed = _parse_strictly(text, T.StructType()).isNotNull()
     salvaged = F.when(well_formed, _parse_leniently(text, schema))
     return computed_once(_spread(rows), name, F.coalesce(_parse_strictly(text, schema), salvaged))
@@ -67,15 +81,37 @@ def _parse_strictly(text: Column, kind: T.DataType) -> Column:
     """The one value in ``text``, or null if its syntax or any type in it is wrong."""
 
     def content(parsed: Column) -> Column:
-        intact = parsed["_error"].isNull() & parsed["end"] & (F.size(parsed["body"]) == 1)
-        return F.when(intact, parsed["body"][0])
-
-    envelope = struct_of(body=T.ArrayType(kind), end=T.BooleanType(), _error=T.StringType())
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
-    # Going through a one-element array names the parse, so that it runs once for all four uses.
+        value, last = F.get(parsed["body"], 0), F.get(parsed["body"], 1)
+        is_sealed = last[_SEAL] if is_object else F.get(last, 0) == _SEAL
+        intact = parsed["_error"].isNull() & parsed["end"] & (F.size(parsed["body"]) == 2)
+        bare = F.struct(*(value[name].alias(name) for name in kind.names)) if is_object else value
+        return F.when(intact & is_sealed & value.isNotNull(), bare)
+
+    is_object = isinstance(kind, T.StructType)
+    sealed = T.StructType([*kind, T.StructField(_SEAL, T.BooleanType())]) if is_object else kind
+    seal = f'{{"{_SEAL}":true}}' if is_object else f'["{_SEAL}"]'
+    envelope = struct_of(body=T.ArrayType(sealed), end=T.BooleanType(), _error=T.StringType())
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit(f',{seal}],"end":true}}'))
+    # Going through a one-element array names the parse, so that it runs once for all its uses.
     return F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), content)[0]
 
 
+def _with_numbers_quoted(text: Column, schema: T.StructType) -> Column:
+    """Quote such numbers in the members declared as text, so that they keep their spelling."""
+    names = "|".join(map(re.escape, sorted(_text_members(schema))))
+    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_RESPELT_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(rf":\s*+(?=[-\d]++[.eE]){_RESPELT_NUMBER}"), quoted).otherwise(text)
+
+
+def _text_members(kind: T.DataType) -> set[str]:
+    if isinstance(kind, T.ArrayType):
+        return _text_members(kind.elementType)
+    if not isinstance(kind, T.StructType):
+        return set()
+    own = {field.name for field in kind if isinstance(field.dataType, T.StringType)}
+    return own.union(*(_text_members(field.dataType) for field in kind))
+
+
 def _parse_leniently(text: Column, schema: T.StructType) -> Column:
     """Parse arrays of objects element by element, so that a stray one does not void the rest."""
     element_types = {
