@@ -1,56 +1,46 @@
 """How sensors distort what they measure: by their own gain, and with the weather."""
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motewatch.defaults import HUMIDITY, PM25, TEMPERATURE
-from motewatch.folders import cut_lineage
+from motewatch.folders import store
 from motewatch.functions.geo import SITE, cell_number, grid_cell
 from motewatch.functions.values import all_filled
 from motewatch.models.linear import fit_planes
-from motewatch.operators.graphs import connected_components
 from motewatch.operators.readings import finite, is_plausible, located, non_negative, per_hour, pm25
-from motewatch.operators.sizing import join_summaries
-
-OBSERVATIONS_PER_TASK = 500_000
+from motewatch.operators.sizing import broadcast_if_few
 
 _SPOT = ["cell", "hour"]
-_BIASES = "sensor_id long, observations long, bias double"
+_ITERATIONS_PER_QUERY = 5
 
 
-def relative_gains(
-    readings: DataFrame, iterations: int = 10, per_task: int = OBSERVATIONS_PER_TASK
-) -> DataFrame:
+def relative_gains(readings: DataFrame, iterations: int = 10) -> DataFrame:
     """The factor by which each sensor reads above those that share its cell and hour.
 
     A sensor's log level in such a spot is taken as the spot's level plus the sensor's bias, and
     the two are estimated in turn. Sensors meet only through the spot's mean, never in pairs.
 
-    Only sensors that move link one cell to another, so the fleet falls into independent networks.
-    One with at most ``per_task`` observations is iterated inside a task, after a single shuffle.
-    A bigger one takes two shuffles per iteration, and may be of any size.
+    The observations are stored once. Biases and levels are counted once, and broadcast to them if
+    they are few; otherwise adaptive execution splits the joins on a crowded spot.
     """
     usable = non_negative(located(pm25(readings, "sensor_id")))
     cell = cell_number(*grid_cell()).alias("cell")
-    observed = cut_lineage(per_hour(usable, [cell, "sensor_id"], y=F.log1p(F.avg("value"))))
-    cells = cut_lineage(_networks(observed))
-    total, largest = cells.agg(F.sum("in_cell"), F.max("in_network")).fillna(0).first()
+    observed = store(per_hour(usable, [cell, "sensor_id"], y=F.log1p(F.avg("value"))))
+    sensors, spots = observed.agg(F.count_distinct("sensor_id"), F.count_distinct(*_SPOT)).first()
 
-    sized = join_summaries(observed, cells, ["cell"], "in_cell")
-    fits_a_task = F.col("in_network") <= per_task
-    tasks = max(math.ceil(total / per_task), readings.sparkSession.sparkContext.defaultParallelism)
-    biases = (
-        sized.where(fits_a_task)
-        .groupBy(F.pmod(F.xxhash64("network"), F.lit(tasks)))
-        .applyInPandas(lambda networks: _iterate_in_task(networks, iterations), _BIASES)
-    )
-    if largest > per_task:
-        rest = cut_lineage(sized.where(~fits_a_task).select(*observed.columns))
-        biases = biases.unionByName(_iterate_across_tasks(rest, iterations))
+    corrected = observed.withColumn("bias", F.lit(0.0))
+    for iteration in range(1, iterations + 1):
+        levels = corrected.groupBy(*_SPOT).agg(
+            F.count("*").alias("sensors"), F.avg(F.col("y") - F.col("bias")).alias("level")
+        )
+        shared = observed.join(broadcast_if_few(levels.where("sensors > 1"), spots), _SPOT)
+        biases = shared.groupBy("sensor_id").agg(
+            F.count("*").alias("observations"), F.avg(F.col("y") - F.col("level")).alias("bias")
+        )
+        if iteration % _ITERATIONS_PER_QUERY == 0:
+            biases = store(biases)
+        corrected = observed.join(broadcast_if_few(biases, sensors), "sensor_id")
     return biases.select("sensor_id", "observations", F.exp("bias").alias("gain"))
 
 
@@ -76,43 +66,3 @@ def weather_response(readings: DataFrame, min_observations: int = 100) -> DataFr
     fits = fit_planes(observed, ["sensor_type"], "y", "humidity", "temperature")
     supported = fits.where(F.col("observations") >= min_observations)
     return supported.select("sensor_type", "observations", "fit.*").drop("explained")
-
-
-def _networks(observed: DataFrame) -> DataFrame:
-    """Each cell's ``network``, and the numbers of observations in both.
-
-    A sensor id that happens to equal a cell number joins two networks, which changes no result.
-    """
-    links = observed.select(F.col("cell").alias("source"), F.col("sensor_id").alias("target"))
-    networks = connected_components(links.distinct()).toDF("cell", "network")
-    cells = observed.groupBy("cell").agg(F.count("*").alias("in_cell")).join(networks, "cell")
-    return cells.withColumn("in_network", F.sum("in_cell").over(Window.partitionBy("network")))
-
-
-def _iterate_in_task(observed: pd.DataFrame, iterations: int) -> pd.DataFrame:
-    shared = observed[observed.duplicated(_SPOT, keep=False)]
-    spot = shared.groupby(_SPOT).ngroup().to_numpy()
-    sensor, ids = pd.factorize(shared.sensor_id)
-    in_spot, of_sensor, y = np.bincount(spot), np.bincount(sensor), shared.y.to_numpy()
-    bias = np.zeros(len(ids))
-    for _ in range(iterations):
-        level = np.bincount(spot, y - bias[sensor]) / in_spot
-        bias = np.bincount(sensor, y - level[spot]) / of_sensor
-    return pd.DataFrame({"sensor_id": ids, "observations": of_sensor, "bias": bias})
-
-
-def _iterate_across_tasks(observed: DataFrame, iterations: int) -> DataFrame:
-    corrected = observed.withColumn("bias", F.lit(0.0))
-    for _ in range(iterations):
-        spots = corrected.groupBy(*_SPOT).agg(
-            F.count("*").alias("sensors"), F.avg(F.col("y") - F.col("bias")).alias("level")
-        )
-        levels = cut_lineage(spots.where(F.col("sensors") > 1))
-        residual = F.col("y") - F.col("level")
-        biases = cut_lineage(
-            join_summaries(observed, levels, _SPOT, "sensors")
-            .groupBy("sensor_id")
-            .agg(F.count("*").alias("observations"), F.avg(residual).alias("bias"))
-        )
-        corrected = join_summaries(observed, biases, ["sensor_id"], "observations")
-    return biases

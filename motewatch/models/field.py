@@ -1,8 +1,9 @@
 """A continuous PM2.5 field with uncertainty: a Gaussian process over space and time.
 
 The covariance is learnt once, from the whole network. The process is then solved separately for
-each map tile and day, from the observations in and around it. Those are averages per grid cell and
-time slot, so a tile's system has a fixed greatest size however many sensors stand in it.
+each map tile and day, from all observations whose correlation with it is not negligible. The
+further away they are, the bigger the blocks that they are averaged in, so a tile's system stays
+small however many sensors there are and however far the correlation reaches.
 """
 
 import math
@@ -23,17 +24,22 @@ from motewatch.operators.sizing import spread
 
 SLOT = timedelta(hours=6)
 
-# How far a tile extends, and how far beyond it, in its halo, an observation still counts.
-_TILE_CELLS, _HALO_CELLS = 16, 2
-_TILE_SLOTS, _HALO_SLOTS = 4, 1
-_TILING = dict.fromkeys(CELL, (_TILE_CELLS, _HALO_CELLS)) | {"slot": (_TILE_SLOTS, _HALO_SLOTS)}
-_TILE = [f"tile_{axis}" for axis in _TILING]
+# An observation counts for this many ranges, by when its correlation has fallen to 5%.
+_REACH_IN_RANGES = 3
+# Cells this close to an observed one get a row of their own.
+_DETAIL_CELLS = 2
+# A tile is this many squares wide and slots long. Its side in cells must divide the grid's width.
+_TILE_SQUARES, _TILE_SLOTS = 8, 4
+_OVERVIEW_SPANS = (2, 4, 8, 16)
+
+_AXES = (*CELL, "slot")
+_TILE = [f"tile_{axis}" for axis in _AXES]
 _POSTERIOR = (
-    "cell_y long, cell_x long, slot long, sensors long, mean double, sd double, gain double"
+    "cell_y long, cell_x long, slot long, cell_span long, sensors long, mean double, sd double"
 )
 
 _MIN_VARIANCE = 1e-4
-_CORRELATION_RANGE = (0.05, 0.98)
+_ROW_KM = geo.KM_PER_DEGREE / geo.CELLS_PER_DEGREE
 _Z_95 = 1.96
 
 
@@ -53,7 +59,7 @@ class FieldPrior:
 
 
 def pollution_field(readings: DataFrame) -> DataFrame:
-    """The field in and around all observed cells; see ``predict``."""
+    """The field wherever observations say something about it; see ``predict``."""
     observations = cut_lineage(observe(readings))
     return predict(observations, learn_prior(observations))
 
@@ -82,114 +88,185 @@ def learn_prior(observations: DataFrame) -> FieldPrior:
     variance = max(total - noise * noise_share, _MIN_VARIANCE)
 
     # A sensor's error stays with it, so it adds to differences between cells but not between slots.
-    apart = _semivariance(observations, "cell_y", noise)
-    later = _semivariance(observations, "slot", 0.0)
-    row_km = geo.KM_PER_DEGREE / geo.CELLS_PER_DEGREE
-    return FieldPrior(
-        mean, variance, noise, row_km * _range(apart, variance), _range(later, max(total, variance))
-    )
+    apart = _semivariance(observations, "cell_y", noise, variance)
+    later = _semivariance(observations, "slot", 0.0, variance)
+    range_km = _ROW_KM * _range(apart, variance)
+    return FieldPrior(mean, variance, noise, range_km, _range(later, max(total, variance)))
 
 
 def predict(observations: DataFrame, prior: FieldPrior) -> DataFrame:
-    """The field per slot at every cell within two cells of one observed on that day.
+    """The field per slot, at the middle of squares that are ``cell_span`` cells wide.
+
+    Cells near one that was observed on that day have a span of 1. Bigger squares cover all the map
+    within three ranges of those, gaps between towns included. Further out the field is the prior.
 
     ``estimate`` is the median PM2.5, ``low`` to ``high`` its 95% interval and ``uncertainty`` the
-    standard deviation of its logarithm. ``new_sensor_gain`` is by how much one more sensor there
-    would lower the variance of the log field, summed over the tile's cells.
+    standard deviation of its logarithm. ``new_sensor_gain`` is what one more sensor there would
+    tell about the whole field, as mutual information in nats.
     """
-    tiled = observations.select(*_TILING, "level", "sensors")
-    for axis, (span, halo) in _TILING.items():
-        first, last = (F.floor((F.col(axis) + shift) / span) for shift in (-halo, halo))
-        tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
-    # A copy for a tile across the date line moves a whole turn, to lie next to that tile.
-    west_edge = F.col("tile_cell_x") * _TILE_CELLS
-    tiled = tiled.withColumns(
-        {
-            "cell_x": F.col("cell_x") - west_edge + geo.wrap_column(west_edge),
-            "tile_cell_x": F.floor(geo.wrap_column(west_edge) / _TILE_CELLS),
-        }
-    )
-
-    tiles = spread(tiled, *_TILE).groupBy(*_TILE)
+    reach = _REACH_IN_RANGES * prior.range_km / _ROW_KM
+    wide_enough = (span for span in _OVERVIEW_SPANS if span * _TILE_SQUARES >= reach)
+    overview_span = next(wide_enough, _OVERVIEW_SPANS[-1])
+
+    days = observations.select(*CELL, _round_down("slot", _TILE_SLOTS).alias("slot")).distinct()
+    detail = _tiles_around(days, 1, _DETAIL_CELLS, _DETAIL_CELLS)
+    overview = _tiles_around(days, overview_span, reach, _columns(reach, F.col("cell_y")))
+    informed = _informed(detail.union(overview), observations, prior, overview_span * _TILE_SQUARES)
+    tiles = spread(informed, *_TILE).groupBy(*_TILE, "cell_span")
     solved = tiles.applyInArrow(lambda tile: _solve_tile(tile, prior), _POSTERIOR)
 
     def concentration(deviations: float) -> Column:
         return F.greatest(F.expm1(F.col("mean") + deviations * F.col("sd")), F.lit(0.0))
 
-    return solved.select(
+    return solved.where(F.abs(F.col("cell_y") + 0.5) < geo.GRID_ROWS / 2).select(
         slot_time(F.col("slot"), SLOT).alias("slot_start"),
-        *[F.col(name).cast("int") for name in CELL],
+        *[F.col(name).cast("int") for name in (*CELL, "cell_span")],
         "sensors",
         concentration(0).alias("estimate"),
         concentration(-_Z_95).alias("low"),
         concentration(_Z_95).alias("high"),
         F.col("sd").alias("uncertainty"),
-        F.col("gain").alias("new_sensor_gain"),
+        (F.log1p(F.pow("sd", 2) / prior.noise) / 2).alias("new_sensor_gain"),
+    )
+
+
+def _tiles_around(days: DataFrame, span: int, rows: float, columns: Column | float) -> DataFrame:
+    """The corners of the tiles that come within ``rows`` and ``columns`` of an observed cell."""
+    side = span * _TILE_SQUARES
+    y, x = F.col("cell_y"), F.col("cell_x")
+    return (
+        days.withColumn("tile_cell_y", _multiples(y - rows, y + rows, side))
+        .withColumn("tile_cell_x", _multiples(x - columns, x + columns, side))
+        .withColumn("tile_cell_x", geo.wrap_column(F.col("tile_cell_x")))
+        .select(*_TILE[:2], F.col("slot").alias("tile_slot"), F.lit(span).alias("cell_span"))
+        .distinct()
     )
 
 
-def _semivariance(observations: DataFrame, axis: str, noise: float) -> float | None:
-    """Half the mean squared difference between levels one step apart, less the sensors' share."""
-    here = observations.select(*_TILING, "level", (noise / F.col("sensors")).alias("error"))
-    there = here.withColumn(axis, F.col(axis) - 1).toDF(*_TILING, "next_level", "next_error")
+def _informed(tiles: DataFrame, observations: DataFrame, prior: FieldPrior, zone: int) -> DataFrame:
+    """For each tile, the observations within reach, averaged in blocks that grow with distance.
+
+    They are found by a join on coarse zones, which are ``zone`` cells wide and one tile long.
+    """
+    south, west, start = map(F.col, _TILE)
+    side = F.col("cell_span") * _TILE_SQUARES
+    rows = _REACH_IN_RANGES * prior.range_km / _ROW_KM + _DETAIL_CELLS
+    extents = {
+        "cell_y": (south, side, rows, zone),
+        "cell_x": (west, side, _columns(rows, F.greatest(-south, south + side)), zone),
+        "slot": (start, _TILE_SLOTS, _REACH_IN_RANGES * prior.range_slots, _TILE_SLOTS),
+    }
+    gaps, is_in_reach = {}, F.lit(True)
+    for axis, (first, length, reach, step) in extents.items():
+        last = first + length - 1
+        tiles = tiles.withColumn(f"zone_{axis}", _multiples(first - reach, last + reach, step))
+        observations = observations.withColumn(f"zone_{axis}", _round_down(axis, step))
+        gaps[axis] = F.greatest(first - F.col(axis), F.col(axis) - last, F.lit(0))
+        is_in_reach &= gaps[axis] <= reach
+
+    # An observation from across the date line moves a whole turn, to lie next to the tile.
+    wrapped = geo.wrap_column(F.col("zone_cell_x"))
+    met = (
+        tiles.withColumns({"turn": F.col("zone_cell_x") - wrapped, "zone_cell_x": wrapped})
+        .join(observations, [f"zone_{axis}" for axis in _AXES])
+        .withColumn("cell_x", F.col("cell_x") + F.col("turn"))
+        .where(is_in_reach)
+    )
+
+    # Cells next to the tile stay apart at any time, since each keeps its sensors' error.
+    distance = F.greatest(gaps["cell_y"], gaps["cell_x"])
+    distance = F.when(gaps["slot"] > 1, 8 * (distance - _DETAIL_CELLS)).otherwise(distance)
+    width = _power_of_two(F.greatest(distance / 2, F.col("cell_span")))
+    length = _power_of_two(F.greatest(gaps["slot"], F.lit(1)))
+    place = F.xxhash64(width, *(_round_down(axis, width) for axis in CELL)).alias("place")
+    stretch = F.xxhash64(length, _round_down("slot", length)).alias("stretch")
+    weight, sensors = F.col("sensors"), F.sum("sensors")
+    means = [(F.sum(F.col(name) * weight) / sensors).alias(name) for name in (*_AXES, "level")]
+    per_slot = sensors / (F.max("slot") - F.min("slot") + 1)
+    return met.groupBy(*_TILE, "cell_span", place, stretch).agg(*means, per_slot.alias("sensors"))
+
+
+def _multiples(low: Column, high: Column, step: int) -> Column:
+    """One row for the start of each stretch of ``step`` that reaches from ``low`` to ``high``."""
+    return F.explode(F.sequence(_round_down(low, step), _round_down(high, step), F.lit(step)))
+
+
+def _round_down(value: Column | str, step: Column | int) -> Column:
+    return F.floor((F.col(value) if isinstance(value, str) else value) / step) * step
+
+
+def _power_of_two(at_most: Column) -> Column:
+    return F.pow(2, F.floor(F.log2(at_most) + 1e-9)).cast("long")
+
+
+def _columns(rows: float, cell_y: Column) -> Column:
+    """As many columns as are that many rows long there, up to a third of the way around."""
+    shrink = F.cos(F.radians(geo.cell_centre(cell_y)))
+    return rows / F.greatest(shrink, F.lit(3 * rows / geo.GRID_COLUMNS))
+
+
+def _semivariance(observations: DataFrame, axis: str, noise: float, variance: float) -> float:
+    """Half the mean squared difference between levels one step apart, less the sensors' share.
+
+    One imagined pair of unrelated levels is added, so that few pairs cannot prove a long range.
+    """
+    here = observations.select(*_AXES, "level", (noise / F.col("sensors")).alias("error"))
+    there = here.withColumn(axis, F.col(axis) - 1).toDF(*_AXES, "next_level", "next_error")
     excess = F.pow(F.col("level") - F.col("next_level"), 2) - F.col("error") - F.col("next_error")
-    return here.join(there, list(_TILING)).agg(F.avg(excess) / 2).first()[0]
+    moments = here.join(there, list(_AXES)).agg(F.count("*"), F.avg(excess), F.stddev_pop(excess))
+    pairs, mean, deviation = (value or 0 for value in moments.first())
+    # A mean below its own standard error cannot be told from that.
+    total = max(pairs * mean, math.sqrt(pairs) * deviation) / 2
+    return (total + variance) / (pairs + 1)
 
 
-def _range(semivariance: float | None, variance: float) -> float:
-    """In how many steps correlation falls by a factor e; in one, if nothing is adjacent."""
-    if semivariance is None:
-        return 1.0
-    return -1 / math.log(np.clip(1 - semivariance / variance, *_CORRELATION_RANGE))
+def _range(semivariance: float, variance: float) -> float:
+    """In how many steps correlation falls by a factor e; in one, if none has been seen."""
+    return -1 / math.log(1 - semivariance / variance) if semivariance < variance else 1.0
 
 
 def _solve_tile(tile: pa.Table, prior: FieldPrior) -> pa.Table:
-    """Condition the prior on one tile's observations. Results are indexed by slot, then cell."""
-    seen_cells = np.column_stack([tile[axis] for axis in CELL]).astype(np.int64)
+    """Condition the prior on one tile's observations. Results are indexed by slot, then square."""
+    seen_cells = np.column_stack([tile[axis] for axis in CELL])
     seen_slots, sensors = tile["slot"].to_numpy(), tile["sensors"].to_numpy()
-    corner = np.array([tile[f"tile_{axis}"][0].as_py() * _TILING[axis][0] for axis in _TILING])
-    slots = corner[2] + np.arange(_TILE_SLOTS)
-    cells = _cells_near(seen_cells[np.isin(seen_slots, slots)] - corner[:2]) + corner[:2]
-
-    def in_space(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-        chord = np.sqrt(np.maximum(2 - 2 * _directions(these) @ _directions(those).T, 0))
+    *corner, first_slot, span = (tile[name][0].as_py() for name in (*_TILE, "cell_span"))
+    slots = first_slot + np.arange(_TILE_SLOTS)
+    is_then = slots[:, None] == seen_slots
+
+    squares = corner + span * np.argwhere(np.ones((_TILE_SQUARES, _TILE_SQUARES)))
+    offsets = seen_cells[:, None] - squares
+    is_near = np.abs(offsets[is_then.any(axis=0)]).max(axis=2) <= _DETAIL_CELLS
+    wanted = is_near.any(axis=0) | (span > 1)
+    is_there = (offsets[:, wanted] // span == 0).all(axis=2)
+    squares = squares[wanted]
+
+    def in_space(places: np.ndarray) -> np.ndarray:
+        chord = np.sqrt(np.maximum(2 - 2 * _directions(seen_cells) @ _directions(places).T, 0))
         return prior.variance * np.exp(-geo.EARTH_RADIUS_KM * chord / prior.range_km)
 
     def in_time(these: np.ndarray) -> np.ndarray:
         return np.exp(-np.abs(these[:, None] - seen_slots) / prior.range_slots)
 
-    def at_seen_cell(these: np.ndarray) -> np.ndarray:
-        return (seen_cells[:, None] == these).all(axis=2)
-
-    errors = prior.noise * at_seen_cell(seen_cells) / np.sqrt(np.outer(sensors, sensors))
-    covariance = (in_space(seen_cells, seen_cells) + errors) * in_time(seen_slots)
-    cross = in_time(slots)[:, :, None] * in_space(seen_cells, cells)
-    weights = np.linalg.solve(covariance, cross)
-    remaining = in_space(cells, cells) - cross.transpose(0, 2, 1) @ weights
-    variance = np.maximum(remaining.diagonal(axis1=1, axis2=2), 0)
+    is_same_place = np.equal.outer(tile["place"], tile["place"])
+    errors = prior.noise * is_same_place / np.sqrt(np.outer(sensors, sensors))
+    covariance = (in_space(seen_cells) + errors) * in_time(seen_slots)
+    cross = in_time(slots)[:, :, None] * in_space(squares + (span - 1) / 2)
+    weights = np.linalg.inv(covariance + 1e-9 * np.eye(len(tile))) @ cross
+    variance = np.maximum(prior.variance - (cross * weights).sum(axis=1), 0)
 
     columns = {
-        **dict(zip(CELL, cells.T)),
+        **dict(zip(CELL, squares.T)),
         "slot": slots[:, None],
-        "sensors": ((slots[:, None] == seen_slots) * sensors) @ at_seen_cell(cells),
+        "cell_span": span,
+        "sensors": np.rint((is_then * sensors) @ is_there).astype(np.int64),
         "mean": prior.mean + (tile["level"].to_numpy() - prior.mean) @ weights,
         "sd": np.sqrt(variance),
-        "gain": (remaining**2).sum(axis=1) / (variance + prior.noise),
     }
     return pa.table(
         {name: np.broadcast_to(values, variance.shape).ravel() for name, values in columns.items()}
     )
 
 
-def _cells_near(observed: np.ndarray) -> np.ndarray:
-    """The tile's cells that are close to an observed one, both counted from its corner."""
-    near = np.zeros((_TILE_CELLS, _TILE_CELLS), dtype=bool)
-    for cell in observed:
-        (south, west), (north, east) = np.maximum(cell - _HALO_CELLS, 0), cell + _HALO_CELLS + 1
-        near[south:north, west:east] = True
-    return np.argwhere(near)
-
-
 def _directions(cells: np.ndarray) -> np.ndarray:
     """Unit vectors from the Earth's centre to the middles of cells."""
     north, east = np.radians((cells + 0.5) / geo.CELLS_PER_DEGREE).T

@@ -170,8 +170,9 @@ class TestCalibration:
         found = calibration.relative_gains(samples.readings(spark, [*rows, alone]), iterations=2)
         assert_same_rows(found, [(sensor, 5, gain) for sensor, gain in gains.items()])
 
-    def test_networks_too_big_for_a_task_get_the_same_gains(self, spark, small):
-        found = calibration.relative_gains(read_readings(spark, small), per_task=500)
+    def test_a_fleet_too_big_to_broadcast_gets_the_same_gains(self, spark, small, monkeypatch):
+        monkeypatch.setattr("motewatch.operators.sizing.MAX_BROADCAST_ROWS", 0)
+        found = calibration.relative_gains(read_readings(spark, small))
         assert_matches_statement(found, "sensor_gain", small)
 
     def test_a_planted_response_is_recovered_unless_the_fit_is_not_unique(self, spark):
@@ -209,7 +210,8 @@ class TestField:
             "level",
             (prior.noise / F.col("sensors")).alias("noise"),
         )
-        rows = field.predict(known, prior).join(truth, [*CELL, "slot_start"]).toPandas()
+        cells = field.predict(known, prior).where("cell_span = 1")
+        rows = cells.join(truth, [*CELL, "slot_start"]).toPandas()
         observations.unpersist()
 
         errors = rows.level - np.log1p(rows.estimate)
@@ -221,6 +223,7 @@ class TestField:
         rows = [reading(0, 30.0, sensor_id=n, latitude=0.53, longitude=179.99) for n in range(9)]
         prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=15.0, range_slots=2.0)
         found = field.predict(field.observe(samples.readings(spark, rows)), prior)
+        found = found.where("cell_span = 1")
         assert found.count() == found.select("slot_start", *CELL).distinct().count() == 100
 
         cells = found.where((F.col("slot_start") == at(0)) & (F.col("cell_y") == 8)).collect()
@@ -232,6 +235,23 @@ class TestField:
         assert here.uncertainty < east.uncertainty < far.uncertainty
         assert here.new_sensor_gain < west.new_sensor_gain
 
+    def test_tile_edges_do_not_show_and_gaps_between_towns_are_rated(self, spark):
+        """Each day has a dirty and a clean cell and a far town, all one row further north."""
+        rows = [
+            reading(day * 14_400, value, latitude=(day + row + 0.5) / 16)
+            for day in range(8)
+            for row, value in ((0, 200.0), (5, 10.0), (45, 10.0))
+        ]
+        prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=70.0, range_slots=2.7)
+        found = field.predict(field.observe(samples.readings(spark, rows)), prior).toPandas()
+        found["day"] = (found.slot_start - at(0).replace(tzinfo=None)).dt.total_seconds() / 864_000
+        column = found[found.cell_x == 176]
+
+        between = column[(column.cell_span == 1) & (column.cell_y == column.day + 2)]
+        assert len(between) == 8 and between.estimate.max() < 1.01 * between.estimate.min()
+        road = column[(column.day == 0) & column.cell_y.between(0, 45)]
+        assert 20 <= road.cell_y[road.new_sensor_gain.idxmax()] <= 28
+
 
 class TestPlumes:
     @staticmethod
