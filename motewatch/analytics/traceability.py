@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motewatch.defaults import PM25
-from motewatch.folders import cut_lineage
+from motewatch.folders import cut_lineage, store
 from motewatch.functions.geo import SITE
 from motewatch.operators.graphs import HopGraph
-from motewatch.operators.proximity import CROWD, RadiusIndex, clique
+from motewatch.operators.proximity import CROWD, RadiusIndex, clique, roughly_near
 from motewatch.operators.readings import located
 
 
@@ -20,7 +20,8 @@ def hops_from_verified(
 
     The links out of scattered sites are few, and are listed and followed to their ends at once.
     Those out of crowded sites would be nearly all pairs, so they are never listed: crowded sites
-    that have come closer offer their count to all around them, until none comes closer.
+    that have come closer offer their count to all around them, until none comes closer. Such
+    a step searches only the surroundings of those sites.
     """
     sites = _dust_sites(readings, verified, radius_km)
     scattered = sites.where(~F.col("is_crowded")).withColumnRenamed("node", "source")
@@ -29,15 +30,16 @@ def hops_from_verified(
     graph = HopGraph(links.select("source", "target"))
 
     origins = sites.where(F.col("hops") == 0).select("node", F.col("hops").alias("distance"))
-    sites = sites.withColumn("hops", F.lit(None).cast("long"))
+    sites, known = sites.drop("hops"), origins.limit(0).toDF("node", "hops")
     while True:
-        reached = sites.join(graph.distances_from(origins), "node", "left")
+        reached = known.select("node", "hops").join(graph.distances_from(origins), "node", "full")
         progress = {"came_closer": _beats_hops("distance"), "hops": F.least("hops", "distance")}
-        sites = cut_lineage(reached.withColumns(progress).drop("distance"))
-        frontier = sites.where(F.col("came_closer") & F.col("is_crowded"))
+        known = store(reached.withColumns(progress).drop("distance"))
+        frontier = store(sites.where("is_crowded").join(known.where("came_closer"), "node"))
         if frontier.isEmpty():
-            return sites.select(*SITE, F.col("hops").cast("int"))
-        origins = cut_lineage(_best_offers(frontier, sites, radius_km))
+            return sites.join(known, "node", "left").select(*SITE, F.col("hops").cast("int"))
+        around = roughly_near(sites, frontier, radius_km).join(known, "node", "left")
+        origins = store(_best_offers(frontier, around, radius_km))
 
 
 def _dust_sites(readings: DataFrame, verified: DataFrame, radius_km: float) -> DataFrame:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motewatch.folders import cut_lineage
+from motewatch.folders import store
 
 EDGES_PER_BLOCK = 200_000
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         stars = _local_components(blocks, seed)
         if block_count == 1:
             break
-        merged = cut_lineage(stars.groupBy("node").agg(F.max_by("root", "rank").alias("label")))
+        merged = store(stars.groupBy("node").agg(F.max_by("root", "rank").alias("label")))
         passes.append(merged)
         edges = _contract(stars, merged)
 
@@ -48,7 +48,7 @@ class HopGraph:
         self._blocks, block_count = _cut_into_blocks(edges, edges_per_block)
         self._is_one_block = block_count == 1
         entrances = self._blocks.select(F.col("source").alias("node"), "block").distinct()
-        self._entrances = entrances if self._is_one_block else cut_lineage(entrances)
+        self._entrances = entrances if self._is_one_block else store(entrances)
 
     def distances_from(self, origins: DataFrame) -> DataFrame:
         """The least ``distance``, in edges, of every ``node`` that can be reached.
@@ -67,7 +67,7 @@ class HopGraph:
             )
             if self._is_one_block:
                 return known.drop("is_new")
-            known = cut_lineage(known)
+            known = store(known)
             if known.where("is_new").isEmpty():
                 return known.drop("is_new")
 
@@ -83,12 +83,12 @@ class HopGraph:
 
 def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, int]:
     """Number even ranges of the sorted edges as ``block``; a hub's edges may span several."""
-    edges = cut_lineage(edges)
+    edges = store(edges)
     block_count = max(1, math.ceil(edges.count() / edges_per_block))
     if block_count == 1:
         return edges.withColumn("block", F.lit(0)), block_count
     ranges = edges.repartitionByRange(block_count, "source", "target")
-    return cut_lineage(ranges.withColumn("block", F.spark_partition_id())), block_count
+    return store(ranges.withColumn("block", F.spark_partition_id())), block_count
 
 
 def _local_components(blocks: DataFrame, seed: int) -> DataFrame:
@@ -101,7 +101,7 @@ def _local_components(blocks: DataFrame, seed: int) -> DataFrame:
         root = pd.Series(rank).groupby(component).transform("idxmax")
         return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": rank[root]})
 
-    return cut_lineage(
+    return store(
         blocks.groupBy("block").applyInPandas(solve, "node long, root long, rank long")
     )
 

@@ -84,6 +84,15 @@ def clique(radius_km: float) -> Column:
     return reduce(lambda number, step: number * span + step, steps)
 
 
+def roughly_near(sites: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """The ``sites`` in a cube that comes within the radius of one of ``others``."""
+    side = _side(radius_km, depth=0)
+    points = others.select(*SITE).withColumns(cartesian())
+    cubes = _with_cubes_in_reach(points, "cube", chord_km(radius_km), side).select("cube")
+    placed = sites.withColumns(cartesian()).withColumn("cube", _cube(side))
+    return placed.join(cubes.distinct(), "cube", "left_semi").select(*sites.columns)
+
+
 class RadiusIndex:
     """Finds everything within a fixed radius of a site, in aggregate where sites are crowded.
 
