@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motewatch.functions.values import parse_time
-
 # A key is the record's id, this separator and its timestamp; a JSON null is spelt like this.
 _KEY_SEPARATOR = "|"
 _KEY_NULL = "None"
@@ -16,11 +14,6 @@ def record_key(record_id: Column, timestamp: Column) -> Column:
     return F.concat_ws(_KEY_SEPARATOR, *parts).cast("binary")
 
 
-def key_time(key: Column) -> Column:
-    """The time named in a record key, or null if it names none."""
-    return parse_time(F.substring_index(key.cast("string"), _KEY_SEPARATOR, -1))
-
-
 def headers_from(*columns: str) -> Column:
     """Headers that carry the named columns as text, so a message can be traced to its origin."""
     return F.array(

@@ -4,8 +4,9 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +33,6 @@ class Notifier:
     folder: Folder
     cooldown: timedelta = HOUR
     threshold: float = ALERT_THRESHOLD
-    days_per_pass: int = 14
 
     @property
     def notifications(self) -> AppendTable:
@@ -45,16 +45,10 @@ class Notifier:
         return start_batches(alerts, self._notify, self.folder / "checkpoint", every)
 
     def _notify(self, alerts: DataFrame, label: str) -> None:
-        """Work through a batch some days at a time, which bounds a sensor's points in each pass."""
-        day = utc_day("event_time")
         with cached(peak_points(alerts, ["sensor_id"])) as points:
-            all_days = sorted(points.agg(F.collect_set(day)).first()[0])
-            for start in range(0, len(all_days), self.days_per_pass):
-                days = all_days[start : start + self.days_per_pass]
-                candidates = self._not_suppressed(points.where(day.isin(days)), days)
-                due = spaced_out(candidates, self.cooldown)
-                sent = due.withColumnRenamed("event_time", "notified_at")
-                self.notifications.append(sent, f"{label}-{days[0]}")
+            days = points.agg(F.collect_set(utc_day("event_time"))).first()[0]
+            due = spaced_out(self._not_suppressed(points, days), self.cooldown)
+            self.notifications.append(due.withColumnRenamed("event_time", "notified_at"), label)
 
     def _not_suppressed(self, points: DataFrame, days: Sequence[date]) -> DataFrame:
         """The points that are a whole cooldown away from every notification sent so far."""
@@ -76,21 +70,44 @@ class Notifier:
 def spaced_out(points: DataFrame, pause: timedelta) -> DataFrame:
     """Each sensor's first point, then again and again the first one ``pause`` or more later.
 
-    Every choice depends on the one before, so a sensor's points must be read in order. They are
-    streamed, never held, and there is at most one per second however many readings were sent.
+    Every choice depends on the one before, but only until the sensor is quiet for a whole pause.
+    So its points are cut into *bouts* there, which go to different tasks. A bout is streamed, never
+    held, and has at most one point per second however many readings were sent.
     """
     wait = seconds(pause)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting_sensor, ready_at = None, None
+        last_chosen = []
         for batch in batches:
-            chosen = []
-            for sensor, second in zip(batch["sensor_id"].to_pylist(), batch["second"].to_pylist()):
-                chosen.append(sensor != waiting_sensor or second >= ready_at)
-                if chosen[-1]:
-                    waiting_sensor, ready_at = sensor, second + wait
-            yield batch.filter(pa.array(chosen, pa.bool_()))
-
-    timed = points.withColumn("second", F.unix_seconds("event_time"))
-    ordered = timed.repartition("sensor_id").sortWithinPartitions("sensor_id", "second")
-    return ordered.mapInArrow(choose, timed.schema).drop("second")
+            rows = pa.concat_batches([*last_chosen, batch])
+            chosen = rows.filter(_are_due(rows["sensor_id"], rows["second"], wait))
+            yield chosen[len(last_chosen) :]
+            last_chosen = [chosen[-1:]]
+
+    timed = points.withColumns(
+        {"second": F.unix_seconds("event_time"), "slot": slot_number("event_time", pause)}
+    )
+    in_order = Window.partitionBy("sensor_id").orderBy("slot")
+    bouts = (
+        timed.groupBy("sensor_id", "slot")
+        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
+        .withColumn("opens", F.col("first") - F.lag("last").over(in_order) >= wait)
+        .select("sensor_id", "slot", F.count_if("opens").over(in_order).alias("bout"))
+    )
+    dealt = timed.join(bouts, ["sensor_id", "slot"]).repartition("sensor_id", "bout")
+    ordered = dealt.sortWithinPartitions("sensor_id", "second")
+    return ordered.mapInArrow(choose, ordered.schema).select(*points.columns)
+
+
+def _are_due(sensors: pa.Array, times: pa.Array, wait: int) -> np.ndarray:
+    """Follow all bouts at once, each from a chosen point straight to the next that is due."""
+    steps = np.where(np.diff(sensors) != 0, wait, np.diff(times))
+    clock = np.append(0, np.cumsum(steps))
+    following = np.searchsorted(clock, clock + wait)
+    is_due = np.concatenate([[True], steps >= wait, [True]])
+    reached = np.flatnonzero(is_due[:-1])
+    while len(reached):
+        reached = following[reached]
+        reached = reached[~is_due[reached]]
+        is_due[reached] = True
+    return is_due[:-1]

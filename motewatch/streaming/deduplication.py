@@ -5,46 +5,45 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from motewatch import schemas
 from motewatch.folders import Folder
-from motewatch.functions.messages import key_time
-from motewatch.functions.times import utc_day
 from motewatch.operators.records import POSITION
 from motewatch.sinks.parquet import AppendTable
-from motewatch.streaming.runner import start_batches
-
-_PASSED = T.StructType([*schemas.MESSAGE, T.StructField("key_time", T.TimestampType())])
+from motewatch.streaming.runner import cached, start_batches
 
 
 @dataclass(frozen=True)
 class Deduplicator:
     """Passes the first message of each key, and every message without one.
 
-    ``dropDuplicates`` would keep an arbitrary message of a batch and must either forget keys or
-    hold them all in its state. Here the output is the memory. It is filed under the day named in
-    the key, so a batch checks only the keys of the few days that it mentions, and none expires.
+    The keys that were seen are kept in Spark's state store, so a batch costs the same however many
+    came before it. They never expire, so choose the RocksDB store for a stream that runs for long.
     """
 
     folder: Folder
 
     @property
     def passed(self) -> AppendTable:
-        return AppendTable(self.folder / "passed", _PASSED, "key_time", rebalance=False)
+        return AppendTable(self.folder / "passed", schemas.MESSAGE, "broker_time", rebalance=False)
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        dated = messages.withColumn("key_time", key_time(F.col("msg_key")))
-        return start_batches(dated, self._pass_new, self.folder / "checkpoint", every)
-
-    def _pass_new(self, messages: DataFrame, label: str) -> None:
-        days = messages.agg(F.collect_set(utc_day("key_time"))).first()[0]
-        seen = self.passed.read_days([*days, None]).select("msg_key")
-
-        # Spark trims each key to its best row before the shuffle, so a flood of copies is cheap.
-        has_key = F.col("msg_key").isNotNull()
-        arrival = Window.partitionBy("msg_key").orderBy("broker_time", *POSITION)
-        ranked = messages.where(has_key).withColumn("copy", F.row_number().over(arrival))
-        new = ranked.where(F.col("copy") == 1).drop("copy").join(seen, "msg_key", "left_anti")
-        self.passed.append(new.unionByName(messages.where(~has_key)), label)
+        # ``dropDuplicates`` would keep an arbitrary message, so it only says which keys are new.
+        new_keys = messages.select(F.col("msg_key").alias("new_key")).dropna().dropDuplicates()
+        both = messages.unionByName(new_keys, allowMissingColumns=True)
+        return start_batches(both, self._pass_new, self.folder / "checkpoint", every)
+
+    def _pass_new(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            # Counting runs every task, so each commits its state even if the batch is a retry.
+            batch.count()
+            new_keys = batch.select(F.col("new_key").alias("msg_key")).dropna()
+            messages = batch.where(F.col("new_key").isNull())
+
+            # Each key is trimmed to its best row before the shuffle, so a flood of copies is cheap.
+            has_key = F.col("msg_key").isNotNull()
+            arrival = Window.partitionBy("msg_key").orderBy("broker_time", *POSITION)
+            ranked = messages.where(has_key).withColumn("copy", F.row_number().over(arrival))
+            new = ranked.where("copy = 1").drop("copy").join(new_keys, "msg_key", "left_semi")
+            self.passed.append(new.unionByName(messages.where(~has_key)), label)

@@ -66,11 +66,12 @@ def test_the_cooldown_outlasts_restarts_midnight_and_a_wild_clock(folder):
     assert_same_rows(notifier.notifications.read(), [(1, at(t), value) for t, value in expected])
 
 
-def test_the_cooldown_carries_over_from_pass_to_pass(folder):
-    inbox, notifier = Inbox(folder, schemas.ARCHIVED_READING), Notifier(folder, days_per_pass=1)
-    minutes = sorted(random.Random(4).sample(range(3 * 24 * 60), 500))
+def test_the_cooldown_carries_over_from_block_to_block(spark, folder):
+    inbox, notifier = Inbox(folder, schemas.ARCHIVED_READING), Notifier(folder)
+    minutes = sorted(random.Random(4).sample(range(9 * 24 * 60), 500))
     inbox.add(reading(minute, 200.0) for minute in reversed(minutes))
-    await_all(notifier.start(inbox.stream))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        await_all(notifier.start(inbox.stream))
 
     expected = minutes[:1]
     for minute in minutes:
