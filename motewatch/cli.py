@@ -12,14 +12,16 @@ from motewatch import defaults, plans
 from motewatch.analytics.dashboard import panels
 from motewatch.folders import Folder
 from motewatch.functions.times import Period, utc
+from motewatch.maintenance.installation import set_up
 from motewatch.maintenance.rebuild import rebuild
+from motewatch.maintenance.retention import Retention
 from motewatch.operators.alerts import AlertRule
 from motewatch.operators.records import message_log
 from motewatch.schemas import ANOMALIES, DEVICE_REQUEST, WINDOW_STATS
-from motewatch.session import build_session, local_session
+from motewatch.session import CATALOG_SETTING, build_session, local_session
 from motewatch.sinks.jdbc import JdbcMirror
 from motewatch.sinks.serving import FolderMirror, Mirror
-from motewatch.sinks.warehouse import Warehouse
+from motewatch.sinks.warehouse import Contents, Warehouse
 from motewatch.sources.archive import stream_parquet
 from motewatch.sources.landed import read_landed_snapshots
 from motewatch.sources.topics import FolderTopic, KafkaTopic, Start, Topic
@@ -52,6 +54,8 @@ _ARGUMENTS = {
     "job": {"help": "a name from `motewatch jobs`"},
     "monitor": {"choices": _MONITORS},
     "--data": {"required": True, "help": "folder of the archived tables"},
+    "--set": {**_PAIRS, "help": "a parameter of the job; times are ISO, lists comma-separated"},
+    "--countries": {"help": "Parquet table of countries to install as the lookup"},
     "--output": {"help": "folder for what the job writes (default: scratch space)"},
     "--topic": {"required": True, "help": "kafka://HOST:PORT/NAME, or a folder"},
     "--topic-option": {**_PAIRS, "help": "option for the Kafka connector or the file source"},
@@ -71,6 +75,8 @@ _ARGUMENTS = {
         "metavar": "MINUTES",
         "help": "keep readings timed this long after their arrival out of the statistics",
     },
+    "--archive": {"required": True, "help": "folder for the rows that expire"},
+    "--cut-off": {"required": True, "type": utc, "help": "rows from before this time expire"},
     "--once": {"action": "store_true", "help": "work off what is there and end"},
     "--metric": {"choices": defaults.DASHBOARD_METRICS},
     "--period": {"type": utc, "nargs": 2, "metavar": ("FROM", "TO"), "help": "ISO times in UTC"},
@@ -81,23 +87,26 @@ _TOPIC = ("--topic", "--topic-option")
 _SERVING = ("--serving", "--serving-option")
 _WAREHOUSE = ("--warehouse", "--database", "--checkpoints")
 _RESULTS = (*_TOPIC, "--lookup", *_WAREHOUSE, *_SERVING, "--threshold")
+_JOB_SETTINGS = ("--metric", "--period", "--set")
 _DISPLAY = ("--save", "--show")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("motewatch", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--catalog", choices=("in-memory", "hive"), help="kind of table catalog")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, arguments in (
         ("jobs", _list_jobs, ()),
-        ("run", _run_job, ("job", "--data", "--output", "--metric", "--period", *_DISPLAY)),
-        ("setup", _set_up, _WAREHOUSE),
+        ("run", _run_job, ("job", "--data", "--output", *_JOB_SETTINGS, *_DISPLAY)),
+        ("setup", _set_up, (*_WAREHOUSE, "--countries")),
         ("publish", _publish, ("--landed", *_TOPIC, "--state", "--once")),
         ("publish-devices", _publish_devices, ("--requests", *_TOPIC, "--state", "--once")),
         ("replay", _replay, (*_TOPIC, "--state", *_DISPLAY)),
         ("stream", _stream, (*_RESULTS, "--start", "--max-clock-lead", "--once")),
         ("watch", _watch, ("monitor", *_TOPIC, "--state", "--start", "--once")),
         ("rebuild", _rebuild, _RESULTS),
+        ("retain", _retain, (*_WAREHOUSE, *_SERVING, "--archive", "--cut-off")),
         ("dashboard", _show_dashboard, (*_SERVING, "--metric", "--period", *_DISPLAY)),
     ):
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -122,14 +131,34 @@ def _run_job(args: argparse.Namespace) -> None:
     period = args.period and Period(*args.period)
     offered = {"output_dir": args.output, "metric": args.metric, "period": period}
     settings = {name: value for name, value in offered.items() if value is not None}
-    if unused := settings.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    if unused := {*settings, *dict(args.set)} - set(list(parameters)[2:]):
         args.fail(f"{args.job} takes no {' or '.join(sorted(unused))}")
+    for name, text in args.set:
+        try:
+            settings[name] = _read_like(parameters[name].default, text)
+        except (TypeError, ValueError) as error:
+            args.fail(f"{name}: {error}")
     _display(job(_session(args), args.data, **settings), args)
 
 
+def _read_like(default: object, text: str) -> object:
+    """Read a job's parameter as a value of the same kind as its default."""
+    if isinstance(default, datetime):
+        return utc(text)
+    if isinstance(default, Period):
+        return Period(*map(utc, text.split(",")))
+    if isinstance(default, tuple):
+        return tuple(_read_like(default[0], item) for item in text.split(",") if item)
+    return text if default is None else type(default)(text)
+
+
 def _set_up(args: argparse.Namespace) -> None:
-    """Declare the result tables in the catalog. Their files are left as they are."""
-    _warehouse(_session(args), args).declare()
+    """Create the folders, declare the result tables and install a lookup. No data is lost."""
+    spark = _session(args)
+    countries = spark.read.parquet(args.countries) if args.countries else None
+    if lookup_path := set_up(_warehouse(spark, args), countries):
+        print(f"--lookup={lookup_path}")
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -185,8 +214,14 @@ def _rebuild(args: argparse.Namespace) -> None:
     """Reset the result tables and refill them from the whole topic. Stop the streams first."""
     spark = _session(args)
     warehouse, rule = _warehouse(spark, args), AlertRule(threshold=args.threshold)
-    rebuild(_topic(spark, args).read(), args.lookup, warehouse, _mirror(spark, args), rule)
-    warehouse.declare()
+    rebuild(_topic(spark, args), args.lookup, warehouse, _mirror(spark, args), rule)
+
+
+def _retain(args: argparse.Namespace) -> None:
+    """Archive old results and merge the batch files of the others. Stop the streams first."""
+    spark = _session(args)
+    archive = Contents(Folder(spark, args.archive))
+    Retention(_warehouse(spark, args), _mirror(spark, args), archive).apply(args.cut_off)
 
 
 def _show_dashboard(args: argparse.Namespace) -> None:
@@ -199,7 +234,8 @@ def _show_dashboard(args: argparse.Namespace) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return local_session(args.local) if args.local else build_session()
+    settings = {CATALOG_SETTING: args.catalog} if args.catalog else {}
+    return local_session(args.local, settings) if args.local else build_session(settings)
 
 
 def _every(args: argparse.Namespace) -> timedelta | None:

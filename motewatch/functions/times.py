@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def utc(text: str) -> datetime:
@@ -70,6 +72,12 @@ class Period:
     def ending(cls, end: datetime, length: timedelta) -> "Period":
         return cls(end - length, end)
 
+    @classmethod
+    def spanned_by(cls, rows: DataFrame, time: str) -> "Period | None":
+        """From the least to the greatest value of a column, if it has any."""
+        ends = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+        return None if ends[0] is None else cls(*(EPOCH + end * MICROSECOND for end in ends))
+
     @property
     def length(self) -> timedelta:
         return self.end - self.start
@@ -77,7 +85,10 @@ class Period:
     def covers(self, time: str) -> Column:
         return F.col(time).between(self.start, self.end)
 
+    def first_and_last_day(self) -> tuple[date, date]:
+        return self.start.astimezone(UTC).date(), self.end.astimezone(UTC).date()
+
     def days(self) -> list[date]:
         """The UTC days that the period touches."""
-        first, last = (moment.astimezone(UTC).date() for moment in (self.start, self.end))
+        first, last = self.first_and_last_day()
         return [first + DAY * step for step in range((last - first).days + 1)]

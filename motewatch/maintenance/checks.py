@@ -1,6 +1,9 @@
 """Checks that a rewritten table still says what its source said."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +30,11 @@ def column_counts(rows: DataFrame, table_name: str) -> DataFrame:
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def counts_by_place(places: Mapping[str, DataFrame], keys: Sequence[Column]) -> DataFrame:
+    """Per value of ``keys``, how many rows each of the named places holds."""
+    tagged = [rows.select(*keys, F.lit(name).alias("place")) for name, rows in places.items()]
+    rows = reduce(DataFrame.unionByName, tagged)
+    counts = [F.count_if(F.col("place") == name).alias(name) for name in places]
+    return rows.groupBy(*rows.columns[:-1]).agg(*counts)

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from motewatch.folders import Folder
 from motewatch.functions.values import all_filled, is_finite
 from motewatch.schemas import ARCHIVED_READING
-from motewatch.sinks.parquet import AppendTable, UpsertTable, id_band
+from motewatch.sinks.parquet import AppendTable, UpsertTable
 
 _KEY = ("record_id", "metric")
 _PRECEDENCE = ("received_at", "value", "event_time", "sensor_id")
@@ -15,14 +15,13 @@ _STORED = (*_KEY, "sensor_id", "event_time", "received_at", "value")
 _SCHEMA = T.StructType(
     [*[ARCHIVED_READING[name] for name in _STORED], T.StructField("deliveries", T.LongType())]
 )
-_NARROWEST_BAND = 100_000
 
 
 class LatestReadings:
     """The latest delivery of each reading wins, in whatever order and cuts the loads come."""
 
     def __init__(self, folder: Folder) -> None:
-        self._folder = folder
+        self.table = UpsertTable(folder / "readings", _SCHEMA, _winners)
         self.unusable = AppendTable(folder / "unusable", ARCHIVED_READING, "received_at")
 
     def load(self, readings: DataFrame, load: str) -> None:
@@ -30,26 +29,13 @@ class LatestReadings:
         usable = all_filled(*_KEY, "event_time", "value") & is_finite(F.col("value"))
         self.unusable.append(readings.where(~usable), load)
         deliveries = readings.where(usable).select(*_STORED, F.lit(1).alias("deliveries"))
-        width = int((self._folder / "band-width").remember(lambda: _band_width(deliveries)))
-        self._table(width).merge(deliveries, load)
+        self.table.merge(deliveries, load)
 
     def read(self) -> DataFrame:
-        # The width only says where new rows go; it plays no part in reading.
-        return self._table(_NARROWEST_BAND).read()
+        return self.table.read()
 
-    def _table(self, band_width: int) -> UpsertTable:
-        part = id_band("record_id", band_width)
-        return UpsertTable(self._folder / "readings", _SCHEMA, part, _winners)
 
-
-def _band_width(first_load: DataFrame) -> int:
-    """About half a load's range of ids, so that a load rewrites few rows besides its own."""
-    quartiles = first_load.approxQuantile("record_id", [0.25, 0.75], 0.01)
-    return max(int(quartiles[1] - quartiles[0]) if quartiles else 0, _NARROWEST_BAND)
-
-
-def _winners(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    deliveries = stored.unionByName(changes)
+def _winners(deliveries: DataFrame) -> DataFrame:
     merged = deliveries.groupBy(*_KEY).agg(
         F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.sum("deliveries").alias("deliveries")
     )

@@ -1,21 +1,27 @@
 """Refilling the warehouse and the mirror from the retained topic, as after a schema change."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from motewatch.folders import store
 from motewatch.operators.alerts import HIGH_PM25, AlertRule, anomalies
-from motewatch.operators.offsets import end_offsets, split_at
 from motewatch.operators.records import message_readings
-from motewatch.operators.sizing import estimated_bytes, spread_if_small
-from motewatch.operators.statistics import country_statistics
+from motewatch.operators.statistics import (
+    SERIES,
+    figures,
+    merge_windows,
+    named_statistics,
+    per_window,
+)
 from motewatch.schemas import ANOMALIES, RESULT_TABLES, WINDOW_STATS
 from motewatch.sinks.serving import Mirror
-from motewatch.sinks.warehouse import Contents, Warehouse
+from motewatch.sinks.warehouse import Contents, Rebuild, Warehouse
 from motewatch.sources.lookup import read_lookup
-from motewatch.streaming.runner import cached
+from motewatch.sources.topics import Topic
 
 
 def rebuild(
-    messages: DataFrame,
+    topic: Topic,
     lookup_path: str,
     warehouse: Warehouse,
     mirror: Mirror,
@@ -23,21 +29,32 @@ def rebuild(
 ) -> None:
     """Replace both result tables, stored and mirrored, and retire the streams' checkpoints.
 
-    All messages are read at once, so none is late and no window stays open. The old tables stay
-    in use until both new ones are complete. The streams then carry on with the first message that
-    the rebuild has not seen, so publishing need not pause.
+    A snapshot of the topic is read at once, so no message is late and every window is stored. The
+    old tables stay in use until both new ones are complete. The streams then carry on after the
+    snapshot, so publishing need not pause: they add to the rows of the newest windows, and take
+    readings for older ones as late.
     """
+    messages, mark = topic.snapshot()
     countries = read_lookup(messages.sparkSession, lookup_path)
+    reduced = store(_reduced(message_readings(messages, keep=["broker_time"]), rule))
+    repeat = F.explode(F.sequence(F.lit(1), "sample_count"))
+    offending = reduced.where("offence is not null").select(*SERIES, "offence.*", repeat)
 
     def fill(new: Contents) -> None:
-        new.mark_rebuilt_through(end_offsets(messages))
-        covered, _ = split_at(messages, new.rebuilt_through())
-        covered = spread_if_small(covered, estimated_bytes(messages))
-        # Parsing is the costly step, and the readings are a fraction of the messages' size.
-        with cached(message_readings(covered)) as readings:
-            new.table(WINDOW_STATS).append(country_statistics(readings, countries), "rebuild")
-            new.table(ANOMALIES).append(anomalies(readings, countries, rule), "rebuild")
+        statistics = named_statistics(merge_windows(reduced), countries)
+        new.table(WINDOW_STATS).append(statistics, "rebuild")
+        new.table(ANOMALIES).append(anomalies(offending, countries, rule), "rebuild")
+        windows = reduced.groupBy("window_start", "window_end")
+        new.record(Rebuild(mark, windows.agg(F.max("last_arrival").alias("last_arrival"))))
 
     warehouse.replace(fill)
     for table in RESULT_TABLES:
         mirror.replace(table, warehouse.table(table).read())
+
+
+def _reduced(readings: DataFrame, rule: AlertRule) -> DataFrame:
+    """All that both tables need, from one pass: figures per window, with offences kept apart."""
+    details = F.struct("sensor_id", "event_time", "sensor_type", "value")
+    marked = readings.withColumn("offence", F.when(rule.is_broken(), details))
+    aggregates = [*figures(), F.max("broker_time").alias("last_arrival")]
+    return per_window(marked, [*SERIES, "offence"], aggregates)

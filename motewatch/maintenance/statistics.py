@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motewatch.defaults import WINDOW
-from motewatch.folders import Folder, cut_lineage
-from motewatch.functions.times import HOUR, slot_number, slot_time, utc_day
+from motewatch.folders import Folder
+from motewatch.functions.times import HOUR, slot_number, slot_time
 from motewatch.maintenance.checks import require_equal
 from motewatch.operators.statistics import FIGURES, SERIES, WINDOW_KEY, merged_figures, per_window
 from motewatch.schemas import WINDOW_STATS
@@ -30,16 +30,16 @@ class MergedStatistics:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.table = UpsertTable(folder, _MERGED, utc_day("window_start"), _combine)
+        self.table = UpsertTable(folder, _MERGED, _combine)
 
-    def import_history(self, statistics: DataFrame) -> None:
+    def import_history(self, statistics: DataFrame, load: str) -> None:
         """Take over the append-only table, in which identical rows are retries and count once."""
         history = statistics.distinct().select(*WINDOW_KEY, *FIGURES)
-        self.table.merge(history.withColumn("action", F.lit("kept")), "history")
+        self.table.merge(history.withColumn("action", F.lit("kept")), load)
 
     def merge(self, readings: DataFrame, load: str) -> None:
         """Add readings to their windows, unless a load with this name has been merged."""
-        fresh = cut_lineage(per_window(readings).drop("window_end"))
+        fresh = per_window(readings).drop("window_end")
         self.table.merge(fresh.withColumn("action", F.lit("inserted")), load)
 
 
@@ -75,9 +75,8 @@ def _samples(statistics: DataFrame) -> int | None:
     return statistics.agg(F.sum("sample_count")).first()[0]
 
 
-def _combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _combine(rows: DataFrame) -> DataFrame:
     is_mixed = F.bool_or(F.col("action") != "kept") & F.bool_or(F.col("action") != "inserted")
     is_kept = F.bool_and(F.col("action") == "kept")
     action = F.when(is_mixed, "updated").when(is_kept, "kept").otherwise("inserted")
-    both = stored.unionByName(fresh)
-    return both.groupBy(*WINDOW_KEY).agg(*merged_figures(), action.alias("action"))
+    return rows.groupBy(*WINDOW_KEY).agg(*merged_figures(), action.alias("action"))

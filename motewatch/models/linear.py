@@ -1,5 +1,6 @@
 """Linear models, fitted on the cluster and applied as plain column expressions."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log
@@ -17,6 +18,10 @@ _NEGLIGIBLE = 1e-12
 _EXAMPLES_PER_TASK = 20_000
 
 
+class UntrainedModelWarning(UserWarning):
+    """There was too little to learn from, so a model only gives its default answer."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and a weight per feature column."""
@@ -33,8 +38,9 @@ class LinearModel:
 
 
 def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: float) -> LinearModel:
-    """Least squares in one pass over the rows. With too few of them, the model predicts zero."""
-    if rows.count() <= len(features):
+    """Least squares in one pass. With too few rows it warns, and the model predicts zero."""
+    if (total := rows.count()) <= len(features):
+        _warn_untrained(f"only {total} examples of {target}")
         return LinearModel(0.0, {})
     return _fit(LinearRegression(regParam=penalty, solver="normal"), rows, features, target)
 
@@ -42,9 +48,10 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: fl
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, penalty: float
 ) -> LinearModel:
-    """Logistic regression. Without both outcomes to learn from, it gives a smoothed base rate."""
+    """Logistic regression. Without both outcomes it warns, and gives a smoothed base rate."""
     total, positive = rows.agg(F.count("*"), F.count_if(F.col(label).cast("boolean"))).first()
     if positive in (0, total):
+        _warn_untrained(f"{positive} of {total} examples have {label}")
         return LinearModel(log((positive + 1) / (total - positive + 1)), {})
     # Every step of the optimiser is a job over all partitions, so each should be worth a task.
     packed = rows.coalesce(ceil(total / _EXAMPLES_PER_TASK))
@@ -86,6 +93,11 @@ def fit_planes(
     return groups.withColumn("fit", F.when(is_unique, fit)).drop("m")
 
 
+def _warn_untrained(reason: str) -> None:
+    advice = "check the time before which it learns"
+    warnings.warn(f"a model was not trained: {reason}; {advice}", UntrainedModelWarning, 3)
+
+
 def _fit(
     estimator: Estimator, rows: DataFrame, features: Sequence[str], target: str
 ) -> LinearModel:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motewatch.defaults import ALERT_LABEL, ALERT_THRESHOLD, PM25
@@ -23,17 +23,18 @@ class AlertRule:
     label: str = ALERT_LABEL
     finite_only: bool = False
 
+    def is_broken(self) -> Column:
+        value = F.col("value")
+        broken = (F.col("metric") == self.metric) & exceeds(value, self.threshold)
+        return broken & is_finite(value) if self.finite_only else broken
+
 
 HIGH_PM25 = AlertRule()
 
 
 def flag(readings: DataFrame, rule: AlertRule = HIGH_PM25) -> DataFrame:
     """The readings that break the rule, with its label as ``alert``."""
-    value = F.col("value")
-    broken = (F.col("metric") == rule.metric) & exceeds(value, rule.threshold)
-    if rule.finite_only:
-        broken &= is_finite(value)
-    return readings.where(broken).select("*", F.lit(rule.label).alias("alert"))
+    return readings.where(rule.is_broken()).select("*", F.lit(rule.label).alias("alert"))
 
 
 def anomalies(readings: DataFrame, countries: DataFrame, rule: AlertRule = HIGH_PM25) -> DataFrame:

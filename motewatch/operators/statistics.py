@@ -15,6 +15,10 @@ SERIES = ("country", "metric")
 WINDOW_KEY = ("window_start", *SERIES)
 FIGURES = ("avg_val", "min_val", "max_val", "sample_count")
 
+# The lead takes the year 1 past 1970, and is a whole number of all usual window lengths.
+CLOCK = "stream_clock"
+CLOCK_LEAD = timedelta(days=720_720)
+
 
 def figures() -> list[Column]:
     """The aggregates that describe a group of readings."""
@@ -38,15 +42,18 @@ def merged_figures() -> list[Column]:
 def watermarked(readings: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     """Let a stream close windows that end ``delay`` or more before its newest reading.
 
-    Spark's watermark starts at 1970, so a window that ends before then is late from the outset.
+    Spark's watermark starts at 1970, which would make a reset clock's readings late from the
+    outset. So it is set on ``CLOCK``, a copy of the time that runs far ahead. Make windows of that
+    column, and have ``with_window_bounds`` set them back.
     """
-    return readings.withWatermark("event_time", interval(delay))
+    ahead = readings.withColumn(CLOCK, _moved(F.col("event_time"), CLOCK_LEAD))
+    return ahead.withWatermark(CLOCK, interval(delay))
 
 
-def with_window_bounds(windows: DataFrame) -> DataFrame:
+def with_window_bounds(windows: DataFrame, lead: timedelta = timedelta()) -> DataFrame:
     """Replace the ``window`` struct by leading ``window_start`` and ``window_end`` columns."""
-    bounds = [F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end")]
-    return windows.select(*bounds, "*").drop("window")
+    edges = {f"window_{edge}": _moved(F.col("window")[edge], -lead) for edge in ("start", "end")}
+    return windows.select(*(time.alias(name) for name, time in edges.items()), "*").drop("window")
 
 
 def per_window(
@@ -59,8 +66,10 @@ def per_window(
 
     Each task aggregates its own rows before the shuffle, so a busy key costs no more than another.
     """
-    grouped = readings.groupBy(F.window("event_time", interval(length)), *keys)
-    return with_window_bounds(grouped.agg(*(aggregates or figures())))
+    time, lead = (CLOCK, CLOCK_LEAD) if CLOCK in readings.columns else ("event_time", timedelta())
+    window = F.window(time, interval(length), interval(length), interval(lead % length))
+    grouped = readings.groupBy(window, *keys)
+    return with_window_bounds(grouped.agg(*(aggregates or figures())), lead)
 
 
 def country_statistics(
@@ -71,10 +80,18 @@ def country_statistics(
     Names are joined after aggregating: there are far fewer rows then, and a stream's state does
     not depend on a lookup that may change while a window is open.
     """
-    windows = per_window(readings, length=length)
+    return named_statistics(per_window(readings, length=length), countries)
+
+
+def named_statistics(windows: DataFrame, countries: DataFrame) -> DataFrame:
     return with_country(windows, countries).select(*WINDOW_STATS.columns)
 
 
-def merge_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Combine two sets of figures into one row per window, country and metric."""
-    return stored.unionByName(fresh).groupBy(*WINDOW_KEY).agg(*merged_figures())
+def merge_windows(rows: DataFrame) -> DataFrame:
+    """Combine rows of figures into one per window, country and metric."""
+    bounds = [name for name in ("window_start", "window_end") if name in rows.columns]
+    return rows.groupBy(*bounds, *SERIES).agg(*merged_figures())
+
+
+def _moved(time: Column, by: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1)) if by else time

@@ -8,22 +8,28 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motewatch.analytics.dashboard import panels
+from motewatch.defaults import DASHBOARD_RANGE, FEED_TOPIC
 from motewatch.folders import Folder, output_folder
-from motewatch.functions.times import utc_day
+from motewatch.functions.times import Period, utc_day
+from motewatch.maintenance.checks import require_equal
 from motewatch.maintenance.consistency import sink_counts
+from motewatch.maintenance.installation import catalogued_warehouse, layer_counts, set_up
 from motewatch.maintenance.rebuild import rebuild
 from motewatch.operators.records import message_readings
 from motewatch.operators.statistics import WINDOW_KEY, per_window, watermarked
 from motewatch.plans import timeline
 from motewatch.schemas import ANOMALIES, WINDOW_STATS
+from motewatch.sinks.parquet import rewrite
 from motewatch.sinks.serving import FolderMirror
 from motewatch.sinks.warehouse import Warehouse
-from motewatch.sources.archive import read_table
-from motewatch.sources.lookup import install_lookup
+from motewatch.sources.archive import load_label, read_table
+from motewatch.sources.lookup import install_lookup, read_lookup
 from motewatch.sources.replay import Replay
-from motewatch.sources.topics import Start, archived_topic
+from motewatch.sources.topics import FolderTopic, Start, archived_topic
 from motewatch.streaming.application import Application
 from motewatch.streaming.late_data import LateDataSplitter
+from motewatch.streaming.publishers import snapshot_publisher
 from motewatch.streaming.runner import await_all, drain_to_files, fan_out, start_batches
 
 _REHEARSED_OUTAGE = "rehearsed outage between the stored table and the mirror"
@@ -66,10 +72,36 @@ def warehouse_rebuild(
     """Reset the result tables and refill them from the whole topic; return the statistics."""
     application = _backfill(spark, data_dir, output_dir)
     warehouse = application.warehouse
-    rebuild(application.topic.read(), application.lookup_path, warehouse, application.mirror)
+    rebuild(application.topic, application.lookup_path, warehouse, application.mirror)
     return warehouse.table(WINDOW_STATS).read()
 
 
+def feed_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    second_load_from: datetime = timeline.SECOND_POLLS_FROM,
+) -> DataFrame:
+    """Take an empty site to a filled dashboard, and count per country what each layer holds."""
+    output = output_folder(spark, output_dir)
+    warehouse, mirror = catalogued_warehouse(output, output_dir), FolderMirror(output / "serving")
+    lookup_path = set_up(warehouse, read_table(spark, data_dir, "countries"))
+
+    polls, topic = read_table(spark, data_dir, "feed_snapshots"), FolderTopic(output / FEED_TOPIC)
+    publish, load = snapshot_publisher(topic, output / "problems"), load_label(polls)
+    is_second = F.col("fetched_at") >= second_load_from
+    publish(polls.where(~is_second), f"{load}-1")
+    publish(polls.where(is_second), f"{load}-2")
+
+    Application(topic, lookup_path, warehouse, mirror, Start.EARLIEST, live=False).run()
+    statistics, anomalies = mirror.read(WINDOW_STATS), mirror.read(ANOMALIES)
+    require_equal("mirrored anomalies", warehouse.by_name(ANOMALIES).count(), anomalies.count())
+    if polled := Period.spanned_by(polls, "fetched_at"):
+        shown = Period.ending(polled.end, DASHBOARD_RANGE)
+        rewrite(panels(statistics, anomalies, shown), output / "dashboard")
+    return layer_counts(topic.read(), statistics, anomalies, read_lookup(spark, lookup_path))
+
+
 def stream_checkpoint_resume(
     spark: SparkSession,
     data_dir: str,

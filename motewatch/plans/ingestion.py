@@ -11,7 +11,7 @@ from motewatch.functions.messages import header
 from motewatch.operators import devices, snapshots
 from motewatch.operators.records import message_log
 from motewatch.plans import timeline
-from motewatch.sources.archive import read_table
+from motewatch.sources.archive import load_label, read_table
 from motewatch.sources.replay import Replay
 from motewatch.sources.topics import FolderTopic, Start, archived_topic
 from motewatch.streaming.publishers import device_publisher, snapshot_publisher
@@ -31,7 +31,8 @@ def snapshot_publish(
     output = output_folder(spark, output_dir)
     topic = FolderTopic(output / FEED_TOPIC)
     publish = snapshot_publisher(topic, output / "problems")
-    publish(read_table(spark, data_dir, "feed_snapshots"), "archive")
+    polls = read_table(spark, data_dir, "feed_snapshots")
+    publish(polls, load_label(polls))
 
     payload = F.col("msg_value").cast("string")
     values = F.from_json(payload, "sensordatavalues array<string>")["sensordatavalues"]
@@ -47,9 +48,8 @@ def snapshot_publish(
 def keyed_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refill a topic from the archive of decoded records, keyed by id and timestamp."""
     topic = FolderTopic(output_folder(spark, output_dir) / FEED_TOPIC)
-    topic.publish(
-        snapshots.record_messages(read_table(spark, data_dir, "sensor_records")), "archive"
-    )
+    records = read_table(spark, data_dir, "sensor_records")
+    topic.publish(snapshots.record_messages(records), load_label(records))
     return topic.read().select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string").alias("payload")
     )
@@ -60,7 +60,8 @@ def device_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = output_folder(spark, output_dir)
     topic = FolderTopic(output / DEVICE_TOPIC, DEVICE_TOPIC)
     publish = device_publisher(topic, output / "refused")
-    publish(read_table(spark, data_dir, "device_requests"), "archive")
+    requests = read_table(spark, data_dir, "device_requests")
+    publish(requests, load_label(requests))
     return devices.decode_payloads(topic.read())
 
 

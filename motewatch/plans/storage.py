@@ -3,7 +3,6 @@
 A job that takes ``serving_url`` mirrors into that JDBC database, or into a folder without one.
 """
 
-import uuid
 from datetime import datetime
 from functools import reduce
 
@@ -11,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motewatch.analytics.records import lookup_coverage
-from motewatch.defaults import DATABASE
 from motewatch.folders import Folder, output_folder
 from motewatch.functions.times import Period, utc_day
 from motewatch.functions.values import all_filled
-from motewatch.maintenance.checks import column_counts
+from motewatch.maintenance.checks import column_counts, counts_by_place
+from motewatch.maintenance.installation import catalogued_warehouse
+from motewatch.maintenance.retention import AGES_BY, Retention
 from motewatch.plans import timeline
 from motewatch.schemas import ANOMALIES, RESULT_TABLES, WINDOW_STATS
 from motewatch.sinks.jdbc import JdbcMirror
 from motewatch.sinks.serving import FolderMirror, Mirror, reload_mirror
-from motewatch.sinks.warehouse import Warehouse
-from motewatch.sources.archive import read_table, stream_table
+from motewatch.sinks.warehouse import Contents, Warehouse
+from motewatch.sources.archive import load_label, read_table, stream_table
 from motewatch.sources.lookup import install_lookup, read_lookup
 from motewatch.streaming.application import store_then_mirror
 from motewatch.streaming.runner import await_all, start_batches
 
+_SOURCES = ((WINDOW_STATS, "stored_window_stats"), (ANOMALIES, "stored_anomalies"))
+
 
 def country_lookup_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -41,7 +43,7 @@ def parquet_append_sink(
 ) -> DataFrame:
     """Append the archived statistics to the warehouse, which files them by day; read them back."""
     stored = Warehouse(output_folder(spark, output_dir) / "warehouse").table(WINDOW_STATS)
-    stored.append(read_table(spark, data_dir, "stored_window_stats"), "archive")
+    stored.append(*_labelled(spark, data_dir, "stored_window_stats"))
     return stored.read()
 
 
@@ -53,7 +55,7 @@ def jdbc_append_sink(
 ) -> DataFrame:
     """Append the archived anomalies to their serving table and read it back."""
     mirror = _mirror(output_folder(spark, output_dir), serving_url)
-    mirror.append(ANOMALIES, read_table(spark, data_dir, "stored_anomalies"), "archive")
+    mirror.append(ANOMALIES, *_labelled(spark, data_dir, "stored_anomalies"))
     return mirror.read(ANOMALIES)
 
 
@@ -66,7 +68,7 @@ def serving_table_scan(
 ) -> DataFrame:
     """Mirror the archived statistics, then read one period of them as a dashboard would."""
     mirror = _mirror(output_folder(spark, output_dir), serving_url)
-    mirror.append(WINDOW_STATS, read_table(spark, data_dir, "stored_window_stats"), "archive")
+    mirror.append(WINDOW_STATS, *_labelled(spark, data_dir, "stored_window_stats"))
     return mirror.read(WINDOW_STATS, period)
 
 
@@ -121,17 +123,17 @@ def catalog_tables(
     redeclared_at: datetime = timeline.REDECLARED_AT,
 ) -> DataFrame:
     """Set up the warehouse, declare its tables again halfway through filling it, and count them."""
-    warehouse = _catalogued_warehouse(spark, output_dir)
+    warehouse = catalogued_warehouse(output_folder(spark, output_dir), output_dir)
     archives = (
-        (WINDOW_STATS, read_table(spark, data_dir, "stored_window_stats"), F.col("window_start")),
-        (ANOMALIES, read_table(spark, data_dir, "stored_anomalies"), F.col("event_time")),
+        (WINDOW_STATS, *_labelled(spark, data_dir, "stored_window_stats"), F.col("window_start")),
+        (ANOMALIES, *_labelled(spark, data_dir, "stored_anomalies"), F.col("event_time")),
     )
     warehouse.declare()
-    for table, rows, time in archives:
-        warehouse.table(table).append(rows.where(time < redeclared_at), "earlier")
+    for table, rows, load, time in archives:
+        warehouse.table(table).append(rows.where(time < redeclared_at), f"{load}-earlier")
     warehouse.declare()
-    for table, rows, time in archives:
-        warehouse.table(table).append(rows.where(time >= redeclared_at), "later")
+    for table, rows, load, time in archives:
+        warehouse.table(table).append(rows.where(time >= redeclared_at), f"{load}-later")
 
     counts = [column_counts(warehouse.by_name(table), table.name) for table in RESULT_TABLES]
     return reduce(DataFrame.unionByName, counts)
@@ -139,19 +141,58 @@ def catalog_tables(
 
 def anomaly_total(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archived anomalies and count them all by their table's name."""
-    warehouse = _catalogued_warehouse(spark, output_dir)
-    warehouse.table(ANOMALIES).append(read_table(spark, data_dir, "stored_anomalies"), "archive")
+    warehouse = catalogued_warehouse(output_folder(spark, output_dir), output_dir)
+    warehouse.table(ANOMALIES).append(*_labelled(spark, data_dir, "stored_anomalies"))
     warehouse.declare()
     return warehouse.by_name(ANOMALIES).agg(F.count("*").alias("anomalies"))
 
 
-def _mirror(output: Folder, serving_url: str | None) -> Mirror:
-    return JdbcMirror(output.spark, serving_url) if serving_url else FolderMirror(
-        output / "serving"
-    )
+def warehouse_retention(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    serving_url: str | None = None,
+    cut_off: datetime = timeline.RETAINED_FROM,
+    upkeep_at: datetime = timeline.UPKEEP_AT,
+) -> DataFrame:
+    """Archive old results and compact the rest between two loads; count each day's rows."""
+    output = output_folder(spark, output_dir)
+    warehouse, mirror = catalogued_warehouse(output, output_dir), _mirror(output, serving_url)
+    archive = Contents(output / "archive")
+
+    def deliver(*numbers: int) -> None:
+        for table, source in _SOURCES:
+            rows, load = _labelled(spark, data_dir, source)
+            time = F.col(AGES_BY[table.name])
+            batch = F.when(time < upkeep_at, F.pmod(F.xxhash64(time), F.lit(2))).otherwise(2)
+            for number in numbers:
+                warehouse.table(table).append(rows.where(batch == number), f"{load}-{number}")
+                mirror.append(table, rows.where(batch == number), f"{load}-{number}")
+
+    warehouse.declare()
+    deliver(0, 1)
+    Retention(warehouse, mirror, archive).apply(cut_off)
+    # The last batch comes again, as it would after a restart.
+    deliver(1, 2)
+
+    counts = []
+    for table in RESULT_TABLES:
+        places = {
+            "live_rows": warehouse.by_name(table),
+            "archived_rows": archive.table(table).read(),
+            "served_rows": mirror.read(table),
+        }
+        keys = [F.lit(table.name).alias("table_name"), utc_day(AGES_BY[table.name]).alias("day")]
+        counts.append(counts_by_place(places, keys))
+    return reduce(DataFrame.unionByName, counts)
 
 
-def _catalogued_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
-    """A warehouse in scratch space gets a database of its own, so it cannot displace a real one."""
-    database = DATABASE if output_dir else f"{DATABASE}_scratch_{uuid.uuid4().hex[:8]}"
-    return Warehouse(output_folder(spark, output_dir) / "warehouse", database)
+def _labelled(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    rows = read_table(spark, data_dir, name)
+    return rows, load_label(rows)
+
+
+def _mirror(output: Folder, serving_url: str | None) -> Mirror:
+    if serving_url:
+        return JdbcMirror(output.spark, serving_url)
+    return FolderMirror(output / "serving")

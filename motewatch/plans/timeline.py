@@ -31,3 +31,10 @@ SUBSCRIBER_STOPPED_AT = utc("2025-03-10 03:00")
 
 # When the catalog's tables are dropped and declared again while the warehouse is being filled.
 REDECLARED_AT = utc("2025-03-09")
+
+# Where a new site's first load of polls ends and its second begins.
+SECOND_POLLS_FROM = utc("2025-03-11 00:30")
+
+# Results from before the first time are archived by an upkeep that runs at the second.
+RETAINED_FROM = utc("2025-03-03")
+UPKEEP_AT = utc("2025-03-09 18:00")

@@ -15,7 +15,7 @@ from motewatch.operators.records import message_readings
 from motewatch.plans import timeline
 from motewatch.schemas import ANOMALIES
 from motewatch.sinks.serving import FolderMirror
-from motewatch.sources.archive import read_table
+from motewatch.sources.archive import load_label, read_table
 
 
 def stats_merge_upsert(
@@ -23,8 +23,10 @@ def stats_merge_upsert(
 ) -> DataFrame:
     """Merge the topic's readings into the stored statistics, correcting written windows."""
     statistics = MergedStatistics(output_folder(spark, output_dir) / "statistics")
-    statistics.import_history(read_table(spark, data_dir, "stored_window_stats"))
-    statistics.merge(message_readings(read_table(spark, data_dir, "topic_messages")), "topic")
+    history = read_table(spark, data_dir, "stored_window_stats")
+    messages = read_table(spark, data_dir, "topic_messages")
+    statistics.import_history(history, load_label(history))
+    statistics.merge(message_readings(messages), load_label(messages))
     return statistics.table.read()
 
 
@@ -36,10 +38,10 @@ def readings_upsert(
 ) -> DataFrame:
     """Load the readings, cut by arrival, into a table where the latest delivery wins."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    latest = LatestReadings(output_folder(spark, output_dir))
+    latest, load = LatestReadings(output_folder(spark, output_dir)), load_label(readings)
     reached = [F.lit(True), *[F.col("received_at") >= cut for cut in cuts], F.lit(False)]
     for number, (has_begun, is_over) in enumerate(pairwise(reached), start=1):
-        latest.load(readings.where(has_begun & ~is_over), f"load-{number}")
+        latest.load(readings.where(has_begun & ~is_over), f"{load}-{number}")
     return latest.read()
 
 

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,9 @@ class JdbcMirror(Mirror):
         rows = self._load(table.name, **self._stretches(table, period))
         return rows if period is None else rows.where(period.covers(table.time_column))
 
+    def compact(self, table: ResultTable) -> None:
+        """A database looks after its own files."""
+
     def _stretches(self, table: ResultTable, period: Period | None) -> dict[str, object]:
         if period is None:
             ends = f'MIN("{table.time_column}") AS low, MAX("{table.time_column}") AS high'
@@ -76,6 +80,14 @@ class JdbcMirror(Mirror):
             self._create_if_missing(database, table)
             database.execute(f"INSERT INTO {table.name} SELECT * FROM {staging}")
 
+    def _revise(self, table: ResultTable, period: Period, rows: DataFrame, batch: str) -> None:
+        ends = [end.astimezone(UTC).replace(tzinfo=None) for end in (period.start, period.end)]
+        inside = f'"{table.time_column}" BETWEEN CAST(? AS TIMESTAMP) AND CAST(? AS TIMESTAMP)'
+        with self._staged(table, rows) as staging, self._transaction() as database:
+            self._create_if_missing(database, table)
+            database.execute(f"DELETE FROM {table.name} WHERE {inside}", *map(str, ends))
+            database.execute(f"INSERT INTO {table.name} SELECT * FROM {staging}")
+
     @contextmanager
     def _staged(self, table: ResultTable, rows: DataFrame) -> Iterator[str]:
         """The name of a table that holds the rows for as long as the block runs."""

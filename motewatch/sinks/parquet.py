@@ -5,33 +5,34 @@ earlier work and adds nothing. No file is ever overwritten or removed. Each tabl
 writer, and a file system that renames folders atomically, as streaming checkpoints do.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motewatch.folders import Folder
-from motewatch.functions.times import Period, utc_day
+from motewatch.functions.times import Period, utc, utc_day
 from motewatch.sinks.generations import Generations
 
 _BATCHES = "_batches"
+_REVISING = "_revising"
+_RETIRED = "_retired"
 _DAY = "day="
-_PART = "part="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Up to this many partitions, a file for each from every task costs less than one more shuffle.
-_FEW_PARTS = 4
-
-_BANDS = 4096
+# An upsert table joins its newest runs once there are this many of about one size.
+_RUNS_PER_MERGE = 4
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """An append-only table laid out as ``day=<UTC day of time_column>/batch=<label>/``.
+    """A table of batches, laid out as ``day=<UTC day of time_column>/batch=<label>/``.
 
     Turn ``rebalance`` off for batches that come evenly out of a shuffle and span few days.
     """
@@ -43,6 +44,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch. Repeating a label only finishes what an interrupted call left undone."""
+        self._finish_revisions()
         stored = rows.select(*self.schema.names)
         written = self.folder / _BATCHES / batch
         write = partial(_write_by_day, stored, self.time_column, rebalance=self.rebalance)
@@ -50,6 +52,40 @@ class AppendTable:
         for day in written.children(_DAY):
             day.move_to(self.folder / day.name / f"batch={batch}")
 
+    def revise(self, period: Period, change: Callable[[DataFrame], DataFrame], batch: str) -> None:
+        """Replace the rows in ``period`` by what ``change`` makes of them, once per label.
+
+        Each day that this touches becomes a single batch. The labels of its earlier batches stay
+        known, so a retry of one of them still adds nothing.
+        """
+
+        def write(draft: Folder) -> None:
+            days = self._days(*period.first_and_last_day())
+            rows = read_folders(self.folder.spark, days, self.schema)
+            is_inside = period.covers(self.time_column)
+            changed = change(rows.where(is_inside)).select(*self.schema.names)
+            _write_by_day(rows.where(~is_inside).unionByName(changed), self.time_column, draft)
+            for day in days:
+                (draft / day.name).make()
+
+        self._finish_revisions()
+        if not self.has_batch(batch):
+            (self.folder / _REVISING / batch).create_once(write)
+            self._finish_revisions()
+
+    def compact(self) -> None:
+        """Merge the batches of each day that has several, taking consecutive days together."""
+        dated = self._days(date.min, date.max)
+        for is_split, group in groupby(dated, lambda day: len(day.children()) > 1):
+            if is_split:
+                days = [day.name.removeprefix(_DAY) for day in group]
+                period = Period(utc(days[0]), utc(days[-1]))
+                self.revise(period, lambda rows: rows, f"compacted-{uuid.uuid4().hex}")
+
+    def superseded(self) -> list[Folder]:
+        """The folders that revisions have replaced, for a retention policy to remove."""
+        return (self.folder / _RETIRED).children()
+
     def has_batch(self, batch: str) -> bool:
         """Whether the batch's rows are settled, so that appending it again cannot change them."""
         return (self.folder / _BATCHES / batch).exists()
@@ -58,95 +94,116 @@ class AppendTable:
         """All rows, or those in ``period``, for which only the folders of its days are listed."""
         if period is None:
             return read_folders(self.folder.spark, self.folder.children(_DAY), self.schema)
-        return self.read_days(period.days()).where(period.covers(self.time_column))
+        days = self._days(*period.first_and_last_day())
+        rows = read_folders(self.folder.spark, days, self.schema)
+        return rows.where(period.covers(self.time_column))
 
     def read_days(self, days: Iterable[date | None], margin: int = 0) -> DataFrame:
         """The rows within ``margin`` days of those given; ``None`` stands for rows with no time."""
-        numbers = {day and day.toordinal() for day in days}
-        steps = range(-margin, margin + 1)
-        wanted = numbers | {number + step for number in numbers - {None} for step in steps}
-        folders = [folder for number, folder in self._days().items() if number in wanted]
+        days, steps = set(days), range(-margin, margin + 1)
+        numbers = {day.toordinal() + step for day in days - {None} for step in steps}
+        wanted = {str(date.fromordinal(n)) for n in numbers if 0 < n <= date.max.toordinal()}
+        wanted |= {_NULL_PARTITION} if None in days else set()
+        folders = [day for day in self.folder.children(_DAY) if day.name[len(_DAY) :] in wanted]
         return read_folders(self.folder.spark, folders, self.schema)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that lie under one label."""
+        folders = [day / f"batch={batch}" for day in self.folder.children(_DAY)]
+        return read_folders(self.folder.spark, list(filter(Folder.exists, folders)), self.schema)
+
     def read_last_day(self) -> DataFrame:
         """The rows of the latest day that has any."""
-        dated = [folder for number, folder in self._days().items() if number is not None]
-        return read_folders(self.folder.spark, dated[-1:], self.schema)
-
-    def _days(self) -> dict[int | None, Folder]:
-        """The day folders in order, by the ordinal number of their date."""
-        folders = {folder.name.removeprefix(_DAY): folder for folder in self.folder.children(_DAY)}
-        return {
-            None if day == _NULL_PARTITION else date.fromisoformat(day).toordinal(): folder
-            for day, folder in folders.items()
-        }
+        return read_folders(self.folder.spark, self._days(date.min, date.max)[-1:], self.schema)
+
+    def _days(self, first: date, last: date) -> list[Folder]:
+        """The folders of these days, in order. Names are only compared, so no odd one can harm."""
+        days = self.folder.children(_DAY)
+        return [day for day in days if f"{_DAY}{first}" <= day.name <= f"{_DAY}{last}"]
+
+    def _finish_revisions(self) -> None:
+        """Swap in the days of a written revision, also of one that was interrupted in this."""
+        for revision in (self.folder / _REVISING).children():
+            for day in revision.children(_DAY):
+                live = self.folder / day.name
+                retired = self.folder / _RETIRED / revision.name / day.name
+                if not retired.exists():
+                    live.make().move_to(retired)
+                is_empty = not day.children()
+                day.move_to((retired if is_empty else live) / f"batch={revision.name}")
+            revision.move_to(self.folder / _BATCHES / revision.name)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, laid out as ``part=<part>/generation-<n>/``.
+    """A table with one row per key, kept as a chain of *runs* of changes.
 
-    ``part`` computes a row's partition from its key and should take at most some thousand values.
-    ``combine(stored, changes)`` gives the one new row of each key in either. A merge reads only
-    the partitions that its changes fall in, and gives each of them a new generation.
+    ``resolve`` reduces rows to one per key; their ``run`` column is higher for later changes. A
+    merge only adds a run, and a read resolves the few runs there are. Runs of similar size are
+    joined now and then, so a row is rewritten a logarithmic number of times in all.
     """
 
     folder: Folder
     schema: T.StructType
-    part: Column
-    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    resolve: Callable[[DataFrame], DataFrame]
 
     def merge(self, changes: DataFrame, load: str) -> None:
-        """Apply ``changes``, which are read twice, unless a load with this label was applied."""
-        self._finish_pending()
-        if not (self.folder / "_applied" / load).exists():
-            (self.folder / "_pending" / load).create_once(partial(self._write_merged, changes))
-            self._finish_pending()
+        """Apply ``changes``, unless a load with this label was applied."""
+        runs = self._runs()
+        for newest in runs[:1]:
+            (self.folder / "_applied" / newest.name.partition("-")[2]).make()
+        if (self.folder / "_applied" / load).exists():
+            return
+
+        joined = _runs_to_join(runs)
+        rows = self._union(runs[:joined], changes.select(*self.schema.names))
+        run = self.folder / "runs" / f"{uuid.uuid4().hex[:12]}-{load}"
+        self.resolve(rows).select(*self.schema.names).write.parquet(run.path)
+        for older in runs[joined : joined + 1]:
+            (run / "_follows" / older.name).make()
+        # Renaming the head is the one step that puts the run in use.
+        if runs:
+            (self.folder / "head" / runs[0].name).move_to(self.folder / "head" / run.name)
+        else:
+            (self.folder / "head" / run.name).make()
 
     def read(self) -> DataFrame:
-        return self._read(self.folder.spark, self.folder.children(_PART))
+        runs = self._runs()
+        if len(runs) <= 1:
+            return read_folders(self.folder.spark, runs, self.schema)
+        return self.resolve(self._union(runs)).select(*self.schema.names)
+
+    def read_unresolved(self) -> DataFrame:
+        """The rows of all runs as they lie, for a reader that resolves only the keys it needs."""
+        return read_folders(self.folder.spark, self._runs(), self.schema)
 
     def superseded(self) -> list[Folder]:
         """The folders that no new reader needs, for a retention policy to remove."""
-        return [old for part in self.folder.children(_PART) for old in Generations(part).retired()]
-
-    def _write_merged(self, changes: DataFrame, target: Folder) -> None:
-        parts = changes.select(self.part.alias("part")).distinct()
-        values = parts.select(F.coalesce(F.col("part").cast("string"), F.lit(_NULL_PARTITION)))
-        touched = {f"{_PART}{value}" for (value,) in values.collect()}
-        existing = [part for part in self.folder.children(_PART) if part.name in touched]
+        in_use = self._runs()
+        return [run for run in (self.folder / "runs").children() if run not in in_use]
 
-        merged = self.combine(self._read(changes.sparkSession, existing), changes)
-        rows = merged.select(*self.schema.names, self.part.alias("part"))
-        if len(touched) > _FEW_PARTS:
-            rows = _rebalanced(rows, "part")
-        rows.write.partitionBy("part").parquet(target.path)
+    def _runs(self) -> list[Folder]:
+        """The runs in use, newest first."""
+        runs, pointer = [], self.folder / "head"
+        while named := pointer.children():
+            runs.append(self.folder / "runs" / named[0].name)
+            pointer = runs[-1] / "_follows"
+        return runs
 
-    def _finish_pending(self) -> None:
-        """Put a written load in use, also one that was interrupted halfway through this."""
-        for load in (self.folder / "_pending").children():
-            for part in load.children(_PART):
-                part.move_to(Generations(self.folder / part.name).upcoming())
-            load.move_to(self.folder / "_applied" / load.name)
+    def _union(self, runs: Sequence[Folder], *newer: DataFrame) -> DataFrame:
+        parts = [*newer, *(read_folders(self.folder.spark, [run], self.schema) for run in runs)]
+        numbered = (part.withColumn("run", F.lit(-age)) for age, part in enumerate(parts))
+        return reduce(DataFrame.unionByName, numbered)
 
-    def _read(self, spark: SparkSession, parts: Sequence[Folder]) -> DataFrame:
-        in_use = [folder for part in parts for folder in Generations(part).all()[-1:]]
-        return read_folders(spark, in_use, self.schema)
 
-
-def replace_by(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def replace_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The plain upsert: a changed row takes the place of the stored row with the same keys."""
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return changes.unionByName(stored.join(changes, same_key, "left_anti"))
-
-    return combine
+    def resolve(rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("run")))
+        return rows.withColumn("run", age).where("run = 1")
 
-
-def id_band(identifier: str, width: int = 1 << 22) -> Column:
-    """A partition for ids. Ids that were issued together stay together, so a load touches few."""
-    return F.pmod(F.floor(F.col(identifier) / width), F.lit(_BANDS))
+    return resolve
 
 
 def rewrite(
@@ -179,6 +236,17 @@ def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: T.Struc
     return reader.parquet(*[folder.path for folder in folders])
 
 
+def _runs_to_join(runs: Sequence[Folder]) -> int:
+    """How many of the newest runs to join: the most that together dwarf each of them."""
+    sizes = [run.size() for run in runs]
+    worthwhile = (
+        count
+        for count in range(len(runs), _RUNS_PER_MERGE - 1, -1)
+        if sum(sizes[:count]) >= (_RUNS_PER_MERGE - 1) * max(sizes[:count])
+    )
+    return next(worthwhile, 0)
+
+
 def _write_by_day(
     rows: DataFrame, time_column: str, folder: Folder, rebalance: bool = True
 ) -> None:

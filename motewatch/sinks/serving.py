@@ -29,6 +29,14 @@ class Mirror(ABC):
         """Recreate the table with these rows. Readers see the old contents or the new."""
         self._replace(table, servable(rows, table))
 
+    def revise(self, table: ResultTable, period: Period, rows: DataFrame, batch: str) -> None:
+        """Make ``rows`` the table's only rows in ``period``. Repeating this changes nothing."""
+        self._revise(table, period, servable(rows, table), batch)
+
+    @abstractmethod
+    def compact(self, table: ResultTable) -> None:
+        """Merge what many small batches have left behind."""
+
     @abstractmethod
     def read(self, table: ResultTable, period: Period | None = None) -> DataFrame:
         """All rows of the table, or those in ``period``."""
@@ -39,6 +47,9 @@ class Mirror(ABC):
     @abstractmethod
     def _replace(self, table: ResultTable, rows: DataFrame) -> None: ...
 
+    @abstractmethod
+    def _revise(self, table: ResultTable, period: Period, rows: DataFrame, batch: str) -> None: ...
+
 
 @dataclass(frozen=True)
 class FolderMirror(Mirror):
@@ -47,14 +58,23 @@ class FolderMirror(Mirror):
     root: Folder
 
     def read(self, table: ResultTable, period: Period | None = None) -> DataFrame:
-        return _stored_in(self._generations(table).current(), table).read(period)
+        return self._current(table).read(period)
+
+    def compact(self, table: ResultTable) -> None:
+        self._current(table).compact()
 
     def _append(self, table: ResultTable, rows: DataFrame, batch: str) -> None:
-        _stored_in(self._generations(table).current(), table).append(rows, batch)
+        self._current(table).append(rows, batch)
 
     def _replace(self, table: ResultTable, rows: DataFrame) -> None:
         self._generations(table).replace(lambda new: _stored_in(new, table).append(rows, "load"))
 
+    def _revise(self, table: ResultTable, period: Period, rows: DataFrame, batch: str) -> None:
+        self._current(table).revise(period, lambda _: rows, batch)
+
+    def _current(self, table: ResultTable) -> AppendTable:
+        return _stored_in(self._generations(table).current(), table)
+
     def _generations(self, table: ResultTable) -> Generations:
         return Generations(self.root / table.name)
 

@@ -4,14 +4,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motewatch.defaults import DATABASE
 from motewatch.folders import Folder
+from motewatch.functions.times import Period
 from motewatch.schemas import RESULT_TABLES, ResultTable
 from motewatch.sinks.generations import Generations
 from motewatch.sinks.parquet import AppendTable
 
-_REBUILT_THROUGH = "rebuilt-through"
+_REBUILT = "rebuilt"
+_PARTITIONS = "day DATE, batch STRING"
+
+
+@dataclass(frozen=True)
+class Rebuild:
+    """The mark of the topic's snapshot, and the bounds and ``last_arrival`` of its windows."""
+
+    mark: str
+    windows: DataFrame
 
 
 @dataclass(frozen=True)
@@ -23,13 +34,17 @@ class Contents:
     def table(self, table: ResultTable) -> AppendTable:
         return AppendTable(self.folder / table.name, table.schema, table.time_column)
 
-    def mark_rebuilt_through(self, end_offsets: DataFrame) -> None:
-        end_offsets.write.parquet((self.folder / _REBUILT_THROUGH).path)
+    def record(self, rebuild: Rebuild) -> None:
+        (self.folder / _REBUILT / "mark").remember(lambda: rebuild.mark)
+        rebuild.windows.write.parquet((self.folder / _REBUILT / "windows").path)
 
-    def rebuilt_through(self) -> DataFrame | None:
-        """The offsets up to which a rebuild has filled the tables, if one has."""
-        offsets = self.folder / _REBUILT_THROUGH
-        return offsets.spark.read.parquet(offsets.path) if offsets.exists() else None
+    def rebuild(self) -> Rebuild | None:
+        """How far a rebuild has filled the tables, if one has."""
+        record = self.folder / _REBUILT
+        if not record.exists():
+            return None
+        (mark,) = (record / "mark").children()
+        return Rebuild(mark.name, record.spark.read.parquet((record / "windows").path))
 
 
 @dataclass(frozen=True)
@@ -54,31 +69,49 @@ class Warehouse:
         return (self.checkpoints or self.root / "checkpoints") / generation.name / stream
 
     def replace(self, fill: Callable[[Contents], None]) -> None:
-        """Retire all tables and checkpoints for what ``fill`` writes. Stop the streams first."""
+        """Retire all tables and checkpoints for what ``fill`` writes. Stop the streams first.
+
+        Tables that are declared over this warehouse then show the new contents.
+        """
         Generations(self.root).replace(lambda generation: fill(Contents(generation)))
+        if any(map(self._is_declared_here, RESULT_TABLES)):
+            self.declare()
 
     def declare(self) -> None:
         """Declare the tables in the catalog over their current folders, afresh each time.
 
-        The tables are external, so dropping one forgets its definition and keeps its files.
+        The tables are external, so dropping one forgets its definition and keeps its files. They
+        are partitioned by the UTC ``day`` of their time column, and within it by ``batch``.
         """
-        spark = self.root.spark
-        home = (self.root.absolute() / "catalog").path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{home}'")
+        spark, home = self.root.spark, _quoted(self.root / "catalog")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
         for table in RESULT_TABLES:
             self._forget(table)
-            spark.catalog.createTable(
-                self._catalog_name(table),
-                path=self.table(table).folder.make().absolute().path,
-                source="parquet",
-                schema=table.schema,
-                recursiveFileLookup="true",
+            folder = self.table(table).folder.make()
+            spark.sql(
+                f"CREATE TABLE {self._catalog_name(table)} ({table.schema.toDDL()}, {_PARTITIONS})"
+                f" USING PARQUET PARTITIONED BY (day, batch) LOCATION {_quoted(folder)}"
+                f" COMMENT {_quoted(self.root)}"
             )
-
-    def by_name(self, table: ResultTable) -> DataFrame:
-        """Read a declared table through the catalog, including files added since the last read."""
-        self.root.spark.catalog.refreshTable(self._catalog_name(table))
-        return self.root.spark.table(self._catalog_name(table))
+            if folder.children():
+                self._find_partitions(table)
+
+    def by_name(self, table: ResultTable, period: Period | None = None) -> DataFrame:
+        """Read a declared table as it is now; of a ``period``, only its days are opened."""
+        self._find_partitions(table)
+        rows = self.root.spark.table(self._catalog_name(table))
+        if period is not None:
+            on_its_days = F.col("day").between(*period.first_and_last_day())
+            rows = rows.where(on_its_days & period.covers(table.time_column))
+        return rows.select(*table.columns)
+
+    def _find_partitions(self, table: ResultTable) -> None:
+        self.root.spark.sql(f"REPAIR TABLE {self._catalog_name(table)} SYNC PARTITIONS")
+
+    def _is_declared_here(self, table: ResultTable) -> bool:
+        catalog, name = self.root.spark.catalog, self._catalog_name(table)
+        here = self.root.absolute().path
+        return catalog.tableExists(name) and catalog.getTable(name).description == here
 
     def _forget(self, table: ResultTable) -> None:
         spark, name = self.root.spark, self._catalog_name(table)
@@ -89,3 +122,8 @@ class Warehouse:
 
     def _catalog_name(self, table: ResultTable) -> str:
         return f"`{self.database}`.`{table.name}`"
+
+
+def _quoted(folder: Folder) -> str:
+    escaped = folder.absolute().path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

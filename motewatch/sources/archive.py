@@ -1,8 +1,10 @@
 """The network's archived tables, each a Parquet file or folder called ``NAME.parquet``."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motewatch import schemas
@@ -36,6 +38,22 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_readings")
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of the files that ``rows`` is read from."""
+    paths = [unquote(address) for address in rows.inputFiles()]
+    return rows.sparkSession.read.format("binaryFile").load(paths).drop("content")
+
+
+def load_label(rows: DataFrame) -> str:
+    """A label for loading ``rows`` that is the same exactly as long as their files are.
+
+    Tables skip a label that they have seen, so a repeated input changes nothing and a new one is
+    applied. An input whose files have changed at all counts as new, as a whole.
+    """
+    digest = F.zeroifnull(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))
+    return "files-" + input_files(rows).agg(F.lower(F.hex(digest))).first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table where it lies. All that it holds at the start arrives as one backlog."""
     location = table_location(spark, data_dir, name)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from motewatch.folders import Folder
 from motewatch.operators.sizing import estimated_bytes, spread_if_small
-from motewatch.sources.archive import stream_parquet
-from motewatch.sources.topics import segment
+from motewatch.sources.archive import load_label, stream_parquet
+from motewatch.sources.topics import FolderTopic
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,17 @@ class Replay:
         return spread_if_small(self.stream(), delivery_bytes)
 
     def deliveries(self) -> Iterator[int]:
-        """Hand over one delivery per step and yield its number, from 1."""
-        waiting = self.folder / "waiting"
+        """Hand over one delivery per step and yield its number, from 1.
+
+        Rows from the same files are delivered only once. Those of other files follow them.
+        """
+        load = load_label(self.rows)
+        waiting = self.folder / "waiting" / load
         waiting.create_once(self._write_deliveries)
         for number in range(1, len(self.cuts) + 2):
             delivery = waiting / f"delivery={number}"
             if delivery.exists():
-                delivery.move_to(segment(self.inbox, number, "replay"))
+                delivery.move_to(FolderTopic(self.inbox).next_segment(f"{load}-{number}"))
             yield number
 
     def _write_deliveries(self, target: Folder) -> None:

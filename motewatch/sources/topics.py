@@ -4,24 +4,31 @@ Both give rows of ``schemas.MESSAGE``. Messages to publish need ``msg_value`` an
 ``msg_key`` and ``headers``.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motewatch import schemas
 from motewatch.defaults import FEED_TOPIC, MAX_MESSAGE_BYTES
-from motewatch.folders import Folder
-from motewatch.operators.sizing import spread_if_small
-from motewatch.sources.archive import stream_parquet, table_location
+from motewatch.folders import Folder, store
+from motewatch.operators.sizing import broadcast_if_small, spread_if_small
+from motewatch.sources.archive import input_files, stream_parquet, table_location
 
 _SEGMENT = "segment-"
+_CHUNKS = "_index/chunks"
+_CHUNKS_SCHEMA = "msg_partition int, chunk long, messages long, next_offset long"
 
-# A row's ``monotonically_increasing_id`` has its place within its task in this many low bits.
-_ROW_BITS = 33
+# Messages are numbered in chunks of this many, so that a busy key is not one task's work.
+_CHUNK_MESSAGES = 1 << 20
+
+# A snapshot of a broker's topic ends this long ago, by when all that was sent has arrived.
+_SETTLING_MS = 5 * 60 * 1000
 
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -49,6 +56,12 @@ class Topic(Protocol):
     def subscribe(self, checkpoint: Folder, start: Start = Start.LATEST) -> DataFrame:
         """The messages as a stream, for the query that keeps its position in ``checkpoint``."""
 
+    def snapshot(self) -> tuple[DataFrame, str]:
+        """The messages up to a fixed point, and a mark of that point."""
+
+    def subscribe_after(self, mark: str) -> DataFrame:
+        """The stream of what a snapshot does not hold. None of its messages is read again."""
+
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Append messages. A retry with the same ``batch`` label is ignored where possible."""
 
@@ -73,6 +86,16 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return from_kafka_columns(reader.load())
 
+    def snapshot(self) -> tuple[DataFrame, str]:
+        mark = str(time.time_ns() // 1_000_000 - _SETTLING_MS)
+        reader = self.spark.read.format("kafka").options(**self.read_options(Start.EARLIEST))
+        return from_kafka_columns(reader.load(endingTimestamp=mark)), mark
+
+    def subscribe_after(self, mark: str) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.read_options(Start.LATEST))
+        start = {"startingTimestamp": mark, "startingOffsetsByTimestampStrategy": "latest"}
+        return from_kafka_columns(reader.load(**start))
+
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Send the messages at least once: a broker cannot tell a retry from a new batch."""
         to_kafka_columns(messages).write.format("kafka").options(**self.write_options()).save()
@@ -101,11 +124,15 @@ class FolderTopic:
 
     Each publication appears at once as a numbered segment folder. Files that other writers add are
     as old as their modification time. ``options`` go to the file source: ``maxBytesPerTrigger``.
+
+    As on a broker, messages with equal keys share one of the ``partitions``, and the offsets of a
+    partition count up from 0 without a gap.
     """
 
     folder: Folder
     name: str = FEED_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 8
 
     def read(self) -> DataFrame:
         reader = self.folder.spark.read.schema(schemas.MESSAGE)
@@ -121,20 +148,60 @@ class FolderTopic:
             messages = messages.where(_is_in_new_file(first, position.modified_ms()))
         return spread_if_small(messages, self.folder.size())
 
+    def snapshot(self) -> tuple[DataFrame, str]:
+        messages = self.read()
+        newest = F.max(_segment_number("path")), F.max(F.unix_millis("modificationTime"))
+        segment, modified_ms = input_files(messages).agg(*map(F.zeroifnull, newest)).first()
+        return messages, f"{segment}-{modified_ms}"
+
+    def subscribe_after(self, mark: str) -> DataFrame:
+        segment, modified_ms = map(int, mark.split("-"))
+        messages = stream_parquet(self.folder, schemas.MESSAGE, self.options)
+        unseen = messages.where(_is_in_new_file(segment + 1, modified_ms + 1))
+        return spread_if_small(unseen, self.folder.size())
+
     def publish(self, messages: DataFrame, batch: str) -> None:
-        if any(entry.name.split("-", 2)[2] == batch for entry in self.folder.children(_SEGMENT)):
-            return
-        number = self._last_segment() + 1
-        place_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-        rows = messages.select(
-            ((number << _ROW_BITS) + place_in_task).alias("msg_offset"),
-            F.spark_partition_id().alias("msg_partition"),
+        if all(entry.name.split("-", 2)[2] != batch for entry in self.folder.children(_SEGMENT)):
+            self.next_segment(batch).create_once(partial(self._write_segment, messages))
+
+    def next_segment(self, batch: str) -> Folder:
+        """The folder whose appearance publishes the files in it; the first is number 1."""
+        return self.folder / f"{_SEGMENT}{self._last_segment() + 1:09d}-{batch}"
+
+    def _write_segment(self, messages: DataFrame, target: Folder) -> None:
+        published = messages.select(*[name for name in _PUBLISHED if name in messages.columns])
+        key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)
+        route = F.when(key.isNull(), F.col("turn")).otherwise(F.xxhash64(key))
+        queued = store(
+            published.withColumn("turn", F.monotonically_increasing_id())
+            .withColumn("chunk", F.floor(F.col("turn") / _CHUNK_MESSAGES))
+            .withColumn("msg_partition", F.pmod(route, F.lit(self.partitions)).cast("int"))
+        )
+
+        chunk = ["msg_partition", "chunk"]
+        sizes = queued.groupBy(*chunk).agg(F.count("*").alias("messages"))
+        for last in self.folder.children(_SEGMENT)[-1:]:
+            sizes = sizes.unionByName(self._next_offsets(last), allowMissingColumns=True)
+        so_far = F.sum("messages").over(Window.partitionBy("msg_partition").orderBy("chunk"))
+        ends = sizes.select(*chunk, "messages", so_far.alias("next_offset"))
+        ends.write.parquet((target / _CHUNKS).path)
+
+        place = F.row_number().over(Window.partitionBy(*chunk).orderBy("turn")) - 1
+        queued.join(broadcast_if_small(_read_chunks(target)), chunk).select(
+            (F.col("next_offset") - F.col("messages") + place).alias("msg_offset"),
+            "msg_partition",
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("broker_time"),
-            *[name for name in _PUBLISHED if name in messages.columns],
-        )
-        target = segment(self.folder, number, batch)
-        target.create_once(lambda draft: rows.write.parquet(draft.path))
+            *published.columns,
+        ).write.mode("append").parquet(target.path)
+
+    def _next_offsets(self, last_segment: Folder) -> DataFrame:
+        """How many ``messages`` each partition has had. Only another writer's must be looked up."""
+        if (last_segment / _CHUNKS).exists():
+            ends = _read_chunks(last_segment)
+        else:
+            ends = self.read().withColumn("next_offset", F.col("msg_offset") + 1)
+        return ends.groupBy("msg_partition").agg(F.max("next_offset").alias("messages"))
 
     def _last_segment(self) -> int:
         segments = self.folder.children(_SEGMENT)
@@ -146,11 +213,6 @@ def archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(table_location(spark, data_dir, "topic_messages"))
 
 
-def segment(topic_folder: Folder, number: int, batch: str) -> Folder:
-    """The folder of a topic's segment; the first is number 1."""
-    return topic_folder / f"{_SEGMENT}{number:09d}-{batch}"
-
-
 def from_kafka_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()])
 
@@ -160,8 +222,15 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
     return messages.select(*[F.col(name).alias(_KAFKA_COLUMNS[name]) for name in present])
 
 
+def _read_chunks(segment: Folder) -> DataFrame:
+    return segment.spark.read.schema(_CHUNKS_SCHEMA).parquet((segment / _CHUNKS).path)
+
+
+def _segment_number(path: str) -> Column:
+    return F.regexp_extract(path, rf"/{_SEGMENT}(\d+)-[^/]+/[^/]+$", 1).try_cast("int")
+
+
 def _is_in_new_file(first_segment: int, since_ms: int) -> Column:
     """Spark applies this to the file listing, so the files that it skips are never opened."""
-    number = F.regexp_extract("_metadata.file_path", rf"/{_SEGMENT}(\d+)-[^/]+/[^/]+$", 1)
     is_recent = F.unix_millis("_metadata.file_modification_time") >= since_ms
-    return F.coalesce(number.try_cast("int") >= first_segment, is_recent)
+    return F.coalesce(_segment_number("_metadata.file_path") >= first_segment, is_recent)

@@ -4,19 +4,24 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motewatch import defaults
-from motewatch.functions.times import seconds
+from motewatch.functions.times import Period, seconds, slot_number
 from motewatch.operators.alerts import HIGH_PM25, AlertRule, anomalies
-from motewatch.operators.offsets import split_at
 from motewatch.operators.records import message_readings
-from motewatch.operators.statistics import country_statistics, watermarked
+from motewatch.operators.sizing import broadcast_if_small
+from motewatch.operators.statistics import (
+    country_statistics,
+    merge_windows,
+    named_statistics,
+    watermarked,
+)
 from motewatch.schemas import ANOMALIES, WINDOW_STATS, ResultTable
 from motewatch.sinks.serving import Mirror
-from motewatch.sinks.warehouse import Warehouse
+from motewatch.sinks.warehouse import Rebuild, Warehouse
 from motewatch.sources.lookup import read_lookup
 from motewatch.sources.topics import Start, Topic
 from motewatch.streaming.runner import BatchHandler, await_all, await_any, fan_out, start_batches
@@ -70,39 +75,62 @@ class Application:
     def start_statistics(self) -> StreamingQuery:
         """Emit each window once, when the watermark reaches its end."""
         readings = self._readings(STATISTICS_STREAM)
-        if self.max_clock_lead is not None:
-            lead = F.unix_seconds("event_time") - F.unix_seconds("broker_time")
-            readings = readings.where(lead <= seconds(self.max_clock_lead))
+        readings = readings.where(self._is_credible("event_time", "broker_time"))
+        handle = store_then_mirror(WINDOW_STATS, self.warehouse, self.mirror)
+        if rebuild := self.warehouse.current().rebuild():
+            readings = self._not_late_for(rebuild, readings)
+            handle = fan_out(partial(self._carry_on, rebuild))
         readings = watermarked(readings, self.watermark_delay)
         closed = country_statistics(readings, self._countries(), self.window)
-        return self._start(STATISTICS_STREAM, closed, WINDOW_STATS, self.statistics_every)
+        return self._start(STATISTICS_STREAM, closed, handle, self.statistics_every)
 
     def start_alerts(self) -> StreamingQuery:
         alerts = anomalies(self._readings(ALERTS_STREAM), self._countries(), self.rule)
-        return self._start(ALERTS_STREAM, alerts, ANOMALIES, self.alerts_every)
+        handle = store_then_mirror(ANOMALIES, self.warehouse, self.mirror)
+        return self._start(ALERTS_STREAM, alerts, handle, self.alerts_every)
+
+    def _is_credible(self, time: str, arrival: str) -> Column:
+        if self.max_clock_lead is None:
+            return F.lit(True)
+        return F.unix_seconds(time) - F.unix_seconds(arrival) <= seconds(self.max_clock_lead)
+
+    def _not_late_for(self, rebuild: Rebuild, readings: DataFrame) -> DataFrame:
+        """The readings whose windows the rebuild's messages would have left open."""
+        credible = rebuild.windows.where(self._is_credible("window_start", "last_arrival"))
+        newest = credible.agg(F.max(F.unix_seconds("window_start"))).first()[0]
+        if newest is None:
+            return readings
+        window_end = (slot_number("event_time", self.window) + 1) * seconds(self.window)
+        return readings.where(window_end > newest - seconds(self.watermark_delay))
+
+    def _carry_on(self, rebuild: Rebuild, closed: DataFrame, label: str) -> None:
+        """Merge the windows that the rebuild has begun into their rows, and append the others."""
+        stored, ends = self.warehouse.table(WINDOW_STATS), broadcast_if_small(rebuild.windows)
+        begun, others = (closed.join(ends, "window_end", how) for how in ("left_semi", "left_anti"))
+
+        def merge(rows: DataFrame) -> DataFrame:
+            return named_statistics(merge_windows(rows.unionByName(begun)), self._countries())
+
+        if period := Period.spanned_by(begun, "window_end"):
+            stored.revise(period, merge, f"{label}-merged")
+            self.mirror.revise(WINDOW_STATS, period, stored.read(period), f"{label}-merged")
+        stored.append(others, label)
+        self.mirror.append(WINDOW_STATS, others, label)
 
     def _readings(self, stream: str) -> DataFrame:
         return message_readings(self._messages(stream), keep=["broker_time"])
 
     def _messages(self, stream: str) -> DataFrame:
         """The topic from ``start``, or after a rebuild from where that left off."""
-        checkpoint = self.warehouse.checkpoint(stream)
-        ends = self.warehouse.current().rebuilt_through()
-        if ends is None:
-            return self.topic.subscribe(checkpoint, self.start)
-        _, unseen = split_at(self.topic.subscribe(checkpoint, Start.EARLIEST), ends)
-        return unseen
+        if rebuild := self.warehouse.current().rebuild():
+            return self.topic.subscribe_after(rebuild.mark)
+        return self.topic.subscribe(self.warehouse.checkpoint(stream), self.start)
 
     def _countries(self) -> DataFrame:
         return read_lookup(self.warehouse.root.spark, self.lookup_path)
 
     def _start(
-        self, stream: str, rows: DataFrame, table: ResultTable, every: timedelta
+        self, stream: str, rows: DataFrame, handle: BatchHandler, every: timedelta
     ) -> StreamingQuery:
-        return start_batches(
-            rows,
-            store_then_mirror(table, self.warehouse, self.mirror),
-            self.warehouse.checkpoint(stream),
-            every if self.live else None,
-            name=stream,
-        )
+        checkpoint = self.warehouse.checkpoint(stream)
+        return start_batches(rows, handle, checkpoint, every if self.live else None, name=stream)

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from motewatch.folders import Folder, cut_lineage
-from motewatch.functions.times import slot_number
+from motewatch.functions.times import MICROSECOND, slot_number
 from motewatch.operators.records import sensor_sightings
-from motewatch.sinks.parquet import AppendTable, UpsertTable, id_band
+from motewatch.sinks.parquet import AppendTable, UpsertTable
 from motewatch.streaming.runner import start_batches
 
 _NOTICE = "sensor_id bigint, last_heard timestamp, heard_again timestamp"
@@ -37,7 +37,7 @@ class SilenceWatch:
     @property
     def last_heard(self) -> UpsertTable:
         schema = T.StructType.fromDDL(_LAST_HEARD)
-        return UpsertTable(self.folder / "last_heard", schema, id_band("sensor_id"), _latest_times)
+        return UpsertTable(self.folder / "last_heard", schema, _latest_times)
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         sightings = sensor_sightings(messages)
@@ -55,18 +55,24 @@ class SilenceWatch:
         ends = [F.min("broker_time").alias("first_heard"), F.max("broker_time").alias("last_heard")]
         spans = cut_lineage(slots.agg(*ends).drop("slot"))
         # The memory goes last, so that a retry draws its notices from the same one.
-        self.notices.append(self._due(spans, self.last_heard.read()), label)
+        self.notices.append(self._due(spans, self.last_heard.read_unresolved()), label)
         self.last_heard.merge(spans.drop("first_heard"), label)
 
     def _due(self, spans: DataFrame, remembered: DataFrame) -> DataFrame:
         """The silences that end in this batch, or that have outlasted the limit since the last."""
-        timeline = spans.unionByName(remembered, allowMissingColumns=True)
         heard, is_old = F.unix_micros("last_heard"), F.col("first_heard").isNull()
-        clock, old_clock = timeline.agg(F.max(heard), F.max(F.when(is_old, heard))).first()
+        deadline = heard + self.limit // MICROSECOND
+        everything = spans.unionByName(remembered, allowMissingColumns=True)
+        clock, old_clock = everything.agg(F.max(heard), F.max(F.when(is_old, heard))).first()
+
+        # Only the sensors that were heard or have just run out of time are sorted, not the fleet.
+        expiring = remembered.where((deadline >= old_clock) & (deadline < clock))
+        concerned = spans.select("sensor_id").union(expiring.select("sensor_id")).distinct()
+        before = _latest_times(remembered.join(concerned, "sensor_id", "left_semi"))
+        timeline = spans.unionByName(before, allowMissingColumns=True)
 
         in_order = Window.partitionBy("sensor_id").orderBy("last_heard", "first_heard")
         heard_again = F.lead(F.coalesce("first_heard", "last_heard")).over(in_order)
-        deadline = heard + self.limit // timedelta(microseconds=1)
         has_ended = F.unix_micros("heard_again") > deadline
         is_open = F.col("heard_again").isNull() & (deadline < clock)
         was_noticed = is_old & (deadline < old_clock)
@@ -74,6 +80,5 @@ class SilenceWatch:
         return linked.where(has_ended | (is_open & ~was_noticed))
 
 
-def _latest_times(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.unionByName(changes)
-    return both.groupBy("sensor_id").agg(F.max("last_heard").alias("last_heard"))
+def _latest_times(times: DataFrame) -> DataFrame:
+    return times.groupBy("sensor_id").agg(F.max("last_heard").alias("last_heard"))

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motewatch.folders import Folder
-from motewatch.functions.times import utc_day
 from motewatch.functions.values import all_filled
 from motewatch.operators.readings import finite
 from motewatch.operators.records import with_event_time
 from motewatch.operators.statistics import merge_windows, per_window
-from motewatch.sinks.parquet import UpsertTable, id_band, replace_by
+from motewatch.sinks.parquet import UpsertTable, replace_by
 from motewatch.streaming.runner import BatchHandler, fan_out, start_batches
 
 _PROFILE = ("country", "latitude", "longitude", "sensor_type")
@@ -34,8 +33,7 @@ class UpsertStream:
 
 def revised_windows(windows: DataFrame, keys: Sequence[str], folder: Folder) -> UpsertStream:
     """Show a windowed aggregation at once, open windows included, and revise rows that change."""
-    combine = replace_by("window_start", *keys)
-    table = UpsertTable(folder, windows.schema, utc_day("window_start"), combine)
+    table = UpsertTable(folder, windows.schema, replace_by("window_start", *keys))
     return UpsertStream(windows, table, fan_out(table.merge))
 
 
@@ -43,13 +41,13 @@ def live_statistics(readings: DataFrame, folder: Folder) -> UpsertStream:
     """Window statistics that a reading revises however late it comes.
 
     Without a watermark, a state store would grow for ever. So the table itself is the state: each
-    batch is aggregated alone and merged into the days that it touches.
+    batch is aggregated alone, and its figures are merged with earlier ones when they are read.
     """
 
     def summarise(batch: DataFrame) -> DataFrame:
         return per_window(finite(batch, "event_time")).drop("window_end")
 
-    table = UpsertTable(folder, summarise(readings).schema, utc_day("window_start"), merge_windows)
+    table = UpsertTable(folder, summarise(readings).schema, merge_windows)
     merge = fan_out(table.merge)
     return UpsertStream(readings, table, lambda batch, label: merge(summarise(batch), label))
 
@@ -69,12 +67,7 @@ def sensor_registry(records: DataFrame, folder: Folder) -> UpsertStream:
         "location.*",
         F.col("sensor.sensor_type.name").alias("sensor_type"),
     )
-    table = UpsertTable(
-        folder,
-        sightings.schema,
-        id_band("sensor_id"),
-        lambda stored, changes: _registry_entries(stored.unionByName(changes)),
-    )
+    table = UpsertTable(folder, sightings.schema, _registry_entries)
     identified = sightings.where(all_filled("sensor_id", "last_seen"))
     return UpsertStream(identified, table, table.merge)
 

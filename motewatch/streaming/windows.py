@@ -19,7 +19,13 @@ from motewatch.operators.devices import device_readings
 from motewatch.operators.enrich import with_country
 from motewatch.operators.readings import finite, is_plausible, located, pm25
 from motewatch.operators.records import message_readings
-from motewatch.operators.statistics import per_window, watermarked, with_window_bounds
+from motewatch.operators.statistics import (
+    CLOCK,
+    CLOCK_LEAD,
+    per_window,
+    watermarked,
+    with_window_bounds,
+)
 
 # Start a stream of ``incidents`` under this setting. Each task then merges its own alerts into
 # sessions before the shuffle, instead of sending all those of the busiest country to one task.
@@ -43,7 +49,7 @@ def sliding_region_means(
     if length % step:
         raise ValueError(f"a window of {length} is not a whole number of steps of {step}")
     regional = watermarked(with_country(pm25(readings), countries), delay)
-    steps = regional.groupBy(F.window("event_time", interval(step)), "region").agg(
+    steps = regional.groupBy(F.window(CLOCK, interval(step)), "region").agg(
         F.sum("value").alias("total"), F.max("value").alias("peak"), F.count("*").alias("samples")
     )
     windows = steps.groupBy(F.window("window", interval(length), interval(step)), "region").agg(
@@ -51,7 +57,7 @@ def sliding_region_means(
         F.max("peak").alias("max_val"),
         F.sum("samples").alias("sample_count"),
     )
-    return with_window_bounds(windows)
+    return with_window_bounds(windows, CLOCK_LEAD)
 
 
 def incidents(
@@ -61,7 +67,7 @@ def incidents(
 ) -> DataFrame:
     """Each country's alerts, grouped until a pause longer than ``quiet`` ends the incident."""
     sessions = watermarked(anomalies, delay).groupBy(
-        "country", F.session_window("event_time", interval(quiet))
+        "country", F.session_window(CLOCK, interval(quiet))
     )
     return sessions.agg(
         F.min("event_time").alias("first_alert"),

@@ -1,4 +1,4 @@
-"""Variants of the archive that jobs must cope with: an empty one and a roughened one."""
+"""Variants of the archive that jobs must cope with: empty, roughened, or with a reset clock."""
 
 import random
 from pathlib import Path
@@ -6,7 +6,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from motewatch.functions.times import utc
 from motewatch.sources.archive import TABLES
+from tests import samples
 
 # Per table, the columns that are never null.
 _FILLED = {
@@ -50,6 +52,22 @@ def write_empty(source: Path, target: Path) -> Path:
     return target
 
 
+def write_with_reset_clock(source: Path, target: Path) -> Path:
+    """Add made-up readings from a clock that was reset to just before 1970."""
+    minutes = (utc("1969-12-31 23:00") - samples.START).total_seconds() / 60
+    records = [samples.record(1, minutes, 200, metric=metric) for metric in ("P2", "humidity")]
+    added = {
+        "topic_messages": [samples.message(text, -n) for n, text in enumerate(records, start=1)],
+        "sensor_readings": [samples.reading(minutes, 200.0)],
+        "stored_anomalies": [samples.reading(minutes, 200.0, alert="HIGH_PM25")],
+    }
+    for name in TABLES:
+        original = pq.read_table(source / f"{name}.parquet")
+        extra = pa.Table.from_pylist(added.get(name, []), original.schema)
+        pq.write_table(pa.concat_tables([original, extra]), target / f"{name}.parquet")
+    return target
+
+
 def write_roughened(source: Path, target: Path) -> Path:
     """Shuffle the rows, blank out values, repeat rows, and give one key a third of them."""
     chance = random.Random(7)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from motewatch import schemas
+from motewatch.functions.times import Period
 from motewatch.maintenance.rebuild import rebuild
 from motewatch.operators.records import message_readings
 from motewatch.schemas import ANOMALIES, WINDOW_STATS
@@ -63,6 +64,10 @@ def send(inbox, readings, metric="P2"):
     inbox.add(message(record(1, minute, value, metric=metric)) for minute, value in readings)
 
 
+def rebuild_for(application):
+    rebuild(application.topic, application.lookup_path, application.warehouse, application.mirror)
+
+
 def row_counts(application, table):
     return application.warehouse.table(table).read().count(), application.mirror.read(table).count()
 
@@ -185,16 +190,44 @@ def test_a_rebuild_leaves_nothing_of_the_old_contents(application, inbox):
     send(inbox, [(0, 1)], metric=None)
     application.run()
     for _ in range(2):
-        messages = application.topic.read()
-        rebuild(messages, application.lookup_path, application.warehouse, application.mirror)
+        rebuild_for(application)
         assert row_counts(application, WINDOW_STATS) == (3, 2)
         assert row_counts(application, ANOMALIES) == (1, 1)
 
 
-def test_the_streams_carry_on_exactly_where_a_rebuild_left_off(application, inbox):
-    inbox.add([message(record(1, 0, 200), offset=7)])
-    messages = application.topic.read()
-    inbox.add([message(record(2, 0, 200), offset=8), message(record(3, 0, 200), msg_partition=1)])
-    rebuild(messages, application.lookup_path, application.warehouse, application.mirror)
-    await_all(replace(application, start=Start.LATEST).start_alerts())
-    assert_same_rows(application.mirror.read(ANOMALIES).select("sensor_id"), [(1,), (2,), (3,)])
+@pytest.mark.parametrize("mirror", ["folder", "database"])
+def test_the_streams_carry_on_exactly_where_a_rebuild_left_off(spark, application, inbox, mirror):
+    if mirror == "database":
+        application = replace(application, mirror=samples.embedded_database(spark))
+    send(inbox, [(0, 10), (115, 10), (120, 200), (120, 200)])
+    rebuild_for(application)
+    # The first of these is late, since the rebuild has seen a reading two hours after it.
+    send(inbox, [(0, 30), (115, 30), (125, 300), (200, 1)])
+    run_with_retry(application.start_statistics, application.warehouse.checkpoint("windowed_stats"))
+    alerts = replace(application, start=Start.LATEST).start_alerts()
+    await_all(alerts)
+
+    expected = [(at(0), 10.0, 1), (at(115), 20.0, 2), (at(120), 200.0, 2), (at(125), 300.0, 1)]
+    stored = application.warehouse.table(WINDOW_STATS).read()
+    assert_same_rows(stored.select("window_start", "avg_val", "sample_count"), expected)
+    assert_same_rows(application.mirror.read(WINDOW_STATS), stored)
+    assert row_counts(application, ANOMALIES) == (3, 3)
+    assert sum(progress.numInputRows for progress in alerts.recentProgress) == 4
+
+
+def test_a_clock_far_ahead_in_a_rebuild_can_be_kept_from_closing_windows(application, inbox):
+    guarded = replace(application, max_clock_lead=timedelta(minutes=20))
+    send(inbox, [(0, 1), (100_000, 1)])
+    rebuild_for(guarded)
+    send(inbox, [(1, 1), (20, 1)])
+    await_all(guarded.start_statistics())
+    stored = guarded.mirror.read(WINDOW_STATS).select("window_start", "sample_count")
+    assert_same_rows(stored, [(at(0), 2), (at(100_000), 1)])
+
+
+def test_the_last_second_of_the_calendar_leaves_periods_readable(application, inbox):
+    timed = record(1, 0, 5)
+    inbox.add(map(message, [timed, timed.replace("2024-01-01 00:00:00", "9999-12-31 23:59:59")]))
+    rebuild_for(application)
+    assert row_counts(application, WINDOW_STATS) == (2, 2)
+    assert application.mirror.read(WINDOW_STATS, Period(at(0), at(60))).count() == 1

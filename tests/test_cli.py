@@ -3,20 +3,24 @@
 import pytest
 
 from motewatch.cli import main
+from motewatch.maintenance.installation import FleetingCatalogWarning
+from motewatch.models.linear import UntrainedModelWarning
+from motewatch.schemas import COUNTRY
 from motewatch.streaming.silence import SilenceWatch
 from tests.comparing import assert_matches_statement, assert_same_rows
-from tests.samples import at, record
+from tests.samples import COUNTRIES, at, record, table
 
 
 def test_from_landed_files_to_the_dashboard(spark, tmp_path, capsys):
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed" / "poll.json").write_text(f"[{record(1, 0, 120)}, {record(2, 30, 8)}]")
-    (tmp_path / "lookup.csv").write_text("country_code,country_name,region\nDE,Germany,Europe\n")
+    table(spark, COUNTRIES, COUNTRY).write.parquet(f"{tmp_path}/countries")
     topic, serving = f"--topic={tmp_path}/topic", f"--serving={tmp_path}/serving"
     warehouse = [f"--warehouse={tmp_path}/warehouse", "--database=cli_test"]
-    settings = [topic, serving, *warehouse, f"--lookup={tmp_path}/lookup.csv", "--threshold=100"]
 
-    main(["setup", *warehouse])
+    with pytest.warns(FleetingCatalogWarning):
+        main(["setup", *warehouse, f"--countries={tmp_path}/countries"])
+    settings = [topic, serving, *warehouse, capsys.readouterr().out.strip(), "--threshold=100"]
     main(["publish", f"--landed={tmp_path}/landed", topic, f"--state={tmp_path}/state", "--once"])
     main(["replay", topic, f"--state={tmp_path}/replay"])
     assert '{"id":2,' in capsys.readouterr().out
@@ -39,6 +43,9 @@ def test_from_landed_files_to_the_dashboard(spark, tmp_path, capsys):
     main(["rebuild", *settings])
     assert spark.table("cli_test.iot_window_stats").count() == 2
 
+    main(["retain", *warehouse, serving, f"--archive={tmp_path}/old", "--cut-off=2024-01-01T00:10"])
+    assert spark.read.parquet(f"{tmp_path}/old/iot_window_stats").count() == 1
+
 
 def test_device_requests_are_published_or_refused(spark, data_root, tmp_path):
     requests = f"{data_root}/sf0.001/device_requests.parquet"
@@ -60,7 +67,16 @@ def test_a_job_runs_with_its_settings(spark, data_root, capsys):
     assert "humidity" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["decode_records", "--metric=P1"]])
+def test_a_date_can_be_set_and_an_untrained_model_says_so(spark, data_root):
+    arguments = [f"--data={data_root}/sf0.001", "--set=learn_before=1990-01-01", "--show=1"]
+    with pytest.warns(UntrainedModelWarning):
+        main(["run", "pm25_forecast", *arguments])
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [["no_such_job"], ["decode_records", "--metric=P1"], ["alert_risk", "--set=learn_before=x"]],
+)
 def test_a_wrong_job_or_setting_is_refused(arguments):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--data=anywhere"])

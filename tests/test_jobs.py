@@ -74,6 +74,26 @@ def test_a_second_run_into_the_same_folder_changes_nothing(spark, data_root, tmp
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+def test_a_new_input_is_added_to_what_an_earlier_one_left(spark, data_root, tmp_path):
+    jobs = ["stats_merge_upsert", "readings_upsert", "snapshot_publish", "keyed_publish"]
+    jobs += ["device_payloads", "parquet_append_sink", "jdbc_append_sink", "serving_table_scan"]
+    jobs += ["catalog_tables", "anomaly_total", "stream_live_stats"]
+    empty = archives.write_empty(data_root / "sf0.001", tmp_path)
+    for job in jobs:
+        JOBS[job](spark, empty, f"{tmp_path}/{job}")
+        found = JOBS[job](spark, data_root / "sf0.001", f"{tmp_path}/{job}")
+        assert_matches_statement(found, job, data_root / "sf0.001")
+
+
+def test_streams_keep_readings_from_before_1970(spark, data_root, tmp_path):
+    jobs = ["stream_window_stats", "stream_application", "stream_checkpoint_resume"]
+    jobs += ["stream_combined_climate", "stream_sliding_stats", "stream_fog_alerts"]
+    jobs += ["stream_alert_incidents"]
+    data_dir = archives.write_with_reset_clock(data_root / "sf0.001", tmp_path)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda job: check(spark, job, "archive", data_dir), jobs))
+
+
 @pytest.mark.parametrize(
     "job", ["country_series", "region_series", "recent_anomalies", "top_countries"]
 )

@@ -36,7 +36,7 @@ def test_late_readings_correct_written_windows_once(spark, folder):
     )
     late = samples.readings(spark, [reading(1, 50.0, country=None), reading(10, 7.0)])
     for _ in range(2):
-        merged.import_history(history)
+        merged.import_history(history, "history")
         merged.merge(late, "late")
     assert_same_rows(
         merged.table.read(),

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from motewatch.folders import Folder, cut_lineage, output_folder, shared_folder
 from motewatch.functions.times import Period
+from motewatch.maintenance.retention import Retention
 from motewatch.schemas import ANOMALIES, WINDOW_STATS
 from motewatch.sinks.generations import Generations
 from motewatch.sinks.parquet import AppendTable, UpsertTable, replace_by
 from motewatch.sinks.serving import FolderMirror, reload_mirror
-from motewatch.sinks.warehouse import Warehouse
+from motewatch.sinks.warehouse import Contents, Warehouse
 from tests import samples
 from tests.comparing import assert_same_rows
 from tests.samples import at, embedded_database
@@ -85,6 +86,16 @@ class TestAppendTable:
         assert table.read_days([date(2024, 1, 1), date.max, None], margin=1).count() == 3
         assert_same_rows(table.read_last_day(), anomalies(spark, 4 * DAY_MINUTES))
 
+    def test_compaction_keeps_rows_and_labels_even_if_interrupted(self, spark, table, monkeypatch):
+        rows = anomalies(spark, 0, DAY_MINUTES)
+        for batch in "ab":
+            table.append(rows, batch)
+        with failing_to_move("day=2024-01-02", monkeypatch):
+            table.compact()
+        table.append(rows, "b")
+        assert_same_rows(table.read(), rows.union(rows))
+        assert len(table.read().inputFiles()) == 2 and len(table.superseded()) == 1
+
 
 class TestUpsertTable:
     @pytest.fixture
@@ -93,9 +104,9 @@ class TestUpsertTable:
 
     @pytest.fixture
     def table(self, folder, rows):
-        return UpsertTable(folder, rows().schema, F.floor(F.col("key") / 10), replace_by("key"))
+        return UpsertTable(folder, rows().schema, replace_by("key"))
 
-    def test_a_merge_rewrites_only_what_it_touches_and_only_once(self, table, rows, folder):
+    def test_a_merge_replaces_rows_by_key_and_only_once(self, table, rows, folder):
         table.merge(rows((1, "a"), (2, "b"), (11, "c"), (None, "d")), "load-1")
         before = files_in(folder)
         table.merge(rows((2, "B"), (None, "D"), (21, "e")), "load-2")
@@ -104,15 +115,26 @@ class TestUpsertTable:
 
         assert_same_rows(table.read(), [(1, "a"), (2, "B"), (11, "c"), (None, "D"), (21, "e")])
         assert before < files_in(folder)
-        assert not any("part=1" in path.parts for path in files_in(folder) - before)
-        assert len(table.superseded()) == 2
 
-    def test_the_next_merge_finishes_an_interrupted_one_first(self, table, rows, monkeypatch):
-        with failing_to_move("part=1", monkeypatch):
-            table.merge(rows((1, "a"), (11, "b"), (12, "c")), "load-1")
-        table.merge(rows((11, "B")), "load-2")
-        table.merge(rows((1, "a"), (11, "b"), (12, "c")), "load-1")
-        assert_same_rows(table.read(), [(1, "a"), (11, "B"), (12, "c")])
+    def test_a_merge_that_died_before_its_commit_can_be_repeated(self, table, rows, monkeypatch):
+        table.merge(rows((1, "a")), "load-1")
+        with failing_to_move((table.folder / "head").children()[0].name, monkeypatch):
+            table.merge(rows((1, "A")), "load-2")
+        assert_same_rows(table.read(), [(1, "a")])
+        table.merge(rows((1, "A")), "load-2")
+        assert_same_rows(table.read(), [(1, "A")])
+
+    def test_small_loads_neither_rewrite_a_big_one_nor_pile_up(self, spark, table):
+        def load(start, end):
+            keys = spark.range(start, end, numPartitions=1).select(F.col("id").cast("int"))
+            table.merge(keys.toDF("key").withColumn("text", F.md5(F.hex("key"))), f"from-{start}")
+
+        load(0, 20_000)
+        for start in range(1, 1_200, 100):
+            load(start, start + 100)
+        written = spark.read.parquet(f"{table.folder.path}/runs/*").count()
+        assert table.read().count() == 20_000 and written - 20_000 <= 3 * 1_200
+        assert len(table.read().inputFiles()) <= 7 and table.superseded()
 
     def test_a_failed_write_can_be_tried_again(self, table, rows):
         failing = rows((1, "a")).withColumn("text", F.raise_error("task failed").cast("string"))
@@ -144,6 +166,12 @@ class TestMirrors:
             mirror.read(ANOMALIES, Period(at(10), at(20))), anomalies(spark, 10, 15, 20)
         )
 
+    def test_a_revision_replaces_only_its_period(self, spark, mirror):
+        mirror.append(ANOMALIES, anomalies(spark, 0, 10, 20, 30), "a")
+        for _ in range(2):
+            mirror.revise(ANOMALIES, Period(at(10), at(20)), anomalies(spark, 15), "b")
+        assert_same_rows(mirror.read(ANOMALIES), anomalies(spark, 0, 15, 30))
+
     def test_a_reload_replaces_both_outputs(self, spark, mirror, folder):
         reload_mirror(mirror, ANOMALIES, anomalies(spark, 0, None, None), folder / "rejects")
         rejected = reload_mirror(mirror, ANOMALIES, anomalies(spark, 5, None), folder / "rejects")
@@ -208,6 +236,32 @@ class TestWarehouse:
         assert old_files < files_in(warehouse.root)
         assert len(Generations(warehouse.root).retired()) == 1
 
+    def test_declared_tables_follow_a_replacement_and_skip_other_days(self, spark, warehouse):
+        rows = anomalies(spark, 1, DAY_MINUTES, None)
+        warehouse.table(ANOMALIES).append(anomalies(spark, 0), "a")
+        warehouse.declare()
+        warehouse.replace(lambda new: new.table(ANOMALIES).append(rows, "a"))
+        assert spark.table(f"{warehouse.database}.{ANOMALIES.name}").count() == 3
+
+        six_hours = warehouse.by_name(ANOMALIES, Period(at(0), at(360)))
+        assert_same_rows(six_hours, anomalies(spark, 1))
+        plan = six_hours._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(day" in plan
+
+    def test_an_interrupted_expiry_archives_each_row_once(self, spark, warehouse, monkeypatch):
+        mirror, archive = FolderMirror(warehouse.root / "serving"), Contents(warehouse.root / "old")
+        retention = Retention(warehouse, mirror, archive)
+        warehouse.table(ANOMALIES).append(anomalies(spark, -DAY_MINUTES, 0, 0, 10), "a")
+        mirror.append(ANOMALIES, warehouse.table(ANOMALIES).read(), "a")
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(FolderMirror, "revise", None)
+            retention.apply(at(10))
+        retention.apply(at(10))
+
+        assert_same_rows(archive.table(ANOMALIES).read(), anomalies(spark, -DAY_MINUTES, 0, 0))
+        for kept in (warehouse.table(ANOMALIES).read(), mirror.read(ANOMALIES)):
+            assert_same_rows(kept, anomalies(spark, 10))
+
     def test_a_failed_replacement_leaves_the_old_tables_in_use(self, spark, warehouse):
         def fill_halfway(new):
             new.table(ANOMALIES).append(anomalies(spark, 1), "a")
