@@ -105,7 +105,8 @@ def test_many_shards_learn_junk_made_of_unseen_words(spark):
         return " ".join(words[:1] * 40) if seed % 2 else "!! ".join(words).upper()
 
     rows = [(prose(n, 40), 1.0) for n in range(300)] + [(junk(n), 0.0) for n in range(300, 400)]
-    model = train_quality(spark.createDataFrame(rows, "text string, label double"), shard_bytes=30_000)
+    examples = spark.createDataFrame(rows, "text string, label double")
+    model = train_quality(examples, shard_bytes=30_000)
     texts = [prose(1_000, 40), junk(1_001), junk(1_002), None]
     scores = [row.score for row in sorted(score_quality(table(spark, texts), model).collect())]
     assert scores[0] > 0.8 and max(scores[1:3]) < 0.2

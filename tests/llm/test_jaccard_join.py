@@ -76,6 +76,7 @@ def test_pairs_at_the_threshold_share_a_label_as_often_as_promised(forest):
 def test_prefixes_shorten_only_where_the_trie_is_sparse(spark):
     sparse, crowded = 1 << 12, 2 << 12
     labels = [sparse, sparse + 64, *[crowded] * 5, crowded + 1, crowded + 64, crowded + 65]
-    sets = spark.createDataFrame(enumerate([one] for one in labels), "member long, labels array<long>")
+    rows = [(member, [label]) for member, label in enumerate(labels)]
+    sets = spark.createDataFrame(rows, "member long, labels array<long>")
     sizes = {row.member: row.size for row in Forest().shared_nodes(sets).collect()}
     assert sizes == {0: 2, 1: 2, **dict.fromkeys(range(2, 7), 5), 8: 2, 9: 2}

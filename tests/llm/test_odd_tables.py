@@ -20,7 +20,8 @@ from motewatch.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import edited, prose, table
 
 ODD_ROWS = [(1, None), (2, ""), (3, prose(3, 50)), (3, prose(3, 50)), (3, prose(4, 50))]
-ODD_ROWS += [(None, None), (None, prose(5, 50)), (-(2**63), " \n\x00"), (2**63 - 1, prose(6, 80_000))]
+ODD_ROWS += [(None, None), (None, prose(5, 50)), (-(2**63), " \n\x00")]
+ODD_ROWS += [(2**63 - 1, prose(6, 80_000))]
 
 # Names that the operators use for themselves, and one that needs quoting.
 CLASHING = ["doc", "row", "start", "end", "bytes", "label", "member", "turn", "marks", "a.b c"]

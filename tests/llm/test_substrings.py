@@ -129,7 +129,8 @@ def test_chunk_removal_equals_a_walk_over_the_chunks(spark, small_corpus):
 
 def test_passages_of_fifty_words_are_caught_and_other_text_stays(spark):
     passages = [prose(seed, 50) for seed in range(300)]
-    texts = [f"{prose(1000 + n, 40)} {one} {prose(2000 + n, 40)}" for n, one in enumerate(passages * 2)]
+    numbered = enumerate(passages * 2)
+    texts = [f"{prose(1000 + n, 40)} {one} {prose(2000 + n, 40)}" for n, one in numbered]
     for doc_id, row in by_id(remove_repeated_chunks(table(spark, texts))).items():
         assert (row.n_removed > 0) == (doc_id >= len(passages))
         assert row.kept.startswith(row.text[:150]) and row.kept.endswith(row.text[-150:])
