@@ -86,28 +86,35 @@ class RunIndex:
 
 
 def _suffix_array(symbols: np.ndarray, terminators: np.ndarray) -> np.ndarray:
-    """Sort suffixes by prefix doubling. Terminators come first, in the order of their texts."""
+    """Sort suffixes by ever longer prefixes. Terminators come first, in the order of their texts.
+
+    A step sorts by as many ranks of the step before as fit into a number, and by two at least.
+    """
     size = len(symbols)
-    rank = symbols.astype(np.int64) + len(terminators)
+    place_bits, places = size.bit_length(), np.arange(size)
+    rank = symbols.astype(np.int32) + len(terminators)
     rank[terminators] = np.arange(len(terminators))
-    bits, depth = (size + 256).bit_length(), 1
+    keys, order = np.empty((2, size), np.int64)
+    ranks, highest, depth = np.zeros(size, np.int32), int(rank.max()), 1
     while True:
-        pairs = rank << bits
-        pairs[:-depth] |= rank[depth:]
-        order, pairs = _sorted(pairs, bits)
-        ranks = bounds_of(pairs[1:] != pairs[:-1])
-        if ranks[-1] == size - 1:
+        rank_bits = max(highest.bit_length(), 1)
+        fitting = (63 - place_bits) // rank_bits
+        keys[:] = rank
+        for ahead in range(depth, depth * max(fitting, 2), depth):
+            keys <<= rank_bits
+            keys[:-ahead] |= rank[ahead:]
+        if fitting >= 2:
+            # Sorting numbers that carry their place is several times faster than sorting places.
+            keys <<= place_bits
+            keys |= places
+            keys.sort()
+            np.bitwise_and(keys, (1 << place_bits) - 1, out=order)
+            keys >>= place_bits
+        else:
+            order = np.argsort(keys)
+            keys = keys[order]
+        np.not_equal(keys[1:], keys[:-1], out=ranks[1:])
+        highest = int(np.cumsum(ranks, out=ranks)[-1])
+        if highest == size - 1:
             return order
-        rank[order], depth = ranks, 2 * depth
-
-
-def _sorted(pairs: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of pairs of ranks, and the pairs in that order."""
-    if 3 * bits > 63:
-        order = np.argsort(pairs)
-        return order, pairs[order]
-    # Sorting numbers that carry their place is several times faster than sorting places.
-    packed = pairs << bits
-    packed |= np.arange(len(pairs))
-    packed.sort()
-    return packed & ((1 << bits) - 1), packed >> bits
+        rank[order], depth = ranks, depth * max(fitting, 2)
