@@ -123,11 +123,6 @@ class TextBlock:
         limbs += remaining.view(np.uint64) * _GOLDEN
         return np.diff(bounds_of(mix(limbs))[bounds_of(counts)])
 
-    def window_hashes(self, width: int) -> np.ndarray:
-        """At each place, a 64-bit hash of the next ``width`` bytes, if the text has that many."""
-        limbs = mix(self.octets()[:-1] & _LOW_BYTES[min(width, 8)])
-        return combine(limbs, [*range(0, width - 8, 8), max(width - 8, 0)])
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, one to one."""

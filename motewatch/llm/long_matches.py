@@ -3,8 +3,8 @@
 A *window* is any ``min_bytes`` consecutive bytes of a text. No index could hold the corpus, so it
 is sharded in such a way that equal windows always meet:
 
-1. A window's *anchor* is its substring with the least hash. Equal windows have equal anchors, so
-   one whose anchor occurs nowhere else needs no further look.
+1. A window's *anchor* is the substring whose first bytes have the least hash. Equal windows have
+   equal anchors, so one whose anchor occurs nowhere else needs no further look.
 2. The others are sent *home*, to the region of text where their anchor occurs first. Neighbouring
    windows mostly have the same home and travel as one *stretch*.
 3. Each shard of homes is indexed, and its matching statistics mark the repeated windows.
@@ -18,13 +18,14 @@ import math
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motewatch.folders import store
-from motewatch.llm.blocks import TextBlock, owners, per_text, sliding_minimum, window_starts
+from motewatch.llm.blocks import TextBlock, owners, per_text, ranges, sliding_minimum
 from motewatch.llm.documents import document_key, whole_text
 from motewatch.llm.repeats import cut_spans, recurring
 from motewatch.llm.run_index import RunIndex
@@ -34,8 +35,9 @@ from motewatch.operators.sizing import broadcast_if_small, spread
 MIN_MATCH_BYTES = 100
 SHARD_BYTES = 256 * 1024
 
+_RANK_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HOMES_PER_SHARD = 16
-_WINDOW_LENGTHS_PER_STRETCH = 8
+_WINDOW_LENGTHS_PER_SECTION = 8
 _REPEATED, _UNDECIDED = 1, 2
 _ANCHOR_FIELDS = "anchored array<struct<start: int, end: int, anchor: long>>"
 _VERDICT_FIELDS = "doc struct<doc_id: long, variant: long>, start int, end int, bytes binary"
@@ -74,14 +76,27 @@ def remove_long_matches(
 
 def _anchor(block: TextBlock, min_bytes: int, anchor_bytes: int) -> list[pa.Array]:
     """Per text, the ranges of window starts that share an anchor, with the anchor's hash."""
-    hashes = block.window_hashes(anchor_bytes)
-    ranked = (hashes << 32) | np.arange(1, len(hashes) + 1, dtype=np.uint64)
-    least = sliding_minimum(ranked, min_bytes - anchor_bytes + 1).astype(np.uint32)
-    windows = window_starts(block.bounds, min_bytes)
-    chosen = np.zeros(len(hashes), np.uint32)
-    chosen[windows] = least[windows]
+    size = len(block.data)
+    ranked = block.octets()[:-1] << 8 * max(8 - anchor_bytes, 0)
+    ranked *= _RANK_MULTIPLIER
+    ranked.view("<u4")[::2] = np.arange(1, size + 1, dtype=np.uint32)
+    least = sliding_minimum(ranked, min_bytes - anchor_bytes + 1)
+    chosen = np.zeros(size, np.uint32)
+    chosen[: len(least)] = least.view("<u4")[::2]
+    too_late = np.minimum(np.diff(block.bounds), min_bytes - 1)
+    chosen[ranges(block.bounds[1:] - too_late, too_late)] = 0
+
     runs = block.runs(chosen)
-    return [block.span_lists(runs, anchor=hashes[chosen[runs.starts] - 1].view(np.int64))]
+    places = chosen[runs.starts].astype(np.int64) - 1
+    anchors = block.hashes(places, places + anchor_bytes).view(np.int64)
+
+    # Periodic text has the same anchor once per period. A few ranges show that it recurs.
+    echoes = np.zeros(len(anchors) + 1, bool)
+    echoes[1:-1] = (anchors[1:] == anchors[:-1]) & (runs.starts[1:] == runs.ends[:-1])
+    echoes[1:-1] &= np.diff(runs.starts // (_WINDOW_LENGTHS_PER_SECTION * min_bytes // 4)) == 0
+    cuts = np.flatnonzero(~(echoes & np.roll(echoes, 1)))
+    merged = block.spans(runs.starts[cuts[:-1]], runs.ends[cuts[1:] - 1])
+    return [block.span_lists(merged, anchor=anchors[cuts[:-1]])]
 
 
 def _stretches(
@@ -96,9 +111,11 @@ def _stretches(
         .withColumns({edge: F.col("base") + F.col(edge) for edge in ("start", "end")})
     )
     region = F.floor(F.col("first.start") / (shard_bytes / _HOMES_PER_SHARD))
-    section = F.floor(F.col("start") / (_WINDOW_LENGTHS_PER_STRETCH * min_bytes))
+    # Sections keep stretches short, and are laid out at home so that copies are cut alike.
+    offsets = F.col("first.start"), F.col("start") - F.col("first.start")
+    section = F.array(*(F.round(at / (_WINDOW_LENGTHS_PER_SECTION * min_bytes)) for at in offsets))
     homed = recurring(places, "anchor").withColumns(
-        {"home": F.xxhash64("first.doc", region), "section": section}
+        {"home": F.xxhash64("first.doc", region), "section": F.hash(section)}
     )
 
     together = ["doc", "base", "section", "home", "is_first"]
@@ -148,10 +165,17 @@ def _judge(shard: pa.Table, min_bytes: int) -> pa.Table:
     shard = shard.take(pc.sort_indices(places, keys, null_placement="at_start"))
     block = TextBlock.of(shard["bytes"].combine_chunks())
 
-    windows = window_starts(block.bounds, min_bytes)
+    # Further copies of a stretch would add nothing to the index, and share the second's verdict.
+    copies = pd.Series(block.texts().dictionary_encode().indices)
+    is_indexed = (copies.groupby(copies).cumcount() < 2).to_numpy()
+    indexed = TextBlock.of(block.texts().filter(is_indexed))
+    stand_in = pd.Series(np.cumsum(is_indexed) * is_indexed).groupby(copies).cummax().to_numpy() - 1
+    judged_at = ranges(indexed.bounds[stand_in], np.diff(block.bounds))
+
     verdict = np.zeros(len(block.data), np.uint8)
-    verdict[windows[shard["open"].to_numpy()[owners(block.bounds)[windows]]]] = _UNDECIDED
-    verdict[_repeats_earlier(block, min_bytes)] = _REPEATED
+    open_windows = (np.diff(block.bounds) - min_bytes + 1) * shard["open"].to_numpy()
+    verdict[ranges(block.bounds[:-1], open_windows)] = _UNDECIDED
+    verdict[_repeats_earlier(indexed, min_bytes)[judged_at]] = _REPEATED
 
     runs = block.runs(verdict)
     stretch, ends = owners(runs.bounds), runs.ends + min_bytes - 1
