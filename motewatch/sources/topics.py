@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from motewatch import schemas
 from motewatch.defaults import FEED_TOPIC, MAX_MESSAGE_BYTES
-from motewatch.folders import Folder, store
+from motewatch.folders import Folder, cut_lineage
 from motewatch.operators.sizing import broadcast_if_small, spread_if_small
 from motewatch.sources.archive import input_files, stream_parquet, table_location
 
@@ -172,7 +172,7 @@ class FolderTopic:
         published = messages.select(*[name for name in _PUBLISHED if name in messages.columns])
         key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)
         route = F.when(key.isNull(), F.col("turn")).otherwise(F.xxhash64(key))
-        queued = store(
+        queued = cut_lineage(
             published.withColumn("turn", F.monotonically_increasing_id())
             .withColumn("chunk", F.floor(F.col("turn") / _CHUNK_MESSAGES))
             .withColumn("msg_partition", F.pmod(route, F.lit(self.partitions)).cast("int"))
