@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motewatch.folders import store
+from motewatch.folders import cut_lineage, store
 
 EDGES_PER_BLOCK = 200_000
 
@@ -83,11 +83,12 @@ class HopGraph:
 
 def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, int]:
     """Number even ranges of the sorted edges as ``block``; a hub's edges may span several."""
-    edges = store(edges)
+    edges = cut_lineage(edges)
     block_count = max(1, math.ceil(edges.count() / edges_per_block))
     if block_count == 1:
         return edges.withColumn("block", F.lit(0)), block_count
     ranges = edges.repartitionByRange(block_count, "source", "target")
+    # Storing the blocks also resets the size estimate, which would otherwise grow with each pass.
     return store(ranges.withColumn("block", F.spark_partition_id())), block_count
 
 
@@ -101,7 +102,7 @@ def _local_components(blocks: DataFrame, seed: int) -> DataFrame:
         root = pd.Series(rank).groupby(component).transform("idxmax")
         return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": rank[root]})
 
-    return store(
+    return cut_lineage(
         blocks.groupBy("block").applyInPandas(solve, "node long, root long, rank long")
     )
 
