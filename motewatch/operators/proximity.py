@@ -2,7 +2,7 @@
 
 Sites are placed in nested cubes around the Earth's centre, and every search is an equi-join on a
 cube. Where sites are dense the cubes are smaller, so the work per site stays low even if one town
-holds a third of the network.
+holds a third of the network. The joins split such a town's cubes over many tasks.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motewatch.folders import cut_lineage
 from motewatch.functions.geo import EARTH_RADIUS_KM, SITE, arc_km, cartesian, chord_km
-from motewatch.operators.sizing import broadcast_if_few, spread
+from motewatch.operators.sizing import MAX_BROADCAST_ROWS, join_salted, spread
 
 CROWD = 24
 
@@ -61,10 +61,9 @@ def nearest_neighbours(sites: DataFrame, count: int, within_m: int) -> DataFrame
     others = placed.withColumnsRenamed({name: f"neighbour_{name}" for name in points.columns})
     chord = F.sqrt(_sum_of_squares([F.col(axis) - F.col(f"neighbour_{axis}") for axis in _AXES]))
     metres = arc_km(chord) / _METRE_KM
-    # Spark's size estimates overlook that rows were exploded, so it must not choose to broadcast.
+    searched = _with_cubes_in_reach(searches, "cube", F.col("reach"), side)
     candidates = (
-        _with_cubes_in_reach(searches, "cube", F.col("reach"), side)
-        .join(others.hint("merge"), ["level", "cube"])
+        join_salted(others, searched, ["level", "cube"])
         .where((chord <= F.col("reach")) & (F.array(*SITE) != F.array(*_NEIGHBOUR)))
         .withColumn("distance_m", F.floor(metres + 0.5).cast("int"))
         .where(F.col("distance_m") <= within_m)
@@ -101,7 +100,8 @@ class RadiusIndex:
     and looks into it only if the circle's edge runs through it.
 
     ``totals`` names the columns of ``targets`` to return, each with the aggregate that sums it up
-    for a patch. Searches only match targets with equal ``keys``.
+    for a patch. Searches only match targets with equal ``keys``. A layer of the index is broadcast
+    if it has at most ``max_broadcast_rows``, and is otherwise salted where searches crowd.
     """
 
     def __init__(
@@ -110,11 +110,12 @@ class RadiusIndex:
         radius_km: float,
         totals: Mapping[str, Callable[[str], Column]],
         keys: Sequence[str] = (),
+        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     ) -> None:
         self._radius_km = radius_km
         self._totals = dict(totals)
         self._keys = list(keys)
-        self._layers: list[DataFrame] = []
+        self._layers: list[_Layer] = []
 
         remaining = targets.select(*keys, *totals, *SITE).withColumns(cartesian())
         for depth in range(1, _MAX_DEPTH + 1):
@@ -126,13 +127,13 @@ class RadiusIndex:
             )
             patches = cut_lineage(self._summarise(placed).where(F.col("size") > CROWD))
             if depth == _MAX_DEPTH or patches.isEmpty():
-                singles = self._singly(placed)
-                self._layers.append(_for_crowds(singles) if depth > 1 else singles.hint("merge"))
+                self._layers.append(_Layer(self._singly(placed), max_broadcast_rows))
                 break
             same_cube = [*keys, "cube"]
             scattered = placed.join(patches, same_cube, "left_anti")
             remaining = cut_lineage(placed.join(patches, same_cube, "left_semi"))
-            self._layers.append(_for_crowds(self._singly(scattered).unionByName(patches)))
+            entries = self._singly(scattered).unionByName(patches)
+            self._layers.append(_Layer(entries, max_broadcast_rows))
 
     def search(
         self, sites: DataFrame, where: Column | None = None, any_per: Sequence[str] = ()
@@ -154,7 +155,7 @@ class RadiusIndex:
         pending = _with_cubes_in_reach(points, "parent", limit, _side(self._radius_km, depth=0))
         found = []
         for layer in self._layers:
-            met = pending.join(layer, [*self._keys, "parent"])
+            met = layer.meet(pending, [*self._keys, "parent"])
             if where is not None:
                 met = met.where(where)
             inside = met.where(farthest <= limit**2)
@@ -187,10 +188,17 @@ class RadiusIndex:
         )
 
 
-def _for_crowds(layer: DataFrame) -> DataFrame:
-    """Store a layer that many searches meet in the same cubes, and broadcast it if it is small."""
-    stored = cut_lineage(layer)
-    return broadcast_if_few(stored, stored.count())
+class _Layer:
+    """The stored entries of one depth. A cube has few of them, but any number of searches."""
+
+    def __init__(self, entries: DataFrame, max_broadcast_rows: int) -> None:
+        self._entries = cut_lineage(entries)
+        self._is_small = self._entries.count() <= max_broadcast_rows
+
+    def meet(self, searches: DataFrame, keys: list[str]) -> DataFrame:
+        if self._is_small:
+            return searches.join(F.broadcast(self._entries), keys)
+        return join_salted(searches, self._entries, keys)
 
 
 def _side(radius_km: float, depth: int) -> float:

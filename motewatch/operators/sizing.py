@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
+MAX_SALTED_KEYS = 100_000
+ROWS_PER_SALT = 20_000
 
 # A scan of less than this much per core is too few splits to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
@@ -64,3 +66,27 @@ def join_summaries(
     biggest = F.broadcast(summaries.orderBy(F.desc(size), *keys).limit(max_broadcast_keys))
     others = rows.join(biggest, keys, "left_anti").join(summaries, keys)
     return rows.join(biggest, keys).unionByName(others)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Inner-join by shuffle, where a key may hold any number of ``rows`` but few of ``lookup``.
+
+    The distinct rows of a busy key are dealt into parts of about ``rows_per_salt``, and each part
+    gets a copy of the key's lookup rows. Only the list of the ``MAX_SALTED_KEYS`` busiest keys is
+    broadcast. Any other key is joined whole, and holds less than one in so many of the rows.
+    """
+    keys = list(keys)
+    busy = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_parts"))
+    busiest = busy.where("_parts > 1").orderBy(F.desc("_parts"), *keys).limit(MAX_SALTED_KEYS)
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(busiest), keys, "left")
+        return marked.withColumn("_salt", salt).drop("_parts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Spark's size estimates overlook that rows were exploded, so it must not choose to broadcast.
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from motewatch import schemas
 from motewatch.operators.proximity import RadiusIndex
+from motewatch.operators.sizing import join_salted
 from motewatch.plans import geography, jobs_in
+from motewatch.session import overridden
 from tests import archives, samples
 from tests.comparing import assert_matches_statement
 from tests.samples import reading
@@ -69,3 +71,28 @@ def test_a_crowded_town_is_not_searched_pair_by_pair(spark):
     rows, pairs = RadiusIndex(sites, 3.0, {}).search(sites).agg(F.count("*"), F.sum("size")).first()
     assert pairs > 0.99 * count**2
     assert rows < 0.01 * pairs
+
+
+def test_an_index_too_big_to_broadcast_finds_the_same(spark):
+    sites = spark.range(600, numPartitions=2).select(
+        "id", (48 + F.rand(1) * 0.04).alias("latitude"), (11 + F.rand(2) * 0.06).alias("longitude")
+    )
+
+    def neighbours(**limit) -> list:
+        found = RadiusIndex(sites, 3.0, {}, **limit).search(sites)
+        return sorted(found.groupBy("id").sum("size").collect())
+
+    assert neighbours(max_broadcast_rows=0) == neighbours()
+
+
+def test_a_crowded_cube_is_joined_in_many_tasks(spark):
+    cube = F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("cube")
+    searches = spark.range(9000).select("id", cube)
+    entries = spark.range(18_000).select((F.col("id") % 9000).alias("cube"), F.col("id").alias("n"))
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with overridden(spark, many_tasks):
+        joined = join_salted(searches, entries, ["cube"], rows_per_salt=50)
+        met = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    expected = [(at, (at >= 3000) * at + shift) for at in range(9000) for shift in (0, 9000)]
+    assert sorted(zip(met.id, met.n)) == expected
+    assert met.task.value_counts().max() < len(met) / 6
