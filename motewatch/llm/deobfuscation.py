@@ -1,9 +1,10 @@
 """Restoring disguised words by noisy-channel decoding.
 
 Each character of a text offers a few readings, each at a cost: itself, a letter that it looks like
-(``h3ll0``), or nothing if it repeats (``heeello``) or spaces out (``h e l l o``). Viterbi's
-algorithm finds the path through this lattice that is cheapest together with its cost under a
-character language model of the corpus. Costs are negative log-probabilities in hundredths.
+(``h3ll0``), or nothing if it repeats (``heeello``), spaces out (``h e l l o``) or splits a word
+(``hel lo``). Viterbi's algorithm finds the path through this lattice that is cheapest together with
+its cost under a character language model of the corpus. Costs are negative log-probabilities in
+hundredths.
 """
 
 import unicodedata
@@ -44,6 +45,7 @@ _DIGIT_IN_WORD_COST = 200
 _STRETCHED_COST = 30
 _SPACED_OUT_COST = 50
 _SLIP_COST = 600
+_SPLIT_COST = 1000
 NO_ARC = -1
 
 _WIDEST_SPACING = 3
@@ -127,7 +129,8 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
 def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add ``restored``, the likeliest plain form of each text; it is empty for a null text.
 
-    Numbers stay as they are, and so does a space unless it has single characters on both sides.
+    Numbers stay as they are. So does a space, unless it has single characters on both sides or the
+    model finds its two sides far likelier as one word.
     """
     alphabet = Alphabet()
 
@@ -143,6 +146,8 @@ def restore(block: TextBlock, model: CharacterModel, alphabet: Alphabet) -> Text
     entry = alphabet.entries(points)
     symbol = alphabet.symbol[entry]
     skip_cost = _skip_costs(points, entry, bounds, alphabet)
+    spaces = np.flatnonzero((points == ord(" ")) & (skip_cost == NO_ARC))
+    skip_cost[spaces[_joining_gains(spaces, symbol, bounds, model) > _SPLIT_COST]] = _SPLIT_COST
 
     words = Spans.of_runs(alphabet.is_glyph[entry] | (skip_cost != NO_ARC), bounds)
     has_choice = _any_within(alphabet.is_lookalike[entry] | (skip_cost != NO_ARC), words)
@@ -236,6 +241,33 @@ def _skip_costs(
     return costs
 
 
+def _joining_gains(
+    gaps: np.ndarray, symbol: np.ndarray, bounds: np.ndarray, model: CharacterModel
+) -> np.ndarray:
+    """What the model saves if each of some gaps is left out; 0 unless it lies between letters.
+
+    Only the symbols that have the gap in their context change their cost. Nearly all spaces are
+    thus ruled out by a few lookups, and lattices stay as short as words.
+    """
+
+    def extended(context: np.ndarray, following: np.ndarray) -> np.ndarray:
+        return (context * SYMBOLS + following) % _CONTEXTS * (following != GAP)
+
+    reach = _ORDER - 1
+    padded = np.insert(symbol, np.repeat(bounds, reach), GAP)
+    at = gaps + reach * np.searchsorted(bounds, gaps, "right")
+    joined, apart = np.zeros((2, len(at)), np.int32)
+    for back in range(reach, 0, -1):
+        joined = extended(joined, padded[at - back])
+    gains = model.costs[joined * SYMBOLS].astype(np.int32)
+    for ahead in range(1, reach + 1):
+        following = padded[at + ahead]
+        gains += model.costs[apart * SYMBOLS + following]
+        gains -= model.costs[joined * SYMBOLS + following]
+        joined, apart = extended(joined, following), extended(apart, following)
+    return gains * ((padded[at - 1] != GAP) & (padded[at + 1] != GAP))
+
+
 def _any_within(mask: np.ndarray, spans: Spans) -> np.ndarray:
     before = bounds_of(mask)
     return before[spans.ends] > before[spans.starts]

@@ -33,6 +33,9 @@ RESTORED = {
     "the i d i o t will": "the idiot will",
     "s.t.u.p.1.d": "stupid",
     "st*pid id-iot": "stupid idiot",
+    "the stu pid id iot will": "the stupid idiot will",
+    "so stu ": "so stu ",
+    "pid": "pid",
     "idi\N{CYRILLIC SMALL LETTER O}t stu\N{ZERO WIDTH SPACE}pid": "idiot stupid",
     SENTENCE: SENTENCE,
     "Größe 😀 漢字": "Größe 😀 漢字",
@@ -148,7 +151,7 @@ def test_disguises_are_removed_and_plain_text_stays(spark, characters):
 
 def test_a_disguised_insult_counts_at_any_length(spark, insults, characters):
     clean = [SENTENCE, "idiom", prose(1_000, 20_000), "", None]
-    toxic = ["IDIOT", "what an 1d10t", "s t u p i d", f"{clean[2]} stuuupid"]
+    toxic = ["IDIOT", "what an 1d10t", "s t u p i d", "so stu pid", f"{clean[2]} stuuupid"]
     model = train_toxicity(insults, characters)
     scored = by_id(score_toxicity(table(spark, clean + toxic), model))
-    assert [scored[at].score >= 0.3 for at in sorted(scored)] == [False] * 5 + [True] * 4
+    assert [scored[at].score >= 0.3 for at in sorted(scored)] == [False] * 5 + [True] * 5
