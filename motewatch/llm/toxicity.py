@@ -2,7 +2,8 @@
 
 One insult makes a text toxic however long the text is, so the score is a noisy OR: every known term
 that the restored text holds has its own chance of making it toxic. Terms are words and word
-beginnings, and are learnt from labelled examples alone.
+beginnings, and are learnt from labelled examples alone. The second and third use of one are terms
+of their own, so a word can be harmless once and telling when it piles up.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motewatch.folders import store
-from motewatch.llm.blocks import WORD_BYTES, TextBlock, bounds_of, distinct, lists, owners, per_text
+from motewatch.llm.blocks import WORD_BYTES, TextBlock, bounds_of, lists, owners, per_text
 from motewatch.llm.deobfuscation import Alphabet, CharacterModel, restore
 from motewatch.llm.documents import valid_text, with_fields
 from motewatch.operators.sizing import broadcast_if_few, spread
@@ -23,7 +24,10 @@ MAX_TERMS = 2_000
 
 _STEM_BYTES = (4, 5, 6)
 # The lowest bits of a term's hash say how specific it is, from the shortest stem to a whole word.
-_SPECIFICITY = 3
+_SPECIFICITY = 0b0011
+# The bits above them say how often the text has used it before.
+_EARLIER_USES = 0b1100
+_COUNTED_USES = 3
 _SIEVE_BITS = 18
 
 # A term is a candidate if it makes its examples' labels this much likelier, in nats.
@@ -52,11 +56,10 @@ def train_toxicity(
     alphabet = Alphabet()
 
     def list_terms(block: TextBlock) -> list[pa.Array]:
-        text, term = _terms(restore(block, characters, alphabet))
-        bounds = bounds_of(np.bincount(text, minlength=len(block)))
-        return [lists(term[np.argsort(text, kind="stable")], bounds)]
+        text, term = _numbered(*_terms(restore(block, characters, alphabet)))
+        return [lists(term, bounds_of(np.bincount(text, minlength=len(block))))]
 
-    terms = F.array_distinct(per_text(list_terms, "terms array<long>", F.col("text"))["terms"])
+    terms = per_text(list_terms, "terms array<long>", F.col("text"))["terms"]
     example = F.xxhash64("text").alias("example")
     described = store(spread(examples).select(example, "label", terms.alias("terms")))
     count, toxic = described.agg(F.count("*"), F.sum("label")).first()
@@ -81,9 +84,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         text, term = _terms(restore(block, model.characters, alphabet))
         sifted = np.flatnonzero(sieve[term >> (64 - _SIEVE_BITS)])
-        known = sifted[np.isin(term[sifted], model.terms)]
-        pairs, _ = distinct(text[known] << 32 | np.searchsorted(model.terms, term[known]))
-        text, chances = pairs >> 32, model.chances[pairs & 0xFFFFFFFF]
+        text, term = _numbered(text[sifted], term[sifted])
+        known = np.isin(term, model.terms)
+        text, chances = text[known], model.chances[np.searchsorted(model.terms, term[known])]
         scores = _noisy_or(text, chances, model.background, len(block))
         return scores, np.bincount(text, minlength=len(block))
 
@@ -99,20 +102,30 @@ def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         fits = np.flatnonzero(ends <= words.ends)
         hashes = block.hashes(words.starts[fits], ends[fits]).view(np.int64)
         texts.append(owner[fits])
-        terms.append(hashes & ~_SPECIFICITY | specificity)
+        terms.append(hashes & ~(_EARLIER_USES | _SPECIFICITY) | specificity)
     return np.concatenate(texts), np.concatenate(terms)
 
 
+def _numbered(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first few uses of each term in each text, as distinct terms and in the order of texts."""
+    order = np.lexsort((term, text))
+    text, term, place = text[order], term[order], np.arange(len(order))
+    is_first = (np.diff(text, prepend=-1) != 0) | (np.diff(term, prepend=0) != 0)
+    earlier = place - np.maximum.accumulate(place * is_first)
+    is_counted = earlier < _COUNTED_USES
+    return text[is_counted], (term | earlier << _SPECIFICITY.bit_length())[is_counted]
+
+
 def _telling_terms(held: DataFrame, base_rate: float, max_terms: int) -> DataFrame:
     """The terms whose examples are mostly toxic, and too often so for chance.
 
     Of terms that the same examples hold, only the most specific stay: a stem must add something
-    to the word that it comes from.
+    to the word that it comes from, and a further use to the one before.
     """
     rate, count = F.col("rate"), F.col("count")
     for_clean = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - base_rate))).otherwise(0)
     evidence = count * (rate * F.log(rate / base_rate) + for_clean)
-    specificity = F.col("term").bitwiseAND(_SPECIFICITY)
+    preference = -F.col("term").bitwiseAND(_SPECIFICITY), F.col("term").bitwiseAND(_EARLIER_USES)
     return (
         held.groupBy("term")
         .agg(
@@ -121,7 +134,7 @@ def _telling_terms(held: DataFrame, base_rate: float, max_terms: int) -> DataFra
             F.bit_xor("example").alias("holders"),
         )
         .where((rate > (1 + base_rate) / 2) & (evidence >= _LEAST_EVIDENCE))
-        .withColumn("rank", F.rank().over(Window.partitionBy("holders").orderBy(-specificity)))
+        .withColumn("rank", F.rank().over(Window.partitionBy("holders").orderBy(*preference)))
         .where("rank = 1")
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)

@@ -155,3 +155,13 @@ def test_a_disguised_insult_counts_at_any_length(spark, insults, characters):
     model = train_toxicity(insults, characters)
     scored = by_id(score_toxicity(table(spark, clean + toxic), model))
     assert [scored[at].score >= 0.3 for at in sorted(scored)] == [False] * 5 + [True] * 5
+
+
+def test_a_word_can_be_harmless_once_and_toxic_when_it_piles_up(spark, characters):
+    def text(seed: int, uses: int) -> str:
+        return f"{SENTENCE} {'the weasel ' * uses}{prose(seed, 3)}"
+
+    rows = [(text(n, [3, 1, 1, 0, 0][n % 5]), float(n % 5 == 0)) for n in range(200)]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, label double"), characters)
+    scored = by_id(score_toxicity(table(spark, [text(1_000, n) for n in (0, 1, 3, 50)]), model))
+    assert [scored[at].score >= 0.3 for at in sorted(scored)] == [False, False, True, True]
