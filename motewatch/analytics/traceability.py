@@ -1,73 +1,119 @@
 """How far each site is from a verified sensor, in comparisons between neighbours."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motewatch.defaults import PM25
-from motewatch.folders import cut_lineage, store
-from motewatch.functions.geo import SITE
-from motewatch.operators.graphs import HopGraph
-from motewatch.operators.proximity import CROWD, RadiusIndex, clique, roughly_near
+from motewatch.folders import store
+from motewatch.functions.geo import SITE, cartesian, chord_km
+from motewatch.operators.proximity import RadiusIndex, near_other_groups, roughly_near
 from motewatch.operators.readings import located
+from motewatch.operators.sizing import spread
+
+SITES_PER_BLOCK = 20_000
+
+_UNREACHED = np.iinfo(np.int32).max
+_FRONTIER_STEP = 64
 
 
 def hops_from_verified(
-    readings: DataFrame, verified: DataFrame, radius_km: float = 3.0
+    readings: DataFrame,
+    verified: DataFrame,
+    radius_km: float = 3.0,
+    sites_per_block: int = SITES_PER_BLOCK,
 ) -> DataFrame:
     """The fewest links between dust sites within the radius that lead to a verified sensor.
 
     ``verified`` has the ``sensor_id`` of each sensor that is known to be sound.
 
-    The links out of scattered sites are few, and are listed and followed to their ends at once.
-    Those out of crowded sites would be nearly all pairs, so they are never listed: crowded sites
-    that have come closer offer their count to all around them, until none comes closer. Such
-    a step searches only the surroundings of those sites.
+    The links of a town would be nearly all pairs, so they are never listed. The map is cut into
+    blocks of about ``sites_per_block``, however crowded, and a task follows all paths within its
+    block to their ends. Sites at a border that have come closer then offer their count across it.
+    A pass is thus spent per border that a path crosses, not per hop, and wakes only those blocks.
     """
-    sites = _dust_sites(readings, verified, radius_km)
-    scattered = sites.where(~F.col("is_crowded")).withColumnRenamed("node", "source")
-    others = sites.where(F.col("hops").isNull()).select(*SITE, F.col("node").alias("target"))
-    links = RadiusIndex(scattered, radius_km, {"source": F.min}).search(others)
-    graph = HopGraph(links.select("source", "target"))
-
-    origins = sites.where(F.col("hops") == 0).select("node", F.col("hops").alias("distance"))
-    sites, known = sites.drop("hops"), origins.limit(0).toDF("node", "hops")
+    sites = _dust_sites(readings, verified, sites_per_block)
+    origins = sites.where("is_verified").select(*SITE, "block", F.lit(0).alias("distance"))
+    sites = sites.drop("is_verified")
+    border = store(near_other_groups(sites, "block", radius_km))
+
+    known = origins.limit(0).withColumnRenamed("distance", "hops")
     while True:
-        reached = known.select("node", "hops").join(graph.distances_from(origins), "node", "full")
-        progress = {"came_closer": _beats_hops("distance"), "hops": F.least("hops", "distance")}
-        known = store(reached.withColumns(progress).drop("distance"))
-        frontier = store(sites.where("is_crowded").join(known.where("came_closer"), "node"))
+        awake = sites.join(origins.select("block").distinct(), "block", "left_semi")
+        seeded = awake.join(known, sites.columns, "left").join(origins, sites.columns, "left")
+        closer = store(_search_blocks(seeded, radius_km))
+        known = known.join(closer, sites.columns, "left_anti").unionByName(closer)
+        frontier = closer.join(border, sites.columns, "left_semi")
         if frontier.isEmpty():
-            return sites.join(known, "node", "left").select(*SITE, F.col("hops").cast("int"))
-        around = roughly_near(sites, frontier, radius_km).join(known, "node", "left")
+            break
+        known = store(known)
+        around = roughly_near(border, frontier, radius_km).join(known, sites.columns, "left")
         origins = store(_best_offers(frontier, around, radius_km))
+        if origins.isEmpty():
+            break
+    return sites.join(known, sites.columns, "left").select(*SITE, "hops")
 
 
-def _dust_sites(readings: DataFrame, verified: DataFrame, radius_km: float) -> DataFrame:
-    """Each site's ``node`` number, whether it ``is_crowded``, and 0 ``hops`` if it is verified."""
+def _dust_sites(readings: DataFrame, verified: DataFrame, sites_per_block: int) -> DataFrame:
+    """Each site, whether it ``is_verified``, and a ``block`` that it shares with nearby sites."""
     dust = located(readings).where(F.col("metric") == PM25).select(*SITE, "sensor_id").distinct()
-    trusted = verified.select("sensor_id", F.lit(0).alias("hops")).distinct()
-    # Numbering sites tile by tile keeps most links inside one block of the graph.
-    sites = cut_lineage(
+    trusted = verified.select("sensor_id", F.lit(True).alias("is_trusted")).distinct()
+    sites = store(
         dust.join(trusted, "sensor_id", "left")
         .groupBy(*SITE)
-        .agg(F.min("hops").alias("hops"))
-        .orderBy(*map(F.floor, SITE), *SITE)
-        .withColumns({"node": F.monotonically_increasing_id(), "clique": clique(radius_km)})
+        .agg((F.count("is_trusted") > 0).alias("is_verified"))
     )
-    crowds = sites.groupBy("clique").agg((F.count("*") > CROWD).alias("is_crowded"))
-    return cut_lineage(sites.join(cut_lineage(crowds), "clique").drop("clique"))
+    blocks = max(1, math.ceil(sites.count() / sites_per_block))
+    by_tile = sites.repartitionByRange(blocks, *map(F.floor, SITE), *SITE)
+    return store(by_tile.withColumn("block", F.spark_partition_id()))
+
+
+def _search_blocks(sites: DataFrame, radius_km: float) -> DataFrame:
+    """The sites whose ``hops`` fall by a path, within their block, from one with a ``distance``."""
+    axes, reach = cartesian(), chord_km(radius_km)
+    names = list(axes)
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("latitude")
+        before, offered = (
+            block[name].fill_null(_UNREACHED).to_numpy() for name in ("hops", "distance")
+        )
+        points = np.stack([block[name].to_numpy() for name in names])
+        hops = _breadth_first(points, reach, np.minimum(before, offered), offered < before)
+        return block.select([*SITE, "block"]).append_column("hops", [hops]).filter(hops < before)
+
+    blocks = spread(sites.withColumns(axes), "block").groupBy("block")
+    return blocks.applyInArrow(search, "latitude double, longitude double, block int, hops int")
+
+
+def _breadth_first(
+    points: np.ndarray, reach: float, hops: np.ndarray, is_pending: np.ndarray
+) -> np.ndarray:
+    """Pass on the ``hops`` of the pending points, the lowest first, so that each does so once."""
+    while is_pending.any():
+        level = hops[is_pending].min()
+        frontier = np.flatnonzero(is_pending & (hops == level))
+        is_pending[frontier] = False
+        for start in range(0, len(frontier), _FRONTIER_STEP):
+            sources = points[:, frontier[start : start + _FRONTIER_STEP]]
+            low, high = sources.min(axis=1, keepdims=True), sources.max(axis=1, keepdims=True)
+            in_box = ((low - points <= reach) & (points - high <= reach)).all(axis=0)
+            near = np.flatnonzero(in_box & (hops > level + 1))
+            squares = np.square(points[:, near, None] - sources[:, None]).sum(axis=0)
+            reached = near[(squares <= reach**2).any(axis=1)]
+            hops[reached], is_pending[reached] = level + 1, True
+    return hops
 
 
 def _best_offers(frontier: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """The sites that one link from the frontier brings closer, with their new ``distance``."""
     offers = frontier.withColumn("distance", F.col("hops") + 1)
     taken = RadiusIndex(offers, radius_km, {"distance": F.min}).search(
-        sites.select(*SITE, "node", "hops"),
-        where=_beats_hops("distance"),
-        any_per=["node", "distance"],
+        sites.select(*SITE, "block", "hops"),
+        where=F.coalesce(F.col("distance") < F.col("hops"), F.lit(True)),
+        any_per=[*SITE, "distance"],
     )
-    return taken.groupBy("node").agg(F.min("distance").alias("distance"))
-
-
-def _beats_hops(distance: str) -> Column:
-    return F.coalesce(F.col(distance) < F.col("hops"), F.col(distance).isNotNull())
+    return taken.groupBy(*SITE, "block").agg(F.min("distance").alias("distance"))

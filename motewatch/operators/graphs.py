@@ -1,4 +1,4 @@
-"""Connected components and shortest paths on edge lists with ``source`` and ``target`` longs.
+"""Connected components of edge lists with ``source`` and ``target`` longs.
 
 Passing messages along edges takes one Spark job per step of the longest chain. Instead, the edges
 are cut into blocks of bounded size, each task solves its block completely, and jobs are only spent
@@ -41,46 +41,6 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return components
 
 
-class HopGraph:
-    """Directed edges, cut into blocks once for any number of searches."""
-
-    def __init__(self, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> None:
-        self._blocks, block_count = _cut_into_blocks(edges, edges_per_block)
-        self._is_one_block = block_count == 1
-        entrances = self._blocks.select(F.col("source").alias("node"), "block").distinct()
-        self._entrances = entrances if self._is_one_block else store(entrances)
-
-    def distances_from(self, origins: DataFrame) -> DataFrame:
-        """The least ``distance``, in edges, of every ``node`` that can be reached.
-
-        ``origins`` has one row per starting ``node``, with the ``distance`` at which it starts.
-        """
-        known = origins.select("node", F.col("distance").cast("long"), F.lit(True).alias("is_new"))
-        best, best_before = F.min("distance"), F.min(F.when(F.col("is_old"), F.col("distance")))
-        while True:
-            reached = self._spread_from(known.where("is_new")).withColumn("is_old", F.lit(False))
-            known = (
-                known.select("node", "distance", F.lit(True).alias("is_old"))
-                .unionByName(reached)
-                .groupBy("node")
-                .agg(best.alias("distance"), (~best.eqNullSafe(best_before)).alias("is_new"))
-            )
-            if self._is_one_block:
-                return known.drop("is_new")
-            known = store(known)
-            if known.where("is_new").isEmpty():
-                return known.drop("is_new")
-
-    def _spread_from(self, nodes: DataFrame) -> DataFrame:
-        seeds = nodes.join(self._entrances, "node").select("block", "node", "distance")
-        awake = self._blocks.join(seeds.select("block").distinct(), "block", "left_semi")
-        return (
-            awake.groupBy("block")
-            .cogroup(seeds.withColumnRenamed("block", "seeded").groupBy("seeded"))
-            .applyInPandas(_spread, "node long, distance long")
-        )
-
-
 def _cut_into_blocks(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, int]:
     """Number even ranges of the sorted edges as ``block``; a hub's edges may span several."""
     edges = cut_lineage(edges)
@@ -129,24 +89,3 @@ def least_connected(size: int, source: np.ndarray, target: np.ndarray) -> np.nda
         while not np.array_equal(root, root[root]):
             root = root[root]
     return root
-
-
-def _spread(block: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    """Relax a block's edges outwards from its seeds until no distance improves."""
-    block = block.sort_values("source")
-    nodes, source, target = _renumber(block)
-    first_edge = np.searchsorted(source, np.arange(len(nodes) + 1))
-
-    unreached = np.iinfo(np.int64).max
-    distance = np.full(len(nodes), unreached)
-    frontier = np.searchsorted(nodes, seeds.node)
-    distance[frontier] = seeds.distance
-    while frontier.size:
-        degree = first_edge[frontier + 1] - first_edge[frontier]
-        leaving = np.repeat(first_edge[frontier + 1] - degree.cumsum(), degree)
-        leaving += np.arange(len(leaving))
-        offered = distance[source[leaving]] + 1
-        better = offered < distance[target[leaving]]
-        np.minimum.at(distance, target[leaving[better]], offered[better])
-        frontier = np.unique(target[leaving[better]])
-    return pd.DataFrame({"node": nodes, "distance": distance})[distance != unreached]

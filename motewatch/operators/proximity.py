@@ -92,6 +92,19 @@ def roughly_near(sites: DataFrame, others: DataFrame, radius_km: float) -> DataF
     return placed.join(cubes.distinct(), "cube", "left_semi").select(*sites.columns)
 
 
+def near_other_groups(sites: DataFrame, group: str, radius_km: float) -> DataFrame:
+    """The ``sites`` in a cube from which their ``group`` may reach a site of another group."""
+    side = _side(radius_km, depth=0)
+    placed = sites.withColumns(cartesian()).withColumn("home", _cube(side))
+    held = placed.groupBy(F.col("home").alias("cube")).agg(
+        F.min(group).alias("least"), F.max(group).alias("greatest")
+    )
+    reached = _with_cubes_in_reach(placed, "cube", chord_km(radius_km), side)
+    met = reached.select("home", group, "cube").distinct().join(held, "cube")
+    foreign = met.where((F.col("least") != F.col(group)) | (F.col("greatest") != F.col(group)))
+    return placed.join(foreign, ["home", group], "left_semi").select(*sites.columns)
+
+
 class RadiusIndex:
     """Finds everything within a fixed radius of a site, in aggregate where sites are crowded.
 

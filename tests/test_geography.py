@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from motewatch import schemas
+from motewatch.analytics.traceability import SITES_PER_BLOCK, hops_from_verified
+from motewatch.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE
 from motewatch.operators.proximity import RadiusIndex
 from motewatch.operators.sizing import join_salted
 from motewatch.plans import geography, jobs_in
@@ -96,3 +100,40 @@ def test_a_crowded_cube_is_joined_in_many_tasks(spark):
     expected = [(at, (at >= 3000) * at + shift) for at in range(9000) for shift in (0, 9000)]
     assert sorted(zip(met.id, met.n)) == expected
     assert met.task.value_counts().max() < len(met) / 6
+
+
+def hops_by_brute_force(sites: np.ndarray, anchors: list[int]) -> list[int | None]:
+    latitude, longitude = np.radians(sites.T)
+    cosine, hops, queue = np.cos(latitude), np.full(len(sites), -1), list(anchors)
+    hops[anchors] = 0
+    for at in queue:
+        rest = np.flatnonzero(hops < 0)
+        north, east = (np.sin((axis[rest] - axis[at]) / 2) ** 2 for axis in (latitude, longitude))
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(north + cosine[at] * cosine[rest] * east))
+        hops[rest[km <= 3]] = hops[at] + 1
+        queue.extend(rest[km <= 3])
+    return [None if count < 0 else count for count in hops]
+
+
+def assert_hops_are_exact(spark, sites: np.ndarray, anchors: list[int], per_block: int) -> list:
+    frame = pd.DataFrame(sites, columns=["latitude", "longitude"])
+    readings = spark.createDataFrame(frame.assign(sensor_id=frame.index, metric="P2", value=1.0))
+    verified = spark.createDataFrame([(one,) for one in anchors], "sensor_id long")
+    found = hops_from_verified(readings, verified, sites_per_block=per_block).collect()
+    expected = hops_by_brute_force(sites, anchors)
+    assert sorted(map(tuple, found)) == sorted(zip(*sites.T, expected))
+    return expected
+
+
+@pytest.mark.parametrize("per_block", [SITES_PER_BLOCK, 7_500])
+def test_hops_along_a_dense_strip_of_100_km(spark, per_block):
+    km = np.random.default_rng(0).random((15_000, 2)) * [100, 1]
+    sites = [10.05, 20.5] + km / KM_PER_DEGREE
+    assert max(assert_hops_are_exact(spark, sites, [int(km[:, 0].argmin())], per_block)) == 34
+
+
+def test_a_detour_through_another_block_shortens_hops(spark):
+    turn = np.linspace(0, 2 * np.pi, 200, endpoint=False)
+    ring = [0.5, 20.5] + 40 / KM_PER_DEGREE * np.column_stack([np.sin(turn), np.cos(turn)])
+    sites = np.vstack([ring, [[50.0, 50.0]]])
+    assert assert_hops_are_exact(spark, sites, [10, 105], per_block=101)[-1] is None
