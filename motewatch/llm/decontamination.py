@@ -36,6 +36,7 @@ CONTAMINATED_PERCENT = 5
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 _SIEVE_BITS = 22
+_LOW_HALF = 0xFFFFFFFF
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -90,13 +91,18 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
 @dataclass(frozen=True)
 class BenchmarkWindows:
-    """The windows of some items, sorted by hash. ``sieve`` rules out most others at a glance."""
+    """The distinct windows of some items, by hash. ``sieve`` rules out most others at a glance.
+
+    Window ``i`` is in ``items[item_bounds[i]:item_bounds[i + 1]]``. A prompt that thousands of
+    items share is thus matched and verified once per occurrence, not once per item as well.
+    """
 
     sieve: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
+    item_bounds: np.ndarray
     item_ids: pa.Array
     words: pa.DictionaryArray
     distinct_lengths: np.ndarray
@@ -120,12 +126,31 @@ class BenchmarkWindows:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[hashes >> (64 - _SIEVE_BITS)] = True
 
-        # An item that repeats a window needs it only once.
         order = np.argsort(hashes, kind="stable")
-        is_repeat = (np.diff(hashes[order]) == 0) & (np.diff(item[order]) == 0)
-        order = np.delete(order, np.flatnonzero(is_repeat) + 1)
-        by_hash = (values[order] for values in (hashes, starts, lengths, item))
-        return cls(sieve, *by_hash, items["item_id"].combine_chunks(), words, distinct_lengths)
+        hashes, starts, lengths, item = (one[order] for one in (hashes, starts, lengths, item))
+        spelt = words.indices.to_numpy()
+        again = np.flatnonzero((np.diff(hashes) == 0) & (np.diff(lengths) == 0)) + 1
+        again = again[_agree(spelt, starts[again], spelt, starts[again - 1], lengths[again])]
+        bounds = np.delete(np.arange(len(item) + 1), again)
+        # An item that repeats a window needs it only once.
+        repeats = again[item[again] == item[again - 1]]
+        return cls(
+            sieve,
+            *(values[bounds[:-1]] for values in (hashes, starts, lengths)),
+            np.delete(item, repeats),
+            bounds - np.searchsorted(repeats, bounds),
+            items["item_id"].combine_chunks(),
+            words,
+            distinct_lengths,
+        )
+
+    def items_met(self, text: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The distinct pairs of text and item behind some occurrences, with the items as ids."""
+        met, _ = distinct(text << 32 | window)
+        first, end = (self.item_bounds[(met & _LOW_HALF) + side] for side in (0, 1))
+        item = self.items[ranges(first, end - first)]
+        pairs, _ = distinct(np.repeat(met & ~_LOW_HALF, end - first) | item)
+        return pairs >> 32, self.item_ids.take(pairs & _LOW_HALF)
 
     def occurrences(self, block: TextBlock, tokens: Spans) -> tuple[np.ndarray, np.ndarray]:
         """The words of a block at which a window starts, and which window that is."""
@@ -153,13 +178,21 @@ class BenchmarkWindows:
         spelt = block.excerpts(tokens.starts[involved], tokens.ends[involved]).texts()
         actual = np.full(len(involved), -1)
         actual[involved] = pc.index_in(spelt, self.words.dictionary).fill_null(-1).to_numpy()
-        agrees = np.ones(len(place), bool)
-        for step in range(lengths.max()):
-            offset = np.minimum(step, lengths - 1)
-            agrees &= actual[place + offset] == expected[self.starts[window] + offset]
+        agrees = _agree(actual, place, expected, self.starts[window], lengths)
         return place[agrees], window[agrees]
 
 
+def _agree(
+    left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray, size: np.ndarray
+) -> np.ndarray:
+    """For each pair of places in two sequences, whether the next ``size`` words are the same."""
+    agrees = np.ones(len(size), bool)
+    for step in range(size.max(initial=0)):
+        offset = np.minimum(step, size - 1)
+        agrees &= left[left_at + offset] == right[right_at + offset]
+    return agrees
+
+
 def _scan(items: DataFrame, width: int) -> Column:
     """What is known about a document once ``items`` are added to its ``spans`` and ``item_ids``."""
     arrays = vars(BenchmarkWindows.of(items.toArrow(), width))
@@ -177,8 +210,7 @@ def _scan(items: DataFrame, width: int) -> Column:
         n_hit = np.diff(bounds_of(runs.ends - runs.starts)[runs.bounds])
 
         text = np.searchsorted(tokens.bounds, place, "right") - 1
-        pairs, _ = distinct(text << 32 | windows.items[window])
-        item_ids = _extended(known_ids, pairs >> 32, windows.item_ids.take(pairs & 0xFFFFFFFF))
+        item_ids = _extended(known_ids, *windows.items_met(text, window))
         return np.diff(tokens.bounds), n_hit, block.span_lists(spans), item_ids
 
     fields = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"

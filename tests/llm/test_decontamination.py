@@ -86,3 +86,13 @@ def test_the_report_equals_brute_force(spark, small_corpus):
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert report[doc_id][1:] == (n_words, n_hit, len(listed), digest, contaminated)
     assert any(row.contaminated for row in report.values())
+
+
+def test_a_prompt_that_all_items_share_is_matched_once_per_occurrence():
+    prompt, ids = prose(0, 13), [str(n) for n in range(2_000)]
+    items = pa.table({"item_id": ids, "text": [f"{prompt} {n} {prompt}" for n in ids]})
+    windows = BenchmarkWindows.of(items, 13)
+    block = TextBlock.of(pa.array([f"{prompt} " * 500])).lowered()
+    place, window = windows.occurrences(block, block.tokens(WORD_BYTES))
+    assert list(place) == list(range(0, 13 * 500, 13))
+    assert windows.items_met(0 * place, window)[1].to_pylist() == ids
