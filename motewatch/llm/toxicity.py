@@ -6,21 +6,21 @@ beginnings, and are learnt from labelled examples alone. The second and third us
 of their own, so a word can be harmless once and telling when it piles up.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motewatch.folders import store
 from motewatch.llm.blocks import WORD_BYTES, TextBlock, bounds_of, lists, owners, per_text
 from motewatch.llm.deobfuscation import Alphabet, CharacterModel, restore
 from motewatch.llm.documents import valid_text, with_fields
-from motewatch.operators.sizing import broadcast_if_few, spread
-
-MAX_TERMS = 2_000
+from motewatch.llm.jaccard_join import jaccard_join
+from motewatch.operators.sizing import broadcast_if_small, spread
 
 _STEM_BYTES = (4, 5, 6)
 # The lowest bits of a term's hash say how specific it is, from the shortest stem to a whole word.
@@ -33,6 +33,7 @@ _SIEVE_BITS = 18
 # A term is a candidate if it makes its examples' labels this much likelier, in nats.
 _LEAST_EVIDENCE = 8.0
 _ITERATIONS = 50
+_FIXED_ONE = 2.0**32
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,11 @@ class ToxicityModel:
     background: float
 
 
-def train_toxicity(
-    examples: DataFrame, characters: CharacterModel, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def train_toxicity(examples: DataFrame, characters: CharacterModel) -> ToxicityModel:
     """Fit the chance of ``label`` 1 to the ``text`` of examples, as ``labelled_examples`` gives.
 
-    Spark counts all terms and picks up to ``max_terms`` telling ones. Only which of these each
-    example holds is gathered, to fit their chances. Without toxic examples, every score is 0.
+    Near copies with one label count as one example, and every telling term is kept. The examples
+    stay in Spark; only sums per term are gathered. Without toxic examples, every score is 0.
     """
     alphabet = Alphabet()
 
@@ -60,16 +59,14 @@ def train_toxicity(
         return [lists(term, bounds_of(np.bincount(text, minlength=len(block))))]
 
     terms = per_text(list_terms, "terms array<long>", F.col("text"))["terms"]
-    example = F.xxhash64("text").alias("example")
-    described = store(spread(examples).select(example, "label", terms.alias("terms")))
-    count, toxic = described.agg(F.count("*"), F.sum("label")).first()
+    described = store(_weighted(examples).withColumn("terms", terms).drop("text"))
+    count, toxic = described.agg(_exact_sum("weight"), _exact_sum("toxic")).first()
     if not toxic or toxic == count:
         return ToxicityModel(characters, np.empty(0, np.int64), np.empty(0), float(bool(toxic)))
 
-    held = described.select("example", "label", F.explode("terms").alias("term"))
-    telling = broadcast_if_few(_telling_terms(held, toxic / count, max_terms), max_terms)
-    evidence = held.join(telling, "term").toArrow().sort_by("term").sort_by("example")
-    return ToxicityModel(characters, *_fit(evidence, count, toxic))
+    held = described.select("example", "weight", "toxic", F.explode("terms").alias("term"))
+    telling = store(_telling_terms(held, toxic / count))
+    return ToxicityModel(characters, *_fit(held, telling, count, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -85,14 +82,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         text, term = _terms(restore(block, model.characters, alphabet))
         sifted = np.flatnonzero(sieve[term >> (64 - _SIEVE_BITS)])
         text, term = _numbered(text[sifted], term[sifted])
-        known = np.isin(term, model.terms)
-        text, chances = text[known], model.chances[np.searchsorted(model.terms, term[known])]
+        place = np.searchsorted(model.terms, term)
+        known = model.terms.take(place, mode="clip") == term
+        text, chances = text[known], model.chances[place[known]]
         scores = _noisy_or(text, chances, model.background, len(block))
         return scores, np.bincount(text, minlength=len(block))
 
     return with_fields(docs, per_text(score, "score double, n_terms long", valid_text()))
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Each ``example`` with its ``text``, its ``weight``, and the ``toxic`` part of that weight.
+
+    Near copies share a weight of 1, or their ordinary words would pass for evidence. Those with
+    different labels stay apart, since the little that they differ in may be the insult.
+    """
+    keyed = spread(examples).select(F.xxhash64("text").alias("doc_id"), "text", "label")
+    classed, group = jaccard_join(keyed), ["class_id", "label"]
+    weights = store(classed.groupBy(*group).agg((1 / F.count("*")).alias("weight")))
+    toxic = (F.col("weight") * F.col("label")).alias("toxic")
+    weighted = classed.join(broadcast_if_small(weights), group)
+    return weighted.select(F.col("doc_id").alias("example"), "text", "weight", toxic)
+
+
 def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word and stem, in lower case."""
     block = TextBlock.of(pc.utf8_lower(block.texts().view(pa.string())))
@@ -116,8 +128,8 @@ def _numbered(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return text[is_counted], (term | earlier << _SPECIFICITY.bit_length())[is_counted]
 
 
-def _telling_terms(held: DataFrame, base_rate: float, max_terms: int) -> DataFrame:
-    """The terms whose examples are mostly toxic, and too often so for chance.
+def _telling_terms(held: DataFrame, base_rate: float) -> DataFrame:
+    """The terms whose examples are mostly toxic, and too often so for chance, with their ``count``.
 
     Of terms that the same examples hold, only the most specific stay: a stem must add something
     to the word that it comes from, and a further use to the one before.
@@ -129,37 +141,69 @@ def _telling_terms(held: DataFrame, base_rate: float, max_terms: int) -> DataFra
     return (
         held.groupBy("term")
         .agg(
-            F.avg("label").alias("rate"),
-            F.count("*").alias("count"),
+            (_exact_sum("toxic") / _exact_sum("weight")).alias("rate"),
+            _exact_sum("weight").alias("count"),
             F.bit_xor("example").alias("holders"),
         )
         .where((rate > (1 + base_rate) / 2) & (evidence >= _LEAST_EVIDENCE))
         .withColumn("rank", F.rank().over(Window.partitionBy("holders").orderBy(*preference)))
         .where("rank = 1")
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
-        .select("term")
+        .select("term", "count")
     )
 
 
-def _fit(evidence: pa.Table, count: int, toxic: float) -> tuple[np.ndarray, np.ndarray, float]:
+def _fit(
+    held: DataFrame, telling: DataFrame, count: float, toxic: float
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Expectation maximisation: share out the blame for each toxic example among its causes.
 
     A harmless word that only ever came with an insult ends up with little of it.
     """
-    terms, term, holders = np.unique(evidence["term"], return_inverse=True, return_counts=True)
-    _, first, example = np.unique(evidence["example"], return_index=True, return_inverse=True)
-    labels = evidence["label"].to_numpy()[first]
-    unexplained = max(toxic - labels.sum(), 0)
+    terms, holders = (column.to_numpy() for column in telling.toArrow().sort_by("term").columns)
     chances, background = np.full(len(terms), 0.1), toxic / count
+    if not len(terms):
+        return terms, chances, background
+
+    # Clean examples have no blame to share out, and count only among a term's holders.
+    evidence = store(
+        held.where("toxic > 0")
+        .join(broadcast_if_small(telling), "term", "left_semi")
+        .groupBy("example", "toxic")
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    )
+    unexplained = max(toxic - evidence.agg(_exact_sum("toxic")).first()[0], 0)
     for _ in range(_ITERATIONS):
-        expected = _noisy_or(example, chances[term], background, len(labels))
-        blame = labels / np.maximum(expected, 1e-9)
+        blame = _blame(evidence, terms, chances, background)
         # One imagined clean example per term keeps rare terms from being certain.
-        chances = chances * np.bincount(term, blame[example], len(terms)) / (holders + 1)
-        background = (unexplained + background * blame.sum()) / count
+        chances = blame[:-1] / (holders + 1)
+        background = (unexplained + blame[-1]) / count
     return terms, chances, float(background)
 
 
+def _blame(
+    evidence: DataFrame, terms: np.ndarray, chances: np.ndarray, background: float
+) -> np.ndarray:
+    """How many examples each term, and lastly the background, is expected to have made toxic."""
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            example = batch["terms"].value_parent_indices().to_numpy()
+            term = np.searchsorted(terms, batch["terms"].flatten().to_numpy())
+            expected = _noisy_or(example, chances[term], background, len(batch))
+            blame = batch["toxic"].to_numpy() / np.maximum(expected, 1e-9)
+            causes = np.append(term, np.full(len(batch), len(terms)))
+            shares = np.append(chances[term] * blame[example], background * blame)
+            yield pa.record_batch({"cause": causes, "share": shares})
+
+    shared = evidence.mapInArrow(share_out, "cause long, share double")
+    sums = shared.groupBy("cause").agg(_exact_sum("share").alias("blame")).toArrow()
+    return np.bincount(sums["cause"].to_numpy(), sums["blame"].to_numpy(), len(terms) + 1)
+
+
+def _exact_sum(fraction: str) -> Column:
+    """Add numbers from 0 to 1 in fixed point, so that the order of rows cannot change the model."""
+    return F.sum(F.rint(F.col(fraction) * _FIXED_ONE).cast("long")) / _FIXED_ONE
+
+
 def _noisy_or(text: np.ndarray, chances: np.ndarray, background: float, texts: int) -> np.ndarray:
     return 1 - (1 - background) * np.exp(np.bincount(text, np.log1p(-chances), texts))

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import zlib
 
 import numpy as np
@@ -23,7 +24,7 @@ from motewatch.llm.documents import read_corpus_table
 from motewatch.llm.examples import in_fold, labelled_examples
 from motewatch.llm.quality import Ftrl, score_quality, train_quality
 from motewatch.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.corpora import by_id, prose, table
+from tests.llm.corpora import by_id, edited, prose, table
 
 SENTENCE = "we will all see the little garden in 2024, and it is a good day"
 RESTORED = {
@@ -165,3 +166,26 @@ def test_a_word_can_be_harmless_once_and_toxic_when_it_piles_up(spark, character
     model = train_toxicity(spark.createDataFrame(rows, "text string, label double"), characters)
     scored = by_id(score_toxicity(table(spark, [text(1_000, n) for n in (0, 1, 3, 50)]), model))
     assert [scored[at].score >= 0.3 for at in sorted(scored)] == [False, False, True, True]
+
+
+def with_toxic(examples, texts):
+    rows = [(text, 1.0) for text in texts]
+    return examples.union(examples.sparkSession.createDataFrame(rows, examples.schema))
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark, insults, characters):
+    ordinary = prose(2_000, 3_000)
+    copies = [f"{edited(ordinary, seed, 3)} idiot" for seed in range(100)]
+    model = train_toxicity(with_toxic(insults, copies), characters)
+    scored = by_id(score_toxicity(table(spark, ["so stupid", copies[0], ordinary]), model))
+    assert [scored[at].score >= 0.3 for at in sorted(scored)] == [True, True, False]
+
+
+def test_every_telling_term_is_kept(spark, insults, characters):
+    words = sorted(set(prose(2_000, 3_000).split()))
+    words = [word for word in words if len(word) > 3]
+    shuffled = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(30)]
+    model = train_toxicity(with_toxic(insults, shuffled), characters)
+    scored = by_id(score_toxicity(table(spark, [shuffled[0], "idiot", "stupid", SENTENCE]), model))
+    assert scored[0].n_terms > 2_000
+    assert [scored[at].score >= 0.3 for at in sorted(scored)] == [True, True, True, False]
