@@ -1,9 +1,9 @@
 """Scanning for secrets, with the parts of a credential linked to each other. All in built-in SQL.
 
 Three *strong* kinds are always reported. A user name, a host or a short password means little by
-itself, so these *weak* candidates are reported only if an interval join finds a complementary part
-nearby: a secret for an identifier or an endpoint, and either of those for a secret. Parts are only
-linked within a *scope*, which ends at a blank line, a ``[section]`` header or a ``---`` line.
+itself, so these *weak* candidates are reported only if an interval join finds a complementary part:
+a secret for an identifier or an endpoint, and either of those for a secret. Parts are linked at any
+distance within a *scope*, which ends at a blank line, a ``[section]`` header or a ``---`` line.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,6 @@ from motewatch.folders import store
 from motewatch.llm.documents import document_key, let, rewritten, valid_text, with_findings
 from motewatch.operators.sizing import broadcast_if_small
 
-REACH = 200
 REDACTED = "[REDACTED]"
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
@@ -64,22 +63,22 @@ _SPANS = "array<struct<kind: string, start: int, end: int, is_weak: boolean>>"
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``is_weak`` of every reported span.
 
     Places are code points, ends exclusive. Spans are ordered by start and then as the kinds are
-    listed. Within a kind they are leftmost and do not overlap. Linked parts are at most ``reach``
-    code points apart. Null and empty texts give an empty list.
+    listed. Within a kind they are leftmost and do not overlap. Null and empty texts give an empty
+    list.
     """
     ordered = F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "is_weak")))
     fields = ("kind", "start", "end", "is_weak")
     secrets = F.transform(ordered, lambda one: F.struct(*(one[key].alias(key) for key in fields)))
-    findings = store(_reported(docs, reach).groupBy("doc").agg(secrets.alias("secrets")))
+    findings = store(_reported(docs).groupBy("doc").agg(secrets.alias("secrets")))
     nothing = F.struct(F.array().cast(_SPANS).alias("secrets"))
     return with_findings(docs, broadcast_if_small(findings), lambda one: F.coalesce(one, nothing))
 
 
-def redact_secrets(docs: DataFrame, marker: str = REDACTED, reach: int = REACH) -> DataFrame:
+def redact_secrets(docs: DataFrame, marker: str = REDACTED) -> DataFrame:
     """Replace what ``find_secrets`` reports by ``marker``, once for spans that overlap or touch.
 
     All rows stay. ``n_chars`` is brought up to date if there is such a column.
@@ -89,7 +88,7 @@ def redact_secrets(docs: DataFrame, marker: str = REDACTED, reach: int = REACH)
     gap = F.struct(F.coalesce("covered_to", F.lit(0)).alias("start"), F.col("start").alias("end"))
     follows_gap = F.col("covered_to").isNull() | (F.col("start") > F.col("covered_to"))
     findings = store(
-        _reported(docs, reach)
+        _reported(docs)
         .withColumn("covered_to", covered_to)
         .groupBy("doc")
         .agg(F.collect_list(F.when(follows_gap, gap)).alias("gaps"), F.max("end").alias("rest"))
@@ -104,24 +103,21 @@ def redact_secrets(docs: DataFrame, marker: str = REDACTED, reach: int = REACH)
     return with_findings(docs, broadcast_if_small(findings), redacted)
 
 
-def _reported(docs: DataFrame, reach: int) -> DataFrame:
-    """The strong candidates, and the weak ones that have a complementary part within reach."""
+def _reported(docs: DataFrame) -> DataFrame:
+    """The strong candidates, and the weak ones that have a complementary part in their scope."""
     candidates = store(_candidates(docs))
 
-    # Joining on bins of the text lets a part meet only the few others that fit into its bins.
-    def binned(parts: DataFrame, margin: int) -> DataFrame:
-        edges = F.col("start") - margin, F.col("end") + margin
-        return parts.withColumn("bin", F.explode(F.sequence(*(F.floor(e / reach) for e in edges))))
-
-    weak = binned(candidates.where("is_weak"), reach).alias("weak")
-    other = binned(candidates, 0).alias("other")
-    gap = F.greatest("weak.start", "other.start") - F.least("weak.end", "other.end")
+    # A complement must not overlap the part. If any lies wholly before or after it, then so does
+    # the one that ends first or starts last, so a part meets one row however full its scope is.
+    sides = candidates.groupBy("doc", "scope", (F.col("role") == SECRET).alias("is_secret"))
+    other = sides.agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+    weak = candidates.where("is_weak").alias("weak")
     linked = [
-        *(F.col(f"weak.{key}") == F.col(f"other.{key}") for key in ("doc", "scope", "bin")),
-        (F.col("weak.role") == SECRET) != (F.col("other.role") == SECRET),
-        gap.between(0, reach),
+        *(F.col(f"weak.{key}") == F.col(f"other.{key}") for key in ("doc", "scope")),
+        (F.col("role") != SECRET) == F.col("is_secret"),
+        (F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end")),
     ]
-    supported = weak.join(other, linked, "left_semi").drop("bin").distinct()
+    supported = weak.join(other.alias("other"), linked, "left_semi")
     return candidates.where("not is_weak").unionByName(supported)
 
 

@@ -23,10 +23,11 @@ LINKED = {
     "user=ann\n\npassword=abcd": [],
     "user=ann\n[other]\npassword=abcd": [],
     f"user=ann{' ' * 200}password=abcd": ["user=ann", "password=abcd"],
-    f"user=ann{' ' * 201}password=abcd": [],
+    f"user=ann{' ' * 201}password=abcd": ["user=ann", "password=abcd"],
     f"😀 {ACCESS}\n{BARE}": [ACCESS, BARE],
     f"{ACCESS} user=ann": [ACCESS],
     f"client_id={BARE}": [],
+    f"client_id={BARE} user=ann": [BARE, "user=ann"],
     "host: db.example:5432, token='abcdefgh'": ["host: db.example:5432", "token='abcdefgh"],
     "at pg://ann:s3cr@db.example/x": ["ann", "s3cr", "db.example"],
     "see https://www.example:8080/a and ann@mail.example": [],
@@ -68,6 +69,20 @@ def test_weak_parts_need_a_complement_nearby(reported, text):
     assert reported[text] == LINKED[text]
 
 
+def test_parts_are_linked_over_their_whole_scope(spark):
+    def profile(key_id: str, token: str, key: str) -> str:
+        return f"aws_access_{key_id}\naws_session_{token}\naws_secret_{key}"
+
+    parts = f"key_id={ACCESS}", f"token={'madeUp' * 150}", f"access_key={BARE}"
+    filler = "# filler\n" * 5_000
+    texts = [profile(*parts), f"pwd=abcd\n{filler}user=ann", f"pwd=abcd\n{filler}\nuser=ann"]
+    docs = table(spark, texts)
+    found, redacted = by_id(find_secrets(docs)), by_id(redact_secrets(docs, "*"))
+
+    assert {*parts, BARE} <= {texts[0][one.start : one.end] for one in found[0].secrets}
+    assert [redacted[at].text for at in range(3)] == [profile(*"***"), f"*\n{filler}*", texts[2]]
+
+
 def test_redaction_merges_overlaps_and_recounts(spark):
     texts = [f"é token={'a1' * 20} and {ACCESS}\N{ZERO WIDTH NO-BREAK SPACE}😀", ACCESS, "ok", None]
     docs = spark.createDataFrame(
