@@ -8,6 +8,10 @@ plain MinHash the signature notices moved and repeated passages.
 
 The permutations are rotations of one hash. One sort then serves all slots, and a text of n units
 takes time n log n.
+
+A run too long to be a word, as in Chinese, base 64 or minified code, gives a unit at each of its
+characters: the few characters from there on. An edit then changes only the units around it. Single
+characters would not do, since long unrelated texts hold much the same pairs of them.
 """
 
 from dataclasses import dataclass
@@ -21,6 +25,10 @@ from motewatch.llm.documents import let
 WORDS = r"\s+"
 CHARACTERS = ""
 
+# A longer unit is replaced by all its stretches of six characters.
+_LONGEST_WORD = 20
+_STRETCH = r"(?s)(?=(.{6}))."
+
 # A k-mer is one long: its hash, and below that its place in the text.
 _PLACE_BITS = 28
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -37,7 +45,8 @@ class OrderMinHash:
 
     def signature(self, text: Column) -> Column:
         """An array of ``slots`` ints. A text of fewer than ``k`` units, or none, is one k-mer."""
-        kmers = let(F.split(F.coalesce(text, F.lit("")), self.units), self._kmers)
+        units = let(F.split(F.coalesce(text, F.lit("")), self.units), _split_long)
+        kmers = let(units, self._kmers)
         ring = F.sort_array(let(F.sort_array(kmers), _numbered))
         pivots = [((slot << 64) // self.slots - (1 << 63)) & ~_PLACE for slot in range(self.slots)]
         rotations = F.array(*(F.lit(pivot).cast("long") for pivot in pivots))
@@ -90,6 +99,19 @@ def count_below(ascending: Column, value: Column) -> Column:
     return F.aggregate(F.sequence(highest, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
+def _split_long(units: Column) -> Column:
+    """Put overlapping stretches in the place of each unit that is too long to be a word."""
+
+    def is_long(unit: Column) -> Column:
+        return F.length(unit) > _LONGEST_WORD
+
+    def parts(unit: Column) -> Column:
+        stretches = F.regexp_extract_all(unit, F.lit(_STRETCH), 1)
+        return F.when(is_long(unit), stretches).otherwise(F.array(unit))
+
+    return F.when(F.exists(units, is_long), F.flatten(F.transform(units, parts))).otherwise(units)
+
+
 def _numbered(kmers: Column) -> Column:
     """Hash each repeat of a k-mer anew with its occurrence number. Sorting has lined them up."""
 

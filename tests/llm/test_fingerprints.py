@@ -1,5 +1,7 @@
 """Order MinHash against the chance of agreement that its definition gives."""
 
+import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -56,6 +58,24 @@ def test_likeness_falls_with_the_number_of_edits(spark, sketch):
     assert 1 == measured[0] > measured[1] > measured[2] > measured[3] == 0
 
 
+ALPHABETS = {
+    "chinese": [chr(0x4E00 + at) for at in range(2_000)],
+    "emoji": [chr(0x1F600 + at) for at in range(64)],
+    "base64": string.ascii_letters + string.digits + "+/",
+    "hex": "0123456789abcdef",
+}
+
+
+@pytest.mark.parametrize("alphabet", ALPHABETS)
+def test_a_long_text_without_spaces_resembles_its_edits_only(spark, alphabet):
+    # Random characters, made up for the test.
+    text, other = ("".join(random.Random(n).choices(ALPHABETS[alphabet], k=5_000)) for n in (0, 1))
+    slight = [f"{text[:2_500]}#{text[2_501:]}", f"#{text}", f"title {text[:-1]}"]
+    changed = [*slight, text[:3_500] + other[3_500:], other]
+    *near, partly, unrelated = likenesses(spark, [(text, one) for one in changed])
+    assert min(near) > 0.9 > partly > 0.1 and unrelated == 0
+
+
 def test_short_and_repetitive_texts(spark):
     pairs = [(None, ""), ("one", "one"), ("one", "two"), ("", "one"), ("a " * 50, "a " * 5_000)]
     assert likenesses(spark, pairs) == [1, 1, 0, 0, 0]
