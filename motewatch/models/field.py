@@ -4,16 +4,21 @@ The covariance is learnt once, from the whole network. The process is then solve
 each map tile and day, from all observations whose correlation with it is not negligible. The
 further away they are, the bigger the blocks that they are averaged in, so a tile's system stays
 small however many sensors there are and however far the correlation reaches.
+
+Neighbouring tiles and days need nearly the same observations, so they are solved in batches, and
+an observation is sent once to each batch within its reach rather than once to each tile.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from motewatch.folders import cut_lineage
 from motewatch.functions import geo
@@ -31,14 +36,25 @@ _DETAIL_CELLS = 2
 # A tile is this many squares wide and slots long. Its side in cells must divide the grid's width.
 _TILE_SQUARES, _TILE_SLOTS = 8, 4
 _OVERVIEW_SPANS = (2, 4, 8, 16)
+# A zone is as wide as an overview tile and this many slots long.
+_ZONE_SLOTS = 8 * _TILE_SLOTS
+# A zone's tiles are dealt into batches of about this many at most.
+_BATCH_TILES = 256
+# A covariance is factorised at most so many rows at a time, to keep the work in the CPU's cache.
+_STRIP_ROWS = 48
 
 _AXES = (*CELL, "slot")
 _TILE = [f"tile_{axis}" for axis in _AXES]
-_POSTERIOR = (
-    "cell_y long, cell_x long, slot long, cell_span long, sensors long, mean double, sd double"
+_BATCH = [f"batch_{name}" for name in (*_AXES, "part")]
+_ZONE = [f"zone_{axis}" for axis in _AXES]
+_POSTERIOR = pa.schema(
+    [(name, pa.int64()) for name in (*_AXES, "cell_span", "sensors")]
+    + [(name, pa.float64()) for name in ("mean", "sd")]
 )
+_SQUARES = np.argwhere(np.ones((_TILE_SQUARES, _TILE_SQUARES)))
 
 _MIN_VARIANCE = 1e-4
+_JITTER = 1e-9
 _ROW_KM = geo.KM_PER_DEGREE / geo.CELLS_PER_DEGREE
 _Z_95 = 1.96
 
@@ -58,6 +74,17 @@ class FieldPrior:
     range_slots: float
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """What one tile knows: mean observations by place, each place's single slots first."""
+
+    places: np.ndarray
+    cells: np.ndarray
+    slots: np.ndarray
+    levels: np.ndarray
+    sensors: np.ndarray
+
+
 def pollution_field(readings: DataFrame) -> DataFrame:
     """The field wherever observations say something about it; see ``predict``."""
     observations = cut_lineage(observe(readings))
@@ -111,9 +138,13 @@ def predict(observations: DataFrame, prior: FieldPrior) -> DataFrame:
     days = observations.select(*CELL, _round_down("slot", _TILE_SLOTS).alias("slot")).distinct()
     detail = _tiles_around(days, 1, _DETAIL_CELLS, _DETAIL_CELLS)
     overview = _tiles_around(days, overview_span, reach, _columns(reach, F.col("cell_y")))
-    informed = _informed(detail.union(overview), observations, prior, overview_span * _TILE_SQUARES)
-    tiles = spread(informed, *_TILE).groupBy(*_TILE, "cell_span")
-    solved = tiles.applyInArrow(lambda tile: _solve_tile(tile, prior), _POSTERIOR)
+    zone = (overview_span * _TILE_SQUARES, overview_span * _TILE_SQUARES, _ZONE_SLOTS)
+    tiles = cut_lineage(_in_batches(detail.union(overview), prior, zone))
+    sides = (tiles, _deliveries(tiles, observations, zone))
+    batches, deliveries = (spread(side, *_BATCH).groupBy(*_BATCH) for side in sides)
+    solved = batches.cogroup(deliveries).applyInArrow(
+        lambda batch, parcels: _solve_batch(batch, parcels, prior), from_arrow_schema(_POSTERIOR)
+    )
 
     def concentration(deviations: float) -> Column:
         return F.greatest(F.expm1(F.col("mean") + deviations * F.col("sd")), F.lit(0.0))
@@ -134,59 +165,71 @@ def _tiles_around(days: DataFrame, span: int, rows: float, columns: Column | flo
     """The corners of the tiles that come within ``rows`` and ``columns`` of an observed cell."""
     side = span * _TILE_SQUARES
     y, x = F.col("cell_y"), F.col("cell_x")
+    limits = {"south": y - rows, "north": y + rows, "west": x - columns, "east": x + columns}
     return (
-        days.withColumn("tile_cell_y", _multiples(y - rows, y + rows, side))
-        .withColumn("tile_cell_x", _multiples(x - columns, x + columns, side))
+        days.select("slot", *[_round_down(edge, side).alias(name) for name, edge in limits.items()])
+        .distinct()
+        .withColumn("tile_cell_y", _multiples("south", "north", side))
+        .withColumn("tile_cell_x", _multiples("west", "east", side))
         .withColumn("tile_cell_x", geo.wrap_column(F.col("tile_cell_x")))
+        .where(F.abs(F.col("tile_cell_y") + side / 2) < (geo.GRID_ROWS + side) / 2)
         .select(*_TILE[:2], F.col("slot").alias("tile_slot"), F.lit(span).alias("cell_span"))
         .distinct()
     )
 
 
-def _informed(tiles: DataFrame, observations: DataFrame, prior: FieldPrior, zone: int) -> DataFrame:
-    """For each tile, the observations within reach, averaged in blocks that grow with distance.
-
-    They are found by a join on coarse zones, which are ``zone`` cells wide and one tile long.
-    """
-    south, west, start = map(F.col, _TILE)
+def _in_batches(tiles: DataFrame, prior: FieldPrior, zone: tuple[int, ...]) -> DataFrame:
+    """Give each tile its batch, and the lowest and highest index within its reach on each axis."""
+    south = F.col("tile_cell_y")
     side = F.col("cell_span") * _TILE_SQUARES
     rows = _REACH_IN_RANGES * prior.range_km / _ROW_KM + _DETAIL_CELLS
     extents = {
-        "cell_y": (south, side, rows, zone),
-        "cell_x": (west, side, _columns(rows, F.greatest(-south, south + side)), zone),
-        "slot": (start, _TILE_SLOTS, _REACH_IN_RANGES * prior.range_slots, _TILE_SLOTS),
+        "cell_y": (side, F.lit(rows)),
+        "cell_x": (side, _columns(rows, F.greatest(-south, south + side))),
+        "slot": (_TILE_SLOTS, F.lit(_REACH_IN_RANGES * prior.range_slots)),
     }
-    gaps, is_in_reach = {}, F.lit(True)
-    for axis, (first, length, reach, step) in extents.items():
-        last = first + length - 1
-        tiles = tiles.withColumn(f"zone_{axis}", _multiples(first - reach, last + reach, step))
-        observations = observations.withColumn(f"zone_{axis}", _round_down(axis, step))
-        gaps[axis] = F.greatest(first - F.col(axis), F.col(axis) - last, F.lit(0))
-        is_in_reach &= gaps[axis] <= reach
-
-    # An observation from across the date line moves a whole turn, to lie next to the tile.
-    wrapped = geo.wrap_column(F.col("zone_cell_x"))
-    met = (
-        tiles.withColumns({"turn": F.col("zone_cell_x") - wrapped, "zone_cell_x": wrapped})
-        .join(observations, [f"zone_{axis}" for axis in _AXES])
-        .withColumn("cell_x", F.col("cell_x") + F.col("turn"))
-        .where(is_in_reach)
+    columns = {}
+    for (axis, (length, reach)), step in zip(extents.items(), zone):
+        first = F.col(f"tile_{axis}")
+        columns[f"batch_{axis}"] = _round_down(first, step)
+        columns[f"low_{axis}"] = first - F.floor(reach)
+        columns[f"high_{axis}"] = first + length - 1 + F.floor(reach)
+    parts = F.ceil(F.count("*").over(Window.partitionBy(*_BATCH[:-1])) / _BATCH_TILES)
+    part = F.pmod(F.xxhash64(*_TILE[:2]), parts)
+    return tiles.withColumns(columns).withColumn("batch_part", part)
+
+
+def _deliveries(tiles: DataFrame, observations: DataFrame, zone: tuple[int, ...]) -> DataFrame:
+    """For each batch, a parcel of observations from every zone that one of its tiles reaches.
+
+    A parcel counts its positions from its zone's corner. So one from across the date line moves a
+    whole turn with that corner, to lie next to the batch.
+    """
+    steps = dict(zip(_AXES, zone))
+    south, west, start = map(F.col, _ZONE)
+    address = F.array(south, geo.wrap_column(west), start).alias("address")
+
+    corners = {f"zone_{axis}": _round_down(axis, step) for axis, step in steps.items()}
+    offsets = [F.pmod(axis, F.lit(step)).cast("short").alias(axis) for axis, step in steps.items()]
+    parcels = (
+        observations.withColumns(corners)
+        .groupBy(address)
+        .agg(F.sort_array(F.collect_list(F.struct(*offsets, "level", "sensors"))).alias("rows"))
+        .select("address", *[f"rows.{name}" for name in (*_AXES, "level", "sensors")])
     )
 
-    # Cells next to the tile stay apart at any time, since each keeps its sensors' error.
-    distance = F.greatest(gaps["cell_y"], gaps["cell_x"])
-    distance = F.when(gaps["slot"] > 1, 8 * (distance - _DETAIL_CELLS)).otherwise(distance)
-    width = _power_of_two(F.greatest(distance / 2, F.col("cell_span")))
-    length = _power_of_two(F.greatest(gaps["slot"], F.lit(1)))
-    place = F.xxhash64(width, *(_round_down(axis, width) for axis in CELL)).alias("place")
-    stretch = F.xxhash64(length, _round_down("slot", length)).alias("stretch")
-    weight, sensors = F.col("sensors"), F.sum("sensors")
-    means = [(F.sum(F.col(name) * weight) / sensors).alias(name) for name in (*_AXES, "level")]
-    per_slot = sensors / (F.max("slot") - F.min("slot") + 1)
-    return met.groupBy(*_TILE, "cell_span", place, stretch).agg(*means, per_slot.alias("sensors"))
-
-
-def _multiples(low: Column, high: Column, step: int) -> Column:
+    wanted = tiles.groupBy(*_BATCH).agg(
+        *[F.min(f"low_{axis}").alias(f"low_{axis}") for axis in _AXES],
+        *[F.max(f"high_{axis}").alias(f"high_{axis}") for axis in _AXES],
+    )
+    for axis, step in steps.items():
+        wanted = wanted.withColumn(f"zone_{axis}", _multiples(f"low_{axis}", f"high_{axis}", step))
+    # Spark cogroups these with the tiles only if the keys are columns of their own.
+    batch = [F.col(name).alias(name) for name in _BATCH]
+    return wanted.select(*batch, *_ZONE, address).join(parcels, "address").drop("address")
+
+
+def _multiples(low: Column | str, high: Column | str, step: int) -> Column:
     """One row for the start of each stretch of ``step`` that reaches from ``low`` to ``high``."""
     return F.explode(F.sequence(_round_down(low, step), _round_down(high, step), F.lit(step)))
 
@@ -195,10 +238,6 @@ def _round_down(value: Column | str, step: Column | int) -> Column:
     return F.floor((F.col(value) if isinstance(value, str) else value) / step) * step
 
 
-def _power_of_two(at_most: Column) -> Column:
-    return F.pow(2, F.floor(F.log2(at_most) + 1e-9)).cast("long")
-
-
 def _columns(rows: float, cell_y: Column) -> Column:
     """As many columns as are that many rows long there, up to a third of the way around."""
     shrink = F.cos(F.radians(geo.cell_centre(cell_y)))
@@ -225,46 +264,229 @@ def _range(semivariance: float, variance: float) -> float:
     return -1 / math.log(1 - semivariance / variance) if semivariance < variance else 1.0
 
 
-def _solve_tile(tile: pa.Table, prior: FieldPrior) -> pa.Table:
-    """Condition the prior on one tile's observations. Results are indexed by slot, then square."""
-    seen_cells = np.column_stack([tile[axis] for axis in CELL])
-    seen_slots, sensors = tile["slot"].to_numpy(), tile["sensors"].to_numpy()
-    *corner, first_slot, span = (tile[name][0].as_py() for name in (*_TILE, "cell_span"))
+def _solve_batch(tiles: pa.Table, parcels: pa.Table, prior: FieldPrior) -> pa.Table:
+    """Solve every tile of one batch. A tile with no observation within reach gives no rows."""
+    if not len(parcels):
+        return _POSTERIOR.empty_table()
+    lists = [parcels[name].combine_chunks() for name in (*_AXES, "level", "sensors")]
+    *offsets, levels, sensors = (values.flatten().to_numpy() for values in lists)
+    sizes = lists[0].value_lengths().to_numpy()
+    y, x, slots = np.repeat([parcels[name].to_numpy() for name in _ZONE], sizes, axis=1) + offsets
+
+    by_area, solved = {}, []
+    for tile in tiles.to_pylist():
+        area = (tile["tile_cell_y"], tile["tile_cell_x"], tile["cell_span"])
+        by_area.setdefault(area, []).append(tile)
+    for (*corner, span), days in by_area.items():
+        is_in_rows = (y >= days[0]["low_cell_y"]) & (y <= days[0]["high_cell_y"])
+        is_in_columns = (x >= days[0]["low_cell_x"]) & (x <= days[0]["high_cell_x"])
+        reached = np.flatnonzero(is_in_rows & is_in_columns)
+        if not len(reached):
+            continue
+        seen = (values[reached] for values in (y, x, slots, levels, sensors))
+        seen_slots, sums = _sum_by_place(*seen, corner, span)
+        for tile in days:
+            then = slice(*np.searchsorted(seen_slots, (tile["low_slot"], tile["high_slot"] + 1)))
+            if then.start < then.stop:
+                blocks = _average_in_blocks(seen_slots[then], sums[then], tile["tile_slot"])
+                solved.append(_solve_tile(blocks, corner, tile["tile_slot"], span, prior))
+    if not solved:
+        return _POSTERIOR.empty_table()
+    return pa.table([np.concatenate(parts) for parts in zip(*solved)], schema=_POSTERIOR)
+
+
+def _sum_by_place(
+    y: np.ndarray,
+    x: np.ndarray,
+    slots: np.ndarray,
+    levels: np.ndarray,
+    sensors: np.ndarray,
+    corner: list[int],
+    span: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sum observations in places, which are squares that grow with the distance from a tile.
+
+    Gives the distinct slots, and sums by slot, grain, quantity and place. The first grain is for
+    slots close to the tile's, the second and coarser one for the others. The quantities are the
+    sensors and, weighted by those, the row, the column and the level.
+    """
+    is_new_cell = np.r_[True, (y[1:] != y[:-1]) | (x[1:] != x[:-1])]
+    cells = np.array([y[is_new_cell], x[is_new_cell]])
+    offsets = cells - np.array(corner)[:, None]
+    distance = np.maximum(-offsets, offsets - (span * _TILE_SQUARES - 1)).max(axis=0)
+    # Cells next to the tile stay apart at any time, since each keeps its sensors' error.
+    distances = np.array([distance, 8 * (distance - _DETAIL_CELLS)])
+    doublings = _doublings(np.maximum(distances // 2, span))
+    names = (doublings << 40) + (cells[0] >> doublings << 20) + (cells[1] >> doublings)
+    places, place = np.unique(names.ravel(), return_inverse=True)
+    place = place.reshape(names.shape) + [[0], [len(places)]]
+
+    first_slot = slots.min()
+    is_seen = np.bincount(slots - first_slot) > 0
+    shape = (is_seen.sum(), len(distances), len(places))
+    slot_starts = (np.cumsum(is_seen) - 1) * math.prod(shape[1:])
+    bins = slot_starts[slots - first_slot] + place.take(np.cumsum(is_new_cell) - 1, axis=1)
+    sums = [
+        np.bincount(bins.ravel(), np.concatenate([values, values]), math.prod(shape)).reshape(shape)
+        for values in (sensors, sensors * y, sensors * x, sensors * levels)
+    ]
+    return first_slot + np.flatnonzero(is_seen), np.stack(sums, axis=2)
+
+
+def _average_in_blocks(slots: np.ndarray, sums: np.ndarray, first_slot: int) -> _Blocks:
+    """Average each place over stretches of slots that grow with the time from a tile's day."""
+    gaps = np.maximum(first_slot - slots, slots - (first_slot + _TILE_SLOTS - 1))
+    doublings = _doublings(np.maximum(gaps, 1))
+    sums = sums[np.arange(len(slots)), (gaps > 1).astype(int)]
+    names = (doublings << 40) + (slots >> doublings)
+    is_in_stretch = np.unique(names)[:, None] == names
+    totals = (is_in_stretch @ sums.reshape(len(slots), -1)).reshape(-1, *sums.shape[1:])
+
+    place, stretch = np.nonzero(totals[:, 0].T)
+    totals = totals[stretch, :, place]
+    sensors, means = totals[:, 0], totals[:, 1:] / totals[:, :1]
+    by_slot = sums[:, 0].T[place] * is_in_stretch[stretch]
+    is_seen = by_slot > 0
+    duration = slots[::-1][is_seen[:, ::-1].argmax(axis=1)] - slots[is_seen.argmax(axis=1)] + 1
+    return _Blocks(place, means[:, :2], by_slot @ slots / sensors, means[:, 2], sensors / duration)
+
+
+def _doublings(at_most: np.ndarray) -> np.ndarray:
+    """The exponents of the greatest powers of two that do not exceed these numbers."""
+    return np.frexp(at_most)[1].astype(np.int64) - 1
+
+
+def _solve_tile(
+    seen: _Blocks, corner: list[int], first_slot: int, span: int, prior: FieldPrior
+) -> list[np.ndarray]:
+    """Condition the prior on one tile's blocks. Gives the result's columns, by slot and square."""
     slots = first_slot + np.arange(_TILE_SLOTS)
-    is_then = slots[:, None] == seen_slots
-
-    squares = corner + span * np.argwhere(np.ones((_TILE_SQUARES, _TILE_SQUARES)))
-    offsets = seen_cells[:, None] - squares
-    is_near = np.abs(offsets[is_then.any(axis=0)]).max(axis=2) <= _DETAIL_CELLS
+    half_side = span * _TILE_SQUARES / 2
+    is_close = np.abs(seen.cells - corner - half_side) <= half_side + _DETAIL_CELLS
+    is_then = slots[:, None] == seen.slots
+    close = np.flatnonzero(is_close[:, 0] & is_close[:, 1] & is_then.any(axis=0))
+
+    squares = corner + span * _SQUARES
+    offsets = seen.cells[close].T[:, :, None] - squares.T[:, None]
+    is_near = np.maximum(*np.abs(offsets)) <= _DETAIL_CELLS
     wanted = is_near.any(axis=0) | (span > 1)
-    is_there = (offsets[:, wanted] // span == 0).all(axis=2)
+    is_there = (np.minimum(*offsets) >= 0) & (np.maximum(*offsets) < span)
+    sensors = (is_then[:, close] * seen.sensors[close]) @ is_there[:, wanted]
     squares = squares[wanted]
 
-    def in_space(places: np.ndarray) -> np.ndarray:
-        chord = np.sqrt(np.maximum(2 - 2 * _directions(seen_cells) @ _directions(places).T, 0))
-        return prior.variance * np.exp(-geo.EARTH_RADIUS_KM * chord / prior.range_km)
-
-    def in_time(these: np.ndarray) -> np.ndarray:
-        return np.exp(-np.abs(these[:, None] - seen_slots) / prior.range_slots)
-
-    is_same_place = np.equal.outer(tile["place"], tile["place"])
-    errors = prior.noise * is_same_place / np.sqrt(np.outer(sensors, sensors))
-    covariance = (in_space(seen_cells) + errors) * in_time(seen_slots)
-    cross = in_time(slots)[:, :, None] * in_space(squares + (span - 1) / 2)
-    weights = np.linalg.inv(covariance + 1e-9 * np.eye(len(tile))) @ cross
-    variance = np.maximum(prior.variance - (cross * weights).sum(axis=1), 0)
-
-    columns = {
-        **dict(zip(CELL, squares.T)),
-        "slot": slots[:, None],
-        "cell_span": span,
-        "sensors": np.rint((is_then * sensors) @ is_there).astype(np.int64),
-        "mean": prior.mean + (tile["level"].to_numpy() - prior.mean) @ weights,
-        "sd": np.sqrt(variance),
-    }
-    return pa.table(
-        {name: np.broadcast_to(values, variance.shape).ravel() for name, values in columns.items()}
-    )
+    whitened = _whiten_blocks(seen, squares + (span - 1) / 2, slots, prior)
+    surprise, weights = whitened[:, 0], whitened[:, 1:]
+    variance = np.maximum(prior.variance - np.einsum("ij,ij->j", weights, weights), 0)
+    return [
+        *np.tile(squares.T, _TILE_SLOTS),
+        slots.repeat(len(squares)),
+        np.full(sensors.size, span),
+        np.rint(sensors).astype(np.int64).ravel(),
+        prior.mean + surprise @ weights,
+        np.sqrt(variance),
+    ]
+
+
+def _whiten_blocks(
+    seen: _Blocks, cells: np.ndarray, slots: np.ndarray, prior: FieldPrior
+) -> np.ndarray:
+    """Turn the blocks into as many independent observations of variance one, a row for each.
+
+    A row holds how far it is from its mean, then its covariance with each of ``cells`` in each of
+    ``slots``. The covariance of steady places is a product of one in space and one in time, so
+    they are whitened by the axes of two small matrices. Only what they leave unexplained of the
+    other blocks needs a full factorisation. The result is that of solving the whole system.
+    """
+    window, steady = _steady_blocks(seen, slots)
+    is_other = np.ones(len(seen.slots), dtype=bool)
+    is_other[steady] = False
+    firsts, others = steady[:1].ravel(), np.flatnonzero(is_other)
+    kept, count, size = np.concatenate([firsts, others]), len(firsts), len(others)
+    directions, places = _directions(seen.cells[kept]), seen.places[kept].astype(np.int32)
+    errors = np.sqrt(prior.noise / seen.sensors[kept])
+    to_cells = _in_space(directions, _directions(cells), prior)
+    deviations, times = seen.levels - prior.mean, seen.slots[others]
+
+    def onwards(start: int, stop: int) -> np.ndarray:
+        """The covariance at one time of some kept blocks with themselves and all later ones."""
+        values = _in_space(directions[start:stop], directions[start:], prior)
+        is_same_place = places[start:stop, None] == places[start:]
+        these, those = np.divmod(np.flatnonzero(is_same_place), values.shape[1])
+        values[these, those] += errors[start + these] * errors[start + those]
+        return values
+
+    # The first ``size`` columns hold a row's covariance with the blocks that are not steady.
+    targets = len(slots) * len(cells)
+    whitened = np.empty((len(seen.slots), size + 1 + targets))
+    known, between = whitened[: steady.size], onwards(0, count)
+    space_scales, space_axes = np.linalg.eigh(between[:, :count])
+    time_scales, time_axes = np.linalg.eigh(_in_time(window, window, prior))
+    in_time = time_axes.T @ _in_time(window, np.concatenate([times, slots]), prior)
+    to_others = in_time[:, None, :size] * (space_axes.T @ between[:, count:])
+    to_targets = np.einsum("tu,pc->tpuc", in_time[:, size:], space_axes.T @ to_cells[:count])
+    known[:, :size] = to_others.reshape(steady.size, size)
+    known[:, size] = (time_axes.T @ deviations[steady] @ space_axes).ravel()
+    known[:, size + 1 :] = to_targets.reshape(steady.size, targets)
+    known *= (time_scales[:, None] * space_scales + _JITTER).reshape(-1, 1) ** -0.5
+
+    to_targets = np.einsum("bu,bc->buc", _in_time(times, slots, prior), to_cells[count:])
+    columns = np.column_stack([deviations[others], to_targets.reshape(size, targets)])
+    for start, stop in pairwise(np.linspace(0, size, math.ceil(size / _STRIP_ROWS) + 1, dtype=int)):
+        covariance, height = onwards(count + start, count + stop), stop - start
+        covariance *= _in_time(times[start:stop], times[start:], prior)
+        covariance.flat[:: size - start + 1] += _JITTER
+        done, rest = whitened[: steady.size + start], whitened[steady.size + start :]
+        strip = np.concatenate([covariance, columns[start:stop]], axis=1)
+        strip -= done[:, start:stop].T @ done[:, start:]
+        np.matmul(_inverse_factor(strip[:, :height]), strip[:, height:], out=rest[:height, stop:])
+    return whitened[:, size:]
+
+
+def _steady_blocks(seen: _Blocks, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The observed slots in and next to ``slots``, and the steady places' blocks in each of them.
+
+    A place is steady if it has the same middle and the same number of sensors in all those slots.
+    A lone one is left with the other blocks, since setting it apart saves nothing.
+    """
+    close = np.flatnonzero((seen.slots >= slots[0] - 1) & (seen.slots <= slots[-1] + 1))
+    window = np.unique(seen.slots[close])
+    traits = np.array([seen.places, seen.sensors, *seen.cells.T])[:, close]
+    is_edge = np.ones(len(close) + 1, dtype=bool)
+    is_edge[1:-1] = (traits[:, 1:] != traits[:, :-1]).any(axis=0)
+    edges = np.flatnonzero(is_edge)
+    starts = edges[:-1][edges[1:] - edges[:-1] == len(window)]
+    starts = starts if len(starts) > 1 else starts[:0]
+    return window, close[starts + np.arange(len(window))[:, None]]
+
+
+def _inverse_factor(covariance: np.ndarray) -> np.ndarray:
+    """The inverse of the Cholesky factor of ``covariance``.
+
+    NumPy has no triangular solver. But if an identity borders the covariance, this inverse
+    borders its factor, whatever the corner holds as long as it is big enough.
+    """
+    size = len(covariance)
+    bordered = np.eye(2 * size, k=size)
+    np.fill_diagonal(bordered, 1e30)
+    bordered[:size, :size] = covariance
+    return np.linalg.cholesky(bordered.T)[size:, :size].T
+
+
+def _in_space(these: np.ndarray, those: np.ndarray, prior: FieldPrior) -> np.ndarray:
+    """The field's covariance between each pair of directions, at one time."""
+    values = -2 * these @ those.T
+    values += 2
+    np.sqrt(np.maximum(values, np.zeros(len(those)), out=values), out=values)
+    values *= -geo.EARTH_RADIUS_KM / prior.range_km
+    return np.multiply(np.exp(values, out=values), prior.variance, out=values)
+
+
+def _in_time(these: np.ndarray, those: np.ndarray, prior: FieldPrior) -> np.ndarray:
+    """The correlation between each pair of slots."""
+    values = these[:, None] - those
+    np.abs(values, out=values)
+    values *= -1 / prior.range_slots
+    return np.exp(values, out=values)
 
 
 def _directions(cells: np.ndarray) -> np.ndarray:

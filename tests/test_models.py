@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motewatch.analytics.distributions import active_sensors, sensor_sketches
 from motewatch.functions.geo import CELL, KM_PER_DEGREE
-from motewatch.functions.times import slot_time
+from motewatch.functions.times import slot_number, slot_time
 from motewatch.models import calibration, faults, field, forecasts, plumes, profiles
 from motewatch.plans import air_quality, sensor_health
 from motewatch.plans.timeline import INSPECTIONS_HELD_OUT_FROM, READINGS_HELD_OUT_FROM
@@ -49,6 +49,17 @@ def root_mean_square(errors):
     return math.sqrt(np.mean(np.square(errors)))
 
 
+def shuffled_rows(plan):
+    """How many rows the exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 class TestForecasts:
     def test_levels_beat_repeating_the_last_hour(self, spark, large):
         found = forecasts.level_forecasts(read_readings(spark, large), READINGS_HELD_OUT_FROM)
@@ -252,6 +263,77 @@ class TestField:
         road = column[(column.day == 0) & column.cell_y.between(0, 45)]
         assert 20 <= road.cell_y[road.new_sensor_gain.idxmax()] <= 28
 
+    @staticmethod
+    def observations(spark, rows):
+        schema = "cell_y int, cell_x int, slot long, level double, sensors long"
+        return spark.createDataFrame(rows, schema)
+
+    def test_observations_are_not_shuffled_once_for_every_tile(self, spark):
+        towns = [(8 * y + 3, 8 * x + 3) for y in range(8) for x in range(8)]
+        rows = [(y, x, slot, 2.0 + y % 3, 1) for y, x in towns for slot in range(12)]
+        prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=140.0, range_slots=3.0)
+        found = field.predict(self.observations(spark, rows), prior)
+        assert sum(row.cell_span == 1 for row in found.collect()) == 25 * len(rows)
+        assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 2 * len(rows)
+
+    @pytest.mark.parametrize("unsteady", [0, 0.15, 1])
+    def test_a_tile_is_solved_exactly_however_steadily_sensors_report(self, spark, unsteady):
+        chance = random.Random(3)
+        rows = [
+            (y, x, slot, chance.gauss(2, 1), sensors)
+            for y in range(0, 8, 2)
+            for x in range(0, 8, 3)
+            for slot in range(-1, 5)
+            if (sensors := chance.randrange(4) if chance.random() < unsteady else 2)
+        ]
+        prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=40.0, range_slots=3.0)
+        found = field.predict(self.observations(spark, rows), prior)
+        found = found.withColumn("slot", slot_number("slot_start", field.SLOT))
+        in_tile = "cell_y BETWEEN 0 AND 7 AND cell_x BETWEEN 0 AND 7 AND slot BETWEEN 0 AND 3"
+        found = found.where(f"cell_span = 1 AND {in_tile}").toPandas()
+
+        seen, (levels, sensors) = np.array(rows)[:, :3], np.array(rows)[:, 3:].T
+        points = np.concatenate([seen, found[[*CELL, "slot"]]])
+        north, east = np.radians((points[:, :2] + 0.5) / 16).T
+        axes = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
+        km = 6371 * np.sqrt(sum(np.subtract.outer(axis, axis[: len(seen)]) ** 2 for axis in axes))
+        in_time = np.exp(-np.abs(np.subtract.outer(points[:, 2], seen[:, 2])) / 3)
+        among, cross = np.split(0.5 * np.exp(-km / 40) * in_time, [len(seen)])
+        errors = 0.1 * ((km == 0) * in_time)[: len(seen)] / np.sqrt(np.outer(sensors, sensors))
+        weights = np.linalg.solve(among + errors, cross.T).T
+        expected = np.maximum(2 + weights @ (levels - 2), 0)
+
+        assert len(found) == 256
+        assert np.allclose(np.log1p(found.estimate), expected, rtol=1e-4)
+        assert np.allclose(found.uncertainty**2, 0.5 - (weights * cross).sum(axis=1), rtol=1e-4)
+
+    def test_the_size_of_batches_changes_no_row(self, spark, monkeypatch):
+        chance = random.Random(4)
+        towns = {(chance.randrange(-40, 40), chance.randrange(-40, 40)) for _ in range(12)}
+        rows = [
+            (*town, slot, chance.gauss(2, 1), chance.randint(1, 3))
+            for town in towns
+            for slot in chance.sample(range(-12, 12), 15)
+        ]
+        prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=90.0, range_slots=3.0)
+
+        def predicted():
+            found = field.predict(self.observations(spark, rows), prior)
+            return found.orderBy(*found.columns[:4]).toPandas().set_index("slot_start")
+
+        together = predicted()
+        monkeypatch.setattr(field, "_BATCH_TILES", 1)
+        monkeypatch.setattr(field, "_ZONE_SLOTS", 4)
+        apart = predicted()
+        assert together.index.equals(apart.index) and np.allclose(together, apart, rtol=1e-9)
+
+    @pytest.mark.parametrize("cell_x", [-2880, 2879])
+    def test_a_long_range_loses_no_sensor_at_the_date_line(self, spark, cell_x):
+        prior = field.FieldPrior(mean=2.0, variance=0.5, noise=0.1, range_km=200.0, range_slots=2.0)
+        found = field.predict(self.observations(spark, [(8, cell_x, 0, 5.0, 1)]), prior)
+        (here,) = found.where("cell_span = 1 AND sensors = 1").collect()
+        assert here.cell_x == cell_x and math.log1p(here.estimate) == pytest.approx(4.5)
+
 
 class TestPlumes:
     @staticmethod
