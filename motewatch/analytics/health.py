stuck_sensors: shuffle the readings once instead of twice

Symptom: stuck_sensors wrote and read 283 MB of shuffle for 0.07 GB of readings.
Evidence: Nearly every reading was shuffled twice: 108 MB by time to pick each peak, then 164 MB by day to find the runs.
Fix: Shuffle once by sensor, metric and day, and pick the peaks in the sort that the runs need anyway. Flooded days are counted first and reduced before that shuffle, so no task gets a whole flood.
Effect: at 1 GB of input CPU 768 -> 645 s, shuffle 2.94 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.83 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 604 -> 495 MB; at 6 GB of input CPU 2705 -> 1711 s, shuffle 17.60 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 4.96 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 710 -> 483 s, shuffle 2.67 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.81 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 604 -> 495 MB.

@@ -104,10 +104,10 @@ def stuck_values(
     readings: DataFrame, min_points: int = 6, min_length: timedelta = timedelta(hours=3)
 ) -> DataFrame:
     """Stretches in which a sensor reported exactly the same value of a metric again and again."""
-    points = peak_points(finite(readings, *_SERIES, "event_time"), _SERIES)
+    points = peak_points(finite(readings, *_SERIES, "event_time"), _SERIES, by_day=True)
     length = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
     return (
-        runs(points, _SERIES, F.col("value"), min_points=min_points)
+        runs(points, _SERIES, F.col("value"), min_points=min_points, day="day")
         .where(length >= seconds(min_length))
         .select(*_SERIES, "started_at", "ended_at", "points", F.col("label").alias("value"))
     )

@@ -12,8 +12,9 @@ from pyspark.sql.window import WindowSpec
 
 from motewatch.defaults import HUMIDITY, PM25, TEMPERATURE
 from motewatch.functions.geo import SITE, has_valid_position
-from motewatch.functions.times import HOUR, slot_number, slot_time
+from motewatch.functions.times import DAY, HOUR, seconds, slot_number, slot_time, utc_day
 from motewatch.functions.values import all_filled, is_finite
+from motewatch.operators.sizing import MAX_SALTED_KEYS
 
 # Values outside these ranges are error codes, not weather.
 _PLAUSIBLE = {HUMIDITY: (0, 100), TEMPERATURE: (-90, 60)}
@@ -46,9 +47,21 @@ def distinct_sites(readings: DataFrame) -> DataFrame:
     return located(readings).select(*SITE).distinct()
 
 
-def peak_points(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One point per key and ``event_time``, with the greatest ``value`` reported then."""
-    return readings.groupBy(*keys, "event_time").agg(F.max("value").alias("value"))
+def peak_points(readings: DataFrame, keys: Sequence[str], by_day: bool = False) -> DataFrame:
+    """One point per key and ``event_time``, with the greatest ``value`` reported then.
+
+    With ``by_day`` the points get their UTC ``day``, and those of a key and day lie together in
+    time order. Windows over them then need no shuffle or sort of their own.
+    """
+    if not by_day:
+        return readings.groupBy(*keys, "event_time").agg(F.max("value").alias("value"))
+
+    day = utc_day("event_time")
+    gathered = _with_floods_reduced(readings, keys).repartition(*keys, day).withColumn("day", day)
+    in_order = Window.partitionBy(*keys, "day").orderBy("event_time", F.desc("value"))
+    is_new_time = F.lag("event_time").over(in_order) < F.col("event_time")
+    is_peak = (F.row_number().over(in_order) == 1) | is_new_time
+    return gathered.withColumn("is_peak", is_peak).where("is_peak").drop("is_peak")
 
 
 def per_hour(readings: DataFrame, keys: Sequence[Column | str], **aggregates: Column) -> DataFrame:
@@ -70,3 +83,17 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 def by_sensor_hour() -> WindowSpec:
     """A sensor's hours in order: under 9,000 rows a year, for the busiest as for any other."""
     return Window.partitionBy("sensor_id").orderBy("hour")
+
+
+def _with_floods_reduced(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys, times and values, but only the peaks where a key's day has more rows than seconds.
+
+    Finding those floods costs a scan, and reducing them another if there are any. Only the list of
+    the ``MAX_SALTED_KEYS`` biggest is broadcast; any other holds under one in so many of the rows.
+    """
+    group = [*keys, "day"]
+    dated = readings.select(*keys, "event_time", "value", utc_day("event_time").alias("day"))
+    busy = dated.groupBy(*group).count().where(F.col("count") > seconds(DAY))
+    floods = F.broadcast(busy.orderBy(F.desc("count"), *group).limit(MAX_SALTED_KEYS))
+    reduced = peak_points(dated.join(floods, group, "left_semi"), keys)
+    return dated.join(floods, group, "left_anti").drop("day").unionByName(reduced)

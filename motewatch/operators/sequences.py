@@ -57,6 +57,7 @@ def runs(
     label: Column,
     max_gap: timedelta | None = None,
     min_points: int = 1,
+    day: str | None = None,
 ) -> DataFrame:
     """Collapse consecutive points that share a ``label`` and lie at most ``max_gap`` apart.
 
@@ -64,10 +65,12 @@ def runs(
     ends a run but starts none. Each run of ``min_points`` or more gives the keys, ``label``,
     ``started_at``, ``ended_at``, ``points``, ``peak`` (its greatest value) and ``next_at``, the
     time of the series' next point if there is one.
+
+    Points that already lie in order by key and UTC day stay in place if ``day`` names that column.
     """
     singles = points.select(
         *keys,
-        utc_day("event_time").alias("day"),
+        (F.col(day) if day else utc_day("event_time")).alias("day"),
         label.alias("label"),
         F.col("event_time").alias("started_at"),
         F.col("event_time").alias("ended_at"),
