@@ -11,7 +11,9 @@ from motewatch import schemas
 from motewatch.folders import Folder
 from motewatch.operators.records import POSITION
 from motewatch.sinks.parquet import AppendTable
-from motewatch.streaming.runner import cached, start_batches
+from motewatch.streaming.runner import start_batches
+
+_ARRIVAL = ("broker_time", *POSITION)
 
 
 @dataclass(frozen=True)
@@ -31,19 +33,27 @@ class Deduplicator:
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         # ``dropDuplicates`` would keep an arbitrary message, so it only says which keys are new.
         new_keys = messages.select(F.col("msg_key").alias("new_key")).dropna().dropDuplicates()
-        both = messages.unionByName(new_keys, allowMissingColumns=True)
+        markers = new_keys.select(F.col("new_key").alias("msg_key"), F.lit(True).alias("is_marker"))
+        both = messages.unionByName(markers, allowMissingColumns=True)
         return start_batches(both, self._pass_new, self.folder / "checkpoint", every)
 
     def _pass_new(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            # Counting runs every task, so each commits its state even if the batch is a retry.
+        if self.passed.has_batch(label):
+            # A retry writes nothing, but every task must still run to commit its state.
             batch.count()
-            new_keys = batch.select(F.col("new_key").alias("msg_key")).dropna()
-            messages = batch.where(F.col("new_key").isNull())
-
-            # Each key is trimmed to its best row before the shuffle, so a flood of copies is cheap.
-            has_key = F.col("msg_key").isNotNull()
-            arrival = Window.partitionBy("msg_key").orderBy("broker_time", *POSITION)
-            ranked = messages.where(has_key).withColumn("copy", F.row_number().over(arrival))
-            new = ranked.where("copy = 1").drop("copy").join(new_keys, "msg_key", "left_semi")
-            self.passed.append(new.unionByName(messages.where(~has_key)), label)
+        self.passed.append(_passing(batch), label)
+
+
+def _passing(batch: DataFrame) -> DataFrame:
+    """The messages that come right after their key's marker or have no key, found in one pass."""
+    is_keyless = F.col("msg_key").isNull()
+    # Keyless messages are grouped by arrival, so they spread over the tasks and all rank first.
+    grouped = batch.withColumn("keyless_arrival", F.when(is_keyless, F.struct(*_ARRIVAL)))
+    copies = Window.partitionBy("msg_key", "keyless_arrival")
+    in_order = copies.orderBy(F.desc_nulls_last("is_marker"), *_ARRIVAL)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows_marker = F.first("is_marker").over(so_far) & (F.row_number().over(so_far) == 2)
+    ranked = grouped.withColumns({"place": F.rank().over(so_far), "is_new": follows_marker})
+
+    # The limit on the rank trims each key before the shuffle, so a flood of copies is cheap.
+    return ranked.where("place <= 2").where(is_keyless | F.col("is_new"))

@@ -51,6 +51,37 @@ def test_only_the_first_message_of_a_key_passes(folder):
     )
 
 
+def test_a_batch_is_deduplicated_in_one_pass(spark, folder):
+    inbox, tracker = Inbox(folder, schemas.MESSAGE), spark.sparkContext.statusTracker()
+    inbox.add(message("x", offset, msg_key=key) for offset, key in enumerate([b"a", b"a", None]))
+    query = Deduplicator(folder).start(inbox.stream)
+    await_all(query)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(query.runId)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in jobs] == [3]
+
+
+def test_exact_copies_pass_once_with_a_key_and_always_without(folder):
+    inbox, deduplicator = Inbox(folder, schemas.MESSAGE), Deduplicator(folder)
+    nowhere = {"broker_time": None, "msg_partition": None}
+    first = [
+        message("keyless", 0),
+        message("unplaced", None, **nowhere),
+        message("timed", 1, msg_key=b"a"),
+        message("untimed", 2, msg_key=b"a", **nowhere),
+        message(None, 3, msg_key=b""),
+    ]
+    second = [message("earlier", 4, -60, msg_key=b""), message("new", 5, msg_key=b"b")]
+    for batch in (3 * first, [], 2 * second):
+        inbox.add(batch)
+        run_with_retry(lambda: deduplicator.start(inbox.stream), folder / "checkpoint")
+    keyed = [(2, b"a", b"untimed"), (3, b"", None), (5, b"b", b"new")]
+    assert_same_rows(
+        deduplicator.passed.read().select("msg_offset", "msg_key", "msg_value"),
+        keyed + 3 * [(0, None, b"keyless"), (None, None, b"unplaced")],
+    )
+
+
 def test_the_cooldown_outlasts_restarts_midnight_and_a_wild_clock(folder):
     inbox, notifier = Inbox(folder, schemas.ARCHIVED_READING), Notifier(folder)
     years_ahead = 6_000_000
