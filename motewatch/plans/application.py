@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motewatch.analytics.dashboard import panels
 from motewatch.defaults import DASHBOARD_RANGE, FEED_TOPIC
-from motewatch.folders import Folder, output_folder
+from motewatch.folders import Folder, cut_lineage, output_folder
 from motewatch.functions.times import Period, utc_day
 from motewatch.maintenance.checks import require_equal
 from motewatch.maintenance.consistency import sink_counts
@@ -96,9 +96,9 @@ def feed_to_dashboard(
     Application(topic, lookup_path, warehouse, mirror, Start.EARLIEST, live=False).run()
     statistics, anomalies = mirror.read(WINDOW_STATS), mirror.read(ANOMALIES)
     require_equal("mirrored anomalies", warehouse.by_name(ANOMALIES).count(), anomalies.count())
-    if polled := Period.spanned_by(polls, "fetched_at"):
-        shown = Period.ending(polled.end, DASHBOARD_RANGE)
-        rewrite(panels(statistics, anomalies, shown), output / "dashboard")
+    polled_last = Period.spanned_by(polls.where(is_second), "fetched_at")
+    if polled := polled_last or Period.spanned_by(polls, "fetched_at"):
+        _write_dashboard(mirror, Period.ending(polled.end, DASHBOARD_RANGE), output / "dashboard")
     return layer_counts(topic.read(), statistics, anomalies, read_lookup(spark, lookup_path))
 
 
@@ -163,6 +163,13 @@ def dual_sink_recovery(
     return sink_counts(warehouse, mirror, ANOMALIES, keys).drop("table_name")
 
 
+def _write_dashboard(mirror: FolderMirror, shown: Period, folder: Folder) -> None:
+    """Write the panels, opening only the days that they show."""
+    # Three panels share these rows: one per window, country and metric, however big the fleet.
+    statistics = cut_lineage(mirror.read(WINDOW_STATS, shown))
+    rewrite(panels(statistics, mirror.read(ANOMALIES, shown), shown), folder)
+
+
 def _replay_of_values(data_dir: str, cuts: Sequence[datetime], output: Folder) -> Replay:
     messages = read_table(output.spark, data_dir, "topic_messages")
     values = messages.select("broker_time", "msg_value")
